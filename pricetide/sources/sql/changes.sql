@@ -1,0 +1,2 @@
+-- uses: raw_records.changes, typed
+SELECT * FROM typed

@@ -1,0 +1,2 @@
+-- uses: changes
+SELECT * EXCLUDE (raw, bad_field) FROM changes WHERE bad_field IS NULL
