@@ -1,0 +1,4 @@
+-- uses: walk
+SELECT changes.*, file_no, mark, coalesce(updated_at > mark, false) AS accepted
+FROM changes JOIN walk USING (file_name)
+WHERE status IN ('applied', 'skipped')

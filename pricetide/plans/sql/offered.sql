@@ -1,0 +1,4 @@
+-- uses: filtered
+SELECT *, 0 AS file_no FROM item_prices
+UNION ALL BY NAME
+SELECT * EXCLUDE (raw, bad_field, mark, accepted) FROM filtered WHERE accepted AND bad_field IS NULL

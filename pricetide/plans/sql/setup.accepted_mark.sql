@@ -1,0 +1,2 @@
+-- uses: usual_setup
+SELECT * REPLACE (true AS accepted_mark) FROM usual_setup

@@ -1,0 +1,2 @@
+-- uses: usual_setup
+SELECT * REPLACE (false AS stops) FROM usual_setup

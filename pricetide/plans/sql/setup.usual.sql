@@ -1,0 +1,2 @@
+-- uses: usual_setup
+SELECT * FROM usual_setup
