@@ -4,7 +4,8 @@ Spark's own casts accept far more than the feed's formats (times without an offs
 non-ASCII digits), so every cast here sits behind a check of the text's form.
 """
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column
@@ -52,7 +53,8 @@ def instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
 
 
-def typed_price_fields() -> dict[str, Column]:
+@cache
+def typed_price_fields() -> Mapping[str, Column]:
     """The typed value of each of the seven text columns of a price record."""
     return {
         "id": canonical_uuid(F.col("id")),
@@ -65,11 +67,13 @@ def typed_price_fields() -> dict[str, Column]:
     }
 
 
+@cache
 def is_sound() -> Column:
     """True for a typed price record that has all seven values."""
     return reduce(and_, (F.isnotnull(name) for name in PRICE_COLUMNS))
 
 
+@cache
 def first_bad_field() -> Column:
     """Name of the first column of a typed price record that lacks a value, else null."""
     return F.coalesce(*(F.when(F.isnull(name), name) for name in PRICE_COLUMNS))

@@ -64,18 +64,48 @@ def member(members: Column, name: str) -> Column:
     return F.try_element_at(F.map_values(namesakes), F.lit(-1))
 
 
-def entries(members: Column) -> Column:
-    """An array of ``(key, value)`` with one element per member name."""
-    names = F.map_keys(members)
+def last_per_name(entries: Column) -> Column:
+    """An array of ``(key, value)`` without the entries that a later one overrides."""
     last_first = F.sort_array(
-        F.transform(
-            F.map_entries(members),
-            lambda entry, place: F.struct(entry["key"].alias("key"), -place, entry.alias("entry")),
-        )
+        F.transform(entries, lambda e, place: F.struct(e.key.alias("key"), -place, e.alias("entry")))
     )
-    lasts = _let(
-        last_first,
-        lambda ranked: F.filter(ranked, lambda e, i: ~e["key"].eqNullSafe(F.get(ranked, i - 1).key)),
+
+    def first_of_each(ranked: Column) -> Column:
+        return F.filter(ranked, lambda e, i: ~e.key.eqNullSafe(F.get(ranked, i - 1).key))["entry"]
+
+    has_repeats = F.size(F.array_distinct(entries["key"])) < F.size(entries)
+    return F.when(has_repeats, _let(last_first, first_of_each)).otherwise(entries)
+
+
+def flat_object(document: Column, name: str) -> Column:
+    """A shortcut for the usual document: the object ``name`` as ``,key:text,key:text``.
+
+    It applies if ``name`` is the document's last member and all other values, outside and inside
+    it, are numbers or strings without punctuation that matters. One match then both validates the
+    document and finds the object, at a quarter of the cost of parsing. Otherwise it gives null.
+    """
+    space = r"[ \n]*+"
+    scalar = rf'{space}"\w*+"{space}:{space}(?:{_NUMBER}|"[\w./+-]*+"){space}'
+    inner = rf'{space}"{name}"{space}:{space}\{{({scalar}(?:,{scalar})*+)\}}{space}'
+    whole = rf"\A{space}\{{(?:{scalar},)*+{inner}\}}{space}\z"
+    bare = F.regexp_extract(document, whole, 1)
+    for character in '" \n':
+        bare = F.replace(bare, F.lit(character))
+    return _let(bare, lambda text: F.when(text != "", F.concat(F.lit(","), text)))
+
+
+def flat_entries(flat: Column) -> Column:
+    """The array of ``(key, value)`` of a ``flat_object``, where values are as ``as_text`` gives."""
+    return F.transform(
+        F.split(F.substr(flat, F.lit(2)), ","),
+        lambda pair: F.struct(
+            F.substring_index(pair, ":", 1).alias("key"),
+            F.substring_index(pair, ":", -1).alias("value"),
+        ),
     )
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.when(has_repeats, lasts["entry"]).otherwise(F.map_entries(members))
+
+
+def flat_member(flat: Column, name: str) -> Column:
+    """The value of one member of a ``flat_object``; null if it is absent."""
+    label = f",{name}:"
+    return F.when(flat.contains(label), F.substring_index(F.substring_index(flat, label, -1), ",", 1))

@@ -1,20 +1,15 @@
 """One consistent value per currency from each run's noisy, incomplete rate matrix."""
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.functions import rate_matrix
 from pricetide.schemas import NOK, PAIR
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.responses import run_matrices
 
-# The solver travels with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def consistent_values(responses: DataFrame) -> DataFrame:
     """Per run, the NOK values that best explain its quotes, by least squares on logarithms.
@@ -22,61 +17,25 @@ def consistent_values(responses: DataFrame) -> DataFrame:
     Only currencies that a chain of quotes links to NOK get a value. Retries are reduced to one
     quote per pair first, so a task solves for a single rate matrix however large the run was.
     """
+
+    def fit(matrix: pd.DataFrame) -> pd.DataFrame:
+        codes, base, target = rate_matrix.numbered_codes(matrix, first=[NOK])
+        quote_counts = np.bincount(np.concatenate([base, target]), minlength=len(codes))
+        linked = rate_matrix.linked_to_first(base, target) & (quote_counts > 0)
+        gaps = matrix["log_rate"].to_numpy() * linked[base]
+        return pd.DataFrame(
+            {
+                "run_id": matrix["run_id"].iloc[0],
+                "currency": codes[linked],
+                "nok_value": np.exp(rate_matrix.fit_differences(base, target, gaps)[linked]),
+                "quote_count": quote_counts[linked],
+            }
+        )
+
     log_rate = F.log(F.col("exchange_rate").cast("double")).alias("log_rate")
     matrices = run_matrices(responses).select("run_id", *PAIR, log_rate)
     schema = "run_id bigint, currency string, nok_value double, quote_count bigint"
-    return matrices.groupBy("run_id").applyInPandas(_fit_run, schema)
-
-
-def _fit_run(quotes: pd.DataFrame) -> pd.DataFrame:
-    ends, codes = pd.factorize(np.concatenate([[NOK], *(quotes[side] for side in PAIR)]))
-    base, target = ends[1:].reshape(2, -1)
-    degree = np.bincount(ends[1:], minlength=len(codes))
-
-    linked = np.arange(len(codes)) == 0
-    while (crossing := linked[base] != linked[target]).any():
-        linked[base[crossing]] = linked[target[crossing]] = True
-    linked &= degree > 0
-
-    log_values = _potentials(base, target, quotes["log_rate"].to_numpy() * linked[base], degree)
-    return pd.DataFrame(
-        {
-            "run_id": quotes["run_id"].iloc[0],
-            "currency": codes[linked],
-            "nok_value": np.exp(log_values[linked]),
-            "quote_count": degree[linked],
-        }
-    )
-
-
-def _potentials(
-    base: np.ndarray, target: np.ndarray, gaps: np.ndarray, degree: np.ndarray
-) -> np.ndarray:
-    """The ``x`` with ``x[0] = 0`` for which ``x[base] - x[target]`` comes closest to ``gaps``.
-
-    Preconditioned conjugate gradients on the graph's Laplacian, in memory linear in the quotes.
-    """
-    size = len(degree)
-
-    def net_flow(flows: np.ndarray) -> np.ndarray:
-        net = np.bincount(base, flows, size) - np.bincount(target, flows, size)
-        net[0] = 0.0
-        return net
-
-    scale = 1.0 / np.maximum(degree, 1)
-    x, residual = np.zeros(size), net_flow(gaps)
-    direction = scale * residual
-    error = residual @ direction
-    for _ in range(10 * size):
-        if error < 1e-28:
-            break
-        response = net_flow(direction[base] - direction[target])
-        step = error / (direction @ response)
-        x += step * direction
-        residual -= step * response
-        error, previous = residual @ (scale * residual), error
-        direction = scale * residual + error / previous * direction
-    return x
+    return matrices.groupBy("run_id").applyInPandas(fit, schema)
 
 
 def consistent_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, but later filters on the new columns do not compute them again.
+def with_parsed(rows: DataFrame, *steps: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns`` for each step, but later filters do not compute the columns again.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, which
     doubles the cost of parsing. It leaves filters on a generator's output where they are, so the
     columns come from a generator of one row.
     """
-    kept = [name for name in rows.columns if name not in columns]
-    parsed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*kept, F.inline(F.array(parsed)))
+    names = rows.columns
+    for columns in steps:
+        kept = [name for name in names if name not in columns]
+        parsed = F.struct(*(column.alias(name) for name, column in columns.items()))
+        rows, names = rows.select(*kept, F.inline(F.array(parsed))), [*kept, *columns]
+    return rows

@@ -98,7 +98,7 @@ def refresh_currencies_and_rates(
     table.create_if_absent()
 
     def load() -> DataFrame:
-        outcomes = checkpointed(run_outcomes(lists, staged, warehouse.currencies.read()))
+        outcomes = measured(run_outcomes(lists, staged, warehouse.currencies.read()))
         table.upsert(committed_rates(staged, outcomes))
         warehouse.report(RATE_RUNS, outcomes)
         return outcomes

@@ -1,11 +1,12 @@
 """Quotes that pass validation but contradict other quotes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.operators.projection import with_parsed
+from pricetide.functions import rate_matrix
 from pricetide.operators.timeline import Timeline
-from pricetide.schemas import PAIR
+from pricetide.schemas import PAIR, RATE
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.responses import QUOTE_ORDER, quotes, run_matrices
 
@@ -30,32 +31,27 @@ def triangle_mismatches(
 ) -> DataFrame:
     """Quotes that stray from the median of their cross rates through third currencies.
 
-    Each quote is given its base's row and its target's column of the run's rate matrix, and the
-    cross rates are formed inside that one record. Routes never become rows, and a row or column
-    holds one rate per currency, however many responses the run has.
+    Routes never become rows: they are formed in memory, one run's rate matrix at a time.
     """
 
-    def matrix_line(fixed: str, varying: str) -> Column:
-        rates = F.collect_list(F.struct(varying, "rate")).over(Window.partitionBy("run_id", fixed))
-        return F.map_from_entries(rates)
-
-    matrices = run_matrices(responses).withColumn("rate", F.col("exchange_rate").cast("double"))
-    # One partitioning serves both windows, so the widened records are not shuffled.
-    lines = matrices.repartition("run_id").withColumns(
-        {"outgoing": matrix_line(*PAIR), "incoming": matrix_line(*reversed(PAIR))}
+    def check(matrix: pd.DataFrame) -> pd.DataFrame:
+        _, base, target = rate_matrix.numbered_codes(matrix)
+        rate = matrix["rate"].to_numpy()
+        cross, routes = rate_matrix.median_cross_rates(base, target, rate)
+        strays = (routes >= min_routes) & (abs(rate - cross) > tolerance * cross)
+        return matrix.drop(columns="rate").assign(cross_rate=cross, route_count=routes)[strays]
+
+    # The exact rate travels as text, which is far cheaper in Python than a decimal.
+    exact = F.col("exchange_rate")
+    matrices = run_matrices(responses).withColumns(
+        {"rate": exact.cast("double"), "exchange_rate": exact.cast("string")}
     )
-    products = F.map_values(F.map_zip_with("outgoing", "incoming", lambda _, a, b: a * b))
-    routed = with_parsed(lines, {"crosses": F.sort_array(F.array_compact(products))})
-
-    count = F.size("crosses")
-    median = (F.get("crosses", F.shiftright(count - 1, 1)) + F.get("crosses", F.shiftright(count, 1))) / 2
-    return routed.where((count >= min_routes) & (F.abs(F.col("rate") - median) > tolerance * median)).select(
-        "run_id",
-        *PAIR,
-        "exchange_rate",
-        median.alias("cross_rate"),
-        count.cast("bigint").alias("route_count"),
+    schema = (
+        "run_id bigint, base_currency string, target_currency string, exchange_rate string, "
+        "cross_rate double, route_count bigint"
     )
+    strays = matrices.groupBy("run_id").applyInPandas(check, schema)
+    return strays.withColumn("exchange_rate", exact.cast(RATE))
 
 
 def spikes(responses: DataFrame) -> DataFrame:

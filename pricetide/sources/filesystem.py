@@ -1,8 +1,10 @@
 """Listings and small files on whatever file system Spark is configured to reach."""
 
 import re
+from functools import cache
 from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -11,9 +13,15 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
+@cache
+def _hadoop(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    hadoop_path, configuration = _hadoop(spark.sparkContext)
+    location = hadoop_path(path)
+    return location.getFileSystem(configuration), location
 
 
 def literal(path: str) -> str:

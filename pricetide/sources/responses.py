@@ -3,6 +3,8 @@
 Everything here works row by row, without a shuffle, on batches and streams alike.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,44 +23,18 @@ def currency_entries(responses: DataFrame) -> DataFrame:
     ``reject_reason`` is null for a valid entry: an object with a string ``name`` and a ``symbol``
     that is present and a string or null. ``name`` and ``symbol`` are null unless they are strings.
     """
-    lists = with_parsed(responses, {"members": json_text.parse_object(F.col("body"))})
-    listed = lists.select("run_id", "fetched_at", F.inline(json_text.entries(F.col("members"))))
-    entry = F.col("entry")
-    texts = with_parsed(
-        with_parsed(listed, {"entry": json_text.as_object(F.col("value"))}),
-        {name: json_text.member(entry, name) for name in ("name", "symbol")},
-    )
-    name, symbol = json_text.as_string(F.col("name")), json_text.as_string(F.col("symbol"))
-    reason = (
-        F.when(entry.isNull(), "not_object")
-        .when(name.isNull(), "bad_name")
-        .when(~F.map_contains_key(entry, "symbol"), "missing_symbol")
-        .when(F.isnotnull("symbol") & symbol.isNull(), "bad_symbol")
-    )
-    return texts.select(
-        "run_id",
-        "fetched_at",
-        F.col("key").alias("code"),
-        name.alias("name"),
-        symbol.alias("symbol"),
-        reason.alias("reject_reason"),
-    )
+    lists = with_parsed(responses, {"entries": F.map_entries(_body_members())})
+    listed = lists.select("run_id", "fetched_at", F.inline(_distinct_entries()))
+    checked = with_parsed(listed, *_currency_checks()).withColumnRenamed("key", "code")
+    return checked.select("run_id", "fetched_at", "code", "name", "symbol", "reject_reason")
 
 
 def judged_responses(responses: DataFrame) -> DataFrame:
-    """Rate responses with ``failure``, null for a usable one, and the text of their ``rates``."""
-    status = F.col("status")
-    members = F.when(status == 200, json_text.parse_object(F.col("body")))
-    parsed = with_parsed(responses, {"members": members})
-    parsed = with_parsed(parsed, {"rates": json_text.member(F.col("members"), "rates")})
-    failure = (
-        F.when(json_text.is_object(F.col("rates")), None)
-        .when(status.isNull(), "no_answer")
-        .when(status != 200, "bad_status")
-        .when(F.isnull("members"), "bad_json")
-        .otherwise("no_rates")
-    )
-    return parsed.withColumn("failure", failure).drop("body", "members")
+    """Rate responses with their ``failure``, which is null for a usable one.
+
+    A usable response has its rates in one of two forms, ``flat_rates`` or the member text ``rates``.
+    """
+    return with_parsed(responses, *_response_checks()).drop("body", "members")
 
 
 def rate_texts(responses: DataFrame) -> DataFrame:
@@ -66,17 +42,11 @@ def rate_texts(responses: DataFrame) -> DataFrame:
 
     A response that is not usable gives one row, with its ``failure`` and no ``target_currency``.
     """
-    rates = F.col("rates")
-    parsed = with_parsed(judged_responses(responses), {"rates": json_text.as_object(rates)})
-    kept = [name for name in parsed.columns if name not in ("status", "rates")]
-    return (
-        parsed.select(*kept, F.inline_outer(json_text.entries(rates)))
-        .where("failure IS NOT NULL OR key IS NOT NULL")
-        .select(
-            *kept,
-            F.col("key").alias("target_currency"),
-            json_text.as_text(F.col("value")).alias("rate_text"),
-        )
+    kept = [name for name in responses.columns if name not in ("status", "body")]
+    members = F.inline_outer(_distinct_entries()).alias("target_currency", "rate_text")
+    listed = with_parsed(judged_responses(responses), {"entries": _all_rate_texts()})
+    return listed.select(*kept, "failure", members).where(
+        "failure IS NOT NULL OR target_currency IS NOT NULL"
     )
 
 
@@ -85,21 +55,8 @@ def rate_entries(responses: DataFrame) -> DataFrame:
 
     The reason of an unusable response's single row is its failure.
     """
-    text, rate = F.col("rate_text"), F.col("exchange_rate")
-    typed = with_parsed(rate_texts(responses), {"exchange_rate": exact_decimal(text, RATE)})
-    reason = F.coalesce("failure", _rate_reject_reason(text, rate))
-    checked = typed.withColumns({"reject_reason": reason, "exchange_rate": F.when(rate > 0, rate)})
-    return checked.drop("failure", "rate_text")
-
-
-def _rate_reject_reason(text: Column, rate: Column) -> Column:
-    return (
-        F.when(rate > 0, None)
-        .when(text.isNull(), "null_rate")
-        .when(~is_number(text), "not_number")
-        .when(rate.isNotNull() | F.ltrim(text).startswith("-"), "not_positive")
-        .otherwise("too_large")
-    )
+    typed = with_parsed(rate_texts(responses), {"exchange_rate": _typed_rate()})
+    return typed.withColumns(_rate_checks()).drop("failure", "rate_text")
 
 
 def valid(entries: DataFrame) -> DataFrame:
@@ -118,18 +75,98 @@ def quotes(responses: DataFrame) -> DataFrame:
 
 def quotes_to(responses: DataFrame, target: str = NOK) -> DataFrame:
     """The quotes into one target. Only that member is typed, and nothing is exploded."""
-    member = json_text.member(json_text.as_object(F.col("rates")), target)
-    found = with_parsed(judged_responses(responses), {"value": member})
-    rate = exact_decimal(json_text.as_text(F.col("value")), RATE)
-    return (
-        with_parsed(found, {"exchange_rate": rate})
-        .where("exchange_rate > 0")
-        .withColumn("target_currency", F.lit(target))
-        .drop("status", "rates", "failure", "value")
+    typed = with_parsed(
+        judged_responses(responses),
+        {"rate_text": _one_rate_text(target)},
+        {"exchange_rate": _typed_rate()},
     )
+    quoted = typed.where("exchange_rate > 0").withColumn("target_currency", F.lit(target))
+    return quoted.drop("status", "flat_rates", "rates", "failure", "rate_text")
 
 
 def run_matrices(responses: DataFrame) -> DataFrame:
-    """Each run's last quote for every pair of different codes, however often it was retried."""
+    """Each run's last quote for every pair of different codes.
+
+    However often a run was retried, this leaves it with no more rows than there are pairs.
+    """
     crossing = quotes(responses).where("base_currency != target_currency")
     return last_per_key(crossing, ["run_id", *PAIR], QUOTE_ORDER).drop(*QUOTE_ORDER)
+
+
+# The expressions below take hundreds of calls into the JVM to build, so each is built once.
+
+
+@cache
+def _body_members() -> Column:
+    return json_text.parse_object(F.col("body"))
+
+
+@cache
+def _distinct_entries() -> Column:
+    return json_text.last_per_name(F.col("entries"))
+
+
+@cache
+def _currency_checks() -> tuple[dict[str, Column], ...]:
+    entry = F.col("entry")
+    name, symbol = json_text.as_string(F.col("name")), json_text.as_string(F.col("symbol"))
+    reason = (
+        F.when(entry.isNull(), "not_object")
+        .when(name.isNull(), "bad_name")
+        .when(~F.map_contains_key(entry, "symbol"), "missing_symbol")
+        .when(F.isnotnull("symbol") & symbol.isNull(), "bad_symbol")
+    )
+    return (
+        {"entry": json_text.as_object(F.col("value"))},
+        {"name": json_text.member(entry, "name"), "symbol": json_text.member(entry, "symbol")},
+        {"name": name, "symbol": symbol, "reject_reason": reason},
+    )
+
+
+@cache
+def _response_checks() -> tuple[dict[str, Column], ...]:
+    status, is_flat = F.col("status"), F.isnotnull("flat_rates")
+    failure = (
+        F.when(is_flat | json_text.is_object(F.col("rates")), None)
+        .when(status.isNull(), "no_answer")
+        .when(status != 200, "bad_status")
+        .when(F.isnull("members"), "bad_json")
+        .otherwise("no_rates")
+    )
+    return (
+        {"flat_rates": F.when(status == 200, json_text.flat_object(F.col("body"), "rates"))},
+        {"members": F.when((status == 200) & ~is_flat, _body_members())},
+        {"rates": json_text.member(F.col("members"), "rates")},
+        {"failure": failure},
+    )
+
+
+@cache
+def _all_rate_texts() -> Column:
+    members = json_text.as_object(F.col("rates"))
+    texts = F.transform_values(members, lambda _, value: json_text.as_text(value))
+    return F.coalesce(json_text.flat_entries(F.col("flat_rates")), F.map_entries(texts))
+
+
+@cache
+def _one_rate_text(target: str) -> Column:
+    member = json_text.member(json_text.as_object(F.col("rates")), target)
+    return F.coalesce(json_text.flat_member(F.col("flat_rates"), target), json_text.as_text(member))
+
+
+@cache
+def _typed_rate() -> Column:
+    return exact_decimal(F.col("rate_text"), RATE)
+
+
+@cache
+def _rate_checks() -> dict[str, Column]:
+    text, rate = F.col("rate_text"), F.col("exchange_rate")
+    reason = (
+        F.when(rate > 0, None)
+        .when(text.isNull(), "null_rate")
+        .when(~is_number(text), "not_number")
+        .when(rate.isNotNull() | F.ltrim(text).startswith("-"), "not_positive")
+        .otherwise("too_large")
+    )
+    return {"reject_reason": F.coalesce("failure", reason), "exchange_rate": F.when(rate > 0, rate)}

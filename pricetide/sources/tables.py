@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetide.operators.constraints import enforce_not_null
@@ -12,6 +13,7 @@ from pricetide.sources.scratch import small_frame
 from pricetide.sources.versions import BASE, OVERLAY, Version, VersionedFolder
 
 _ADOPTED = "adopted"
+_IS_EMPTY = "_partition_is_empty"
 
 
 class _ParquetTable(VersionedFolder):
@@ -169,20 +171,31 @@ class PartitionedTable(VersionedFolder):
         self.column = column
 
     def replace(self, rows: DataFrame) -> None:
-        rows.write.partitionBy(self.column).parquet(self._next_folder(BASE))
+        self._write(rows, BASE)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has any row for, and keep the others."""
-        rows.write.partitionBy(self.column).parquet(self._next_folder(OVERLAY))
+        self._write(rows, OVERLAY)
 
     def read(self) -> DataFrame:
         """The table. A filter on the partition column skips the other subfolders."""
         rows, seen = small_frame(self.spark, self.schema), set()
         for version in reversed(self._current()):
             names = {e.name for e in filesystem.entries(self.spark, version.folder) if e.is_folder}
-            paths = [filesystem.literal(f"{version.folder}/{name}") for name in names - seen]
+            if names - seen:
+                rows = rows.unionByName(self._scan(version.folder, names - seen))
             seen |= names
-            if paths:
-                reader = self.spark.read.schema(self.schema).option("basePath", version.folder)
-                rows = rows.unionByName(reader.parquet(*paths))
         return rows
+
+    def _write(self, rows: DataFrame, label: str) -> None:
+        # Spark files empty text under null, so a flag has to tell the two apart.
+        flagged = rows.withColumn(_IS_EMPTY, F.col(self.column).cast("string") == "")
+        flagged.write.partitionBy(self.column).parquet(self._next_folder(label))
+
+    def _scan(self, folder: str, names: set[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(_IS_EMPTY, "boolean")
+        paths = (filesystem.literal(f"{folder}/{name}") for name in names)
+        rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+        empty = F.when(F.col(_IS_EMPTY), "").try_cast(schema[self.column].dataType)
+        blank = rows.where(F.isnull(self.column)).withColumn(self.column, empty)
+        return rows.where(F.isnotnull(self.column)).unionByName(blank).drop(_IS_EMPTY)
