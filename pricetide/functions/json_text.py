@@ -66,13 +66,14 @@ def member(members: Column, name: str) -> Column:
 
 def last_per_name(entries: Column) -> Column:
     """An array of ``(key, value)`` without the entries that a later one overrides."""
-    last_first = F.sort_array(
-        F.transform(entries, lambda e, place: F.struct(e.key.alias("key"), -place, e.alias("entry")))
-    )
+
+    def sort_key(entry: Column, place: Column) -> Column:
+        return F.struct(entry.key.alias("key"), -place, entry.alias("entry"))
 
     def first_of_each(ranked: Column) -> Column:
         return F.filter(ranked, lambda e, i: ~e.key.eqNullSafe(F.get(ranked, i - 1).key))["entry"]
 
+    last_first = F.sort_array(F.transform(entries, sort_key))
     has_repeats = F.size(F.array_distinct(entries["key"])) < F.size(entries)
     return F.when(has_repeats, _let(last_first, first_of_each)).otherwise(entries)
 
@@ -108,4 +109,5 @@ def flat_entries(flat: Column) -> Column:
 def flat_member(flat: Column, name: str) -> Column:
     """The value of one member of a ``flat_object``; null if it is absent."""
     label = f",{name}:"
-    return F.when(flat.contains(label), F.substring_index(F.substring_index(flat, label, -1), ",", 1))
+    after_last = F.substring_index(flat, label, -1)
+    return F.when(flat.contains(label), F.substring_index(after_last, ",", 1))

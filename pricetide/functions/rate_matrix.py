@@ -41,7 +41,8 @@ def median_cross_rates(
     first_leg[:, -1] = np.nan
 
     medians, counts = np.empty(len(rate)), np.empty(len(rate), dtype=np.int64)
-    for rows in np.array_split(np.arange(len(rate)), 1 + len(rate) * len(between) // _CELLS_AT_A_TIME):
+    chunks = 1 + len(rate) * len(between) // _CELLS_AT_A_TIME
+    for rows in np.array_split(np.arange(len(rate)), chunks):
         crosses = np.sort(first_leg[base[rows]] * second_leg[target[rows]], axis=1)
         counts[rows] = found = np.isfinite(crosses).sum(axis=1)
         middle = np.column_stack([(found - 1) // 2, found // 2])

@@ -47,7 +47,7 @@ class RepricingNorms:
     gap_spread: float
 
     def score(self, features: DataFrame) -> DataFrame:
-        """``anomaly_score`` in robust standard deviations, and a ``reason`` where it is alarming."""
+        """``anomaly_score`` in robust standard deviations, and a ``reason`` where it is high."""
         move = F.col("price_move") + self.pass_through * F.zeroifnull("rate_move")
         own = F.abs(move - self.move_centre) / self.move_spread
         peer = F.abs(F.col("peer_gap") - self.gap_centre) / self.gap_spread
@@ -109,12 +109,13 @@ def repricing_features(versions: DataFrame, responses: DataFrame) -> DataFrame:
         return F.col(name) - F.col("old")[name]
 
     same_currency = F.col("currency") == F.col("old.currency")
+    price_move = F.when(same_currency, change_in("log_price")).otherwise(change_in("log_nok"))
     return steps.join(_typical_prices(timeline.rows), "product", "left").select(
         "line_id",
         *key,
         "price",
         "currency",
-        F.when(same_currency, change_in("log_price")).otherwise(change_in("log_nok")).alias("price_move"),
+        price_move.alias("price_move"),
         F.when(same_currency, change_in("log_rate")).alias("rate_move"),
         (F.col("log_nok") - F.col("typical")).alias("peer_gap"),
     )
@@ -126,7 +127,7 @@ def _typical_prices(valued: DataFrame) -> DataFrame:
     products = items.groupBy("product").agg(
         F.percentile_approx("level", 0.5, 100).alias("typical"), F.count("level").alias("peers")
     )
-    return products.where(F.col("peers") >= _MIN_PEERS)
+    return measured(products.where(F.col("peers") >= _MIN_PEERS))
 
 
 def _with_log_rate(versions: DataFrame, responses: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def _best_grouping(bins: pd.DataFrame, groups: int) -> tuple[list[int], float]:
     """Where each group of consecutive bins starts, and the squared error between the bins."""
     weights, means = bins["items"].to_numpy(float), bins["mean"].to_numpy()
     count = len(bins)
-    # best[g, j] is the least error of the first j bins in g groups, the last starting at start[g, j].
+    # best[g, j] is the least error of the first j bins in g groups; the last begins at start[g, j].
     best, start = np.full((groups + 1, count + 1), np.inf), np.zeros((groups + 1, count + 1), int)
     best[0, 0] = 0.0
     for end in range(1, count + 1):

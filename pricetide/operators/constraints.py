@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 
 def enforce_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The same rows, but a null in one of ``columns`` fails the job that writes them."""
-    return rows.withColumns(
-        {name: F.coalesce(name, F.raise_error(f"required column {name} is null")) for name in columns}
-    )
+    """The same rows, but a null in one of ``columns`` fails the job that writes them.
+
+    Apply it last: a later filter or join could be pushed below it and test rows that are dropped.
+    """
+    errors = {name: F.raise_error(f"required column {name} is null") for name in columns}
+    return rows.withColumns({name: F.coalesce(name, error) for name, error in errors.items()})
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str], per: Sequence[str] = ()) -> DataFrame:

@@ -29,8 +29,8 @@ class LogHead(NamedTuple):
 def log_head(entries: DataFrame, load_name: str = PRICE_LOAD) -> LogHead:
     """The entry written last counts, even if it set the mark back."""
     order = F.when(F.col("pipeline_name") == load_name, F.struct(*WRITE_ORDER))
-    last = (F.unix_micros(F.max_by(name, order)) for name in ("last_system_timestamp", "updated_at"))
-    return LogHead(*entries.agg(F.max("id"), *last).first())
+    last = F.max_by("last_system_timestamp", order), F.max_by("updated_at", order)
+    return LogHead(*entries.agg(F.max("id"), *map(F.unix_micros, last)).first())
 
 
 def stored_mark(entries: DataFrame, load_name: str = PRICE_LOAD) -> int:
@@ -74,6 +74,11 @@ class CheckpointLog:
     def entries(self) -> DataFrame:
         return self.table.read().where(F.col("pipeline_name") == self.load_name)
 
+    def applied_among(self, file_names: Sequence[str]) -> set[str]:
+        """Which of these files the log already has an entry for."""
+        logged = self.entries().where(F.col("file_name").isin(*file_names)).select("file_name")
+        return {row.file_name for row in logged.distinct().collect()}
+
 
 def summarize_log(entries: DataFrame) -> DataFrame:
     """Each load's last entry, its greatest mark ever, and how often its mark was set back."""

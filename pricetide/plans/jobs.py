@@ -76,7 +76,7 @@ def run_jobs(warehouse: Warehouse, settings: JobSettings, job: str = "all") -> l
 
     outcomes = []
     for stage in ({"currencies": _currencies, "batch": _batch}, {"view": _view}):
-        chosen = [partial(attempt, name, run) for name, run in stage.items() if job in (name, "all")]
+        chosen = [partial(attempt, name, stage[name]) for name in stage if job in (name, "all")]
         outcomes += concurrently(warehouse.spark, *chosen)
     schema = "job string, status string, detail string"
     report = small_frame(warehouse.spark, schema, map(asdict, outcomes))

@@ -116,7 +116,8 @@ def lost_updates(judged: JudgedFeed, stored: DataFrame) -> DataFrame:
     return items.where("loaded IS NULL OR loaded.system_timestamp < lost.system_timestamp").select(
         "id",
         "lost.line_id",
-        *(F.col(side)[name].alias(f"{side}_{name}") for side in ("lost", "loaded") for name in _VERSION),
+        *(F.col("lost")[name].alias(f"lost_{name}") for name in _VERSION),
+        *(F.col("loaded")[name].alias(f"loaded_{name}") for name in _VERSION),
     )
 
 

@@ -116,7 +116,7 @@ class JudgedFeed:
         return small_frame(self.feed.rows.sparkSession, _OUTCOMES, map(asdict, outcomes))
 
     def filtered(self, rows: DataFrame) -> DataFrame:
-        """The typed rows of applied and skipped files, with ``file_no``, ``mark`` and ``accepted``."""
+        """The rows of applied and skipped files, with ``file_no``, ``mark`` and ``accepted``."""
         marks = self.files(APPLIED, SKIPPED).select("file_name", "file_no", "mark")
         accepted = F.coalesce(F.col("updated_at") > F.col("mark"), F.lit(False))
         return rows.join(marks, "file_name").withColumn("accepted", accepted)

@@ -1,4 +1,4 @@
-"""The steps of the price load and the view, one at a time, for finding out where a run goes wrong."""
+"""The steps of the price load and the view, one at a time, for finding where a run goes wrong."""
 
 from functools import reduce
 

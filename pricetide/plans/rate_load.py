@@ -36,7 +36,8 @@ def requested_responses(lists: CurrencyLists, responses: DataFrame) -> DataFrame
     """
     bases = lists.staged().select(*RUN_ORDER, F.col("code").alias("base_currency"))
     # The lists grow with the runs, and compress so well that Spark would take them for small.
-    return responses.drop("fetched_at").join(bases.hint("shuffle_hash"), ["run_id", "base_currency"])
+    never_broadcast = bases.hint("shuffle_hash")
+    return responses.drop("fetched_at").join(never_broadcast, ["run_id", "base_currency"])
 
 
 def unknown_codes(staged: DataFrame, currencies: DataFrame) -> DataFrame:
@@ -54,7 +55,9 @@ def unknown_codes(staged: DataFrame, currencies: DataFrame) -> DataFrame:
 def run_outcomes(lists: CurrencyLists, staged: DataFrame, currencies: DataFrame) -> DataFrame:
     """``lists.runs`` with each run's number of ``staged_rates`` and its ``rate_status``."""
     pairs = staged.groupBy("run_id", *PAIR).count()
-    sizes = pairs.groupBy("run_id").agg(F.sum("count").alias("staged"), F.max("count").alias("most"))
+    sizes = pairs.groupBy("run_id").agg(
+        F.sum("count").alias("staged"), F.max("count").alias("most")
+    )
     orphans = unknown_codes(staged, currencies).groupBy("run_id").agg(F.count("*").alias("orphans"))
     status = (
         F.when(F.isnull("staged"), "empty")
@@ -75,8 +78,7 @@ def run_outcomes(lists: CurrencyLists, staged: DataFrame, currencies: DataFrame)
 def committed_rates(staged: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The rows to upsert: each pair's rate in the last applied run that staged it."""
     failed = outcomes.where("rate_status != 'applied'")
-    latest = last_per_key(staged.join(failed, "run_id", "left_anti"), PAIR, RUN_ORDER)
-    return latest.select(*RATE_COLUMNS, "run_id")
+    return last_per_key(staged.join(failed, "run_id", "left_anti"), PAIR, RUN_ORDER)
 
 
 def refresh_currencies_and_rates(
@@ -135,7 +137,7 @@ def exchange_rate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.fresh_warehouse()
     refresh_currencies_and_rates(warehouse, data.currency_responses, data.rate_responses)
-    return warehouse.rates.read()
+    return warehouse.rates.read().select(*RATE_COLUMNS)
 
 
 def refresh_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

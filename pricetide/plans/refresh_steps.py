@@ -1,4 +1,4 @@
-"""The steps of the currency job, one at a time, for finding out where a run goes wrong."""
+"""The steps of the currency job, one at a time, for finding where a run goes wrong."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from pricetide.sources.responses import (
     rate_texts,
     valid,
 )
-from pricetide.sources.scratch import checkpointed
+from pricetide.sources.scratch import checkpointed, measured
 from pricetide.sources.warehouse import Warehouse
 
 
@@ -91,7 +91,8 @@ def upsert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the rate load writes, each with the run that supplied it."""
     lists, staged, currencies = dry_run(Dataset(spark, data_dir))
     staged = checkpointed(staged)
-    return committed_rates(staged, run_outcomes(lists, staged, currencies))
+    outcomes = measured(run_outcomes(lists, staged, currencies))
+    return committed_rates(staged, outcomes).select(*RATE_COLUMNS, "run_id")
 
 
 def csv_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 -- uses: staged_rates, committed_currencies
-SELECT run_id, code, count(*) FILTER (is_base) AS as_base, count(*) FILTER (NOT is_base) AS as_target
+SELECT run_id, code, count(*) FILTER (is_base) AS as_base,
+       count(*) FILTER (NOT is_base) AS as_target
 FROM (
     SELECT run_id, fetched_at, base_currency AS code, true AS is_base FROM staged_rates
     UNION ALL

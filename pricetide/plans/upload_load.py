@@ -8,7 +8,7 @@ from pricetide.plans.price_load import merge_prices
 from pricetide.schemas import PRICE_COLUMNS
 from pricetide.session import concurrently
 from pricetide.sources.dataset import Dataset
-from pricetide.sources.scratch import checkpointed
+from pricetide.sources.scratch import checkpointed, measured
 from pricetide.sources.uploads import scan_uploads, split_uploads
 from pricetide.sources.warehouse import Warehouse
 
@@ -42,9 +42,9 @@ def upload_verdicts(scanned: DataFrame) -> DataFrame:
 
 
 def repeated_uploads(uploads: DataFrame) -> DataFrame:
-    """Each upload that repeats the content of an earlier one, with the first such as ``copy_of``."""
+    """Each upload that repeats an earlier one's content, with the first such as ``copy_of``."""
     digests = uploads.select("upload_id", F.unhex(F.sha2("content", 256)).alias("digest"))
-    originals = (
+    originals = measured(
         digests.groupBy("digest")
         .agg(F.min("upload_id").alias("copy_of"), F.count("*").alias("copies"))
         .where("copies > 1")
@@ -56,7 +56,7 @@ def repeated_uploads(uploads: DataFrame) -> DataFrame:
 def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
     """Apply the faultless uploads in order of arrival, and quarantine the faulty ones whole."""
     scanned = checkpointed(scan_uploads(uploads))
-    faults = checkpointed(
+    faults = measured(
         upload_verdicts(scanned)
         .where("verdict NOT IN ('ok', 'no_records')")
         .select("upload_id", F.col("verdict").alias("reason"))

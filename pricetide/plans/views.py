@@ -23,9 +23,9 @@ def converted_prices(prices: DataFrame, rates: DataFrame, target: str = NOK) ->
 
 def converted_prices_wide(prices: DataFrame, rates: DataFrame, target: str = NOK) -> DataFrame:
     """The seven price columns beside the converted price and the rate that was used."""
-    price = convert(F.col("price"), F.col("exchange_rate"))
+    price = convert(F.col("price"), F.col("exchange_rate")).alias(f"price_in_{target.lower()}")
     return with_rate(prices, rates, target).select(
-        *PRICE_COLUMNS, price.alias(f"price_in_{target.lower()}"), "exchange_rate", "target_currency"
+        *PRICE_COLUMNS, price, "exchange_rate", "target_currency"
     )
 
 

@@ -16,7 +16,7 @@ def typed_with_bad_field(records: DataFrame) -> DataFrame:
 
 
 def field_faults(records: DataFrame) -> DataFrame:
-    """For each file and column, how many values are blank or unreadable, and the first such line."""
+    """Per file and column, how many values are blank or unreadable, and the first such line."""
 
     def tally(name: str) -> Column:
         blank, bad = is_blank(F.col("raw")[name]), F.isnull(name)
@@ -37,7 +37,9 @@ def duplicate_keys(records: DataFrame) -> DataFrame:
     """Ids that a file holds more than once. A ``variant_count`` of 1 means plain repeats."""
     identified = typed_changes(records, "id").where("id IS NOT NULL")
     variants = identified.groupBy("file_name", "id", _digest(*PRICE_COLUMNS[1:])).agg(
-        F.count("*").alias("copies"), F.min("line_id").alias("first"), F.max("line_id").alias("last")
+        F.count("*").alias("copies"), F.min("line_id").alias("first"), F.max("line_id").alias(
+            "last"
+        )
     )
     keys = variants.groupBy("file_name", "id").agg(
         F.sum("copies").alias("row_count"),

@@ -54,7 +54,10 @@ def frequent_ids(records: DataFrame, share: float = 0.005) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(id, {tracked})").alias("sketch"), F.count("*").alias("n")
     )
     estimate = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {int(2 / share)})"
-    merged = partial.agg(F.expr(estimate).alias("top"), F.sum("n").alias("total_rows"))
+    # Combining no sketches at all is an error, and a constant key has no group on empty input.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(estimate).alias("top"), F.sum("n").alias("total_rows")
+    )
     top = merged.select(F.inline("top").alias("id", "estimated_rows"), "total_rows")
     return top.where(F.col("estimated_rows") > 0.75 * share * F.col("total_rows"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricetide.operators.components import connected_components
 from pricetide.operators.edit_links import one_edit_links
 from pricetide.sources.dataset import Dataset
-from pricetide.sources.scratch import checkpointed
+from pricetide.sources.scratch import checkpointed, measured
 
 
 def normalized_name(item: Column | str) -> Column:
@@ -20,19 +20,18 @@ def name_clusters(prices: DataFrame) -> DataFrame:
     distinct = items.groupBy("text").agg(F.min("id").alias("first_id"), F.count("*").alias("items"))
     # Each name becomes one row per character, so all cores are used even when the names are few.
     tasks = int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbered = distinct.repartition(tasks, "text").withColumn("node", F.monotonically_increasing_id())
-    names = checkpointed(numbered)
+    spread = distinct.repartition(tasks, "text")
+    names = checkpointed(spread.withColumn("node", F.monotonically_increasing_id()))
 
     components = connected_components(one_edit_links(names.select("node", "text")))
-    labelled = checkpointed(
-        names.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
+    linked = names.join(components, "node", "left")
+    labelled = checkpointed(linked.withColumn("component", F.coalesce("component", "node")))
     clusters = labelled.groupBy("component").agg(
         F.min("first_id").alias("cluster_id"),
         F.sum("items").alias("cluster_size"),
         F.count("*").alias("name_count"),
     )
-    by_name = labelled.select("text", "component").join(clusters, "component")
+    by_name = labelled.select("text", "component").join(measured(clusters), "component")
     return items.join(by_name, "text").select("id", "cluster_id", "cluster_size", "name_count")
 
 

@@ -62,7 +62,8 @@ def chained_index(versions: DataFrame) -> DataFrame:
     item_weeks = versions.groupBy("id", utc_week("system_timestamp").alias("week")).agg(
         closing.alias("new"), F.bool_or(F.isnotnull("line_id")).alias("has_change")
     )
-    steps = item_weeks.withColumn("old", F.lag("new").over(Window.partitionBy("id").orderBy("week")))
+    by_week = Window.partitionBy("id").orderBy("week")
+    steps = item_weeks.withColumn("old", F.lag("new").over(by_week))
 
     def movement(side: str, day: Column, items: int, log_ratio: Column, counts: Column) -> Column:
         return F.struct(

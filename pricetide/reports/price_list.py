@@ -27,8 +27,10 @@ def missing_rates(prices: DataFrame, rates: DataFrame, currencies: DataFrame) ->
     unconverted = spellings.join(rates_to(rates), "currency", "left_anti")
     codes = currencies.select("code")
     tidied = F.translate(F.trim("currency"), ascii_lowercase, ascii_uppercase)
-    matched = unconverted.join(codes.toDF("exact"), F.col("currency") == F.col("exact"), "left").join(
-        codes.toDF("suggested_code"), F.isnull("exact") & (tidied == F.col("suggested_code")), "left"
+    is_exact = F.col("currency") == F.col("exact")
+    is_misspelt = F.isnull("exact") & (tidied == F.col("suggested_code"))
+    matched = unconverted.join(codes.toDF("exact"), is_exact, "left").join(
+        codes.toDF("suggested_code"), is_misspelt, "left"
     )
     cause = F.when(F.isnotnull("exact"), "no_rate").when(F.isnotnull("suggested_code"), "misspelt")
     return matched.select(

@@ -20,7 +20,9 @@ def inverse_mismatches(responses: DataFrame, tolerance: float = 0.001) -> DataFr
 
     unordered = F.least(*PAIR).alias("currency_a"), F.greatest(*PAIR).alias("currency_b")
     pairs = quotes(responses).groupBy("run_id", *unordered).agg(
-        last_rate(base < target).alias("forward_rate"), last_rate(base > target).alias("backward_rate")
+        last_rate(base < target).alias("forward_rate"), last_rate(base > target).alias(
+            "backward_rate"
+        )
     )
     product = F.col("forward_rate").cast("double") * F.col("backward_rate").cast("double")
     return pairs.withColumn("round_trip", product).where(F.abs(F.col("round_trip") - 1) > tolerance)

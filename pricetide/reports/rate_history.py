@@ -56,14 +56,14 @@ def daily_closes(responses: DataFrame, target: str = NOK) -> DataFrame:
 
 
 def daily_levels(responses: DataFrame, target: str = NOK) -> DataFrame:
-    """Each other currency's ``level`` on each ``day``: its median rate, which a spike can't move."""
+    """Each other currency's ``level`` per ``day``: its median rate, which a spike can't move."""
     foreign = dated_quotes(responses, target).where(F.col("currency") != target)
     medians = exact_median(foreign, ["currency", "day"], "exchange_rate")
     return medians.withColumnRenamed("median", "level")
 
 
 def volatility(responses: DataFrame, target: str = NOK, days: int = 7) -> DataFrame:
-    """A gap-free daily close per currency, its log return, and the returns' deviation over ``days``."""
+    """A gap-free daily close per currency, its log return, and their deviation over ``days``."""
     closes = daily_closes(responses, target).where(F.col("currency") != target)
     next_day = F.lead("day").over(Window.partitionBy("currency").orderBy("day"))
     spans = closes.withColumn("until", F.coalesce(F.date_sub(next_day, 1), "day"))
@@ -92,10 +92,11 @@ def return_correlations(levels: DataFrame, min_days: int = 3) -> DataFrame:
     previous = F.lag("level").over(Window.partitionBy("currency").orderBy("day"))
     moves = levels.select("day", "currency", F.log(F.col("level") / previous).alias("move"))
     returns = checkpointed(moves.where("move IS NOT NULL"))
-    shared = returns.toDF("day", "currency_a", "a").join(returns.toDF("day", "currency_b", "b"), "day")
+    first, second = returns.toDF("day", "currency_a", "a"), returns.toDF("day", "currency_b", "b")
+    shared = first.join(second, "day").where("currency_a < currency_b")
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pairs = shared.where("currency_a < currency_b").groupBy("currency_a", "currency_b").agg(
+    pairs = shared.groupBy("currency_a", "currency_b").agg(
         F.count("*").alias("day_count"), F.when(both_vary, pearson).alias("correlation")
     )
     return pairs.where(F.col("day_count") >= min_days)

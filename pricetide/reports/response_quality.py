@@ -7,17 +7,18 @@ from pricetide.functions.utc import HOUR, micros_between
 from pricetide.schemas import PAIR
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.responses import currency_entries, judged_responses, quotes, rate_entries
-from pricetide.sources.scratch import checkpointed
+from pricetide.sources.scratch import checkpointed, measured
 
 
 def failed_requests(responses: DataFrame) -> DataFrame:
     """Each unusable rate response, and whether another answer in its run made up for it."""
     request = ["run_id", "base_currency"]
-    reason = F.col("failure").alias("reason")
-    judged = checkpointed(judged_responses(responses).select("response_id", *request, "status", reason))
-    answered = judged.where("reason IS NULL").groupBy(*request).count()
-    failed = judged.where("reason IS NOT NULL").join(answered, request, "left")
-    return failed.select(*judged.columns, F.isnotnull("count").alias("recovered"))
+    columns = ("response_id", *request, "status", F.col("failure").alias("reason"))
+    judged = checkpointed(judged_responses(responses).select(*columns))
+    has_both = F.count("reason").between(1, F.count("*") - 1).alias("recovered")
+    recovered = measured(judged.groupBy(*request).agg(has_both).where("recovered"))
+    failed = judged.where("reason IS NOT NULL").join(recovered, request, "left")
+    return failed.select(*judged.columns, "recovered").fillna({"recovered": False})
 
 
 def stale_pairs(

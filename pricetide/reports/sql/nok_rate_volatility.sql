@@ -9,5 +9,6 @@ filled AS (
                AS log_return
     FROM calendar AS c ASOF JOIN daily_closes AS d ON c.currency = d.currency AND rate_date >= day
 )
-SELECT *, CASE WHEN count(log_return) OVER w = 7 THEN stddev_samp(log_return) OVER w END AS volatility
+SELECT *,
+       CASE WHEN count(log_return) OVER w = 7 THEN stddev_samp(log_return) OVER w END AS volatility
 FROM filled WINDOW w AS (PARTITION BY currency ORDER BY rate_date ROWS 6 PRECEDING)

@@ -52,7 +52,8 @@ def price_list_at(versions: DataFrame, responses: DataFrame, cut: datetime) -> D
     columns = ("id", "item", "price", "currency", "system_timestamp")
     known = versions.where(F.col("system_timestamp") <= cut).select(*columns, *FEED_ORDER)
     rates = last_rates(quotes_to(responses.where(F.col("fetched_at") <= cut)))
-    return with_converted_price(first_per_key(known, ["id"], newest_first()).select(*columns), rates)
+    standing = first_per_key(known, ["id"], newest_first()).select(*columns)
+    return with_converted_price(standing, rates)
 
 
 def revaluation(versions: DataFrame, rates: DataFrame, responses: DataFrame) -> DataFrame:

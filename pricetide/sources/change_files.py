@@ -3,7 +3,7 @@
 A change file is any plain file in the folder, whatever its extension. One that is too large for
 a single writer can arrive in parts instead, each with a header, in a subfolder
 ``file_name=<name>``; Spark's ``partitionBy("file_name")`` writes that layout. Other subfolders
-are ignored, and so are names that start with a dot or an underscore.
+are ignored, and so are the names that Hadoop uses for hidden and unfinished files.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,7 +18,7 @@ from pricetide.operators.projection import with_parsed
 from pricetide.schemas import PRICE_CHANGES, PRICE_COLUMNS, RAW_PRICES
 from pricetide.sources import filesystem
 from pricetide.sources.changes import typed_changes, with_raw_fields
-from pricetide.sources.scratch import checkpointed, small_frame
+from pricetide.sources.scratch import measured, small_frame
 
 _PARTS_PREFIX = "file_name="
 _SCHEMA = f"{RAW_PRICES}, _corrupt_record string"
@@ -29,7 +29,7 @@ class ChangeFeed:
     """Change files, parsed once.
 
     records: ``file_name``, ``line_id`` and the seven fields as text.
-    rows:    the same, typed and checkpointed, with the flags ``sound`` and ``unreadable_time``.
+    rows:    the same, typed and stored by column, with the flags ``sound`` and ``unreadable_time``.
     names:   the files in load order, or None for the name order of the files in ``records``.
     defects: why a file is no proper change file, whatever the mark.
     """
@@ -83,9 +83,11 @@ def select_files(spark: SparkSession, folder: str, names: Sequence[str] = ()) ->
     """The path of each change file in load order. A name without a file is passed over."""
     found = {}
     for entry in filesystem.entries(spark, folder):
+        if entry.name.startswith((".", "_")) or entry.name.endswith("._COPYING_"):
+            continue
         if entry.is_folder and entry.name.startswith(_PARTS_PREFIX):
             found[unquote(entry.name.removeprefix(_PARTS_PREFIX))] = entry.name
-        elif not entry.is_folder and not entry.name.startswith((".", "_")):
+        elif not entry.is_folder:
             found[entry.name] = entry.name
     return {name: f"{folder}/{found[name]}" for name in names or sorted(found) if name in found}
 
@@ -112,29 +114,28 @@ def _csv_options(quoted_line_breaks: bool) -> dict[str, str | bool]:
 
 
 def _lines(scan: DataFrame, folder: str) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    located = scan.select(
+    """Give each scanned line its change file, and leave out those of other subfolders."""
+
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    uri, entry = F.col("_metadata.file_path"), F.col("entry")
+    depth = filesystem.depth(scan.sparkSession, folder)
+    in_folder = rf"\A[^:/]++:(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/({_PARTS_PREFIX}[^/]++/|[^/]++\z)"
+    # The name in a folder of parts is escaped twice: as a partition value, and in the URI.
+    parts_of = F.substring_index(F.substr(entry, F.lit(len(_PARTS_PREFIX) + 1)), "/", 1)
+    name = decoded(F.when(entry.endswith("/"), decoded(parts_of)).otherwise(entry))
+
+    top_entry = F.regexp_extract(uri, in_folder, 1)
+    located = with_parsed(scan.select("*", "_metadata"), {"entry": top_entry})
+    return located.where(entry != "").select(
         *PRICE_COLUMNS,
-        path.alias("file_name"),
-        F.xxhash64(path).alias("part"),
+        name.alias("file_name"),
+        F.xxhash64(uri).alias("part"),
         F.col("_metadata.file_block_start").alias("offset"),
         (F.array(*PRICE_COLUMNS) == F.lit(list(PRICE_COLUMNS))).alias("is_header"),
         F.isnotnull("_corrupt_record").alias("malformed"),
     )
-    name = _file_name(F.col("file_name"), filesystem.depth(scan.sparkSession, folder))
-    return with_parsed(located, {"file_name": name}).where("file_name != ''")
-
-
-def _file_name(uri: Column, folder_depth: int) -> Column:
-    """The change file that a path belongs to; empty for a path in some other subfolder."""
-
-    def decoded(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    folder = rf"\A[^:/]++:(?://[^/]*+)?+(?:/[^/]++){{{folder_depth}}}/"
-    plain = F.regexp_extract(uri, rf"{folder}([^/]++)\z", 1)
-    in_parts = F.regexp_extract(uri, rf"{folder}{_PARTS_PREFIX}([^/]++)/[^/]++\z", 1)
-    return F.when(plain != "", decoded(plain)).otherwise(decoded(decoded(in_parts)))
 
 
 def _typed_rows(records: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def _typed_rows(records: DataFrame) -> DataFrame:
         "sound": is_sound(),
         "unreadable_time": unreadable("updated_at") | unreadable("system_timestamp"),
     }
-    return checkpointed(typed_changes(with_raw_fields(records)).withColumns(flags).drop("raw"))
+    return measured(typed_changes(with_raw_fields(records)).withColumns(flags).drop("raw"))
 
 
 def _judge_layout(lines: DataFrame) -> dict[str, str | None]:
@@ -155,5 +156,6 @@ def _judge_layout(lines: DataFrame) -> dict[str, str | None]:
         (starts_with_header & (F.count_if("is_header") == 1)).alias("header_ok"),
         F.bool_or("malformed").alias("malformed"),
     )
-    defect = F.when(~F.bool_and("header_ok"), "bad_header").when(F.bool_or("malformed"), "malformed")
+    headers_ok, any_malformed = F.bool_and("header_ok"), F.bool_or("malformed")
+    defect = F.when(~headers_ok, "bad_header").when(any_malformed, "malformed")
     return dict(parts.groupBy("file_name").agg(defect).collect())

@@ -34,7 +34,7 @@ def unsound_rows(typed: DataFrame) -> DataFrame:
 
 
 def price_versions(prices: DataFrame, records: DataFrame) -> DataFrame:
-    """Every known version of every item: its stored row, without a file or line, and its changes."""
+    """Every version of every item: its stored row, without a file or line, and its changes."""
     stored = prices.select(*PRICE_COLUMNS)
     return stored.unionByName(sound_changes(records), allowMissingColumns=True)
 

@@ -20,8 +20,15 @@ STORED_STATE = {
 }
 TABLES = RAW_INPUT | STORED_STATE
 
-_ROW_GROUP_BYTES = 32 << 20
-_WORTH_A_TASK_BYTES = 128 << 10
+# Spark gives a task at least this much of a file.
+_MIN_SPLIT_BYTES = 4 << 20
+# How much compressed raw text takes long enough to parse to be worth a task of its own.
+_BYTES_WORTH_A_TASK = {
+    "price_changes": 512 << 10,
+    "price_uploads": 128 << 10,
+    "currency_responses": 8 << 10,
+    "rate_responses": 64 << 10,
+}
 
 
 class Dataset:
@@ -96,13 +103,11 @@ class Dataset:
         return self.seed(Warehouse.fresh(self.spark))
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Share out raw text that is costly to parse but has too few row groups for the cores."""
+        """Share out raw text that is costly to parse but too small for Spark to split up."""
         if name not in RAW_INPUT:
             return rows
-        cores = self.spark.sparkContext.defaultParallelism
         size = filesystem.size(self.spark, self.path(name))
-        tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-        if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
-            return rows
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK[name])
+        splits = size // _MIN_SPLIT_BYTES + 1
         row_id = rows.columns[0]
-        return rows.repartition(tasks, row_id)
+        return rows.repartition(tasks, row_id) if tasks >= 2 * splits else rows

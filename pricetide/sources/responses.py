@@ -32,7 +32,7 @@ def currency_entries(responses: DataFrame) -> DataFrame:
 def judged_responses(responses: DataFrame) -> DataFrame:
     """Rate responses with their ``failure``, which is null for a usable one.
 
-    A usable response has its rates in one of two forms, ``flat_rates`` or the member text ``rates``.
+    A usable response has its rates either as ``flat_rates`` or as the member text ``rates``.
     """
     return with_parsed(responses, *_response_checks()).drop("body", "members")
 

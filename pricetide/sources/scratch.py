@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from pricetide.sources import filesystem
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -22,12 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="pricetide-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return folder
+    return folder.rstrip("/")
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/pricetide-{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/pricetide-{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -40,14 +44,24 @@ def measured(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a Parquet table whose true size the optimizer can see.
 
     Use it for the small side of a join when that side is derived from large input. Spark then
-    broadcasts it if it is under the broadcast threshold and shuffles otherwise. Loops use it too,
-    since a checkpoint would carry ever larger size estimates from pass to pass.
+    broadcasts it if it is under the broadcast threshold. Otherwise it shuffles and splits hot
+    keys, which it cannot do when an aggregate feeds the join directly. Loops use it too, since a
+    checkpoint would carry ever larger size estimates from pass to pass.
     """
     spark = rows.sparkSession
-    folder = new_path(spark, "scratch")
-    filesystem.make_transient_folder(spark, folder)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(filesystem.literal(folder))
+    folder = filesystem.TransientFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.release)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(filesystem.literal(folder.path))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Drop the tables that ``measured`` writes in this block, so a stream doesn't pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def small_frame(

@@ -131,11 +131,12 @@ class CatalogTable(KeyedTable):
         columns: str,
         key: Sequence[str],
         required: Sequence[str],
-        lineage: str = "",
+        lineage: str,
     ):
-        super().__init__(spark, path, ", ".join(filter(None, [columns, lineage])), key, required)
+        super().__init__(spark, path, f"{columns}, {lineage}", key, required)
         self.view_name = view_name
         self._columns = columns
+        self._shown: list[Version] = []
 
     def is_published(self) -> bool:
         return self.spark.catalog.tableExists(self.view_name)
@@ -143,15 +144,18 @@ class CatalogTable(KeyedTable):
     def publish(self) -> None:
         """Create the view, or point it at the table's current files."""
         self.create_if_absent()
-        base, *overlays = self._current()
+        current, is_published = self._current(), self.is_published()
+        if is_published and current == self._shown:
+            return
+        base, *overlays = current
         select = f"SELECT {', '.join(StructType.fromDDL(self._columns).names)} FROM"
         query = f"{select} {self._relation(base)}"
         if overlays:
             overlay = self._relation(overlays[-1])
             query += f" ANTI JOIN {overlay} USING ({', '.join(self.key)})"
             query += f" UNION ALL {select} {overlay}"
-        verb = "ALTER" if self.is_published() else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self.view_name} AS {query}")
+        self.spark.sql(f"{'ALTER' if is_published else 'CREATE'} VIEW {self.view_name} AS {query}")
+        self._shown = current
 
     def _relation(self, version: Version) -> str:
         return "parquet.`{}`".format(filesystem.literal(self._location(version)).replace("`", "``"))

@@ -46,11 +46,19 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return versions[-1].folder
 
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer need, for a retention job to remove."""
+        versions = self.versions()
+        return [version.folder for version in versions[: self._first_needed(versions)]]
+
     def _current(self) -> list[Version]:
-        """The newest base and the overlays written after it."""
+        """The newest base and everything written after it."""
         versions = self.versions()
-        start = max((i for i, v in enumerate(versions) if v.label != OVERLAY), default=0)
-        return versions[start:]
+        return versions[self._first_needed(versions) :]
+
+    @staticmethod
+    def _first_needed(versions: list[Version]) -> int:
+        return max((i for i, version in enumerate(versions) if version.label == BASE), default=0)
 
     def _next_folder(self, label: str = BASE) -> str:
         # The random part keeps a retry clear of whatever a failed attempt left behind.

@@ -43,9 +43,9 @@ class Warehouse:
 
     @cached_property
     def rates(self) -> CatalogTable:
-        """One row per pair, in target units per base unit."""
-        name = "currency_conversion_rates"
-        return self._catalog_table(name, schemas.RATES, schemas.PAIR, ["exchange_rate"])
+        """One row per pair, in target units per base unit, with the response that supplied it."""
+        name, lineage = "currency_conversion_rates", "fetched_at timestamp, response_id bigint"
+        return self._catalog_table(name, schemas.RATES, schemas.PAIR, ["exchange_rate"], lineage)
 
     @cached_property
     def prices(self) -> CatalogTable:
@@ -99,12 +99,7 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
 
     def _catalog_table(
-        self,
-        name: str,
-        columns: str,
-        key: Sequence[str],
-        required: Sequence[str],
-        lineage: str = "",
+        self, name: str, columns: str, key: Sequence[str], required: Sequence[str], lineage: str
     ) -> CatalogTable:
         view_name = f"{self.database}.{name}"
         return CatalogTable(self.spark, self.path(name), view_name, columns, key, required, lineage)

@@ -19,7 +19,8 @@ from pricetide.streaming.runner import StreamJob, cached
 class _Relay(StreamJob):
     def __init__(self, warehouse: Warehouse, name: str, records: DataFrame, schema: str):
         typed = typed_changes(with_raw_fields(records))
-        super().__init__(warehouse, name, typed.withColumn("raw", F.when(~is_sound(), F.col("raw"))))
+        raw_if_unsound = F.when(~is_sound(), F.col("raw"))
+        super().__init__(warehouse, name, typed.withColumn("raw", raw_if_unsound))
         self.output = warehouse.log(name, schema)
         self.set_aside = warehouse.log(f"{name}_unsound", f"{PRICE_CHANGES}, reason string")
 
@@ -47,8 +48,9 @@ class DistinctChanges(_Relay):
         dated = changes.select(*PRICE_COLUMNS, utc_date("system_timestamp").alias("recorded_on"))
         if not self.output.exists():
             return dated.distinct()
-        count, first, last = dated.agg(F.count("*"), F.min("recorded_on"), F.max("recorded_on")).first()
-        same_days = self.output.read().where(F.col("recorded_on").between(first, last))
+        day = F.col("recorded_on")
+        count, first, last = dated.agg(F.count("*"), F.min(day), F.max(day)).first()
+        same_days = self.output.read().where(day.between(first, last))
         seen = narrowed_to(same_days, dated, PRICE_COLUMNS, count)
         return dated.distinct().join(seen, dated.columns, "left_anti")
 

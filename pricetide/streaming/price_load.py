@@ -1,7 +1,10 @@
 """The incremental price load over a growing folder of change files."""
 
+from dataclasses import replace
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.plans.checkpoint_log import CheckpointLog
 from pricetide.plans.load_rules import DEFAULT_RULES, FAILED, FileOutcome, LoadRules, OnBadData
@@ -34,11 +37,18 @@ class PriceLoadStream(StreamJob):
         lines = stream_lines(warehouse.spark, folder, quoted_line_breaks)
         super().__init__(warehouse, "price_load", lines)
         self.rules = rules
+        self.log = CheckpointLog(warehouse.checkpoints)
         self.halted_at: FileOutcome | None = None
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        self.warehouse.prices.create_if_absent()
+        self.log.open()
+        return super().start(every)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        applied = CheckpointLog(self.warehouse.checkpoints).entries().select("file_name")
-        feed = ChangeFeed.from_lines(batch.join(applied, "file_name", "left_anti"))
+        feed = ChangeFeed.from_lines(batch)
+        applied = self.log.applied_among(feed.names)
+        feed = replace(feed, names=[name for name in feed.names if name not in applied])
         failed = load_prices(self.warehouse, feed, self.rules).having(FAILED)
         if failed and self.rules.on_bad_data == OnBadData.STOP:
             self.halted_at = failed[0]

@@ -1,20 +1,18 @@
-"""A rate table that follows the stream of rate responses."""
+"""Keeping the rate table current from the stream of rate responses."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators.keyed import last_per_key, newer_rows
-from pricetide.schemas import PAIR, RATE_COLUMNS, RATES
+from pricetide.schemas import PAIR, RATE_COLUMNS
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.responses import QUOTE_ORDER, rate_entries, rejected, valid
 from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming.runner import StreamJob, cached
 
-_QUOTED = "fetched_at timestamp, response_id bigint"
-
 
 class LiveRates(StreamJob):
-    """The stored rates, each overwritten by the last quote of its pair.
+    """The warehouse's rate table, with each rate overwritten by the last quote of its pair.
 
     Runs play no role: a bad rate, or one with a code that the currency table lacks, is rejected
     alone. The table remembers each rate's quote, so an older one that arrives later is ignored.
@@ -22,10 +20,8 @@ class LiveRates(StreamJob):
 
     def __init__(self, warehouse: Warehouse, responses: DataFrame):
         super().__init__(warehouse, "live_rates", rate_entries(responses).drop("run_id"))
-        self.table = warehouse.table(self.name, f"{RATES}, {_QUOTED}", PAIR)
+        self.table = warehouse.rates
         self.rejects = warehouse.log(f"{self.name}_rejected", self.stream.schema)
-        if not self.table.exists():
-            self.table.replace(warehouse.rates.read())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(with_code_check(batch, self.warehouse.currencies.read())) as entries:

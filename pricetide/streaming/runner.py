@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pricetide.sources.scratch import scratch_scope
 from pricetide.sources.warehouse import Warehouse
 
 
@@ -37,7 +38,7 @@ class StreamJob(ABC):
         """Poll at an interval such as ``"1 minute"``, or by default take the backlog and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.stream.writeStream.foreachBatch(self.write_batch)
+            self.stream.writeStream.foreachBatch(scratch_scope()(self.write_batch))
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.path(f"streams/{self.name}"))
             .trigger(**trigger)

@@ -54,7 +54,7 @@ def typed(record: Mapping) -> dict:
 def load(
     table: dict[str, dict], mark: datetime, files: Mapping[str, Sequence[Mapping]], rules: LoadRules
 ) -> list[tuple[str, str, datetime]]:
-    """Apply files to ``table`` in the order given. Gives each one's status and the mark after it."""
+    """Apply files to ``table`` in order. Gives each one's status and the mark after it."""
     quarantines = rules.on_bad_data == OnBadData.QUARANTINE_ROWS
     outcomes = []
     for name, raw in files.items():

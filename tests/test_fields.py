@@ -44,7 +44,19 @@ def test_prices_round_half_away_from_zero_and_must_fit(spark):
         "0e999": "0.00",
         "1e-999999999999": "0.00",
     }
-    bad = [None, "", " ", "NaN", "12,50", "99999999.995", "1e999999999999", "\t1", "1\n", "١٢", "1d"]
+    bad = [
+        None,
+        "",
+        " ",
+        "NaN",
+        "12,50",
+        "99999999.995",
+        "1e999999999999",
+        "\t1",
+        "1\n",
+        "١٢",
+        "1d",
+    ]
     check(spark, price, {text: Decimal(value) for text, value in good.items()} | dict.fromkeys(bad))
 
 

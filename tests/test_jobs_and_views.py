@@ -60,7 +60,8 @@ def test_the_stored_copy_tracks_the_view(spark, warehouse):
     ]
     warehouse.prices.upsert(frame(spark, PRICES, changed))
     warehouse.rates.upsert(rate_table(spark, ("USD", "NOK", "4"), ("SEK", "NOK", "1")))
-    assert fetch(nok_table.update_nok_table(warehouse), "id", "old_price", "new_price", "cause") == [
+    updates = nok_table.update_nok_table(warehouse)
+    assert fetch(updates, "id", "old_price", "new_price", "cause") == [
         (uid(0), 20, 22, "item"),
         (uid(1), 20, 20, "item"),
         (uid(2), 30, 40, "rate"),
@@ -72,7 +73,9 @@ def test_the_stored_copy_tracks_the_view(spark, warehouse):
     assert fetch(nok_table.update_nok_table(warehouse)) == []
 
 
-def test_the_command_line_runs_all_jobs_on_an_empty_installation(spark, tmp_path, capsys, monkeypatch):
+def test_the_command_line_runs_all_jobs_on_an_empty_installation(
+    spark, tmp_path, capsys, monkeypatch
+):
     listed = {code: {"name": code, "symbol": None} for code in ("EUR", "NOK")}
     lists, answers = [currency_list(1, 0, listed)], [response(1, "EUR", 0, {"NOK": 11.505})]
     write_parquet(tmp_path / "currency_responses.parquet", CURRENCY_RESPONSES, lists)

@@ -55,13 +55,13 @@ def test_fitted_rates_equal_a_dense_least_squares_solution(spark, data_dir):
 def least_possible_error(prices: list[Decimal], tiers: int) -> float:
     logs = np.log(np.sort(np.array(prices, dtype=np.longdouble)))
     sums, squares = np.cumsum([0, *logs]), np.cumsum([0, *logs**2])
-    best = np.array([0] + [np.inf] * len(logs))
+
+    def errors_up_to(end: int) -> np.ndarray:
+        return squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / np.arange(end, 0, -1)
+
+    best, ends = np.array([0] + [np.inf] * len(logs)), range(1, len(logs) + 1)
     for _ in range(tiers):
-        errors = (
-            best[:end] + squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / np.arange(end, 0, -1)
-            for end in range(1, len(logs) + 1)
-        )
-        best = np.array([0, *map(np.min, errors)])
+        best = np.array([0, *(np.min(best[:end] + errors_up_to(end)) for end in ends)])
     return float(best[-1])
 
 
@@ -112,14 +112,18 @@ def test_names_predict_the_prices_of_unseen_items(spark, data_dir):
     error = statistics.median(abs(math.log(guess / listed)) for listed, guess in pairs)
     assert error < 0.3 * statistics.median(abs(math.log(median / listed)) for listed, _ in pairs)
     reported = warehouse.read_report(price_suggestion.QUALITY_REPORT)
-    assert fetch(reported, "item_count", "median_log_error") == [(len(pairs), approx(error, rel=0.05))]
+    assert fetch(reported, "item_count", "median_log_error") == [
+        (len(pairs), approx(error, rel=0.05)),
+    ]
 
     saved = ModelStore(warehouse, price_suggestion.MODEL).load()
     assert fetch(price_suggestion.with_suggestion(suggested.drop("suggested_nok"), saved)) == rows
 
 
 def test_without_stored_prices_nothing_is_suggested(spark, warehouse):
-    suggested = price_suggestion.suggest_new_prices(warehouse, records(spark, {"a": [change(1, 1)]}))
+    suggested = price_suggestion.suggest_new_prices(
+        warehouse, records(spark, {"a": [change(1, 1)]})
+    )
     assert fetch(suggested, "listed_nok", "suggested_nok") == [(None, None)]
 
 
@@ -137,7 +141,9 @@ def test_slow_changes_are_ranked_above_prompt_ones_in_held_out_files(spark, ware
     assert fetch(reported, "auc") == [(approx(auc, abs=0.002),)]
 
     saved = ModelStore(warehouse, slow_changes.MODEL).load()
-    blind = slow_changes.with_slow_probability(held_out.drop("system_timestamp", "file_name"), saved)
+    blind = slow_changes.with_slow_probability(
+        held_out.drop("system_timestamp", "file_name"), saved
+    )
     assert fetch(blind, "line_id", "slow_probability") == [(line, p) for line, _, p in rows]
 
 

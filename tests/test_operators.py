@@ -78,10 +78,17 @@ def test_periods_start_wherever_the_value_changes(spark, hot_keys):
 
 def test_asof_join_takes_the_last_row_at_or_before(spark, hot_keys):
     chance = random.Random(3)
-    left = [(chance.choice("aaabc"), chance.choice([7, chance.randrange(20)]), i) for i in range(200)]
+    left = [
+        (chance.choice("aaabc"), chance.choice([7, chance.randrange(20)]), i) for i in range(200)
+    ]
     right = [(chance.choice("abd"), chance.randrange(3, 20), i) for i in range(40)]
     expected = [
-        (key, time, i, *max((r[1:] for r in right if r[0] == key and r[1] <= time), default=[None] * 2))
+        (
+            key,
+            time,
+            i,
+            *max((r[1:] for r in right if r[0] == key and r[1] <= time), default=[None] * 2),
+        )
         for key, time, i in left
     ]
     actual = asof_join(
@@ -96,7 +103,9 @@ def test_asof_join_takes_the_last_row_at_or_before(spark, hot_keys):
 
 def test_exact_median(spark, hot_keys):
     chance = random.Random(4)
-    groups = {f"k{n}": [chance.randrange(n + 1) for _ in range(n)] for n in (*range(1, 9), 200, 301)}
+    groups = {
+        f"k{n}": [chance.randrange(n + 1) for _ in range(n)] for n in (*range(1, 9), 200, 301)
+    }
     rows = [(key, 0, value) for key, values in groups.items() for value in (*values, None)]
     medians = exact_median(frame(spark, SCHEMA, rows), ["key"], "value")
     assert dict(fetch(medians)) == {key: statistics.median(v) for key, v in groups.items()}
@@ -105,10 +114,13 @@ def test_exact_median(spark, hot_keys):
 @pytest.mark.parametrize("incoming_rows", [4, keyed.MAX_BROADCAST_KEYS + 1])
 def test_only_strictly_newer_or_unknown_rows_pass(spark, incoming_rows):
     stored = frame(spark, SCHEMA, [(key, 5, 0) for key in ("newer", "equal", "older", "other")])
-    incoming = frame(spark, SCHEMA, [("newer", 6, 1), ("equal", 5, 1), ("older", 4, 1), ("new", 1, 1)])
+    incoming = frame(
+        spark, SCHEMA, [("newer", 6, 1), ("equal", 5, 1), ("older", 4, 1), ("new", 1, 1)]
+    )
     touched = keyed.narrowed_to(stored, incoming, ["key"], incoming_rows)
     assert touched.count() == (3 if incoming_rows == 4 else 4)
-    assert fetch(keyed.newer_rows(incoming, touched, ["key"], ["time"]), "key") == [("new",), ("newer",)]
+    passed = keyed.newer_rows(incoming, touched, ["key"], ["time"])
+    assert fetch(passed, "key") == [("new",), ("newer",)]
 
 
 def test_components_of_a_long_chain_a_star_and_scraps(spark):
@@ -125,15 +137,16 @@ def test_edit_links_connect_what_comparing_all_pairs_connects(spark):
     chance = random.Random(6)
     texts = {"", "x", "pq", "qp"} | {"".join(chance.choices("ab🔌", k=7)) for _ in range(150)}
     block = edit_links.BLOCK
-    for length, place, cut, put in itertools.product(
-        (block - 1, block, block + 1, 2 * block, 3000), (0, block - 1, block, 9999), (0, 1), ("", "é", "éé")
-    ):
+    lengths, places = (block - 1, block, block + 1, 2 * block, 3000), (0, block - 1, block, 9999)
+    for length, place, cut, put in itertools.product(lengths, places, (0, 1), ("", "é", "éé")):
         text = "".join(chance.choices("abcdef🔌", k=length))
         place = min(place, length - cut)
         texts |= {text, text[:place] + put + text[place + cut :]}
     texts = sorted(texts)
 
-    links = fetch(edit_links.one_edit_links(frame(spark, "node bigint, text string", enumerate(texts))))
+    links = fetch(
+        edit_links.one_edit_links(frame(spark, "node bigint, text string", enumerate(texts)))
+    )
     nodes = range(len(texts))
     pairs = itertools.combinations(nodes, 2)
     close = [(a, b) for a, b in pairs if by_hand.one_edit_apart(texts[a], texts[b])]

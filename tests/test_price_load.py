@@ -90,7 +90,10 @@ def test_the_mark_hides_an_update_that_the_audit_finds_and_a_backfill_recovers(s
     assert prices(warehouse) == [11, 10, 14]
 
     dropped = load_audit.dropped_rows(judged)
-    assert fetch(dropped, "line_id", "reason", "raw.price") == [(4, "equal", "12"), (5, "earlier", "13")]
+    assert fetch(dropped, "line_id", "reason", "raw.price") == [
+        (4, "equal", "12"),
+        (5, "earlier", "13"),
+    ]
     lost = load_audit.lost_updates(judged, before)
     assert fetch(lost, "id", "lost_price", "loaded_price") == [(uid(1), 13, 11), (uid(2), 12, 10)]
     allowances = load_audit.allowance_report(judged, [1, 600, 601])
@@ -125,7 +128,7 @@ def test_only_faults_of_accepted_rows_and_unreadable_times_fail_a_file(warehouse
     }
     judged = load(warehouse, files, LoadRules(OnBadData.SET_ASIDE_FILE))
     faults = {"d": "duplicate_id", "e": "bad_value", "f": "unreadable_time"}
-    assert verdicts(judged) == {"a": "applied", "b": "skipped", "c": "applied", "g": "applied"} | faults
+    assert verdicts(judged) == dict.fromkeys("acg", "applied") | {"b": "skipped"} | faults
     assert fetch(warehouse.prices.read(), "id") == [(uid(1),), (uid(2),), (uid(5),)]
     quarantined = fetch(warehouse.read_report(price_load.QUARANTINED_FILES), "file_name", "reason")
     assert quarantined == [(name, reason) for name, reason in faults.items() for _ in files[name]]
@@ -178,7 +181,11 @@ def test_a_crash_between_prices_and_log_loses_nothing(spark, warehouse, monkeypa
 
 def test_the_entry_written_last_sets_the_mark_even_if_a_clock_ran_ahead(spark, warehouse):
     future = datetime(2200, 1, 1, tzinfo=UTC)
-    entries = [(7, PRICE_LOAD, at(50), at(0)), (3, PRICE_LOAD, at(5), future), (9, "x", at(99), future)]
+    entries = [
+        (7, PRICE_LOAD, at(50), at(0)),
+        (3, PRICE_LOAD, at(5), future),
+        (9, "x", at(99), future),
+    ]
     warehouse.checkpoints.append(frame(spark, CHECKPOINTS, entries))
     files = {"a": [change(1, 5), change(2, 6, price="1")], "b": [change(2, 6, price="2")]}
     staged = backfill.stage_pending_changes(warehouse, records(spark, files))
@@ -204,7 +211,9 @@ def test_named_files_load_in_the_order_given(spark, warehouse, tmp_path):
 
 
 @pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_headers_and_record_shapes_are_checked_file_by_file(warehouse, tmp_path, quoted_line_breaks):
+def test_headers_and_record_shapes_are_checked_file_by_file(
+    warehouse, tmp_path, quoted_line_breaks
+):
     folder = tmp_path / "in box [1]"
     name = 'a, "b"\\' + ("\nc" if quoted_line_breaks else "")
     write_csv(folder / "a ø+%20*.csv", [change(1, 1, item=name, currency="NA")])

@@ -10,6 +10,7 @@ from pricetide.schemas import (
     CURRENCIES,
     CURRENCY_COLUMNS,
     CURRENCY_RESPONSES,
+    RATE_COLUMNS,
     RATE_RESPONSES,
     RATES,
 )
@@ -59,7 +60,9 @@ def inputs(spark):
 
 
 def test_each_load_of_each_run_counts_whole_or_not_at_all_and_a_replay_agrees(spark, warehouse):
-    warehouse.currencies.replace(frame(spark, CURRENCIES, [("NOK", "Old", "kr"), ("DEM", "Mark", None)]))
+    warehouse.currencies.replace(
+        frame(spark, CURRENCIES, [("NOK", "Old", "kr"), ("DEM", "Mark", None)])
+    )
     warehouse.rates.replace(rate_table(spark, ("NOK", "NOK", "1")))
     for _ in range(2):
         outcomes = refresh_currencies_and_rates(warehouse, *inputs(spark))
@@ -78,12 +81,15 @@ def test_each_load_of_each_run_counts_whole_or_not_at_all_and_a_replay_agrees(sp
             ("USD", "Dollar", "¤"),
         ]
         dollar = ("USD", "NOK", Decimal("10.000000000000000000001"))
-        assert fetch(warehouse.rates.read()) == [("EUR", "NOK", 13), ("NOK", "NOK", 1), dollar]
+        rates = fetch(warehouse.rates.read(), *RATE_COLUMNS)
+        assert rates == [("EUR", "NOK", 13), ("NOK", "NOK", 1), dollar]
 
     assert fetch(warehouse.snapshot(rate_load.RATE_SNAPSHOT, RATES).read()) == [dollar]
     listed = warehouse.snapshot(currency_load.CURRENCY_SNAPSHOT, CURRENCIES).read()
     assert fetch(listed) == [("NOK", "Krone", "¤"), ("USD", "Dollar", "¤")]
-    bad_rates = fetch(warehouse.read_report(rate_load.REJECTED_RATES), "response_id", "reject_reason")
+    bad_rates = fetch(
+        warehouse.read_report(rate_load.REJECTED_RATES), "response_id", "reject_reason"
+    )
     assert set(bad_rates) == {(1, "not_positive"), (9, "bad_status")}
     bad_entries = warehouse.read_report(currency_load.REJECTED_CURRENCIES)
     assert set(fetch(bad_entries, "code", "reject_reason")) == {("BAD", "bad_name")}
@@ -100,7 +106,8 @@ def test_applying_all_sample_runs_at_once_equals_applying_them_in_turn(spark, da
     refresh_currencies_and_rates(warehouse, data.currency_responses, data.rate_responses)
     stored = fetch(warehouse.currencies.read(), *CURRENCY_COLUMNS)
     assert stored == ordered((code, *values) for code, values in currencies.items())
-    assert fetch(warehouse.rates.read()) == ordered((*pair, rate) for pair, rate in rates.items())
+    stored = fetch(warehouse.rates.read(), *RATE_COLUMNS)
+    assert stored == ordered((*pair, rate) for pair, rate in rates.items())
 
 
 def test_archiving_again_adds_nothing(spark, warehouse):

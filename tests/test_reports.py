@@ -53,7 +53,9 @@ def versions(spark, stored, changes):
 
 def test_repeats_are_told_from_conflicts_and_traced_to_their_origin(spark):
     blank, null, shifted = change(1, 1, item=""), change(1, 1, item=None), change(1, 1, price="")
-    files = records(spark, {"a": [blank, null], "b": [null, null, shifted, change(2, 1)], "c": [null]})
+    files = records(
+        spark, {"a": [blank, null], "b": [null, null, shifted, change(2, 1)], "c": [null]}
+    )
     assert fetch(feed_quality.duplicate_keys(files)) == [
         ("a", uid(1), 2, 1, 1, 2),
         ("b", uid(1), 3, 2, 3, 5),
@@ -77,15 +79,21 @@ def test_a_spike_must_exceed_twice_both_neighbours(spark):
 def test_cross_rates_single_out_the_wrong_quote(spark):
     values = dict(zip("ABCDEF", (1, 2, 4, 5, 8, 10)))
     matrix = [(a, 0, {b: values[a] / values[b] for b in values} | {"Z": 7}) for a in values]
-    responses = answers(spark, ("C", -1, {"D": 99}), *matrix, ("A", 1, {"B": 0.6}), ("Y", 0, {"X": 1}))
+    responses = answers(
+        spark, ("C", -1, {"D": 99}), *matrix, ("A", 1, {"B": 0.6}), ("Y", 0, {"X": 1})
+    )
     wrong = Decimal("0.6")
-    assert fetch(rate_checks.inverse_mismatches(responses)) == [(1, "A", "B", wrong, 2, approx(1.2))]
+    assert fetch(rate_checks.inverse_mismatches(responses)) == [
+        (1, "A", "B", wrong, 2, approx(1.2)),
+    ]
     strays = rate_checks.triangle_mismatches(responses).where("target_currency != 'Z'")
     assert fetch(strays) == [(1, "A", "B", wrong, approx(0.5), 4)]
 
 
 def test_closes_are_carried_over_days_without_quotes(spark):
-    responses = answers(spark, ("A", 1, {"NOK": 9}), ("A", 23, {"NOK": 1}), ("A", 7 * 24, {"NOK": 2}))
+    responses = answers(
+        spark, ("A", 1, {"NOK": 9}), ("A", 23, {"NOK": 1}), ("A", 7 * 24, {"NOK": 2})
+    )
     rows = fetch(rate_history.volatility(responses))
     assert rows[:2] == [("A", day(0), 1, False, None, None), ("A", day(1), 1, True, 0, None)]
     jump = math.log(2)
@@ -104,7 +112,9 @@ def test_a_constant_return_has_no_correlation(spark):
 
 
 def test_one_day_of_bars_is_replaced_alone(spark, warehouse):
-    rate_history.store_daily_bars(warehouse, answers(spark, ("A", 0, {"B": 1}), ("A", 24, {"C": 2})))
+    rate_history.store_daily_bars(
+        warehouse, answers(spark, ("A", 0, {"B": 1}), ("A", 24, {"C": 2}))
+    )
     again = answers(spark, *(("A", 30, {"B": rate}) for rate in (4, 6, 3, 5)))
     assert fetch(rate_history.store_daily_bars(warehouse, again)) == [
         ("A", "B", day(0), 1, 1, 1, 1, 1),
@@ -131,7 +141,13 @@ def test_an_empty_price_list_still_has_a_grand_total(spark):
 
 
 def test_the_stored_row_wins_a_tie_and_jumps_need_one_currency(spark):
-    steps = [(0, "99", "EUR"), (1, "1e1", "EUR"), (2, "20", "EUR"), (3, "90", "SEK"), (4, "0", "SEK")]
+    steps = [
+        (0, "99", "EUR"),
+        (1, "1e1", "EUR"),
+        (2, "20", "EUR"),
+        (3, "90", "SEK"),
+        (4, "0", "SEK"),
+    ]
     changes = [change(1, hour, price=price, currency=code) for hour, price, code in steps]
     history = versions(spark, [stored_price(1)], [*changes, change(1, 5, currency="SEK")])
     starts = fetch(price_history.validity_periods(history), "period_no", "price", "valid_to")
@@ -149,7 +165,9 @@ def test_the_index_counts_unchanged_items_and_drops_those_that_move_away(spark):
         change(2, 2 * week, price="-1"),
         change(4, 2 * week, price="90"),
     ]
-    index = price_history.chained_index(versions(spark, [stored_price(n, -1) for n in (1, 2, 3)], changes))
+    index = price_history.chained_index(
+        versions(spark, [stored_price(n, -1) for n in (1, 2, 3)], changes)
+    )
     assert fetch(index) == [
         ("EUR", day(0), 2, approx(2), approx(200)),
         ("EUR", day(14), 2, approx(3), approx(600)),
@@ -159,7 +177,9 @@ def test_the_index_counts_unchanged_items_and_drops_those_that_move_away(spark):
 
 def test_daily_values_follow_prices_currencies_and_old_quotes(spark):
     changes = [change(1, 23, price="7"), change(2, 24), change(1, 50, currency="SEK")]
-    responses = answers(spark, ("EUR", -30, "broken"), ("EUR", 5, {"NOK": 2}), ("EUR", 80, "broken"))
+    responses = answers(
+        spark, ("EUR", -30, "broken"), ("EUR", 5, {"NOK": 2}), ("EUR", 80, "broken")
+    )
     values = valuation.daily_values(versions(spark, [stored_price(1, -999)], changes), responses)
     assert fetch(values) == [
         (day(-2), "EUR", 1, 10, None, None),
@@ -187,9 +207,24 @@ def test_routes_are_shortest_then_by_smallest_code(spark):
 
 
 def test_name_clusters_equal_those_from_comparing_all_pairs(spark, data_dir):
-    odd = ["", " ", "a", "Lamp\t\n POST ", "lamp\xa0post", "lamp  posts", "İş", "i̇ş", "ΟΔΟΣ", "οδοσx"]
-    items = read_table(data_dir, "item_prices") + [stored_price(n, item=t) for n, t in enumerate(odd)]
-    names = {i["id"]: re.sub(r"\s+", " ", i["item"].lower(), flags=re.ASCII).strip(" ") for i in items}
+    odd = [
+        "",
+        " ",
+        "a",
+        "Lamp\t\n POST ",
+        "lamp\xa0post",
+        "lamp  posts",
+        "İş",
+        "i̇ş",
+        "ΟΔΟΣ",
+        "οδοσx",
+    ]
+    items = read_table(data_dir, "item_prices") + [
+        stored_price(n, item=t) for n, t in enumerate(odd)
+    ]
+    names = {
+        i["id"]: re.sub(r"\s+", " ", i["item"].lower(), flags=re.ASCII).strip(" ") for i in items
+    }
     distinct = sorted(set(names.values()))
     links = [pair for pair in itertools.combinations(distinct, 2) if by_hand.one_edit_apart(*pair)]
     expected = []

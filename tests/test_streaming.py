@@ -64,8 +64,16 @@ def crash_after_writing(job: StreamJob) -> None:
     ("job", "tables", "query"),
     [
         (change_aggregates.LatestPrices, [CHANGES], change_aggregates.stream_latest_prices),
-        (change_aggregates.HourlyChangeCounts, [CHANGES], change_aggregates.stream_hourly_change_counts),
-        (change_aggregates.RepricingSessions, [CHANGES], change_aggregates.stream_repricing_sessions),
+        (
+            change_aggregates.HourlyChangeCounts,
+            [CHANGES],
+            change_aggregates.stream_hourly_change_counts,
+        ),
+        (
+            change_aggregates.RepricingSessions,
+            [CHANGES],
+            change_aggregates.stream_repricing_sessions,
+        ),
         (change_relays.DistinctChanges, [CHANGES], change_relays.stream_distinct_changes),
         (change_relays.NokConversion, [CHANGES], change_relays.stream_nok_conversion),
         (rate_upsert.LiveRates, [RESPONSES], rate_upsert.stream_rate_upsert),

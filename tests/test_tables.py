@@ -1,5 +1,6 @@
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -18,12 +19,17 @@ def test_upserts_replace_whole_rows_and_fold_into_a_new_base(spark, warehouse):
     table = warehouse.table("values", SCHEMA, ["code"])
     expected = {}
     for step in range(6):
-        rows = [(f"k{i}", None if i == 2 else step) for i in range(step, step + (2 if step else 99))]
+        rows = [
+            (f"k{i}", None if i == 2 else step) for i in range(step, step + (2 if step else 99))
+        ]
         table.upsert(frame(spark, SCHEMA, rows).coalesce(1))
         expected.update(rows)
         assert fetch(table.read()) == ordered(expected.items())
     labels = [version.label for version in table.versions()]
     assert labels[:3] == [BASE, OVERLAY, OVERLAY] and BASE in labels[3:]
+    assert table.versions()[0].folder in table.superseded()
+    needed = " ".join(table.read().inputFiles())
+    assert not any(Path(folder).name in needed for folder in table.superseded())
 
 
 def test_a_failed_write_changes_nothing_and_earlier_reads_keep_their_rows(spark, warehouse):
@@ -36,7 +42,8 @@ def test_a_failed_write_changes_nothing_and_earlier_reads_keep_their_rows(spark,
 
     table.upsert(frame(spark, CURRENCIES, [("EUR", "Euro", None)]))
     table.create_if_absent()
-    assert fetch(Warehouse(spark.newSession(), warehouse.root).currencies.read(), "symbol") == [(None,)]
+    reopened = Warehouse(spark.newSession(), warehouse.root)
+    assert fetch(reopened.currencies.read(), "symbol") == [(None,)]
     assert fetch(before, "symbol") == [("€",)]
 
 
@@ -57,6 +64,7 @@ def test_a_repeated_micro_batch_is_appended_once(spark, warehouse):
     for batch_id in (0, 0, 1):
         log.append_batch(frame(spark, SCHEMA, [("a", batch_id)]), batch_id)
     assert fetch(log.read()) == [("a", 0), ("a", 1)]
+    assert log.superseded() == []
 
 
 def test_partitions_are_replaced_alone_or_all_together(spark, warehouse):
@@ -93,6 +101,13 @@ def test_a_damaged_snapshot_fails_to_load(spark, warehouse, text):
         snapshot.read().collect()
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    folder = scratch.shared_folder(spark).removeprefix("file:")
-    assert all(folder in path for path in scratch.measured(spark.range(3)).inputFiles())
+def test_intermediate_tables_go_to_the_shared_folder_and_end_with_their_scope(spark):
+    def files(rows) -> list[Path]:
+        return [Path(urlparse(uri).path) for uri in rows.inputFiles()]
+
+    lasting = files(scratch.measured(spark.range(3)))
+    with scratch.scratch_scope():
+        passing = files(scratch.measured(spark.range(3)))
+    shared = urlparse(scratch.shared_folder(spark)).path
+    assert all(path.is_relative_to(shared) and path.exists() for path in lasting)
+    assert passing and not any(path.exists() for path in passing)

@@ -38,7 +38,8 @@ def test_records_are_those_of_pythons_csv_reader(spark, warehouse, data_dir):
         for place, line in enumerate(lines[1:] if lines[:1] == [list(PRICE_COLUMNS)] else [], 1):
             values = by_hand.typed(dict(zip(PRICE_COLUMNS, line if len(line) == 7 else [""] * 7)))
             expected.append((number, place, len(line) != 7, *values.values()))
-    assert fetch(upload_load.read_uploads(warehouse, uploads(spark, *contents))) == ordered(expected)
+    scanned = upload_load.read_uploads(warehouse, uploads(spark, *contents))
+    assert fetch(scanned) == ordered(expected)
 
 
 def test_wrong_headers_are_reported(spark, warehouse):
