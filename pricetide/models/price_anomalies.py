@@ -4,7 +4,7 @@ A change is measured in two ways, both on logarithms:
 
 * ``own_move``: against the item's previous version, after taking out a change of currency and
   the share of the exchange-rate move that sellers usually pass on;
-* ``peer_gap``: against the typical NOK price of the items with the same name.
+* ``peer_gap``: against the typical NOK price of all listings with the same name.
 
 What is normal for each is learned from the feed itself, with medians and quantiles so that the
 mistakes do not distort it. The score is the smaller of the two deviations: a mistake stands out
@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.utc import utc_date
+from pricetide.functions.utc import utc_date, utc_week
 from pricetide.models.store import ModelStore
 from pricetide.operators.keyed import first_per_key
 from pricetide.operators.timeline import Timeline
@@ -30,7 +30,7 @@ from pricetide.sources.warehouse import Warehouse
 
 MODEL = "price_anomalies"
 ALERT_SCORE = 6.0
-_MIN_PEERS = 3
+_MIN_VOTES = 3
 # The span from the 10th to the 90th percentile of a normal distribution, in standard deviations.
 _DECILE_SPAN = 2.563
 _MIN_SPREAD = 0.01
@@ -122,12 +122,12 @@ def repricing_features(versions: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _typical_prices(valued: DataFrame) -> DataFrame:
-    """The median log NOK price of each product. An item has one vote, however often it changes."""
-    items = valued.where("price > 0").groupBy("product", "id").agg(F.avg("log_nok").alias("level"))
-    products = items.groupBy("product").agg(
-        F.percentile_approx("level", 0.5, 100).alias("typical"), F.count("level").alias("peers")
+    """The median log NOK price of each product. Even the busiest item has just one vote a week."""
+    item_weeks = valued.where("price > 0").groupBy("product", "id", utc_week("system_timestamp"))
+    products = item_weeks.agg(F.avg("log_nok").alias("vote")).groupBy("product").agg(
+        F.percentile_approx("vote", 0.5, 100).alias("typical"), F.count("vote").alias("votes")
     )
-    return measured(products.where(F.col("peers") >= _MIN_PEERS))
+    return measured(products.where(F.col("votes") >= _MIN_VOTES))
 
 
 def _with_log_rate(versions: DataFrame, responses: DataFrame) -> DataFrame:
