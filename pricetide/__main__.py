@@ -34,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     option(
         "--single-line-records",
         action="store_true",
-        help="no field holds a line break, so large files can be split among tasks",
+        help="no field holds a line break, which makes large files cheaper to read",
     )
     return parser
 

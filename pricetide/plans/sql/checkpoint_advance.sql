@@ -1,2 +1,2 @@
--- uses: setup.usual, walk
-SELECT file_name, mark, mark_after FROM walk
+-- uses: load_setup.usual, file_outcomes
+SELECT file_name, mark, mark_after FROM file_outcomes

@@ -1,16 +1,16 @@
--- uses: changes
--- The files of "setup" one after another, each judged on its rows.
+-- uses: typed_changes
+-- The files of load_setup one after another, each judged on its rows.
 WITH RECURSIVE feed AS MATERIALIZED (
     SELECT file_no, id, updated_at, system_timestamp, bad_field,
            (updated_at IS NULL AND raw.updated_at <> '')
                OR (system_timestamp IS NULL AND raw.system_timestamp <> '') AS unreadable
-    FROM changes JOIN setup USING (file_name)
+    FROM typed_changes JOIN load_setup USING (file_name)
     WHERE bad_field IS NULL OR NOT quarantines
 ),
 steps(file_no, file_name, reason, status, mark, mark_after, stopped) AS (
     SELECT 0::BIGINT, NULL::VARCHAR, NULL::VARCHAR, NULL::VARCHAR,
            min(start_mark), min(start_mark), false
-    FROM setup
+    FROM load_setup
     UNION ALL
     SELECT file_no, file_name,
            CASE WHEN NOT stopped THEN fault END,
@@ -32,7 +32,7 @@ steps(file_no, file_name, reason, status, mark, mark_after, stopped) AS (
                     WHEN count(DISTINCT id) FILTER (updated_at > p.mark_after) < accepted
                     THEN 'duplicate_id' END AS fault
         FROM steps AS p
-        JOIN setup AS s ON s.file_no = p.file_no + 1
+        JOIN load_setup AS s ON s.file_no = p.file_no + 1
         LEFT JOIN feed ON feed.file_no = s.file_no
         GROUP BY 1, 2, 3, 4, 5
     )

@@ -1,2 +1,2 @@
--- uses: setup.usual, filtered
-SELECT file_name, line_id, updated_at, mark FROM filtered WHERE accepted
+-- uses: load_setup.usual, filtered_rows
+SELECT file_name, line_id, updated_at, mark FROM filtered_rows WHERE accepted

@@ -1,2 +1,2 @@
--- uses: raw_records.uploads, typed
-SELECT * EXCLUDE (raw, bad_field) FROM typed
+-- uses: raw_records.uploads, typed_records
+SELECT * EXCLUDE (raw, bad_field) FROM typed_records

@@ -1,2 +1,2 @@
--- uses: setup.accepted_mark, loaded
-SELECT * EXCLUDE (file_no, line_id) FROM loaded
+-- uses: load_setup.accepted_mark, loaded_prices
+SELECT * EXCLUDE (file_no, line_id) FROM loaded_prices

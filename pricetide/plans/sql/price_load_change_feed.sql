@@ -1,6 +1,6 @@
--- uses: setup.usual, offered
+-- uses: load_setup.usual, offered_rows
 WITH written AS (
-    SELECT * FROM offered
+    SELECT * FROM offered_rows
     QUALIFY coalesce(system_timestamp > max(system_timestamp) OVER (
         PARTITION BY id ORDER BY file_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
 )

@@ -1,2 +1,2 @@
--- uses: setup.set_aside, loaded
-SELECT * EXCLUDE (file_no, line_id) FROM loaded
+-- uses: load_setup.set_aside, loaded_prices
+SELECT * EXCLUDE (file_no, line_id) FROM loaded_prices

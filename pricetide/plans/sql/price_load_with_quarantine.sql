@@ -1,2 +1,2 @@
--- uses: setup.quarantine, loaded
-SELECT * EXCLUDE (file_no, file_name) FROM loaded
+-- uses: load_setup.quarantine, loaded_prices
+SELECT * EXCLUDE (file_no, file_name) FROM loaded_prices

@@ -3,8 +3,9 @@ SELECT id, item, price, currency, created_at, updated_at, system_timestamp, uplo
 FROM (
     FROM item_prices
     UNION ALL BY NAME
-    SELECT typed.*, received_at
-    FROM typed JOIN price_upload_check USING (upload_id) JOIN price_uploads USING (upload_id)
+    SELECT typed_records.*, received_at
+    FROM typed_records
+    JOIN price_upload_check USING (upload_id) JOIN price_uploads USING (upload_id)
     WHERE verdict = 'ok'
 )
 QUALIFY row_number() OVER (

@@ -1,2 +1,2 @@
--- uses: setup.usual, walk
-SELECT file_name, status, reason FROM walk
+-- uses: load_setup.usual, file_outcomes
+SELECT file_name, status, reason FROM file_outcomes

@@ -9,7 +9,7 @@ from pricetide.schemas import PRICE_COLUMNS
 from pricetide.session import concurrently
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.scratch import checkpointed, measured
-from pricetide.sources.uploads import scan_uploads, split_uploads
+from pricetide.sources.uploads import scan_uploads, with_header_check
 from pricetide.sources.warehouse import Warehouse
 
 QUARANTINED_UPLOADS = "quarantined_uploads"
@@ -18,9 +18,8 @@ WRONG_HEADERS = "uploads_with_wrong_header"
 
 def read_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     """The typed records of all uploads with the right header. The others are reported."""
-    wrong = split_uploads(uploads).where("NOT header_ok")
-    header = F.get("records", 0).alias("header")
-    warehouse.report(WRONG_HEADERS, wrong.select("upload_id", "file_name", header))
+    wrong = with_header_check(uploads).where("NOT header_ok")
+    warehouse.report(WRONG_HEADERS, wrong.select("upload_id", "file_name", "header"))
     records = scan_uploads(uploads).where("record_no IS NOT NULL")
     return records.select("upload_id", "record_no", "malformed", *PRICE_COLUMNS)
 

@@ -1,4 +1,4 @@
--- uses: changes
+-- uses: typed_changes
 SELECT file_name, column_name, count(*) AS row_count,
        count(*) FILTER (coalesce(text, '') = '') AS blank_rows,
        count(*) FILTER (bad AND text <> '') AS unreadable_rows,
@@ -11,6 +11,6 @@ FROM (
                    raw.created_at, raw.updated_at, raw.system_timestamp]) AS text,
            unnest([id IS NULL, item IS NULL, price IS NULL, currency IS NULL,
                    created_at IS NULL, updated_at IS NULL, system_timestamp IS NULL]) AS bad
-    FROM changes
+    FROM typed_changes
 )
 GROUP BY ALL

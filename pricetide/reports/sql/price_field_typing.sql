@@ -1,2 +1,2 @@
--- uses: changes
-SELECT * EXCLUDE (file_name, raw) FROM changes
+-- uses: typed_changes
+SELECT * EXCLUDE (file_name, raw) FROM typed_changes

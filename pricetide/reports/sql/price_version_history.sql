@@ -1,6 +1,6 @@
--- uses: versions
+-- uses: price_versions
 WITH starts AS (
-    SELECT * FROM versions
+    SELECT * FROM price_versions
     QUALIFY (item, price, currency) IS DISTINCT FROM
         lag((item, price, currency)) OVER (PARTITION BY id ORDER BY system_timestamp)
 )

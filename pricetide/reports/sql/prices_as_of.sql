@@ -1,7 +1,7 @@
--- uses: versions, nok_quotes
+-- uses: price_versions, nok_quotes
 SELECT id, item, price, currency, system_timestamp,
        round(price * exchange_rate, 2)::DECIMAL(18, 2) AS price_in_nok
-FROM versions
+FROM price_versions
 LEFT JOIN (
     SELECT currency, last(exchange_rate ORDER BY fetched_at, response_id) AS exchange_rate
     FROM nok_quotes WHERE fetched_at <= TIMESTAMPTZ '2024-10-15 00:00:00+00' GROUP BY ALL

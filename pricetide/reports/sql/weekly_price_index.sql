@@ -1,5 +1,5 @@
 -- uses: version_spans
-WITH weeks AS (SELECT DISTINCT date_trunc('week', system_timestamp) AS monday FROM sound),
+WITH weeks AS (SELECT DISTINCT date_trunc('week', system_timestamp) AS monday FROM sound_changes),
 standing AS MATERIALIZED (
     SELECT midnight, id, currency, price::DOUBLE AS price
     FROM (SELECT monday AS midnight FROM weeks UNION SELECT monday + INTERVAL 7 DAY FROM weeks)

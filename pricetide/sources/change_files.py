@@ -6,8 +6,9 @@ a single writer can arrive in parts instead, each with a header, in a subfolder
 are ignored, and so are the names that Hadoop uses for hidden and unfinished files.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +17,13 @@ from pyspark.sql import functions as F
 from pricetide.functions.fields import is_blank, is_sound
 from pricetide.operators.projection import with_parsed
 from pricetide.schemas import PRICE_CHANGES, PRICE_COLUMNS, RAW_PRICES
-from pricetide.sources import filesystem
+from pricetide.sources import filesystem, large_csv
 from pricetide.sources.changes import typed_changes, with_raw_fields
+from pricetide.sources.filesystem import Entry
 from pricetide.sources.scratch import measured, small_frame
 
+LARGE_FILE_BYTES_SETTING = "spark.pricetide.largeFileBytes"
+_DEFAULT_LARGE_FILE_BYTES = 512 << 20
 _PARTS_PREFIX = "file_name="
 _SCHEMA = f"{RAW_PRICES}, _corrupt_record string"
 
@@ -28,7 +32,7 @@ _SCHEMA = f"{RAW_PRICES}, _corrupt_record string"
 class ChangeFeed:
     """Change files, parsed once.
 
-    records: ``file_name``, ``line_id`` and the seven fields as text.
+    records: ``file_name``, a ``line_id`` that rises through the file, and the seven fields as text.
     rows:    the same, typed and stored by column, with the flags ``sound`` and ``unreadable_time``.
     names:   the files in load order, or None for the name order of the files in ``records``.
     defects: why a file is no proper change file, whatever the mark.
@@ -54,42 +58,44 @@ class ChangeFeed:
     ) -> "ChangeFeed":
         """A feed of the named files in the order given, or of all files in name order.
 
-        If no field holds a line break, turn ``quoted_line_breaks`` off: Spark can then share even
-        a plain file among many tasks.
+        If no field holds a line break, turn ``quoted_line_breaks`` off. Large files are then read
+        without the pass that finds their records.
         """
         files = select_files(spark, folder, names)
         if not files:
             return cls.from_records(small_frame(spark, PRICE_CHANGES))
-        reader = spark.read.schema(_SCHEMA).options(**_csv_options(quoted_line_breaks))
-        scan = reader.csv([filesystem.literal(path) for path in files.values()])
-        return cls.from_lines(_lines(scan, folder), list(files))
+        scan = _scan(spark, folder, files.values(), quoted_line_breaks)
+        return cls._from_lines(_lines(scan, folder), list(files))
+
+    @classmethod
+    def from_micro_batch(cls, batch: DataFrame) -> "ChangeFeed":
+        """A feed of the files in one micro-batch of ``stream_lines``, in name order."""
+        return cls._from_lines(_numbered(batch), None)
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, names: Sequence[str] | None = None) -> "ChangeFeed":
-        """A feed of scanned CSV lines, such as a micro-batch of ``stream_lines``."""
-        numbered = lines.withColumn("line_id", F.monotonically_increasing_id())
-        rows = _typed_rows(numbered)
+    def _from_lines(cls, lines: DataFrame, names: Sequence[str] | None) -> "ChangeFeed":
+        rows = _typed_rows(lines)
         defects = dict.fromkeys(names or (), "bad_header") | _judge_layout(rows)
-        layout = ("part", "offset", "is_header", "malformed")
+        layout = ("part", "is_header", "malformed")
         return cls(
-            records=numbered.where("NOT is_header").drop(*layout),
+            records=lines.where("NOT is_header").drop(*layout),
             rows=rows.where("NOT is_header").drop(*layout),
             names=sorted(defects) if names is None else names,
             defects={name: defect for name, defect in defects.items() if defect},
         )
 
 
-def select_files(spark: SparkSession, folder: str, names: Sequence[str] = ()) -> dict[str, str]:
-    """The path of each change file in load order. A name without a file is passed over."""
+def select_files(spark: SparkSession, folder: str, names: Sequence[str] = ()) -> dict[str, Entry]:
+    """Each change file's entry in the folder, in load order. A name without one is passed over."""
     found = {}
     for entry in filesystem.entries(spark, folder):
         if entry.name.startswith((".", "_")) or entry.name.endswith("._COPYING_"):
             continue
-        if entry.is_folder and entry.name.startswith(_PARTS_PREFIX):
-            found[unquote(entry.name.removeprefix(_PARTS_PREFIX))] = entry.name
-        elif not entry.is_folder:
-            found[entry.name] = entry.name
-    return {name: f"{folder}/{found[name]}" for name in names or sorted(found) if name in found}
+        if not entry.is_folder:
+            found[entry.name] = entry
+        elif entry.name.startswith(_PARTS_PREFIX):
+            found[unquote(entry.name.removeprefix(_PARTS_PREFIX))] = entry
+    return {name: found[name] for name in names or sorted(found) if name in found}
 
 
 def stream_lines(spark: SparkSession, folder: str, quoted_line_breaks: bool = True) -> DataFrame:
@@ -100,7 +106,36 @@ def stream_lines(spark: SparkSession, folder: str, quoted_line_breaks: bool = Tr
     reader = spark.readStream.schema(_SCHEMA).options(**_csv_options(quoted_line_breaks))
     # By default a file is ignored if its modification time is a week behind the newest one's.
     scan = reader.option("maxFileAge", "36500d").csv(filesystem.literal(folder))
-    return _lines(scan, folder)
+    return _lines(_located(scan), folder)
+
+
+def _scan(
+    spark: SparkSession, folder: str, entries: Iterable[Entry], quoted_line_breaks: bool
+) -> DataFrame:
+    """The fields of every line, headers too, with the ``uri`` of its file and its ``line_id``."""
+    limit = int(spark.conf.get(LARGE_FILE_BYTES_SETTING, str(_DEFAULT_LARGE_FILE_BYTES)))
+    ordinary, large, scans = [], [], []
+    for entry in entries:
+        is_large = quoted_line_breaks and not entry.is_folder and entry.size > limit
+        (large if is_large else ordinary).append(filesystem.literal(f"{folder}/{entry.name}"))
+    if ordinary:
+        reader = spark.read.schema(_SCHEMA).options(**_csv_options(quoted_line_breaks))
+        scans.append(_numbered(_located(reader.csv(ordinary))))
+    if large:
+        fields = F.from_csv("record", _SCHEMA, {"escape": '"'})
+        parsed = with_parsed(large_csv.read_records(spark, large), {"fields": fields})
+        scans.append(parsed.select("fields.*", "uri", "line_id"))
+    return reduce(DataFrame.unionByName, scans)
+
+
+def _located(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr("*", "_metadata.file_path AS uri", "_metadata.file_block_start AS block")
+
+
+def _numbered(scan: DataFrame) -> DataFrame:
+    """Add a ``line_id`` that rises through a file: a block has fewer lines than it has bytes."""
+    line_in_task = F.monotonically_increasing_id() % (1 << 33)
+    return scan.withColumn("line_id", F.col("block") + line_in_task).drop("block")
 
 
 def _csv_options(quoted_line_breaks: bool) -> dict[str, str | bool]:
@@ -119,20 +154,19 @@ def _lines(scan: DataFrame, folder: str) -> DataFrame:
     def decoded(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    uri, entry = F.col("_metadata.file_path"), F.col("entry")
+    uri, entry = F.col("uri"), F.col("entry")
     depth = filesystem.depth(scan.sparkSession, folder)
     in_folder = rf"\A[^:/]++:(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/({_PARTS_PREFIX}[^/]++/|[^/]++\z)"
     # The name in a folder of parts is escaped twice: as a partition value, and in the URI.
     parts_of = F.substring_index(F.substr(entry, F.lit(len(_PARTS_PREFIX) + 1)), "/", 1)
     name = decoded(F.when(entry.endswith("/"), decoded(parts_of)).otherwise(entry))
 
-    top_entry = F.regexp_extract(uri, in_folder, 1)
-    located = with_parsed(scan.select("*", "_metadata"), {"entry": top_entry})
+    located = with_parsed(scan, {"entry": F.regexp_extract(uri, in_folder, 1)})
     return located.where(entry != "").select(
         *PRICE_COLUMNS,
         name.alias("file_name"),
+        "line_id",
         F.xxhash64(uri).alias("part"),
-        F.col("_metadata.file_block_start").alias("offset"),
         (F.array(*PRICE_COLUMNS) == F.lit(list(PRICE_COLUMNS))).alias("is_header"),
         F.isnotnull("_corrupt_record").alias("malformed"),
     )
@@ -151,7 +185,7 @@ def _typed_rows(records: DataFrame) -> DataFrame:
 
 def _judge_layout(lines: DataFrame) -> dict[str, str | None]:
     """For each file that has any line, what is wrong with its headers or records, if anything."""
-    starts_with_header = F.min_by("is_header", F.struct("offset", "line_id"))
+    starts_with_header = F.min_by("is_header", "line_id")
     parts = lines.groupBy("file_name", "part").agg(
         (starts_with_header & (F.count_if("is_header") == 1)).alias("header_ok"),
         F.bool_or("malformed").alias("malformed"),

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class Entry(NamedTuple):
     name: str
     is_folder: bool
+    size: int
 
 
 @cache
@@ -55,7 +56,8 @@ def size(spark: SparkSession, path: str) -> int:
 
 def entries(spark: SparkSession, folder: str) -> list[Entry]:
     system, location = _locate(spark, folder)
-    return [Entry(s.getPath().getName(), s.isDirectory()) for s in system.listStatus(location)]
+    statuses = system.listStatus(location)
+    return [Entry(s.getPath().getName(), s.isDirectory(), s.getLen()) for s in statuses]
 
 
 def subfolders_with(spark: SparkSession, folder: str, marker: str) -> list[str]:

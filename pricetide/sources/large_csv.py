@@ -1,0 +1,79 @@
+"""Reading a huge CSV file with many tasks, although its quoted fields may hold line breaks.
+
+Spark's reader gives such a file to a single task, because a task that starts in the middle cannot
+know whether it is inside quotes. But that follows from the number of quotes before it. So the file
+is read as plain lines, a running count of quotes finds the few that continue a record, and only
+those are joined up. This needs RFC 4180 to the letter: a quote may occur only in a quoted field.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pricetide.sources.scratch import measured
+
+# A stray quote would make the rest of the file one record in one task. It is cut into records of
+# this many lines instead, the first of which has an open quote and so fails the file.
+_MAX_LINES_PER_RECORD = 500_000
+_BEFORE = (Window.unboundedPreceding, -1)
+
+
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each non-empty ``record`` as text, with its file's ``uri`` and its first line's number."""
+    lines = _placed(_stored_lines(spark, paths))
+    is_whole = F.expr("NOT (flips OR continues)")
+    first_line = F.when(F.col("continues"), F.col("last_flip")).otherwise(F.col("line_id"))
+    cut = F.floor((F.col("line_id") - first_line) / _MAX_LINES_PER_RECORD)
+    pieces = F.sort_array(F.collect_list(F.struct("line_id", "text")))["text"]
+    joined_up = lines.where(~is_whole).groupBy("uri", first_line, cut).agg(
+        F.min("line_id").alias("line_id"), F.array_join(pieces, "\n").alias("text")
+    )
+    columns = ("uri", "line_id", F.rtrim("text", F.lit("\r")).alias("record"))
+    records = lines.where(is_whole).select(*columns).union(joined_up.select(*columns))
+    return records.where("record != ''")
+
+
+def _stored_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Lines by ``block``, the piece that one task read. An odd number of quotes ``flips``."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    # Spark may split a file differently from job to job, so the lines are stored as first read.
+    return measured(
+        spark.read.text(list(paths), lineSep="\n").select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("text"),
+            (quotes % 2 == 1).alias("flips"),
+        )
+    )
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    """Add ``line_id``, whether the line ``continues`` a record, and the ``last_flip`` before it."""
+    flips = F.col("flips")
+    blocks = lines.groupBy("uri", "block").agg(
+        F.count("*").alias("lines"),
+        F.count_if(flips).alias("flip_count"),
+        F.min("place").alias("first_place"),
+        F.max(F.when(flips, F.col("place"))).alias("flip_place"),
+    )
+    earlier = Window.partitionBy("uri").orderBy("block").rowsBetween(*_BEFORE)
+    shift = F.zeroifnull(F.sum("lines").over(earlier)) + 1 - F.col("first_place")
+    carried = blocks.withColumn("shift", shift).select(
+        "uri",
+        "block",
+        "shift",
+        F.zeroifnull(F.sum("flip_count").over(earlier)).alias("flip_count"),
+        F.max(F.col("flip_place") + F.col("shift")).over(earlier).alias("last_flip"),
+    )
+
+    above = Window.partitionBy("uri", "block").orderBy("place").rowsBetween(*_BEFORE)
+    line_id = F.col("place") + F.col("shift")
+    return lines.join(measured(carried), ["uri", "block"]).withColumns(
+        {
+            "line_id": line_id,
+            "continues": (F.col("flip_count") + F.count_if(flips).over(above)) % 2 == 1,
+            "last_flip": F.coalesce(F.max(F.when(flips, line_id)).over(above), "last_flip"),
+        }
+    )

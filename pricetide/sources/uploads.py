@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions import csv_text
+from pricetide.functions.fields import blank_to_null
 from pricetide.operators.projection import with_parsed
 from pricetide.schemas import PRICE_COLUMNS
 from pricetide.sources.changes import typed_changes
 
 
-def split_uploads(uploads: DataFrame) -> DataFrame:
-    """Add each upload's ``records`` and ``header_ok``: is the first one the seven column names?"""
-    header = csv_text.fields(F.get("records", 0))
-    split = with_parsed(uploads, {"records": csv_text.records(F.col("content"))}).drop("content")
-    return with_parsed(split, {"header_ok": header.eqNullSafe(F.lit(list(PRICE_COLUMNS)))})
+def with_header_check(uploads: DataFrame) -> DataFrame:
+    """Add each upload's ``header``, and ``header_ok``: is it exactly the seven column names?"""
+    is_right = csv_text.fields(F.col("header")).eqNullSafe(F.lit(list(PRICE_COLUMNS)))
+    header = blank_to_null(csv_text.first_record(F.col("content")))
+    return with_parsed(uploads, {"header": header}, {"header_ok": is_right})
 
 
 def scan_uploads(uploads: DataFrame) -> DataFrame:
@@ -24,9 +25,10 @@ def scan_uploads(uploads: DataFrame) -> DataFrame:
     ``record_no``, so that every upload is accounted for.
     """
     records, fields = F.col("records"), F.col("fields")
-    split = split_uploads(uploads)
-    kept = [name for name in split.columns if name != "records"]
-    body = F.when(F.col("header_ok"), F.slice(records, 2, F.size(records)))
+    if_headed = F.when(F.col("header_ok"), csv_text.records(F.col("content")))
+    split = with_parsed(with_header_check(uploads), {"records": if_headed})
+    kept = [name for name in split.columns if name not in ("content", "header", "records")]
+    body = F.slice(records, 2, F.size(records))
     numbered = split.select(*kept, F.posexplode_outer(body).alias("place", "record"))
 
     complete = F.size(fields) == len(PRICE_COLUMNS)

@@ -1,2 +1,2 @@
--- uses: sound
-SELECT DISTINCT * EXCLUDE (line_id, file_name) FROM sound
+-- uses: sound_changes
+SELECT DISTINCT * EXCLUDE (line_id, file_name) FROM sound_changes

@@ -11,7 +11,7 @@ from pricetide.plans.checkpoint_log import PRICE_LOAD, CheckpointLog
 from pricetide.plans.load_rules import AdvanceOn, LoadRules, OnBadData
 from pricetide.plans.price_load import load_folder, load_prices
 from pricetide.schemas import CHECKPOINTS, PRICE_COLUMNS, PRICES
-from pricetide.sources.change_files import ChangeFeed, select_files
+from pricetide.sources.change_files import LARGE_FILE_BYTES_SETTING, ChangeFeed, select_files
 from pricetide.sources.warehouse import Warehouse
 from tests.support import by_hand
 from tests.support.rows import (
@@ -210,7 +210,31 @@ def test_named_files_load_in_the_order_given(spark, warehouse, tmp_path):
     assert prices(warehouse) == [13, 14]
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
+@pytest.fixture(params=["whole files", "single lines", "large files"])
+def quoted_line_breaks(request, spark):
+    """Each way of reading change files. The last two cut them into blocks of about one record."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": 150,
+        LARGE_FILE_BYTES_SETTING: 100 if request.param == "large files" else 1 << 30,
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield request.param != "single lines"
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_every_way_of_reading_gives_the_records_in_order(spark, tmp_path, quoted_line_breaks):
+    chance = random.Random(8)
+    pieces = ['"', '""', ",", " ", "ø", "\\", "x" * 200]
+    pieces += ["\n", "\r\n", "\n\n"] if quoted_line_breaks else []
+    rows = [change(n, n, item="".join(chance.choices(pieces, k=n % 7 + 1))) for n in range(40)]
+    write_csv(tmp_path / "a.csv", rows)
+    feed = ChangeFeed.from_folder(spark, str(tmp_path), (), quoted_line_breaks)
+    assert feed.defects == {}
+    assert [item for _, item in fetch(feed.rows, "line_id", "item")] == [r["item"] for r in rows]
+
+
 def test_headers_and_record_shapes_are_checked_file_by_file(
     warehouse, tmp_path, quoted_line_breaks
 ):
@@ -228,6 +252,7 @@ def test_headers_and_record_shapes_are_checked_file_by_file(
     write_csv(folder / "file_name=h%2F1" / "part-1.csv", [change(6, 5)])
     write_csv(folder / "file_name=i" / "part-0.csv", [change(7, 7)])
     write_csv(folder / "file_name=i" / "part-1.csv", [change(7, 8)])
+    (folder / "j").write_text("\n".join([header, line.replace("item", '"item'), line, line]))
 
     rules = LoadRules(OnBadData.SET_ASIDE_FILE)
     assert verdicts(load_folder(warehouse, str(folder), (), rules, quoted_line_breaks)) == {
@@ -240,6 +265,7 @@ def test_headers_and_record_shapes_are_checked_file_by_file(
         "g": "applied",
         "h/1": "applied",
         "i": "duplicate_id",
+        "j": "malformed",
     }
     loaded = fetch(warehouse.prices.read(), "id", "item", "price", "currency")
     assert loaded[0] == (uid(1), name, Decimal(10), "NA") and len(loaded) == 4
