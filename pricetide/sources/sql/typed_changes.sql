@@ -1,2 +1,2 @@
--- uses: raw_records.typed_changes, typed_records
+-- uses: raw_records.changes, typed_records
 SELECT * FROM typed_records
