@@ -68,9 +68,9 @@ class ChangeFeed:
         return cls._from_lines(_lines(scan, folder), list(files))
 
     @classmethod
-    def from_micro_batch(cls, batch: DataFrame) -> "ChangeFeed":
+    def from_micro_batch(cls, batch: DataFrame, folder: str) -> "ChangeFeed":
         """A feed of the files in one micro-batch of ``stream_lines``, in name order."""
-        return cls._from_lines(_numbered(batch), None)
+        return cls._from_lines(_lines(_numbered(batch), folder), None)
 
     @classmethod
     def _from_lines(cls, lines: DataFrame, names: Sequence[str] | None) -> "ChangeFeed":
@@ -106,7 +106,7 @@ def stream_lines(spark: SparkSession, folder: str, quoted_line_breaks: bool = Tr
     reader = spark.readStream.schema(_SCHEMA).options(**_csv_options(quoted_line_breaks))
     # By default a file is ignored if its modification time is a week behind the newest one's.
     scan = reader.option("maxFileAge", "36500d").csv(filesystem.literal(folder))
-    return _lines(_located(scan), folder)
+    return _located(scan)
 
 
 def _scan(

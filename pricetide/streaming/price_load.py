@@ -36,6 +36,7 @@ class PriceLoadStream(StreamJob):
     ):
         lines = stream_lines(warehouse.spark, folder, quoted_line_breaks)
         super().__init__(warehouse, "price_load", lines)
+        self.folder = folder
         self.rules = rules
         self.log = CheckpointLog(warehouse.checkpoints)
         self.halted_at: FileOutcome | None = None
@@ -46,7 +47,7 @@ class PriceLoadStream(StreamJob):
         return super().start(every)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        feed = ChangeFeed.from_lines(batch)
+        feed = ChangeFeed.from_micro_batch(batch, self.folder)
         applied = self.log.applied_among(feed.names)
         feed = replace(feed, names=[name for name in feed.names if name not in applied])
         failed = load_prices(self.warehouse, feed, self.rules).having(FAILED)
