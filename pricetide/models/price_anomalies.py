@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.utc import utc_date, utc_week
 from pricetide.models.store import ModelStore
 from pricetide.operators.keyed import first_per_key
+from pricetide.operators.skew import lookup_join
 from pricetide.operators.timeline import Timeline
 from pricetide.reports.name_clusters import normalized_name
 from pricetide.reports.rate_history import dated_quotes
@@ -110,7 +111,8 @@ def repricing_features(versions: DataFrame, responses: DataFrame) -> DataFrame:
 
     same_currency = F.col("currency") == F.col("old.currency")
     price_move = F.when(same_currency, change_in("log_price")).otherwise(change_in("log_nok"))
-    return steps.join(_typical_prices(timeline.rows), "product", "left").select(
+    typical = _typical_prices(timeline.rows)
+    return lookup_join(steps, typical, ["product"], row_id="line_id", how="left").select(
         "line_id",
         *key,
         "price",
@@ -127,7 +129,7 @@ def _typical_prices(valued: DataFrame) -> DataFrame:
     products = item_weeks.agg(F.avg("log_nok").alias("vote")).groupBy("product").agg(
         F.percentile_approx("vote", 0.5, 100).alias("typical"), F.count("vote").alias("votes")
     )
-    return measured(products.where(F.col("votes") >= _MIN_VOTES))
+    return products.where(F.col("votes") >= _MIN_VOTES).drop("votes")
 
 
 def _with_log_rate(versions: DataFrame, responses: DataFrame) -> DataFrame:

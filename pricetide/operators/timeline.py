@@ -12,11 +12,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pricetide.operators.skew import hot_keys, shuffle_partitions
 from pricetide.sources.scratch import checkpointed
 
-HOT_KEY_ROWS_SETTING = "spark.pricetide.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 50_000
-_SAMPLED_ROWS_PER_HOT_KEY = 50
 _MAX_SLICE_ROWS = 5_000_000
 _SLICE = "_slice"
 
@@ -33,12 +31,11 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline":
         rows = checkpointed(rows)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot = _hot_keys(rows, key, 4 * partitions)
+        hot = hot_keys(rows, key)
         if not hot:
             return cls(key, order, rows, None)
         is_hot = F.xxhash64(*key).isin(list(hot))
-        slices = max(partitions, sum(hot.values()) // _MAX_SLICE_ROWS)
+        slices = max(shuffle_partitions(rows), sum(hot.values()) // _MAX_SLICE_ROWS)
         ranged = rows.where(is_hot).repartitionByRange(slices, *key, *order)
         # Range bounds are sampled anew by every job, so the slice numbers have to be stored.
         sliced = checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id()))
@@ -129,22 +126,3 @@ class Timeline:
             .drop("_key", "_own", "_across")
         )
         return replace(self, ordinary=ordinary, sliced=sliced)
-
-
-def _hot_keys(rows: DataFrame, key: Sequence[str], at_most: int) -> dict[int, int]:
-    """Estimated row counts of the hot keys, by key hash.
-
-    A key that misses the top ``at_most`` holds less than one in ``at_most`` of the rows, which is
-    within one task's fair share, so it is left to the ordinary window.
-    """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    hottest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*key))
-        .count()
-        .where(F.col("count") > threshold * fraction)
-        .orderBy(F.desc("count"))
-        .limit(at_most)
-    )
-    return {key_hash: int(count / fraction) for key_hash, count in hottest.collect()}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.utc import utc_date
 from pricetide.operators.keyed import last_per_key, upsert
+from pricetide.operators.skew import lookup_join
 from pricetide.plans.currency_load import (
     RUN_ORDER,
     CurrencyLists,
@@ -27,6 +28,7 @@ from pricetide.sources.warehouse import Warehouse
 RATE_SNAPSHOT = "currency_conversion_rates"
 RATE_RUNS = "rate_runs"
 REJECTED_RATES = "rejected_rates"
+_USUAL_QUOTES_PER_RESPONSE = 30
 
 
 def requested_responses(lists: CurrencyLists, responses: DataFrame) -> DataFrame:
@@ -35,9 +37,13 @@ def requested_responses(lists: CurrencyLists, responses: DataFrame) -> DataFrame
     ``fetched_at`` becomes that of the run, since the load orders by run.
     """
     bases = lists.staged().select(*RUN_ORDER, F.col("code").alias("base_currency"))
-    # The lists grow with the runs, and compress so well that Spark would take them for small.
-    never_broadcast = bases.hint("shuffle_hash")
-    return responses.drop("fetched_at").join(never_broadcast, ["run_id", "base_currency"])
+    return lookup_join(
+        responses.drop("fetched_at"),
+        bases,
+        ["run_id", "base_currency"],
+        row_id="response_id",
+        row_weight=_USUAL_QUOTES_PER_RESPONSE,
+    )
 
 
 def unknown_codes(staged: DataFrame, currencies: DataFrame) -> DataFrame:

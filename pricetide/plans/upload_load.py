@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.fields import is_sound
+from pricetide.operators.skew import lookup_join
 from pricetide.plans.price_load import merge_prices
 from pricetide.schemas import PRICE_COLUMNS
 from pricetide.session import concurrently
@@ -42,14 +43,15 @@ def upload_verdicts(scanned: DataFrame) -> DataFrame:
 
 def repeated_uploads(uploads: DataFrame) -> DataFrame:
     """Each upload that repeats an earlier one's content, with the first such as ``copy_of``."""
-    digests = uploads.select("upload_id", F.unhex(F.sha2("content", 256)).alias("digest"))
-    originals = measured(
+    digest = F.unhex(F.sha2("content", 256)).alias("digest")
+    digests = checkpointed(uploads.select("upload_id", digest))
+    originals = (
         digests.groupBy("digest")
         .agg(F.min("upload_id").alias("copy_of"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    copies = digests.join(originals, "digest").where("copy_of < upload_id")
-    return copies.select("upload_id", "copy_of")
+    copies = lookup_join(digests, originals, ["digest"], row_id="upload_id")
+    return copies.where("copy_of < upload_id").select("upload_id", "copy_of")
 
 
 def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:

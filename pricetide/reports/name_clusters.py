@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.components import connected_components
 from pricetide.operators.edit_links import one_edit_links
+from pricetide.operators.skew import lookup_join, shuffle_partitions
 from pricetide.sources.dataset import Dataset
-from pricetide.sources.scratch import checkpointed, measured
+from pricetide.sources.scratch import checkpointed
 
 
 def normalized_name(item: Column | str) -> Column:
@@ -19,8 +20,7 @@ def name_clusters(prices: DataFrame) -> DataFrame:
     items = prices.select("id", normalized_name("item").alias("text"))
     distinct = items.groupBy("text").agg(F.min("id").alias("first_id"), F.count("*").alias("items"))
     # Each name becomes one row per character, so all cores are used even when the names are few.
-    tasks = int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = distinct.repartition(tasks, "text")
+    spread = distinct.repartition(shuffle_partitions(prices), "text")
     names = checkpointed(spread.withColumn("node", F.monotonically_increasing_id()))
 
     components = connected_components(one_edit_links(names.select("node", "text")))
@@ -31,8 +31,8 @@ def name_clusters(prices: DataFrame) -> DataFrame:
         F.sum("items").alias("cluster_size"),
         F.count("*").alias("name_count"),
     )
-    by_name = labelled.select("text", "component").join(measured(clusters), "component")
-    return items.join(by_name, "text").select("id", "cluster_id", "cluster_size", "name_count")
+    by_name = lookup_join(labelled.select("text", "component"), clusters, ["component"], "text")
+    return lookup_join(items, by_name.drop("component"), ["text"], "id").drop("text")
 
 
 def item_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.utc import HOUR, micros_between
+from pricetide.operators.skew import lookup_join
 from pricetide.schemas import PAIR
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.responses import currency_entries, judged_responses, quotes, rate_entries
-from pricetide.sources.scratch import checkpointed, measured
+from pricetide.sources.scratch import checkpointed
 
 
 def failed_requests(responses: DataFrame) -> DataFrame:
@@ -16,8 +17,9 @@ def failed_requests(responses: DataFrame) -> DataFrame:
     columns = ("response_id", *request, "status", F.col("failure").alias("reason"))
     judged = checkpointed(judged_responses(responses).select(*columns))
     has_both = F.count("reason").between(1, F.count("*") - 1).alias("recovered")
-    recovered = measured(judged.groupBy(*request).agg(has_both).where("recovered"))
-    failed = judged.where("reason IS NOT NULL").join(recovered, request, "left")
+    recovered = judged.groupBy(*request).agg(has_both).where("recovered")
+    unusable = judged.where("reason IS NOT NULL")
+    failed = lookup_join(unusable, recovered, request, row_id="response_id", how="left")
     return failed.select(*judged.columns, "recovered").fillna({"recovered": False})
 
 

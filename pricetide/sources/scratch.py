@@ -43,10 +43,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def measured(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a Parquet table whose true size the optimizer can see.
 
-    Use it for the small side of a join when that side is derived from large input. Spark then
-    broadcasts it if it is under the broadcast threshold. Otherwise it shuffles and splits hot
-    keys, which it cannot do when an aggregate feeds the join directly. Loops use it too, since a
-    checkpoint would carry ever larger size estimates from pass to pass.
+    Unlike a checkpoint, it can be read by column, and Spark broadcasts it in a join exactly when it
+    is under the broadcast threshold. Loops use it too, since a checkpoint would carry ever larger
+    size estimates from pass to pass.
     """
     spark = rows.sparkSession
     folder = filesystem.TransientFolder(spark, shared_folder(spark))

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from pricetide.operators.timeline import HOT_KEY_ROWS_SETTING
+from pricetide.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from pricetide.session import build_session
 from pricetide.sources.warehouse import Warehouse
 
@@ -41,7 +41,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def hot_keys(spark):
-    """Treat any key with more than three rows as hot, so that small inputs are cut into slices."""
+    """Make small inputs take the paths meant for huge ones: slices, salting and no broadcast."""
     spark.conf.set(HOT_KEY_ROWS_SETTING, "3")
+    spark.conf.set(BROADCAST_BYTES_SETTING, "0")
     yield
     spark.conf.unset(HOT_KEY_ROWS_SETTING)
+    spark.conf.unset(BROADCAST_BYTES_SETTING)

@@ -12,6 +12,7 @@ from pricetide.operators.asof import asof_join
 from pricetide.operators.components import connected_components
 from pricetide.operators.periods import periods
 from pricetide.operators.quantiles import exact_median
+from pricetide.operators.skew import lookup_join
 from pricetide.operators.timeline import Timeline
 from tests.support import by_hand
 from tests.support.rows import fetch, frame, ordered
@@ -63,6 +64,20 @@ def test_a_sliced_timeline_equals_plain_windows(spark, hot_keys):
     assert fetch(actual.rows) == fetch(expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_equals_a_plain_join_and_spreads_the_hot_key(spark, hot_keys, how):
+    rows = frame(spark, SCHEMA, skewed_rows(9))
+    known = ["hot", *(f"cold{n}" for n in range(30))]
+    lookup = frame(spark, "key string, label string", [(key, key.upper()) for key in known])
+    joined = lookup_join(rows, lookup, ["key"], row_id="time", how=how)
+    assert fetch(joined) == fetch(rows.join(lookup, "key", how))
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    tasks = fetch(joined.select(F.spark_partition_id(), "key"))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({task for task, key in tasks if key == "hot"}) > 4
+
+
 def test_periods_start_wherever_the_value_changes(spark, hot_keys):
     rows = skewed_rows(2)
     expected = []
