@@ -1 +1 @@
-"""Column expressions: field typing, JSON and CSV text, money and UTC calendar arithmetic."""
+"""Field typing, JSON and CSV text, money, the UTC calendar and rate-matrix arithmetic."""

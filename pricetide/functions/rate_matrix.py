@@ -8,7 +8,7 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # These functions travel with the task, so executors need not have the package installed.
@@ -18,13 +18,14 @@ _CELLS_AT_A_TIME = 1 << 22
 
 
 def numbered_codes(
-    matrix: pd.DataFrame, first: Sequence[str] = ()
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    matrix: pa.Table, first: Sequence[str] = ()
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct codes, starting with ``first``, and then ``base`` and ``target``."""
-    mentions = [*first, *matrix["base_currency"].tolist(), *matrix["target_currency"].tolist()]
-    numbers = {code: number for number, code in enumerate(dict.fromkeys(mentions))}
-    base, target = np.array([numbers[code] for code in mentions[len(first) :]]).reshape(2, -1)
-    return np.array(list(numbers), dtype=object), base, target
+    bases, targets = matrix["base_currency"], matrix["target_currency"]
+    mentions = pa.concat_arrays([pa.array(first, bases.type), *bases.chunks, *targets.chunks])
+    numbered = mentions.dictionary_encode()
+    base, target = numbered.indices.to_numpy()[len(first) :].reshape(2, -1)
+    return numbered.dictionary, base, target
 
 
 def median_cross_rates(

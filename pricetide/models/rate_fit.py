@@ -1,12 +1,11 @@
 """One consistent value per currency from each run's noisy, incomplete rate matrix."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricetide.functions import rate_matrix
-from pricetide.schemas import NOK, PAIR
+from pricetide.schemas import NOK
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.responses import run_matrices
 
@@ -18,24 +17,22 @@ def consistent_values(responses: DataFrame) -> DataFrame:
     quote per pair first, so a task solves for a single rate matrix however large the run was.
     """
 
-    def fit(matrix: pd.DataFrame) -> pd.DataFrame:
+    def fit(matrix: pa.Table) -> pa.Table:
         codes, base, target = rate_matrix.numbered_codes(matrix, first=[NOK])
         quote_counts = np.bincount(np.concatenate([base, target]), minlength=len(codes))
         linked = rate_matrix.linked_to_first(base, target) & (quote_counts > 0)
-        gaps = matrix["log_rate"].to_numpy() * linked[base]
-        return pd.DataFrame(
+        gaps = np.log(matrix["exchange_rate"].cast(pa.float64()).to_numpy()) * linked[base]
+        return pa.table(
             {
-                "run_id": matrix["run_id"].iloc[0],
-                "currency": codes[linked],
+                "run_id": pa.repeat(matrix["run_id"][0], linked.sum()),
+                "currency": codes.filter(linked),
                 "nok_value": np.exp(rate_matrix.fit_differences(base, target, gaps)[linked]),
                 "quote_count": quote_counts[linked],
             }
         )
 
-    log_rate = F.log(F.col("exchange_rate").cast("double")).alias("log_rate")
-    matrices = run_matrices(responses).select("run_id", *PAIR, log_rate)
     schema = "run_id bigint, currency string, nok_value double, quote_count bigint"
-    return matrices.groupBy("run_id").applyInPandas(fit, schema)
+    return run_matrices(responses).groupBy("run_id").applyInArrow(fit, schema)
 
 
 def consistent_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,20 +21,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def hot_keys(rows: DataFrame, key: Sequence[str], row_weight: int = 1) -> dict[int, int]:
     """Estimated row counts of the hot keys, by their ``xxhash64``, from a sample.
 
-    A key that is not among the top four per shuffle partition holds under a quarter of one task's
-    fair share, so it needs no special care. ``row_weight`` is for rows that stand for several.
+    A hot key has many rows, and also over a quarter of one shuffle partition's fair share. The
+    latter bounds their number. ``row_weight`` is for rows that each stand for several.
     """
     threshold = _setting(rows, HOT_KEY_ROWS_SETTING) / row_weight
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    hottest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*key))
-        .count()
-        .where(F.col("count") > threshold * fraction)
-        .orderBy(F.desc("count"))
-        .limit(4 * shuffle_partitions(rows))
-    )
-    return {key_hash: int(count / fraction) for key_hash, count in hottest.collect()}
+    fraction, most = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold), 4 * shuffle_partitions(rows)
+    sample = rows.sample(fraction, seed=0).select(F.xxhash64(*key).alias("key_hash"))
+    large = sample.rollup("key_hash").count().where(F.col("count") > threshold * fraction)
+    counts = dict(large.orderBy(F.desc("count")).take(most + 1))
+    total = counts.pop(None, 0)
+    return {key_hash: int(n / fraction) for key_hash, n in counts.items() if n * most > total}
 
 
 def lookup_join(

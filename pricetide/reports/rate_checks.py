@@ -1,12 +1,12 @@
 """Quotes that pass validation but contradict other quotes."""
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions import rate_matrix
 from pricetide.operators.timeline import Timeline
-from pricetide.schemas import PAIR, RATE
+from pricetide.schemas import PAIR, RATES
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.responses import QUOTE_ORDER, quotes, run_matrices
 
@@ -36,24 +36,16 @@ def triangle_mismatches(
     Routes never become rows: they are formed in memory, one run's rate matrix at a time.
     """
 
-    def check(matrix: pd.DataFrame) -> pd.DataFrame:
+    def check(matrix: pa.Table) -> pa.Table:
         _, base, target = rate_matrix.numbered_codes(matrix)
-        rate = matrix["rate"].to_numpy()
+        rate = matrix["exchange_rate"].cast(pa.float64()).to_numpy()
         cross, routes = rate_matrix.median_cross_rates(base, target, rate)
         strays = (routes >= min_routes) & (abs(rate - cross) > tolerance * cross)
-        return matrix.drop(columns="rate").assign(cross_rate=cross, route_count=routes)[strays]
+        checked = matrix.append_column("cross_rate", [cross]).append_column("route_count", [routes])
+        return checked.filter(strays)
 
-    # The exact rate travels as text, which is far cheaper in Python than a decimal.
-    exact = F.col("exchange_rate")
-    matrices = run_matrices(responses).withColumns(
-        {"rate": exact.cast("double"), "exchange_rate": exact.cast("string")}
-    )
-    schema = (
-        "run_id bigint, base_currency string, target_currency string, exchange_rate string, "
-        "cross_rate double, route_count bigint"
-    )
-    strays = matrices.groupBy("run_id").applyInPandas(check, schema)
-    return strays.withColumn("exchange_rate", exact.cast(RATE))
+    schema = f"run_id bigint, {RATES}, cross_rate double, route_count bigint"
+    return run_matrices(responses).groupBy("run_id").applyInArrow(check, schema)
 
 
 def spikes(responses: DataFrame) -> DataFrame:

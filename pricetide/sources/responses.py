@@ -12,7 +12,7 @@ from pricetide.functions import json_text
 from pricetide.functions.fields import exact_decimal, is_number
 from pricetide.operators.keyed import last_per_key
 from pricetide.operators.projection import with_parsed
-from pricetide.schemas import NOK, PAIR, RATE
+from pricetide.schemas import NOK, PAIR, RATE, RATE_COLUMNS
 
 QUOTE_ORDER = ("fetched_at", "response_id")
 
@@ -90,7 +90,7 @@ def run_matrices(responses: DataFrame) -> DataFrame:
     However often a run was retried, this leaves it with no more rows than there are pairs.
     """
     crossing = quotes(responses).where("base_currency != target_currency")
-    return last_per_key(crossing, ["run_id", *PAIR], QUOTE_ORDER).drop(*QUOTE_ORDER)
+    return last_per_key(crossing, ["run_id", *PAIR], QUOTE_ORDER).select("run_id", *RATE_COLUMNS)
 
 
 # The expressions below take hundreds of calls into the JVM to build, so each is built once.

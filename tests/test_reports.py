@@ -70,7 +70,7 @@ def test_a_pair_is_stale_only_beyond_72_hours(spark):
     assert fetch(stale) == [("A", "Y", at(-0.5), 72, False, 1), ("B", "X", None, None, True, 0)]
 
 
-def test_a_spike_must_exceed_twice_both_neighbours(spark):
+def test_a_spike_must_exceed_twice_both_neighbours(spark, hot_keys):
     rates = [9, 1, 2, 1, "2.000000000000000000001", 1, 1, "0.49", 1, 9]
     responses = answers(spark, *(("A", 0, {"B": rate}) for rate in rates))
     assert fetch(rate_checks.spikes(responses), "response_id") == [(4,), (7,)]
