@@ -31,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--target", default=NOK, help="currency of the views")
     option("--on-bad-data", type=OnBadData, choices=OnBadData, default=OnBadData.STOP)
     option("--advance-on", type=AdvanceOn, choices=AdvanceOn, default=AdvanceOn.ALL_ROWS)
+    option("--audit", action="store_true", help="also store the change feed and the dropped rows")
     option(
         "--single-line-records",
         action="store_true",
@@ -47,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         changes=given.changes,
         files=given.files,
         quoted_line_breaks=not given.single_line_records,
-        rules=LoadRules(given.on_bad_data, given.advance_on),
+        rules=LoadRules(given.on_bad_data, given.advance_on, given.audit),
         target=given.target,
     )
     try:

@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = measured(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
         merges.append(measured(_merge_targets(edges, salt=len(merges))))
-        edges = measured(_contract(edges, merges[-1]))
+        edges = measured(_merged_edges(edges, merges[-1]))
 
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -37,7 +37,7 @@ def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, merges: DataFrame) -> DataFrame:
     return (
         edges.join(merges.toDF("a", "new_a"), "a")
         .join(merges.toDF("b", "new_b"), "b")

@@ -19,11 +19,14 @@ from pricetide.plans.load_rules import (
     LoadRules,
     judge_feed,
 )
+from pricetide.schemas import PRICE
 from pricetide.sources.change_files import ChangeFeed
 from pricetide.sources.changes import FEED_ORDER, newest_first, typed_changes, with_raw_fields
 from pricetide.sources.dataset import Dataset
+from pricetide.sources.tables import KeyedTable
 from pricetide.sources.warehouse import Warehouse
 
+LATE_ROWS = "late_price_rows"
 ALLOWANCES_IN_MINUTES = (5, 60, 1440, 10080)
 _VERSION = ("price", "currency", "system_timestamp")
 
@@ -65,9 +68,19 @@ def change_feed(judged: JudgedFeed, stored: DataFrame) -> DataFrame:
     )
 
 
+def change_feed_table(warehouse: Warehouse) -> KeyedTable:
+    """The stored rows of ``change_feed``. A version is its own key, so a rerun adds no copies."""
+    schema = (
+        "line_id bigint, file_name string, id string, change_type string, "
+        f"old_price {PRICE}, old_currency string, new_price {PRICE}, new_currency string, "
+        "system_timestamp timestamp"
+    )
+    return warehouse.table("price_change_feed", schema, ["id", "system_timestamp"])
+
+
 def record_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Add changes to the warehouse's feed. A version is its key, so a rerun adds no copies."""
-    table = warehouse.table("price_change_feed", changes.schema, ["id", "system_timestamp"])
+    """Add changes to the stored feed, and read all of it."""
+    table = change_feed_table(warehouse)
     table.upsert(changes)
     return table.read()
 
@@ -102,6 +115,12 @@ def dropped_rows(judged: JudgedFeed) -> DataFrame:
     return late.select("line_id", "file_name", "id", "updated_at", "mark", "reason", "raw")
 
 
+def keep_audit_trail(warehouse: Warehouse, judged: JudgedFeed) -> None:
+    """Store the changes that a load is about to make, and the rows that it is about to drop."""
+    record_changes(warehouse, change_feed(judged, warehouse.prices.read()))
+    warehouse.report(LATE_ROWS, dropped_rows(judged))
+
+
 def lost_updates(judged: JudgedFeed, stored: DataFrame) -> DataFrame:
     """Items whose newest sound version was dropped, beside what the load left for them."""
     changes = judged.filtered(judged.feed.rows).where("sound")
@@ -164,7 +183,7 @@ def price_load_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change rows that the mark drops, kept in a table together with their raw fields."""
     late = dropped_rows(dry_run(Dataset(spark, data_dir)))
-    return Warehouse.fresh(spark).store("late_price_rows", late, ["line_id"]).drop("raw")
+    return Warehouse.fresh(spark).store(LATE_ROWS, late, ["line_id"]).drop("raw")
 
 
 def lost_price_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,11 @@ class AdvanceOn(StrEnum):
 
 @dataclass(frozen=True)
 class LoadRules:
+    """With ``audit``, the load also stores its inserts and updates and the rows that it drops."""
+
     on_bad_data: OnBadData = OnBadData.STOP
     advance_on: AdvanceOn = AdvanceOn.ALL_ROWS
+    audit: bool = False
 
     def counts(self) -> Column:
         """Which rows take part in the load."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.keyed import first_per_key, narrowed_to, newer_rows
 from pricetide.plans.checkpoint_log import PRICE_LOAD, CheckpointLog
+from pricetide.plans.load_audit import keep_audit_trail
 from pricetide.plans.load_rules import (
     APPLIED,
     DEFAULT_RULES,
@@ -73,6 +74,8 @@ def load_prices(
             changed = winning_rows(accepted, stored, ["file_no", "line_id"])
             warehouse.prices.upsert(changed.withColumn("load_no", load_no))
 
+    if rules.audit:
+        keep_audit_trail(warehouse, judged)
     concurrently(warehouse.spark, write_prices, lambda: _quarantine(warehouse, judged))
     if applied:
         log.append(head, [(file.file_name, file.mark_after) for file in applied])

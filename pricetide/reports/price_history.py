@@ -4,6 +4,8 @@ No mark applies here. An item's versions are its stored row and all of its sound
 by ``system_timestamp``. Of versions with equal times the stored row counts, else the first sent.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +52,19 @@ def price_jumps(versions: DataFrame) -> DataFrame:
     )
 
 
+def period_closes(versions: DataFrame, period: Callable[[str], Column]) -> DataFrame:
+    """Each item's price and currency before (``old``) and after (``new``) a period with a version.
+
+    ``period`` gives the first ``day`` of an instant's period. Versions are reduced to one per
+    period before the window, so even the busiest item's window is no longer than the calendar.
+    """
+    closes = versions.groupBy("id", period("system_timestamp").alias("day")).agg(
+        F.min_by(F.struct("price", "currency"), F.struct(*newest_first())).alias("new"),
+        F.bool_or(F.isnotnull("line_id")).alias("has_change"),
+    )
+    return closes.withColumn("old", F.lag("new").over(Window.partitionBy("id").orderBy("day")))
+
+
 def chained_index(versions: DataFrame) -> DataFrame:
     """A weekly chained geometric price index per currency, over the weeks that have a change.
 
@@ -58,42 +73,8 @@ def chained_index(versions: DataFrame) -> DataFrame:
     currency's count the week after it gets a positive price there, and leaves it in the week that
     it loses it. So the work follows the changes and not items times weeks.
     """
-    closing = F.min_by(F.struct("price", "currency"), F.struct(*newest_first()))
-    item_weeks = versions.groupBy("id", utc_week("system_timestamp").alias("week")).agg(
-        closing.alias("new"), F.bool_or(F.isnotnull("line_id")).alias("has_change")
-    )
-    by_week = Window.partitionBy("id").orderBy("week")
-    steps = item_weeks.withColumn("old", F.lag("new").over(by_week))
-
-    def movement(side: str, day: Column, items: int, log_ratio: Column, counts: Column) -> Column:
-        return F.struct(
-            F.col(side)["currency"].alias("currency"),
-            day.alias("day"),
-            F.lit(items).alias("matched_items"),
-            log_ratio.alias("log_ratio"),
-            counts.alias("is_index_week"),
-        )
-
-    week, zero, no = F.col("week"), F.lit(0.0), F.lit(False)
-    matched = F.expr("old.currency <=> new.currency AND old.price > 0 AND new.price > 0")
-    ratio = F.col("new.price").cast("double") / F.col("old.price").cast("double")
-    listed = F.array(
-        movement("new", week, 0, F.when(matched, F.log(ratio)), F.col("has_change")),
-        F.when(~matched & (F.col("old.price") > 0), movement("old", week, -1, zero, no)),
-        F.when(~matched & (F.col("new.price") > 0), movement("new", week + 7, 1, zero, no)),
-    )
-    movements = checkpointed(
-        steps.select(F.inline(listed))
-        .where("day IS NOT NULL")
-        .groupBy("currency", "day")
-        .agg(
-            F.sum("matched_items").alias("matched_items"),
-            F.sum("log_ratio").alias("log_ratio"),
-            F.bool_or("is_index_week").alias("is_index_week"),
-        )
-    )
-
-    weeks = movements.where("is_index_week").select("day").distinct()
+    movements = checkpointed(_index_movements(period_closes(versions, utc_week)))
+    weeks = movements.where("has_change").select("day").distinct()
     counts = balances_on(weeks, movements, ["currency"], ["matched_items"])
     drift = F.zeroifnull("log_ratio") / F.col("matched_items")
     so_far = Window.partitionBy("currency").orderBy("day")
@@ -110,6 +91,24 @@ def chained_index(versions: DataFrame) -> DataFrame:
     )
 
 
+def _index_movements(closes: DataFrame) -> DataFrame:
+    """Per currency and week: the change in matched items, and their summed log price ratios."""
+    matched = F.expr("old.currency <=> new.currency AND old.price > 0 AND new.price > 0")
+    repriced_left_joined = F.expr(
+        """stack(3,
+            new.currency, day, 0, if(matched, ln(double(new.price) / old.price), null), has_change,
+            old.currency, day, if(NOT matched AND old.price > 0, -1, 0), null, false,
+            new.currency, day + 7, if(NOT matched AND new.price > 0, 1, 0), null, false
+        )"""
+    ).alias("currency", "day", "items", "log_ratio", "has_change")
+    entries = closes.withColumn("matched", matched).select(repriced_left_joined)
+    return entries.where("currency IS NOT NULL").groupBy("currency", "day").agg(
+        F.sum("items").alias("matched_items"),
+        F.sum("log_ratio").alias("log_ratio"),
+        F.bool_or("has_change").alias("has_change"),
+    )
+
+
 def dataset_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     return price_versions(data.prices, data.price_changes)

@@ -11,6 +11,7 @@ from pricetide.operators.asof import asof_join
 from pricetide.operators.balances import balances_on
 from pricetide.operators.conversion import with_converted_price
 from pricetide.operators.keyed import first_per_key, last_per_key
+from pricetide.reports.price_history import period_closes
 from pricetide.reports.rate_history import daily_closes
 from pricetide.schemas import MONEY, PAIR, RATE_COLUMNS
 from pricetide.session import concurrently
@@ -112,14 +113,10 @@ def daily_values(versions: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _daily_movements(versions: DataFrame) -> DataFrame:
-    closing = F.min_by(F.struct("price", "currency"), F.struct(*newest_first()))
-    item_days = versions.groupBy("id", utc_date("system_timestamp").alias("day")).agg(
-        closing.alias("new")
-    )
-    steps = item_days.withColumn("old", F.lag("new").over(Window.partitionBy("id").orderBy("day")))
     entries = F.expr("stack(2, new.currency, 1, new.price, old.currency, -1, -old.price)")
     return (
-        steps.select("day", entries.alias("currency", "items", "price"))
+        period_closes(versions, utc_date)
+        .select("day", entries.alias("currency", "items", "price"))
         .where("currency IS NOT NULL")
         .groupBy("currency", "day")
         .agg(F.sum("items").alias("item_count"), F.sum("price").alias("total_price"))

@@ -88,6 +88,7 @@ class KeyedTable(_ParquetTable):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.required = [*key, *required]
+        self._sizes: dict[Version, int] = {}
 
     def read(self) -> DataFrame:
         current = self._current()
@@ -114,7 +115,9 @@ class KeyedTable(_ParquetTable):
         super()._write(enforce_not_null(rows, self.required), label)
 
     def _bytes(self, *versions: Version) -> int:
-        return sum(filesystem.size(self.spark, self._location(version)) for version in versions)
+        for version in set(versions) - self._sizes.keys():
+            self._sizes[version] = filesystem.size(self.spark, self._location(version))
+        return sum(self._sizes[version] for version in versions)
 
 
 class CatalogTable(KeyedTable):

@@ -170,13 +170,16 @@ def test_a_crash_between_prices_and_log_loses_nothing(spark, warehouse, monkeypa
     CheckpointLog(warehouse.checkpoints).open()
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(CheckpointLog, "append", crash)
-        load(warehouse, HIDDEN_UPDATE)
+        load(warehouse, HIDDEN_UPDATE, LoadRules(audit=True))
     assert log(warehouse) == [(1, None, BEGINNING)]
 
     reopened = Warehouse(spark.newSession(), warehouse.root)
-    load(reopened, HIDDEN_UPDATE)
+    load(reopened, HIDDEN_UPDATE, LoadRules(audit=True))
     assert prices(reopened) == [11, 10, 14]
     assert [mark for _, _, mark in log(reopened)] == [BEGINNING, at(4), at(20), at(22)]
+    changes = load_audit.change_feed_table(reopened).read()
+    assert fetch(changes, "line_id") == [(1,), (2,), (3,), (6,)]
+    assert set(fetch(reopened.read_report(load_audit.LATE_ROWS), "line_id")) == {(4,), (5,)}
 
 
 def test_the_entry_written_last_sets_the_mark_even_if_a_clock_ran_ahead(spark, warehouse):
