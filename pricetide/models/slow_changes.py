@@ -78,6 +78,7 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
 
 def is_held_out(records: DataFrame, training_percent: int = 80) -> Column:
     """True for the files after the first ``training_percent`` in name order."""
+    # One name per file, as in a listing of the feed's folder.
     names = sorted(row.file_name for row in records.select("file_name").distinct().collect())
     first_held_out = names[len(names) * training_percent // 100 :][:1]
     return F.col("file_name") >= first_held_out[0] if first_held_out else F.lit(False)

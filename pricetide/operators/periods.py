@@ -24,11 +24,11 @@ def periods(
     state, time = F.struct(*values), F.col(order[0])
     timeline = Timeline.of(rows.select(*key, *order, *values), key, order)
     if count_rows:
-        timeline = timeline.with_running_total("_place", F.lit(1)).with_total("_rows", F.lit(1))
+        timeline = timeline.with_running("_place", F.lit(1)).with_total("_rows", F.lit(1))
     starts = (
         timeline.with_previous("_before", state)
         .where(~state.eqNullSafe(F.col("_before")))
-        .with_running_total("period_no", F.lit(1))
+        .with_running("period_no", F.lit(1))
         .with_next("valid_to", time)
     )
     columns = [*key, F.col("period_no").cast("int"), *values, time.alias("valid_from"), "valid_to"]

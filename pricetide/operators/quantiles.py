@@ -20,7 +20,7 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     counts = rows.where(F.isnotnull(value)).groupBy(*key, value).agg(F.count("*").alias("copies"))
     ranked = (
         Timeline.of(counts, key, [value])
-        .with_running_total("up_to", F.col("copies"))
+        .with_running("up_to", F.col("copies"))
         .with_total("total", F.col("copies"))
     )
     middle = ranked.rows.where("2 * (up_to - copies) <= total AND total <= 2 * up_to")

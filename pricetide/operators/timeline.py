@@ -6,6 +6,7 @@ what the other slices need to know. The sample only decides how rows are spread;
 the same as that of a plain window.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,7 +17,7 @@ from pricetide.operators.skew import hot_keys, shuffle_partitions
 from pricetide.sources.scratch import checkpointed
 
 _MAX_SLICE_ROWS = 5_000_000
-_SLICE = "_slice"
+_SLICE, _ACROSS = "_slice", "_across"
 
 
 @dataclass(frozen=True)
@@ -59,51 +60,58 @@ class Timeline:
         """Add ``value`` as of the nearest later row where it is not null."""
         return self._with_neighbour(name, value, "lead", F.min_by)
 
-    def with_running_total(self, name: str, value: Column) -> "Timeline":
-        """Add the sum of ``value``, which must not be null, up to and including the row."""
-        return self._with_sum(name, value, Window.currentRow)
+    def with_running(
+        self,
+        name: str,
+        value: Column,
+        aggregate: Callable[[str], Column] = F.sum,
+        combine: Callable[[Column, Column], Column] = operator.add,
+    ) -> "Timeline":
+        """Add the ``aggregate`` of ``value``, which must not be null, up to and including the row.
+
+        The aggregate must accept its own results, and ``combine`` must do the same for two.
+        """
+
+        def up_to(end: int) -> Callable[[WindowSpec], Column]:
+            return lambda w: aggregate(name).over(w.rowsBetween(Window.unboundedPreceding, end))
+
+        merged = F.coalesce(combine(F.col(_ACROSS), F.col(name)), name)
+        return self._with_window(name, value, up_to(0), aggregate(name), up_to(-1), merged)
 
     def with_total(self, name: str, value: Column) -> "Timeline":
-        """Add the sum of ``value``, which must not be null, over all rows of the key."""
-        return self._with_sum(name, value, Window.unboundedFollowing)
+        """Add the sum of ``value`` over all rows of the key."""
+
+        def total(window: WindowSpec) -> Column:
+            whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            return F.sum(name).over(whole)
+
+        return self._with_window(name, value, total, F.sum(name), total, F.col(_ACROSS))
 
     def _with_neighbour(
         self, name: str, value: Column, function: str, pick_edge: Callable[..., Column]
     ) -> "Timeline":
-        return self._with_window(
-            name,
-            value,
-            window=F.expr(f"{function}(`{name}`) IGNORE NULLS").over,
-            summary=pick_edge(name, F.when(F.isnotnull(name), F.struct(*self.order))),
-            merged=F.coalesce(name, "_across"),
-        )
-
-    def _with_sum(self, name: str, value: Column, frame_end: int) -> "Timeline":
-        return self._with_window(
-            name,
-            value,
-            window=lambda w: F.sum(name).over(w.rowsBetween(Window.unboundedPreceding, frame_end)),
-            summary=F.sum(name),
-            merged=F.col(name) + F.col("_across") - F.col("_own"),
-        )
+        neighbour = F.expr(f"{function}(`{name}`) IGNORE NULLS").over
+        edge = pick_edge(name, F.when(F.isnotnull(name), F.struct(*self.order)))
+        return self._with_window(name, value, neighbour, edge, neighbour, F.coalesce(name, _ACROSS))
 
     def _with_window(
         self,
         name: str,
         value: Column,
-        window: Callable[[WindowSpec], Column],
+        within: Callable[[WindowSpec], Column],
         summary: Column,
+        across: Callable[[WindowSpec], Column],
         merged: Column,
     ) -> "Timeline":
-        """Apply ``window`` to the rows and, for hot keys, once more to the slices' summaries.
+        """Put ``value`` in the column ``name``, and replace it by the window function ``within``.
 
-        ``merged`` combines the result inside a slice with that slice's summary (``_own``) and the
-        result across the slices (``_across``).
+        For hot keys, each slice is also reduced to its ``summary``, ``across`` runs over a key's
+        summaries, and ``merged`` combines the two results.
         """
 
         def windowed(rows: DataFrame, *partition: str) -> DataFrame:
             spec = Window.partitionBy(*partition).orderBy(*self.order)
-            return rows.withColumn(name, value).withColumn(name, window(spec))
+            return rows.withColumn(name, value).withColumn(name, within(spec))
 
         ordinary = windowed(self.ordinary, *self.key)
         if self.sliced is None:
@@ -111,18 +119,10 @@ class Timeline:
 
         # As a struct, a key with nulls joins like any other.
         keyed = self.sliced.withColumn("_key", F.struct(*self.key))
-        across = window(Window.partitionBy("_key").orderBy(_SLICE))
+        summaries = keyed.withColumn(name, value).groupBy("_key", _SLICE).agg(summary.alias(name))
+        carry = across(Window.partitionBy("_key").orderBy(_SLICE)).alias(_ACROSS)
         # Slices are ranges, so there are fewer summaries than hot keys and slices together.
-        summaries = (
-            keyed.withColumn(name, value)
-            .groupBy("_key", _SLICE)
-            .agg(summary.alias(name))
-            .select("_key", _SLICE, F.col(name).alias("_own"), across.alias("_across"))
-        )
-        sliced = (
-            windowed(keyed, *self.key, _SLICE)
-            .join(F.broadcast(summaries), ["_key", _SLICE], "left")
-            .withColumn(name, merged)
-            .drop("_key", "_own", "_across")
-        )
-        return replace(self, ordinary=ordinary, sliced=sliced)
+        carried = F.broadcast(checkpointed(summaries.select("_key", _SLICE, carry)))
+        sliced = windowed(keyed, *self.key, _SLICE).join(carried, ["_key", _SLICE], "left")
+        merged_in = sliced.withColumn(name, merged).drop("_key", _ACROSS)
+        return replace(self, ordinary=ordinary, sliced=merged_in)

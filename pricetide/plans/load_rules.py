@@ -220,6 +220,7 @@ def _walk(
 
 
 def _newest_accepted_versions(judged: JudgedFeed) -> dict[str, int | None]:
+    """One instant per file: the greatest ``system_timestamp`` of its rows after its mark."""
     newest = F.unix_micros(F.max("system_timestamp"))
     return dict(judged.after_mark().groupBy("file_name").agg(newest).collect())
 

@@ -1,9 +1,10 @@
 """One-pass estimates over the change feed. Only fixed-size sketches are shuffled, never rows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators.quantiles import sketched_quantiles
+from pricetide.operators.timeline import Timeline
 from pricetide.sources.changes import recording_lag, typed_changes
 from pricetide.sources.dataset import Dataset
 
@@ -18,13 +19,13 @@ def changed_item_counts(records: DataFrame) -> DataFrame:
     files = typed_changes(records, "id").groupBy("file_name").agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg("id", _REGISTER_BITS).alias("ids")
     )
-    # This window holds one sketch per file, however long the files are.
-    so_far = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return files.select(
+    in_order = Timeline.of(files.withColumn("feed", F.lit(0)), ["feed"], ["file_name"])
+    merged = in_order.with_running("so_far", F.col("ids"), F.hll_union_agg, F.hll_union)
+    return merged.rows.select(
         "file_name",
         "row_count",
         F.hll_sketch_estimate("ids").alias("file_ids"),
-        F.hll_sketch_estimate(F.hll_union_agg("ids").over(so_far)).alias("ids_so_far"),
+        F.hll_sketch_estimate("so_far").alias("ids_so_far"),
     )
 
 

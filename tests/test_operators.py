@@ -50,7 +50,7 @@ def test_a_sliced_timeline_equals_plain_windows(spark, hot_keys):
         timeline.with_previous("previous", value)
         .with_next("next", value)
         .where(F.expr("time % 3 > 0 AND time NOT BETWEEN 150 AND 280"))
-        .with_running_total("so_far", F.col("time"))
+        .with_running("so_far", F.col("time"))
         .with_total("total", F.col("time"))
     )
     window = Window.partitionBy("key").orderBy("time")

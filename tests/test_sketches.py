@@ -30,7 +30,10 @@ def is_near_rank(value, ordered: list, fraction: float) -> bool:
     return first <= last and first - slack <= fraction * len(ordered) <= last + slack
 
 
-def test_distinct_ids(feed):
+@pytest.mark.parametrize("in_slices", [False, True])
+def test_distinct_ids(request, feed, in_slices):
+    if in_slices:
+        request.getfixturevalue("hot_keys")
     records, typed = feed
     files = defaultdict(list)
     for row in typed:
