@@ -72,11 +72,14 @@ class Timeline:
         The aggregate must accept its own results, and ``combine`` must do the same for two.
         """
 
-        def up_to(end: int) -> Callable[[WindowSpec], Column]:
-            return lambda w: aggregate(name).over(w.rowsBetween(Window.unboundedPreceding, end))
+        def so_far(window: WindowSpec) -> Column:
+            return aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+        def before(window: WindowSpec) -> Column:
+            return F.lag(so_far(window)).over(window)
 
         merged = F.coalesce(combine(F.col(_ACROSS), F.col(name)), name)
-        return self._with_window(name, value, up_to(0), aggregate(name), up_to(-1), merged)
+        return self._with_window(name, value, so_far, aggregate(name), before, merged)
 
     def with_total(self, name: str, value: Column) -> "Timeline":
         """Add the sum of ``value`` over all rows of the key."""
