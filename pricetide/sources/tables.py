@@ -52,7 +52,7 @@ class AppendTable(_ParquetTable):
     """A table that only grows."""
 
     def read(self) -> DataFrame:
-        return self._scan(*self.versions())
+        return self._scan(*self._current())
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "rows")
@@ -66,6 +66,15 @@ class AppendTable(_ParquetTable):
         """The rows that one micro-batch appended; none if there was no such batch."""
         return self._scan(*self._batch(batch_id))
 
+    def compact(self) -> None:
+        """Rewrite all rows as one version, so that a long-lived table stays quick to list."""
+        self._write(self.read(), BASE)
+
+    def superseded(self) -> list[str]:
+        # The newest micro-batch stays, because it tells a restarted stream what it has written.
+        batches = [v.folder for v in self.versions() if v.label.startswith("batch-")]
+        return [folder for folder in super().superseded() if folder not in batches[-1:]]
+
     def _batch(self, batch_id: int) -> list[Version]:
         return [version for version in self.versions() if version.label == f"batch-{batch_id}"]
 

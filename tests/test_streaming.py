@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricetide.crosscheck import crosscheck_sql
+from pricetide.schemas import CURRENCIES
 from pricetide.sources.dataset import TABLES, Dataset
 from pricetide.streaming import bookings, change_aggregates, change_relays, outages, rate_upsert
 from pricetide.streaming.price_load import PriceLoadStream
@@ -18,6 +19,8 @@ from tests.support.rows import (
     change,
     feed_rows,
     fetch,
+    frame,
+    rate_table,
     read_table,
     response,
     uid,
@@ -116,6 +119,29 @@ def test_other_spellings_are_the_same_change_and_unsound_rows_are_set_aside(ware
     assert fetch(job.set_aside.read(), "price", "reason") == [("?", "bad_price")]
 
 
+def test_bad_rates_are_rejected_alone_and_an_older_quote_overwrites_nothing(
+    spark, warehouse, inbox
+):
+    warehouse.currencies.replace(frame(spark, CURRENCIES, [(c, c, None) for c in ("EUR", "NOK")]))
+    warehouse.rates.replace(rate_table(spark, ("EUR", "NOK", "9"), ("NOK", "NOK", "1")))
+    newer = response(1, "EUR", 5, {"NOK": 11, "nok": 12, "EUR": -1})
+    for answer in (newer, response(2, "EUR", 4, {"NOK": 10})):
+        inbox.deliver(RESPONSES, [answer])
+        job = rate_upsert.LiveRates(warehouse, inbox.stream(RESPONSES))
+        assert fetch(job.drain()) == [("EUR", "NOK", 11, at(5)), ("NOK", "NOK", 1, None)]
+    rejects = fetch(job.rejects.read(), "target_currency", "reject_reason")
+    assert rejects == [("EUR", "not_positive"), ("nok", "unknown_code")]
+
+
+def test_a_booking_is_revised_by_a_later_quote_of_its_own_day_only(warehouse, inbox):
+    inbox.deliver(CHANGES, feed_rows({"a": [change(1, 12)]}))
+    quotes = [(-1, 7, None), (3, 2, 20), (23, 3, 30), (24, 4, 30)]
+    for number, (hour, rate, booked) in enumerate(quotes):
+        inbox.deliver(RESPONSES, [response(number, "EUR", hour, {"NOK": rate})])
+        job = bookings.Bookings(warehouse, inbox.stream(CHANGES), inbox.stream(RESPONSES))
+        assert fetch(job.drain(), "price_in_nok") == [(booked,)]
+
+
 def test_an_outage_opens_and_closes_across_batches(warehouse, inbox):
     def job():
         return outages.FetchOutages(warehouse, inbox.stream(RESPONSES))

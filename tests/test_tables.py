@@ -66,6 +66,14 @@ def test_a_repeated_micro_batch_is_appended_once(spark, warehouse):
     assert fetch(log.read()) == [("a", 0), ("a", 1)]
     assert log.superseded() == []
 
+    first, second = (version.folder for version in log.versions())
+    log.compact()
+    assert log.superseded() == [first]
+    for batch_id in (1, 2):
+        log.append_batch(frame(spark, SCHEMA, [("a", batch_id)]), batch_id)
+    assert fetch(log.read()) == [("a", 0), ("a", 1), ("a", 2)]
+    assert log.superseded() == [first, second]
+
 
 def test_partitions_are_replaced_alone_or_all_together(spark, warehouse):
     codes = ["a", "b/c=d", "01", "1", "nok ", "Ø", "", "null", None]
