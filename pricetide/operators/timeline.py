@@ -27,20 +27,22 @@ class Timeline:
     key: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame
-    sliced: DataFrame | None
+    sliced: DataFrame | None = None
+    # The number of slices, until the first window has given each of them a task of its own.
+    slices_to_deal: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline":
         rows = checkpointed(rows)
         hot = hot_keys(rows, key)
         if not hot:
-            return cls(key, order, rows, None)
+            return cls(key, order, rows)
         is_hot = F.xxhash64(*key).isin(list(hot))
         slices = max(shuffle_partitions(rows), sum(hot.values()) // _MAX_SLICE_ROWS)
         ranged = rows.where(is_hot).repartitionByRange(slices, *key, *order)
         # Range bounds are sampled anew by every job, so the slice numbers have to be stored.
         sliced = checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(key, order, rows.where(~is_hot), sliced)
+        return cls(key, order, rows.where(~is_hot), sliced, slices)
 
     @property
     def rows(self) -> DataFrame:
@@ -126,6 +128,8 @@ class Timeline:
         carry = across(Window.partitionBy("_key").orderBy(_SLICE)).alias(_ACROSS)
         # Slices are ranges, so there are fewer summaries than hot keys and slices together.
         carried = F.broadcast(checkpointed(summaries.select("_key", _SLICE, carry)))
+        if self.slices_to_deal:
+            keyed = keyed.repartitionById(self.slices_to_deal, _SLICE)
         sliced = windowed(keyed, *self.key, _SLICE).join(carried, ["_key", _SLICE], "left")
         merged_in = sliced.withColumn(name, merged).drop("_key", _ACROSS)
-        return replace(self, ordinary=ordinary, sliced=merged_in)
+        return replace(self, ordinary=ordinary, sliced=merged_in, slices_to_deal=0)

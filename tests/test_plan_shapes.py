@@ -3,7 +3,9 @@
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pricetide.operators.timeline import Timeline
 from pricetide.plans import load_rules, views
 from pricetide.plans.price_load import load_prices
 from pricetide.reports import feed_sketches, price_list
@@ -49,6 +51,14 @@ def test_ranks_are_limited_before_the_shuffle(spark, data_dir, capsys):
         assert re.search(r"row_number\(\), \d+, Partial", plan(rows, capsys))
 
 
+def test_chained_windows_over_a_hot_key_share_one_shuffle_of_one_slice_per_task(spark, hot_keys):
+    rows = spark.range(8000).withColumn("key", F.lit("hot"))
+    timeline = Timeline.of(rows, ["key"], ["id"]).with_previous("before", F.col("id"))
+    sliced = timeline.with_running("so_far", F.col("id")).sliced
+    assert sliced.where(F.spark_partition_id() != F.col("_slice")).isEmpty()
+    assert all(500 < size < 1500 for _, size in sliced.groupBy("_slice").count().collect())
+
+
 def test_one_price_list_is_read_alone(spark, data_dir, capsys):
     lists = views.prices_in_all_currencies(spark, data_dir)
     scans = re.findall("PartitionFilters: .*", plan(lists.where("target_currency = 'NOK'"), capsys))
@@ -56,13 +66,10 @@ def test_one_price_list_is_read_alone(spark, data_dir, capsys):
 
 
 def test_the_number_of_jobs_does_not_grow_with_the_number_of_files(spark, warehouse):
-    def jobs_for(files: range) -> int:
-        group = f"load of {len(files)} files"
-        spark.sparkContext.setJobGroup(group, group)
-        feed = records(spark, {f"{n:04d}": [change(n, n)] for n in files})
-        judged = load_prices(warehouse, ChangeFeed.from_records(feed))
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        assert len(judged.having(load_rules.APPLIED)) == len(files)
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
-
-    assert 0 < jobs_for(range(1000)) < 30
+    feed = records(spark, {f"{n:04d}": [change(n, n)] for n in range(1000)})
+    context, group = spark.sparkContext, "load of many files"
+    context.setJobGroup(group, group)
+    judged = load_prices(warehouse, ChangeFeed.from_records(feed))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(judged.having(load_rules.APPLIED)) == 1000
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(group)) < 30
