@@ -12,8 +12,8 @@ from pricetide.sources.dataset import Dataset
 from pricetide.sources.scratch import small_frame
 from pricetide.sources.tables import AppendTable
 
+# The price load's name in the log, and the mark of a load that has no entry yet.
 PRICE_LOAD = "item_prices_ingestion"
-# Where a load starts that has no entry yet.
 INITIAL_MARK = int(datetime.fromisoformat("1900-01-01T00:01:00+00:00").timestamp()) * 1_000_000
 WRITE_ORDER = ("updated_at", "id")
 

@@ -7,10 +7,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on these settings; they only make the jobs cheaper and tidier.
-SETTINGS = {
+# Results do not depend on any of these; they only make the jobs cheaper and tidier.
+STARTUP_SETTINGS = {
     "spark.app.name": "pricetide",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -18,14 +22,17 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with ``SETTINGS``; master and resources are left to ``spark-submit``."""
-    return SparkSession.builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    """A session for the jobs. Master, resources and any SQL setting of ``spark-submit`` stand."""
+    spark = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        if not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
