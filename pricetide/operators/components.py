@@ -11,7 +11,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node merges into the member of its neighbourhood with the smallest salted
     hash. That removes a constant share of the nodes in expectation, so even a long chain takes a
-    logarithmic number of passes, each over a smaller graph. Finished components drop out.
+    logarithmic number of passes, each over a smaller graph. Finished components drop out. The
+    first pass takes the smallest member instead, which finishes a star around it at once.
     """
     merges: list[DataFrame] = []
     edges = measured(edges.select("a", "b"))
@@ -29,7 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(salt)), F.col(end).alias("node")) for end in "ab"]
+    ends = [
+        F.struct(F.xxhash64(end, F.lit(salt)) if salt else F.lit(0), F.col(end).alias("node"))
+        for end in "ab"
+    ]
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("end"))
         .groupBy("node")

@@ -40,12 +40,13 @@ def lookup_join(
     row_id: str,
     how: str = "inner",
     row_weight: int = 1,
+    strategy: str = "merge",
 ) -> DataFrame:
     """An inner or left join to a table that has one row per key but may be of any size.
 
     The table is measured as it is in memory, and broadcast if it is small. Otherwise both sides
     are shuffled, with the rows of hot keys dealt into shares by ``row_id`` and those keys'
-    lookup rows copied to each share.
+    lookup rows copied to each share. ``strategy`` is the join hint for that case.
     """
     lookup = checkpointed(lookup)
     (size,) = lookup.agg(F.zeroifnull(F.sum(_row_bytes(lookup)))).first()
@@ -55,7 +56,7 @@ def lookup_join(
     salts = _salt_count(rows, key, row_weight)
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied.hint("merge"), [*key, "_salt"], how).drop("_salt")
+    return dealt.join(copied.hint(strategy), [*key, "_salt"], how).drop("_salt")
 
 
 def _salt_count(rows: DataFrame, key: Sequence[str], row_weight: int) -> Column:
@@ -70,8 +71,10 @@ def _salt_count(rows: DataFrame, key: Sequence[str], row_weight: int) -> Column:
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    return sum((F.zeroifnull(F.octet_length(n)) for n in texts), F.lit(16 * len(rows.columns)))
+    """A generous estimate. Values of varying size, nested ones too, count as long as their text."""
+    varying = [n for n, kind in rows.dtypes if kind in ("string", "binary") or kind.endswith(">")]
+    sizes = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
+    return sum(sizes, F.lit(16 * len(rows.columns)))
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,13 @@ def measured(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(filesystem.literal(folder.path))
 
 
+def measured_after(steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of some steps like ``measured``, and drop what they stored on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(measured, steps())
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Drop the tables that ``measured`` writes in this block, so a stream doesn't pile them up."""
