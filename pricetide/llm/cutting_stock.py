@@ -11,7 +11,7 @@ _TOLERANCE = 1e-7
 
 
 def cutting_plan(
-    demand: dict[int, int], capacity: int, gap: float = 1e-4, max_pricings: int = 2000
+    demand: dict[int, int], capacity: int, gap: float = 2e-4, max_pricings: int = 300
 ) -> dict[tuple[int, ...], int]:
     """How often to use each pattern of sizes, so that every item is used exactly once.
 
@@ -34,46 +34,63 @@ def relaxed_plan(
     sizes: np.ndarray, counts: np.ndarray, capacity: int, gap: float, max_pricings: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The revised simplex method. Returns the basic patterns as rows, and their fractional usage."""
-    basis = np.diag(capacity // sizes)
+    basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
     # Distinct tiny additions keep the ratio test from ties, and so the method from cycling.
     wanted = counts + 1e-4 * np.sqrt(np.linspace(1, 2, len(sizes)))
-    fewest = sizes @ wanted / capacity
+    usage, fewest = wanted / basis.diagonal(), sizes @ wanted / capacity
     for _ in range(max_pricings):
-        inverse = np.linalg.inv(basis.T)
-        usage, prices = inverse @ wanted, inverse.sum(axis=0)
+        prices = inverse.sum(axis=0)
         offers = _priced_patterns(sizes, prices, capacity)
-        fewest = max(fewest, usage.sum() / (offers @ prices).max())
+        fewest = max(fewest, usage.sum() / (offers * prices).sum(axis=1).max())
         if usage.sum() <= fewest * (1 + gap):
             break
         _pivot_in(offers, basis, inverse, usage)
-    return basis, np.linalg.solve(basis.T, counts)
+    return basis, usage
 
 
 def _priced_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each size, the dearest pattern that holds it, from one unbounded knapsack table."""
-    worth = np.zeros(capacity + 1)
-    best = np.zeros((capacity + 1, len(sizes)))
-    for room in range(1, capacity + 1):
-        options = np.where(sizes <= room, prices + worth[room - sizes], 0)
-        choice = options.argmax()
-        if options[choice] > 0:
-            worth[room], best[room] = options[choice], best[room - sizes[choice]]
-            best[room, choice] += 1
-    return best[capacity - sizes] + np.eye(len(sizes))
-
-
-def _pivot_in(offers: np.ndarray, basis: np.ndarray, inverse: np.ndarray, usage: np.ndarray) -> None:
+    """For each size, its dearest patterns with one, two, three and any number of other items.
+
+    The knapsack table gains one item per layer. Patterns of few items move the simplex method in
+    long steps, and the last layer proves when no better pattern exists.
+    """
+    rooms, alone = np.arange(capacity + 1), np.eye(len(sizes), dtype=np.int16)
+    rest = np.maximum(rooms[:, None] - sizes, 0)
+    gains = np.where(rooms[:, None] >= sizes, prices, -np.inf)
+    worth, best = np.zeros(len(rooms)), np.zeros(rest.shape, np.int16)
+    offers = []
+
+    def improve(room: int | np.ndarray) -> None:
+        options = gains[room] + worth[rest[room]]
+        choice, most = options.argmax(axis=-1), options.max(axis=-1)
+        better = np.expand_dims(most > worth[room], -1)
+        best[room] = np.where(better, best[rest[room, choice]] + alone[choice], best[room])
+        worth[room] = np.maximum(most, worth[room])
+
+    for layer in ([rooms], [rooms], [rooms], rooms):
+        for room in layer:
+            improve(room)
+        offers.append(best[capacity - sizes] + alone)
+    return np.concatenate(offers)
+
+
+def _pivot_in(
+    offers: np.ndarray, basis: np.ndarray, inverse: np.ndarray, usage: np.ndarray
+) -> None:
     """Swap offered patterns into the basis while one is worth more than the stock it takes."""
-    for _ in offers:
-        worth = offers @ inverse.sum(axis=0)
-        if worth.max() <= 1 + _TOLERANCE:
+    offer, held = np.nonzero(offers)
+    amounts, n_items = offers[offer, held], offers.sum(axis=1)
+    for _ in basis:
+        surplus = np.bincount(offer, amounts * inverse.sum(axis=0)[held]) - 1
+        if surplus.max() <= _TOLERANCE:
             return
-        entering = offers[worth.argmax()]
-        direction = inverse @ entering
+        entering = offers[((surplus - _TOLERANCE) / n_items**2).argmax()]
+        direction = (inverse[:, entering > 0] * entering[entering > 0]).sum(axis=1)
         shrinking = np.flatnonzero(direction > _TOLERANCE)
         leaving = shrinking[(usage[shrinking] / direction[shrinking]).argmin()]
         row, step = inverse[leaving] / direction[leaving], usage[leaving] / direction[leaving]
-        inverse -= np.outer(direction, row)
+        moved = np.flatnonzero(np.abs(direction) > 1e-12)
+        inverse[moved] -= direction[moved, None] * row
         usage -= step * direction
         basis[leaving], inverse[leaving], usage[leaving] = entering, row, step
 
