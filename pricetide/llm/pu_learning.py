@@ -9,9 +9,16 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-# Where a statistic's ramps begin and end, as quantiles on either side of its median.
-_TAILS = np.array([0.5, 0.2, 0.1, 0.05, 0.02, 0.005, 0.0])
-_STEPS, _LEARNING_RATE, _DECAY = 400, 0.1, 1e-4
+# On each side, a statistic's ramps begin where this share of the positives lies beyond, and end
+# where this share of the unlabelled does, but no nearer than a few times the positives' spread.
+# The knots divide the way between.
+_POSITIVE_TAIL, _UNLABELLED_TAIL, _SHORTEST_WAY = 0.1, 0.002, 4
+_KNOTS = np.array([0, 0.15, 0.4, 1])
+_STEPS, _LEARNING_RATE = 400, 0.1
+# The weights' Gaussian prior. It counts for less the more positives there are.
+_WEIGHT_VARIANCE = 9.0
+# A handful of positives proves little, so most rows are presumed good, with the weight of so many.
+_PRESUMED_PRIOR, _PRESUMPTION_WEIGHT = 0.85, 100
 
 # From the margins of the positives and of the unlabelled, to the risk's slope for each of them.
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -19,7 +26,7 @@ Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class RampModel:
-    """An additive model: each statistic can only lower the score as it strays from its median.
+    """An additive model: each statistic can only lower the score as it leaves its usual range.
 
     That shape leaves the bulk of the data alone, which keeps a fit on few positives from telling
     them apart from equally good unlabelled rows.
@@ -32,9 +39,15 @@ class RampModel:
     bias: float = 0.0
 
     @classmethod
-    def spanning(cls, rows: np.ndarray) -> "RampModel":
-        """A model without penalties, whose ramps cover the range of these rows."""
-        knots = np.stack([np.quantile(rows, tail, axis=0) for tail in (_TAILS, 1 - _TAILS)])
+    def spanning(cls, positives: np.ndarray, unlabelled: np.ndarray) -> "RampModel":
+        """A model without penalties, with ramps from the bulk of the positives to the outliers."""
+        inner, outer = (
+            np.quantile(rows, [[tail], [1 - tail]], axis=0)
+            for rows, tail in ((positives, _POSITIVE_TAIL), (unlabelled, _UNLABELLED_TAIL))
+        )
+        outward = np.array([-1, 1])[:, None, None]
+        way = np.maximum((outer - inner) * outward, _SHORTEST_WAY * (inner[1] - inner[0]))
+        knots = inner + outward * way * _KNOTS[:, None]
         begin, end = knots[:, :-1], knots[:, 1:]
         wide = np.abs(end - begin) > 1e-9
         return cls(np.nonzero(wide)[2], begin[wide], end[wide], np.zeros(wide.sum()))
@@ -60,32 +73,35 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
 
     Above a score that hardly any negative reaches, the unlabelled's share of rows is the prior
     times the positives' share. The score is chosen to make that ratio's upper bound smallest.
+    No positive may be scored by a model that was fitted on it, or the estimate comes out too low.
     """
     above = [np.cumsum(counts[::-1]) / counts.sum() for counts in (positives, unlabelled)]
     known, unknown = (shares[above[0] > 0] for shares in above)
     margin = sum(np.sqrt(np.log(40) / (2 * counts.sum())) for counts in (positives, unlabelled))
     best = ((unknown + margin) / known).argmin()
-    return float(min(1.0, unknown[best] / known[best]))
+    estimates = min(1.0, unknown[best] / known[best]), _PRESUMED_PRIOR
+    return float(np.average(estimates, weights=(positives.sum(), _PRESUMPTION_WEIGHT)))
 
 
 def fit_classifier(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> RampModel:
     """Minimise ``prior * R+(positives) + max(0, R-(unlabelled) - prior * R-(positives))``.
 
-    ``R+`` and ``R-`` are the mean logistic losses for the labels 1 and 0. The second term estimates
-    the loss on negatives; when it falls below zero the model overfits, and the step undoes that.
+    ``R+`` and ``R-`` are the mean sigmoid losses for the labels 1 and 0. Being bounded, they leave
+    the decision unmoved by small errors in the prior. The second term estimates the loss on
+    negatives; below zero it would only reward overfitting, and so has no slope.
     """
 
     def slopes(known: np.ndarray, unknown: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if np.logaddexp(0, unknown).mean() < prior * np.logaddexp(0, known).mean():
-            return prior * _sigmoid(known), -_sigmoid(unknown)
-        return np.full(len(known), -prior), _sigmoid(unknown)
+        known, unknown = _sigmoid(known), _sigmoid(unknown)
+        counts = float(unknown.mean() >= prior * known.mean())
+        return -prior * (1 + counts) * known * (1 - known), counts * unknown * (1 - unknown)
 
     return _descend(positives, unlabelled, slopes)
 
 
 def _descend(positives: np.ndarray, unlabelled: np.ndarray, slopes: Slopes) -> RampModel:
     """Full-batch Adam with a falling rate, keeping the penalties from going negative."""
-    model = RampModel.spanning(unlabelled)
+    model = RampModel.spanning(positives, unlabelled)
     known, unknown = (
         np.column_stack((np.ones(len(rows)), -model.ramps(rows))) for rows in (positives, unlabelled)
     )
@@ -93,7 +109,7 @@ def _descend(positives: np.ndarray, unlabelled: np.ndarray, slopes: Slopes) -> R
     for step in range(1, _STEPS + 1):
         on_known, on_unknown = slopes(known @ weights, unknown @ weights)
         gradient = on_known @ known / len(known) + on_unknown @ unknown / len(unknown)
-        gradient += _DECAY * weights
+        gradient += weights / (_WEIGHT_VARIANCE * len(known))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weights -= _LEARNING_RATE * (1 - step / (_STEPS + 1)) * move

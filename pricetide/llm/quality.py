@@ -14,7 +14,7 @@ from pricetide.llm.text_statistics import STATISTICS, text_statistics
 from pricetide.sources.scratch import measured, scratch_scope
 
 PASS_MARK = 0.5
-_SCORE_BINS = 200
+_SCORE_BINS, _FOLDS = 200, 3
 
 
 @dataclass(frozen=True)
@@ -32,8 +32,8 @@ class QualityClassifier:
 
         Every text is measured, and the prior is estimated over all of them. The weights are fitted
         on at most ``sample_rows`` trusted and as many unlabelled rows, picked by a hash. Null,
-        unknown and repeated ids in ``trusted`` do no harm. If no trusted document has a word,
-        nothing can be learned, and every text with a word gets ``PASS_MARK``.
+        unknown and repeated ids in ``trusted`` do no harm. With fewer than three trusted texts that
+        have a word nothing can be learned, and every text with a word gets ``PASS_MARK``.
         """
         marks = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
         statistics = map_values("text", _statistics_lists, "array<double>").alias("statistics")
@@ -44,10 +44,10 @@ class QualityClassifier:
                 .join(marks, "doc_id", "left")
             )
             positives = _sample(rows.where("trusted"), sample_rows)
-            if not len(positives):
+            if len(positives) < _FOLDS:
                 return cls(None, 1.0)
             unlabelled = _sample(rows, sample_rows)
-            prior = estimate_prior(*_histograms(rows, fit_discriminator(positives, unlabelled)))
+            prior = _cross_fitted_prior(rows, positives, unlabelled)
         return cls(fit_classifier(positives, unlabelled, prior), prior)
 
     def score(self, text: Column | str) -> Column:
@@ -80,11 +80,20 @@ def _sample(rows: DataFrame, size: int) -> np.ndarray:
     return _matrix(likely.orderBy(draw).limit(size).toArrow()["statistics"])
 
 
-def _histograms(rows: DataFrame, model: RampModel) -> np.ndarray:
-    """The counts of trusted rows, and of all rows, in each bin of the model's score."""
-    score = map_values("statistics", lambda lists: model.scores(_matrix(lists)), "double")
-    binned = rows.select("trusted", F.floor(score * _SCORE_BINS).alias("bin"))
-    counts = np.zeros((2, _SCORE_BINS + 1))
-    for number, *found in binned.groupBy("bin").agg(F.count("trusted"), F.count("*")).collect():
-        counts[:, number] = found
-    return counts
+def _cross_fitted_prior(rows: DataFrame, positives: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Each fold's discriminator scores the positives that it has not seen, and the whole corpus."""
+    fold = np.arange(len(positives)) % _FOLDS
+    models = [fit_discriminator(positives[fold != n], unlabelled) for n in range(_FOLDS)]
+
+    def bins(model: RampModel, statistics: np.ndarray) -> np.ndarray:
+        return (model.scores(statistics) * (_SCORE_BINS - 1)).astype(np.int32)
+
+    def all_bins(lists: pa.Array) -> list[np.ndarray]:
+        return list(np.column_stack([bins(model, _matrix(lists)) for model in models]))
+
+    unseen = np.concatenate([bins(model, positives[fold == n]) for n, model in enumerate(models)])
+    binned = rows.select(map_values("statistics", all_bins, "array<int>").alias("bins"))
+    numbers, counts = zip(*binned.select(F.explode("bins").alias("bin")).groupBy("bin").count().collect())
+    return estimate_prior(
+        np.bincount(unseen, minlength=_SCORE_BINS), np.bincount(numbers, counts, _SCORE_BINS)
+    )
