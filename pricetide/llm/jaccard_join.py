@@ -8,8 +8,9 @@ top of the tree in a sparse form, and tasks hold the rest:
 2. The others form *branches*: those whose most widely shared prefix shingle is the same. A branch's
    signature is the union of its prefixes and the range of its sizes.
 3. A join of these signatures prunes the pairs of branches that cannot hold a link.
-4. Each remaining pair goes to tasks in slices of bounded size. They build both sides' bitmap trees
-   and traverse them together, returning a spanning forest of the links and never all pairs.
+4. Branches are cut into slices of bounded size. Tasks build the bitmap trees of one slice or two and
+   traverse them together, returning a spanning forest of the links and never all pairs. Only
+   whole, compressed slices are copied to the pairs that need them.
 
 A branch too large for one task is first linked up slice by slice. What that connects is *settled*
 and never compared with itself again, so a huge group of copies costs time linear in its size.
@@ -20,10 +21,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.llm.arrays import binaries, changes, mixed, owners, ragged, ranges
+from pricetide.llm.arrays import binaries, bounds_of, changes, mixed, owners, ragged, ranges
 from pricetide.llm.batches import Columns, map_groups, map_texts, map_values
 from pricetide.llm.bloom import BlockedBloomFilter
 from pricetide.llm.components import smallest_reachable
@@ -36,6 +37,11 @@ from pricetide.sources.scratch import measured, measured_after
 _EXTENSION = 32
 # What a document weighs in a slice besides its shingles. It bounds a slice's number of documents.
 _DOCUMENT_WEIGHT = 256
+_SLICE = ["branch", "slice"]
+_GATHERED = (
+    "branch long, slice long, links array<struct<a: long, b: long>>,"
+    " ids array<long>, sizes array<long>, shingles binary"
+)
 
 
 @dataclass(frozen=True)
@@ -89,15 +95,19 @@ class JaccardJoin:
 
     def _links(self, texts: DataFrame) -> DataFrame:
         members = measured(_branches(measured(self._candidates(texts))))
-        sets = measured(
-            BlockedBloomFilter(members, ["doc_id"])
-            .split(texts)[0]
-            .select("doc_id", map_values("text", self._packed_sets, "binary").alias("shingles"))
+        branches = measured(self._summaries(members))
+        crowded = branches.where("slices > 1")
+        if crowded.isEmpty():
+            return self._traverse(texts, members, branches, self._slice_pairs(members, branches))
+
+        neighbours = _each_slice(crowded).where("slice > 0").selectExpr(
+            *_SLICE, "branch AS other_branch", "slice - 1 AS other_slice"
         )
-        early = measured(self._traverse(self._ring_tiles(members), sets))
-        if not early.isEmpty():
-            members = measured(self._settled(members, measured(smallest_reachable(early))))
-        return self._traverse(self._pair_tiles(members), sets).union(early)
+        early = measured(smallest_reachable(self._traverse(texts, members, crowded, neighbours)))
+        members = measured(self._settled(members, early))
+        branches = measured(self._summaries(members))
+        pairs = self._slice_pairs(members, branches)
+        return self._traverse(texts, members, branches, pairs).union(early)
 
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return Shingles(texts, self.shingle_words).sets()
@@ -157,19 +167,14 @@ class JaccardJoin:
             "size": sizes[text],
         }
 
-    def _slices(self) -> Column:
+    def _summaries(self, members: DataFrame) -> DataFrame:
         weight = F.sum(F.col("largest") + _DOCUMENT_WEIGHT)
-        return F.ceil(weight / self.slice_weight).alias("slices")
-
-    def _ring_tiles(self, members: DataFrame) -> DataFrame:
-        """For branches of several slices, a tile for each slice together with the next."""
-        crowded = members.groupBy("branch").agg(self._slices()).where("slices > 1")
-        own = F.pmod(F.xxhash64("doc_id"), "slices")
-        tiles = F.array_distinct(F.array(own, F.greatest(own - 1, F.lit(0))))
-        return (
-            lookup_join(members, crowded, ["branch"], "doc_id")
-            .select("doc_id", "branch", F.explode(tiles).alias("slice"))
-            .select("doc_id", *(F.struct("branch", "slice").alias(end) for end in ("own", "other")))
+        return members.groupBy("branch").agg(
+            F.ceil(weight / self.slice_weight).alias("slices"),
+            F.min("smallest").alias("smallest"),
+            F.max("largest").alias("largest"),
+            F.min("needed").alias("needed"),
+            F.bool_and("settled").alias("settled"),
         )
 
     def _settled(self, members: DataFrame, components: DataFrame) -> DataFrame:
@@ -189,76 +194,97 @@ class JaccardJoin:
             .select(members.columns)
         )
 
-    def _pair_tiles(self, members: DataFrame) -> DataFrame:
-        """For each pair of branches that may hold a link, a tile for each pair of their slices."""
-        branches = measured(
-            members.groupBy("branch").agg(
-                self._slices(),
-                F.min("smallest").alias("smallest"),
-                F.max("largest").alias("largest"),
-                F.min("needed").alias("needed"),
-                F.bool_and("settled").alias("settled"),
-            )
-        )
+    def _slice_pairs(self, members: DataFrame, branches: DataFrame) -> DataFrame:
+        """The pairs of different slices whose branches' signatures allow a link."""
         signatures = members.select("branch", F.explode("tokens").alias("token")).distinct()
-        others = branches.toDF(*(f"other_{name}" for name in branches.columns))
+        renamed = [F.col(name).alias(f"other_{name}") for name in branches.columns]
         top, bottom = self.threshold.as_integer_ratio()
+        most_overlap = F.least("largest", "other_largest")
         across = (
             signatures.join(signatures.toDF("other_branch", "token"), "token")
-            .where("branch != other_branch")
+            .where("branch < other_branch")
             .groupBy("branch", "other_branch")
             .count()
             .join(branches, "branch")
-            .join(others, "other_branch")
+            .join(branches.select(renamed), "other_branch")
             .where("count >= greatest(needed, other_needed)")
-            .where(f"least(largest, other_largest) * {bottom} >= greatest(smallest, other_smallest) * {top}")
-            .select("branch", "slices", "other_branch", "other_slices")
-        )
-        within = branches.where("NOT settled").select("branch", "slices", "branch", "slices")
-        partners = (
-            across.union(within)
-            .groupBy("branch", "slices")
-            .agg(F.collect_list(F.struct("other_branch", "other_slices")).alias("partners"))
+            .where(most_overlap * bottom >= F.greatest("smallest", "other_smallest") * top)
         )
-        own = F.struct("branch", F.pmod(F.xxhash64("doc_id"), "slices").alias("slice"))
+        within = branches.where("slices > 1 AND NOT settled").select("*", *renamed)
         return (
-            lookup_join(members.select("doc_id", "branch"), partners, ["branch"], "doc_id")
-            .select("doc_id", own.alias("own"), F.inline("partners"))
-            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("other_slices") - 1)))
-            .select(
-                "doc_id", "own", F.struct(F.col("other_branch").alias("branch"), "slice").alias("other")
-            )
+            _each_slice(_each_slice(across.drop("count").unionByName(within)), "other_")
+            .where("branch != other_branch OR slice < other_slice")
+            .select(*_SLICE, "other_branch", "other_slice")
         )
 
-    def _traverse(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
-        """Links ``(a, b)`` that span the components within each tile ``{own, other}``."""
-        rows = tiles.join(sets, "doc_id").select(
-            F.least("own", "other").alias("low"),
-            F.greatest("own", "other").alias("high"),
-            F.when(F.col("own") != F.col("other"), F.col("own") < F.col("other")).alias("side"),
-            "doc_id",
-            "shingles",
+    def _traverse(
+        self, texts: DataFrame, members: DataFrame, branches: DataFrame, pairs: DataFrame
+    ) -> DataFrame:
+        """Links ``(a, b)`` that span what is similar within these branches' slices and pairs."""
+        both = F.array(F.struct(*_SLICE), F.expr("struct(other_branch branch, other_slice slice)"))
+        ends = measured(pairs.select(both.alias("pair"), F.inline(both)))
+        paired = ends.select("branch", F.lit(True).alias("paired")).distinct()
+        plans = branches.select("branch", "slices", "settled").join(paired, "branch", "left")
+        places = measured(
+            lookup_join(members.select("doc_id", "branch"), plans, ["branch"], "doc_id")
+            .withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
+            .drop("slices")
         )
-        return map_groups(rows, ["low", "high"], self._tile_links, "a long, b long")
+        wanted, _ = BlockedBloomFilter(places, ["doc_id"]).split(texts)
+        sets = lookup_join(wanted, places, ["doc_id"], "text").withColumn(
+            "shingles", map_values("text", self._packed_sets, "binary")
+        )
+        slices = measured(map_groups(sets.drop("text"), _SLICE, self._gather, _GATHERED))
+        sides = ends.join(slices.where("shingles IS NOT NULL").drop("links"), _SLICE)
+        between = map_groups(sides, ["pair"], self._links_between, "a long, b long")
+        return slices.select(F.inline("links")).union(between)
+
+    def _gather(self, rows: pa.Table) -> Columns:
+        """One slice as one row: its inner links and, if it has partners, its compressed sets."""
+        head = rows.drop_columns("shingles").slice(0, 1).to_pylist()[0]
+        ids, (tokens, bounds) = rows["doc_id"].to_numpy(), ragged(rows["shingles"], np.uint64)
+        gathered = dict.fromkeys(("links", "ids", "sizes", "shingles")) | head
+        if len(ids) > 1 and not head["settled"]:
+            links = _spanning(ids, similar_groups(tokens, bounds, self.threshold))
+            gathered["links"] = list(zip(links["a"], links["b"]))
+        if head["paired"]:
+            packed = pa.compress(tokens, "zstd", asbytes=True)
+            gathered |= {"ids": ids, "sizes": np.diff(bounds), "shingles": packed}
+        return {name: [value] for name, value in gathered.items()}
 
-    def _tile_links(self, tile: pa.Table) -> Columns:
-        ids = tile["doc_id"].to_numpy()
-        if len(ids) == 1:
-            return {"a": [], "b": []}
-        sides = None if tile["side"].null_count else tile["side"].to_numpy()
-        roots = similar_groups(*ragged(tile["shingles"], np.uint64), self.threshold, sides)
-        smallest = ids.copy()
-        np.minimum.at(smallest, roots, ids)
-        linked = np.bincount(roots)[roots] > 1
-        return {"a": ids[linked], "b": smallest[roots[linked]]}
+    def _links_between(self, sides: pa.Table) -> Columns:
+        ids, sizes = (sides[name].to_numpy() for name in ("ids", "sizes"))
+        tokens = [
+            np.frombuffer(pa.decompress(packed.as_buffer(), 8 * own.sum(), "zstd"), np.uint64)
+            for packed, own in zip(sides["shingles"], sizes)
+        ]
+        bounds, is_second = bounds_of(np.concatenate(sizes)), owners(list(map(len, ids))) == 1
+        roots = similar_groups(np.concatenate(tokens), bounds, self.threshold, is_second)
+        return _spanning(np.concatenate(ids), roots)
 
 
 def _branches(candidates: DataFrame) -> DataFrame:
     """Name each candidate's branch after the one of its tokens that most candidates hold."""
     holders = candidates.select("doc_id", F.explode("tokens").alias("token"))
+    popular = holders.groupBy("token").count().where("count > 2")
     homes = (
-        lookup_join(holders, holders.groupBy("token").count(), ["token"], "doc_id")
+        lookup_join(holders, popular, ["token"], "doc_id")
         .groupBy("doc_id")
         .agg(F.max(F.struct("count", "token"))["token"].alias("branch"))
     )
-    return candidates.join(homes, "doc_id").withColumn("settled", F.lit(False))
+    return candidates.join(homes, "doc_id", "left").withColumns(
+        {"branch": F.coalesce("branch", F.array_max("tokens")), "settled": F.lit(False)}
+    )
+
+
+def _each_slice(branches: DataFrame, prefix: str = "") -> DataFrame:
+    numbers = F.sequence(F.lit(0), F.col(f"{prefix}slices") - 1)
+    return branches.withColumn(f"{prefix}slice", F.explode(numbers))
+
+
+def _spanning(ids: np.ndarray, roots: np.ndarray) -> Columns:
+    """A link from each member of a group of several to the group's smallest id."""
+    smallest = ids.copy()
+    np.minimum.at(smallest, roots, ids)
+    linked = np.bincount(roots)[roots] > 1
+    return {"a": ids[linked], "b": smallest[roots[linked]]}
