@@ -84,4 +84,6 @@ def fit_differences(base: np.ndarray, target: np.ndarray, gaps: np.ndarray) -> n
         residual -= step * response
         error, previous = residual @ (scale * residual), error
         direction = scale * residual + error / previous * direction
+    if error > 1e-18:
+        raise ArithmeticError(f"the fit of {size} currencies did not converge")
     return x

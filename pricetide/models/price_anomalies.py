@@ -91,27 +91,32 @@ def fit_norms(features: DataFrame) -> RepricingNorms:
 def repricing_features(versions: DataFrame, responses: DataFrame) -> DataFrame:
     """``price_move``, ``rate_move`` and ``peer_gap`` of each change; null where it has none.
 
-    A version that was sent several times appears once, with its first ``line_id``.
+    Every change is measured against the last version before its own instant. Where several changes
+    share an instant, the first in the feed stands for them as that version.
     """
     key = ["id", "system_timestamp"]
     product = F.xxhash64(normalized_name("item")).alias("product")
-    distinct = first_per_key(
-        versions.select(*key, "price", "currency", product, *FEED_ORDER), key, FEED_ORDER
-    )
     log_price = F.log(F.greatest(F.col("price").cast("double"), F.lit(0.01)))
-    valued = _with_log_rate(distinct.drop("file_name"), responses).withColumns(
-        {"log_price": log_price, "log_nok": log_price + F.col("log_rate")}
+    listed = versions.select(*key, "price", "currency", product, *FEED_ORDER)
+    valued = measured(
+        _with_log_rate(listed, responses).withColumns(
+            {"log_price": log_price, "log_nok": log_price + F.col("log_rate")}
+        )
     )
-    timeline = Timeline.of(valued, ["id"], ["system_timestamp"])
-    usable = F.when(F.col("price") > 0, F.struct("currency", "log_price", "log_rate", "log_nok"))
-    steps = timeline.with_previous("old", usable).rows.where("line_id IS NOT NULL")
+    history = first_per_key(valued, key, FEED_ORDER).withColumn("is_history", F.lit(True))
+    changes = valued.where("line_id IS NOT NULL").withColumn("is_history", F.lit(False))
+    both = changes.unionByName(history).drop("file_name")
+    timeline = Timeline.of(both, ["id"], ["system_timestamp", "is_history", "line_id"])
+    known = F.struct("currency", "log_price", "log_rate", "log_nok")
+    usable = F.when(F.col("is_history") & (F.col("price") > 0), known)
+    steps = timeline.with_previous("old", usable).rows.where("NOT is_history")
 
     def change_in(name: str) -> Column:
         return F.col(name) - F.col("old")[name]
 
     same_currency = F.col("currency") == F.col("old.currency")
     price_move = F.when(same_currency, change_in("log_price")).otherwise(change_in("log_nok"))
-    typical = _typical_prices(timeline.rows)
+    typical = _typical_prices(timeline.rows.where("is_history"))
     return lookup_join(steps, typical, ["product"], row_id="line_id", how="left").select(
         "line_id",
         *key,
@@ -166,7 +171,7 @@ def score_changes(warehouse: Warehouse, versions: DataFrame, responses: DataFram
 
 
 def price_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct price change with an anomaly score, and a reason if it needs a look."""
+    """Each sound price change with an anomaly score, and a reason if it needs a look."""
     data = Dataset(spark, data_dir)
     versions = price_versions(data.prices, data.price_changes)
     return score_changes(Warehouse.fresh(spark), versions, data.rate_responses)

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.models.store import ModelStore
+from pricetide.models.store import ModelStore, fit_iteratively
 from pricetide.operators.conversion import with_converted_price
 from pricetide.operators.keyed import first_per_key
 from pricetide.session import concurrently
@@ -40,7 +40,8 @@ def fit_name_model(priced: DataFrame) -> PipelineModel | None:
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
     ]
     ridge = LinearRegression(weightCol="listings", regParam=0.01, solver="l-bfgs", maxIter=20)
-    return PipelineModel([*features, ridge.fit(PipelineModel(features).transform(names))])
+    fitted = fit_iteratively(ridge, PipelineModel(features).transform(names))
+    return PipelineModel([*features, fitted])
 
 
 def with_suggestion(items: DataFrame, model: PipelineModel | None) -> DataFrame:

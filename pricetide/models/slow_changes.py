@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.utc import utc_date, utc_hour
-from pricetide.models.store import ModelStore
+from pricetide.models.store import ModelStore, fit_iteratively
 from pricetide.session import concurrently
 from pricetide.sources.changes import is_slow, sound_changes
 from pricetide.sources.dataset import Dataset
@@ -53,7 +53,7 @@ def fit_slow_model(changes: DataFrame) -> PipelineModel:
     known = F.filter("traits", lambda trait: trait.isin(vocabulary)).alias("traits")
     patterns = checkpointed(examples.groupBy(known, "label").count())
     regression = LogisticRegression(weightCol="count", regParam=0.003, maxIter=30, tol=1e-5)
-    return PipelineModel([encoder, regression.fit(encoder.transform(patterns))])
+    return PipelineModel([encoder, fit_iteratively(regression, encoder.transform(patterns))])
 
 
 def with_slow_probability(changes: DataFrame, model: PipelineModel) -> DataFrame:

@@ -1,14 +1,26 @@
-"""Saved models."""
+"""Fitting and saving models."""
 
 import json
+import logging
 from typing import Any
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.sql import DataFrame
 
 from pricetide.sources import filesystem
 from pricetide.sources.versions import VersionedFolder
 from pricetide.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
+
+def fit_iteratively(estimator: Estimator, rows: DataFrame) -> Model:
+    """Fit a linear model, with a warning if it used up its iterations before it converged."""
+    model = estimator.fit(rows)
+    if model.summary.totalIterations >= estimator.getMaxIter():
+        logger.warning("%s stopped after %d iterations", estimator.uid, estimator.getMaxIter())
+    return model
+
 
 class ModelStore(VersionedFolder):
     """The successive fits of one model. Loading gives the one saved last."""

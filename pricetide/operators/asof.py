@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators.timeline import Timeline
+from pricetide.operators.skew import salt_count, shuffle_partitions
+from pricetide.sources.scratch import measured
+
+_ORDER = "_time", "_side", "_tie_break"
 
 
 def asof_join(
@@ -17,8 +20,10 @@ def asof_join(
 ) -> DataFrame:
     """Extend each left row by the last right row of its key at or before it, or by nulls.
 
-    Each order names a time column and a unique id that breaks ties. Both sides go on one
-    timeline, so the work is a sort of both; no candidate pairs are ever formed.
+    Each order names a time column and a unique id that breaks ties. Both sides are bucketed by key
+    and slice of time, and each bucket also gets the right row that was current when it began. That
+    row follows from the right side alone, so the left side is shuffled once and never stored. A
+    bucket that is still hot is salted. No candidate pairs are ever formed.
     """
 
     def placed(rows: DataFrame, order: tuple[str, str], side: int, payload: str) -> DataFrame:
@@ -31,9 +36,44 @@ def asof_join(
             F.struct(*(name for name in rows.columns if name not in key)).alias(payload),
         )
 
-    both = placed(right, right_order, 0, "_right").unionByName(
-        placed(left, left_order, 1, "_left"), allowMissingColumns=True
+    known = measured(placed(right, right_order, 0, "_right"))
+    n_slices, time_slice = _time_slices(known, key)
+    known = known.withColumn("_slice", time_slice)
+    known = known.unionByName(_carried_in(known, key, n_slices))
+    asking = placed(left, left_order, 1, "_left").withColumn("_slice", time_slice)
+
+    salts = salt_count(asking, [*key, "_slice"])
+    both = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).unionByName(
+        asking.withColumn("_salt", F.pmod(F.xxhash64("_tie_break"), salts)), allowMissingColumns=True
     )
-    timeline = Timeline.of(both, key, ["_time", "_side", "_tie_break"])
-    matched = timeline.with_previous("_match", F.col("_right")).rows
+    bucket = Window.partitionBy(*key, "_slice", "_salt").orderBy(*_ORDER)
+    so_far = bucket.rowsBetween(Window.unboundedPreceding, 0)
+    matched = both.withColumn("_match", F.last("_right", ignorenulls=True).over(so_far))
     return matched.where("_side = 1").select(*key, "_left.*", "_match.*")
+
+
+def _time_slices(known: DataFrame, key: Sequence[str]) -> tuple[int, Column]:
+    """Equal slices of the right side's span: enough for every task, but no more than a key's rows."""
+    time = F.col("_time").cast("timestamp").cast("double")
+    first, last, rows, keys = known.agg(
+        F.zeroifnull(F.min(time)),
+        F.zeroifnull(F.max(time)),
+        F.count("*"),
+        F.approx_count_distinct(F.xxhash64(*key)),
+    ).first()
+    count = max(1, min(4 * shuffle_partitions(known), rows // max(keys, 1)))
+    place = F.floor((time - first) / max(last - first, 1) * count)
+    return count, F.least(F.greatest(place, F.lit(0)), F.lit(count - 1))
+
+
+def _carried_in(known: DataFrame, key: Sequence[str], n_slices: int) -> DataFrame:
+    """Each slice's last row, copied to every later slice up to the next that has one of its own."""
+    closing = known.groupBy(*key, "_slice").agg(
+        F.max_by(F.struct(*_ORDER, "_right"), F.struct(*_ORDER)).alias("last")
+    )
+    until = F.lead("_slice", 1, n_slices - 1).over(Window.partitionBy(*key).orderBy("_slice"))
+    return (
+        closing.withColumn("until", until)
+        .where("until > _slice")
+        .select(*key, "last.*", F.explode(F.sequence(F.col("_slice") + 1, "until")).alias("_slice"))
+    )

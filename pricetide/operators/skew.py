@@ -53,13 +53,13 @@ def lookup_join(
     if size <= _setting(rows, BROADCAST_BYTES_SETTING):
         return rows.join(F.broadcast(lookup), list(key), how)
 
-    salts = _salt_count(rows, key, row_weight)
+    salts = salt_count(rows, key, row_weight)
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied.hint(strategy), [*key, "_salt"], how).drop("_salt")
 
 
-def _salt_count(rows: DataFrame, key: Sequence[str], row_weight: int) -> Column:
+def salt_count(rows: DataFrame, key: Sequence[str], row_weight: int = 1) -> Column:
     """Into how many shares a key is dealt: enough to make none hot, or to reach every task."""
     share = _setting(rows, HOT_KEY_ROWS_SETTING) / row_weight
     most = 4 * shuffle_partitions(rows)

@@ -160,11 +160,20 @@ def test_planted_price_mistakes_are_flagged_and_little_else(spark, warehouse, da
     planted = random.Random(2).sample([r for r in rows if by_hand.typed(r)["price"]], 100)
     for row, factor in zip(planted, itertools.cycle([Decimal(10), Decimal("0.1")])):
         row["price"] = str(Decimal(row["price"]) * factor)
-    versions = price_versions(data.prices, frame(spark, PRICE_CHANGES, rows))
+    sound = [row for row in rows if None not in by_hand.typed(row).values()]
+    # So are these hundredfold prices, each with the same instant as an ordinary one.
+    twins = [
+        row | {"line_id": 10**9 + n, "price": str(Decimal(row["price"]) * 100)}
+        for n, row in enumerate([r for r in sound if 1 < Decimal(r["price"]) < 1000][::400])
+    ]
+    versions = price_versions(data.prices, frame(spark, PRICE_CHANGES, rows + twins))
     scores = price_anomalies.score_changes(warehouse, versions, data.rate_responses)
 
     scored = fetch(scores, "line_id", "anomaly_score", "reason")
     assert all(math.isfinite(score) and score >= 0 for _, score, _ in scored)
+    assert [line for line, _, _ in scored] == sorted(row["line_id"] for row in sound + twins)
+    assert statistics.mean(bool(reason) for _, _, reason in scored[-len(twins) :]) > 0.9
+    del scored[-len(twins) :]
     lines = {row["line_id"] for row in planted}
     assert statistics.mean(bool(reason) for line, _, reason in scored if line in lines) > 0.9
     assert statistics.mean(bool(reason) for line, _, reason in scored if line not in lines) < 0.02
