@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pricetide.plans.jobs import JOBS, JobSettings, run_jobs
 from pricetide.plans.load_rules import AdvanceOn, LoadRules, OnBadData
+from pricetide.plans.starting_data import STARTING_DATA_FAULTS, start_from
 from pricetide.schemas import NOK
 from pricetide.session import build_session
 from pricetide.sources.dataset import Dataset
@@ -24,6 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--warehouse", required=True, help="folder of the stored tables; created if absent")
     option("--job", choices=JOBS, default="all")
     option("--responses", help="folder with currency_responses.parquet and rate_responses.parquet")
+    option("--response-files", help="folder of responses as JSON files, instead of --responses")
     option("--changes", help="folder of CSV change files")
     option("--files", nargs="*", default=(), help="load only these change files, in this order")
     option("--start-from", help="folder of Parquet tables that absent stored tables start from")
@@ -32,11 +34,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--on-bad-data", type=OnBadData, choices=OnBadData, default=OnBadData.STOP)
     option("--advance-on", type=AdvanceOn, choices=AdvanceOn, default=AdvanceOn.ALL_ROWS)
     option("--audit", action="store_true", help="also store the change feed and the dropped rows")
-    option(
-        "--single-line-records",
-        action="store_true",
-        help="no field holds a line break, which makes large files cheaper to read",
-    )
+    option("--undoable", action="store_true", help="keep replaced rows, to allow a rollback")
+    option("--undo-from", metavar="FILE", help="the first change file that the rollback undoes")
+    option("--parts", action="store_true", help="also read subfolders file_name=<name> of parts")
+    option("--snapshots", nargs=2, default=(), metavar=("CURRENCIES", "RATES"), help="CSV to restore")
     return parser
 
 
@@ -47,8 +48,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         responses=given.responses,
         changes=given.changes,
         files=given.files,
-        quoted_line_breaks=not given.single_line_records,
-        rules=LoadRules(given.on_bad_data, given.advance_on, given.audit),
+        parts=given.parts,
+        response_files=given.response_files,
+        snapshots=given.snapshots,
+        undo_from=given.undo_from,
+        rules=LoadRules(given.on_bad_data, given.advance_on, given.audit, given.undoable),
         target=given.target,
     )
     try:
@@ -58,8 +62,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     spark = build_session()
     warehouse = Warehouse(spark, given.warehouse, given.database)
-    if given.start_from:
-        Dataset(spark, given.start_from).seed(warehouse)
+    faults = start_from(warehouse, Dataset(spark, given.start_from)).count() if given.start_from else 0
+    if faults:
+        print(f"starting data refused: {faults} faults, listed in reports/{STARTING_DATA_FAULTS}")
+        return EXIT_CODES["partial"]
     outcomes = run_jobs(warehouse, settings, given.job)
     for outcome in outcomes:
         print(f"{outcome.job}: {outcome.status} ({outcome.detail})")

@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from pricetide.schemas import MONEY
 
 
-def convert(price: Column, rate: Column) -> Column:
+def conversion_sql(price: str = "price", rate: str = "exchange_rate") -> str:
     """The exact product, rounded once to cents with halves away from zero; null without a rate."""
-    return F.round(price * rate, 2).cast(MONEY)
+    return f"CAST(round({price} * {rate}, 2) AS {MONEY})"
+
+
+def convert(price: str = "price", rate: str = "exchange_rate") -> Column:
+    """``conversion_sql`` of two named columns, for DataFrames."""
+    return F.expr(conversion_sql(price, rate))

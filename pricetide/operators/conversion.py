@@ -5,11 +5,11 @@ Spark broadcasts the rates after checking their size, and would otherwise shuffl
 busiest currencies.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.money import convert
-from pricetide.schemas import NOK
+from pricetide.schemas import NOK, PAIR
 
 
 def rates_to(rates: DataFrame, target: str = NOK) -> DataFrame:
@@ -29,5 +29,20 @@ def with_converted_price(
     prices: DataFrame, rates: DataFrame, name: str = "price_in_nok", target: str = NOK
 ) -> DataFrame:
     """Add the price in the target currency as ``name``, null for a currency without a rate."""
-    converted = convert(F.col("price"), F.col("exchange_rate"))
-    return with_rate(prices, rates, target).select(*prices.columns, converted.alias(name))
+    return with_rate(prices, rates, target).select(*prices.columns, convert().alias(name))
+
+
+def with_code_check(
+    rates: DataFrame, currencies: DataFrame, counts: Column | None = None
+) -> DataFrame:
+    """Add ``is_orphan``: whether a rate's base or target is no ``code`` of the currencies.
+
+    ``counts`` is a condition on a rate and a currency, without which that currency is not known.
+    """
+    checked = rates.withColumn("is_orphan", F.lit(False))
+    is_known = F.isnotnull("code") if counts is None else F.isnotnull("code") & counts
+    for side in PAIR:
+        checked = checked.join(currencies, F.col(side) == F.col("code"), "left").select(
+            *rates.columns, (F.col("is_orphan") | ~is_known).alias("is_orphan")
+        )
+    return checked

@@ -60,3 +60,10 @@ def narrowed_to(
         return stored
     hashes = F.broadcast(incoming.select(F.xxhash64(*key).alias("_key_hash")))
     return stored.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer ``key`` is not in a stored table, unshuffled if those keys are few."""
+    keys = unwanted.select(key)
+    are_few = keys.count() <= MAX_BROADCAST_KEYS
+    return rows.join(F.broadcast(keys) if are_few else keys, key, "left_anti")

@@ -6,16 +6,18 @@ has an empty code or name, and otherwise 'applied'. Runs count in order of ``fet
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricetide.functions.fields import blank_to_null
 from pricetide.schemas import CURRENCIES, CURRENCY_COLUMNS
 from pricetide.session import concurrently
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.responses import currency_entries, rejected, valid
-from pricetide.sources.scratch import checkpointed
+from pricetide.sources.scratch import checkpointed, measured
 from pricetide.sources.warehouse import Warehouse
 
 CURRENCY_SNAPSHOT = "currencies"
@@ -39,16 +41,17 @@ class CurrencyLists:
     def parse(cls, responses: DataFrame) -> "CurrencyLists":
         entries = checkpointed(currency_entries(responses))
         # Member names are distinct after parsing, so only an empty code can break the key.
-        checks = valid(entries).groupBy("run_id").agg(
-            F.count("*").alias("listed"), F.expr("bool_or(code = '' OR name = '')").alias("broken")
+        checks = valid(entries).select(*RUN_ORDER, F.expr("code = '' OR name = '' AS broken"))
+        status = F.when(F.count("broken") == 0, "empty").when(F.bool_or("broken"), "failed")
+        runs = (
+            checks.unionByName(responses.select(*RUN_ORDER), allowMissingColumns=True)
+            .groupBy(*RUN_ORDER)
+            .agg(
+                F.count("broken").alias("valid_currencies"),
+                status.otherwise("applied").alias("currency_status"),
+            )
         )
-        status = F.when(F.isnull("listed"), "empty").when(F.col("broken"), "failed")
-        runs = responses.join(checks, "run_id", "left").select(
-            *RUN_ORDER,
-            F.zeroifnull("listed").alias("valid_currencies"),
-            status.otherwise("applied").alias("currency_status"),
-        )
-        return cls(entries, checkpointed(runs))
+        return cls(entries, measured(runs))
 
     def staged(self) -> DataFrame:
         """The valid entries of all runs, with empty symbols as null."""
@@ -59,37 +62,62 @@ class CurrencyLists:
         failed = self.runs.where("currency_status = 'failed'").select("run_id")
         return self.staged().join(failed, "run_id", "left_anti")
 
-    def is_last_run(self) -> Column:
-        (last_run,) = self.runs.agg(F.max_by("run_id", F.struct(*RUN_ORDER))).first()
-        return F.col("run_id") == last_run
+    @cached_property
+    def last_run(self) -> tuple[int, ...]:
+        return _last_of(self.runs)
+
+    def snapshot_last_run(
+        self, warehouse: Warehouse, name: str, schema: str, staged: DataFrame, run_report: str
+    ) -> None:
+        """Replace a snapshot by the last run's rows, unless the report knows of a later run.
+
+        This fails if the snapshot does not load back, and so comes before the commit.
+        """
+        reported = warehouse.has_report(run_report)
+        if reported and (not self.last_run or self.last_run < _last_of(warehouse.read_report(run_report))):
+            return
+        rows = staged.where(F.col("run_id").isin(*self.last_run[1:]))
+        warehouse.snapshot(name, schema).overwrite_checked(rows.to(StructType.fromDDL(schema)))
+
+
+def _last_of(runs: DataFrame) -> tuple[int, ...]:
+    """The last run's time in epoch microseconds and its id; empty without runs."""
+    newest_first = runs.orderBy(*map(F.desc, RUN_ORDER))
+    return tuple(newest_first.select(F.unix_micros("fetched_at"), "run_id").first() or ())
+
 
+def listed_currencies(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows to upsert: each code's last name and symbol, and its first and last run.
 
-def listed_currencies(lists: CurrencyLists, stored: DataFrame) -> DataFrame:
-    """The rows to upsert: each committed code's last name and symbol, and its ``listed_since``."""
+    A run that arrives after a later one has been applied takes its place in time.
+    """
     run = F.struct(*RUN_ORDER)
-    listed = lists.committed().groupBy("code").agg(
-        F.max_by(F.struct("name", "symbol"), run).alias("last"), F.min(run).alias("first_run")
+    listed = entries.groupBy("code").agg(
+        F.max_by(F.struct("name", "symbol", run.alias("named_in")), run).alias("last"),
+        F.min(run).alias("first_run"),
     )
-    known = stored.select("code", "listed_since", F.lit(True).alias("is_stored"))
-    since = F.when(F.col("is_stored"), F.col("listed_since")).otherwise(F.col("first_run"))
-    return listed.join(known, "code", "left").select("code", "last.*", since.alias("listed_since"))
+    known = stored.select("code", "listed_since", F.struct("name", "symbol", "named_in").alias("old"))
+    last = F.when(F.col("old.named_in") > F.col("last.named_in"), F.col("old")).otherwise(F.col("last"))
+    is_from_a_run = F.isnull("old") | F.isnotnull("listed_since")
+    since = F.when(is_from_a_run, F.least("listed_since", "first_run"))
+    merged = listed.join(known, "code", "left").withColumns({"last": last, "listed_since": since})
+    return merged.select("code", "last.*", "listed_since")
 
 
 def refresh_currencies(warehouse: Warehouse, lists: CurrencyLists) -> None:
-    """Upsert the applied runs, snapshot the last run, and report rejects and run outcomes."""
+    """Snapshot the last run, upsert the applied runs, and report rejects and run outcomes once."""
     table = warehouse.currencies
-    table.create_if_absent()
-
-    def write_snapshot() -> None:
-        extract = lists.staged().where(lists.is_last_run()).select(*CURRENCY_COLUMNS)
-        warehouse.snapshot(CURRENCY_SNAPSHOT, CURRENCIES).overwrite_checked(extract)
-
     concurrently(
         warehouse.spark,
-        lambda: table.upsert(listed_currencies(lists, table.read())),
-        write_snapshot,
-        lambda: warehouse.report(REJECTED_CURRENCIES, rejected(lists.entries)),
-        lambda: warehouse.report(CURRENCY_RUNS, lists.runs),
+        lambda: lists.snapshot_last_run(
+            warehouse, CURRENCY_SNAPSHOT, CURRENCIES, lists.staged(), CURRENCY_RUNS
+        ),
+        lambda: warehouse.report(REJECTED_CURRENCIES, rejected(lists.entries), ["run_id", "code"]),
+    )
+    concurrently(
+        warehouse.spark,
+        lambda: table.upsert(listed_currencies(lists.committed(), table.read())),
+        lambda: warehouse.report(CURRENCY_RUNS, lists.runs, ["run_id"]),
     )
 
 

@@ -1,24 +1,29 @@
-"""The one entry point for the three production jobs."""
+"""The one entry point for the three production jobs, and for those that an operator runs by hand."""
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import functions as F
 
+from pricetide.plans.change_archive import archive_changes
 from pricetide.plans.load_rules import DEFAULT_RULES, FAILED, LoadRules
 from pricetide.plans.price_load import load_folder
 from pricetide.plans.rate_load import refresh_currencies_and_rates
+from pricetide.plans.response_ingest import ResponseStore
+from pricetide.plans.rollback import roll_back
+from pricetide.plans.snapshot_restore import restore_snapshots
 from pricetide.plans.views import publish_view, publish_wide_view
 from pricetide.schemas import NOK
 from pricetide.session import concurrently
+from pricetide.sources.change_files import ChangeFolder
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.scratch import small_frame
 from pricetide.sources.warehouse import Warehouse
 
-JOBS = ("currencies", "batch", "view", "all")
+JOBS = ("currencies", "batch", "view", "all", "archive", "restore", "rollback")
 JOB_OUTCOMES = "job_outcomes"
 
 logger = logging.getLogger(__name__)
@@ -28,25 +33,36 @@ logger = logging.getLogger(__name__)
 class JobSettings:
     """Where the jobs find their input, and how they treat it.
 
-    responses: the dataset folder with the two tables of landed responses.
-    changes:   the folder of CSV change files.
-    files:     the change files to load, in this order; empty for all in name order.
+    responses:      the dataset folder with the two tables of landed responses; or else
+    response_files: the folder of responses that were landed as JSON files.
+    changes:        the folder of CSV change files.
+    files:          the change files to load, in this order; empty for all in name order.
+    parts:          whether a change file may also be a subfolder of parts.
+    snapshots:      the CSV snapshots of the currencies and of the rates, to restore.
+    undo_from:      the first change file to roll back.
     """
 
     responses: str | None = None
     changes: str | None = None
     files: Sequence[str] = ()
-    quoted_line_breaks: bool = True
+    parts: bool = False
+    response_files: str | None = None
+    snapshots: Sequence[str] = ()
+    undo_from: str | None = None
     rules: LoadRules = DEFAULT_RULES
     target: str = NOK
 
     def check(self, job: str) -> None:
         if job not in JOBS:
             raise ValueError(f"job must be one of {JOBS}, not {job!r}")
-        if job in ("currencies", "all") and not self.responses:
-            raise ValueError("the currencies job needs the folder of responses")
-        if job in ("batch", "all") and not self.changes:
-            raise ValueError("the batch job needs the folder of changes")
+        if job in ("currencies", "all") and bool(self.responses) == bool(self.response_files):
+            raise ValueError("the currencies job needs one folder of responses")
+        if job in ("batch", "all", "archive") and not self.changes:
+            raise ValueError(f"the job {job!r} needs the folder of changes")
+        if job == "restore" and len(self.snapshots) != 2:
+            raise ValueError("the restore job needs the two snapshots")
+        if job == "rollback" and not self.undo_from:
+            raise ValueError("the rollback job needs the first file to undo")
 
 
 @dataclass(frozen=True)
@@ -59,7 +75,7 @@ class JobOutcome:
 
 
 def run_jobs(warehouse: Warehouse, settings: JobSettings, job: str = "all") -> list[JobOutcome]:
-    """Run one job or all three, and report how each went.
+    """Run one job or all three production jobs, and report how each went.
 
     The two loads share no table and run side by side; the views come last. A job that fails does
     not hold up the others, which work with whatever was committed.
@@ -75,6 +91,9 @@ def run_jobs(warehouse: Warehouse, settings: JobSettings, job: str = "all") -> l
         return JobOutcome(name, "ok" if clean else "partial", detail)
 
     outcomes = []
+    by_hand = {"archive": _archive, "restore": _restore, "rollback": _rollback}
+    if job in by_hand:
+        outcomes.append(attempt(job, by_hand[job]))
     for stage in ({"currencies": _currencies, "batch": _batch}, {"view": _view}):
         chosen = [partial(attempt, name, stage[name]) for name in stage if job in (name, "all")]
         outcomes += concurrently(warehouse.spark, *chosen)
@@ -85,21 +104,26 @@ def run_jobs(warehouse: Warehouse, settings: JobSettings, job: str = "all") -> l
 
 
 def _currencies(warehouse: Warehouse, settings: JobSettings) -> tuple[bool, str]:
-    data = Dataset(warehouse.spark, settings.responses)
-    outcomes = refresh_currencies_and_rates(warehouse, data.currency_responses, data.rate_responses)
+    files = {}
+    if settings.response_files:
+        store = ResponseStore(warehouse)
+        files = store.ingest(settings.response_files)
+        responses = store.lists.read().drop("delivery"), store.rates.read().drop("delivery")
+    else:
+        data = Dataset(warehouse.spark, settings.responses)
+        responses = data.currency_responses, data.rate_responses
+    outcomes = refresh_currencies_and_rates(warehouse, *responses)
     runs, bad_lists, bad_rates = outcomes.agg(
         F.count("*"),
         F.count_if(F.col("currency_status") == "failed"),
         F.count_if(~F.col("rate_status").isin("applied", "empty")),
     ).first()
     detail = f"{runs} runs, {bad_lists} failed currency loads, {bad_rates} failed rate loads"
-    return bad_lists + bad_rates == 0, detail
+    return not (bad_lists or bad_rates or _faults(files)), "; ".join([detail, *_faults(files)])
 
 
 def _batch(warehouse: Warehouse, settings: JobSettings) -> tuple[bool, str]:
-    judged = load_folder(
-        warehouse, settings.changes, settings.files, settings.rules, settings.quoted_line_breaks
-    )
+    judged = load_folder(warehouse, settings.changes, settings.files, settings.rules, settings.parts)
     tally = Counter(file.status for file in judged.outcomes)
     notes = [", ".join(f"{count} {status}" for status, count in tally.items()) or "no files"]
     notes += [f"{file.file_name}: {file.reason}" for file in judged.having(FAILED)]
@@ -109,3 +133,23 @@ def _batch(warehouse: Warehouse, settings: JobSettings) -> tuple[bool, str]:
 def _view(warehouse: Warehouse, settings: JobSettings) -> tuple[bool, str]:
     views = publish_view(warehouse, settings.target), publish_wide_view(warehouse, settings.target)
     return True, ", ".join(views)
+
+
+def _archive(warehouse: Warehouse, settings: JobSettings) -> tuple[bool, str]:
+    folder = ChangeFolder(warehouse.spark, settings.changes, settings.parts)
+    files = archive_changes(warehouse, folder)
+    return not _faults(files), "; ".join([f"{len(files)} new files", *_faults(files)])
+
+
+def _restore(warehouse: Warehouse, settings: JobSettings) -> tuple[bool, str]:
+    refused = restore_snapshots(warehouse, *settings.snapshots).select("source", "reason")
+    faults = _faults(dict(refused.collect()))
+    return not faults, "; ".join(faults) or "both snapshots loaded"
+
+
+def _rollback(warehouse: Warehouse, settings: JobSettings) -> tuple[bool, str]:
+    return True, f"{roll_back(warehouse, settings.undo_from).count()} items set back"
+
+
+def _faults(reasons: Mapping[str, str | None]) -> list[str]:
+    return [f"{name}: {reason}" for name, reason in reasons.items() if reason]

@@ -21,34 +21,45 @@ from pricetide.plans.load_rules import (
 )
 from pricetide.schemas import PRICE
 from pricetide.sources.change_files import ChangeFeed
-from pricetide.sources.changes import FEED_ORDER, newest_first, typed_changes, with_raw_fields
+from pricetide.sources.changes import (
+    FEED_ORDER,
+    newest_first,
+    sound_changes,
+    typed_changes,
+    with_raw_fields,
+)
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.tables import KeyedTable
 from pricetide.sources.warehouse import Warehouse
 
+FILE_REPORT = "price_load_files"
 LATE_ROWS = "late_price_rows"
 ALLOWANCES_IN_MINUTES = (5, 60, 1440, 10080)
 _VERSION = ("price", "currency", "system_timestamp")
 
 
-def row_effects(judged: JudgedFeed, stored: DataFrame) -> DataFrame:
-    """Each accepted row with the version that it met, ``old``, and its ``change_type``.
+def row_effects(
+    judged: JudgedFeed, stored: DataFrame, version: Sequence[str] = _VERSION
+) -> DataFrame:
+    """Each accepted row with its ``change_type``, and as ``old`` these columns of the row it met.
 
-    The type is 'insert', 'update' or 'refused'. A file offers one row per id, so an id's window
-    is no longer than the number of files, however often the feed mentions the id.
+    The type is 'insert', 'update' or 'refused', and ``met_own`` says that the same load wrote the
+    old row. A file offers one row per id, so an id's window is no longer than the number of files,
+    however often the feed mentions the id.
     """
-    offered = judged.offered().select("id", *_VERSION, *FEED_ORDER, "file_no")
-    versions = stored.select("id", *_VERSION, F.lit(0).alias("file_no")).unionByName(
-        offered, allowMissingColumns=True
+    versions = stored.select("id", *version, F.lit(0).alias("file_no")).unionByName(
+        judged.offered(), allowMissingColumns=True
     )
     earlier = Window.partitionBy("id").orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
-    old = F.min_by(F.struct(*_VERSION), F.struct(*newest_first("file_no"))).over(earlier)
+    standing = F.struct(*newest_first("file_no"))
+    old = F.min_by(F.struct(*version), standing).over(earlier)
+    met_own = F.min_by("file_no", standing).over(earlier) > 0
     change_type = (
         F.when(F.isnull("old"), "insert")
         .when(F.col("system_timestamp") > F.col("old.system_timestamp"), "update")
         .otherwise("refused")
     )
-    met = versions.withColumn("old", old).where("file_no > 0")
+    met = versions.withColumns({"old": old, "met_own": met_own}).where("file_no > 0")
     return met.withColumn("change_type", change_type)
 
 
@@ -116,14 +127,22 @@ def dropped_rows(judged: JudgedFeed) -> DataFrame:
 
 
 def keep_audit_trail(warehouse: Warehouse, judged: JudgedFeed) -> None:
-    """Store the changes that a load is about to make, and the rows that it is about to drop."""
+    """Store the changes that a load is about to make, and the rows that it is about to drop.
+
+    A file that an earlier load went through, and that has not changed since, drops nothing new.
+    """
     record_changes(warehouse, change_feed(judged, warehouse.prices.read()))
-    warehouse.report(LATE_ROWS, dropped_rows(judged))
+    dropped = dropped_rows(judged)
+    if warehouse.has_report(FILE_REPORT):
+        done = warehouse.read_report(FILE_REPORT).where(F.col("status").isin(APPLIED, SKIPPED))
+        same = judged.files().join(done, ["file_name", "row_count", "max_system_timestamp"], "semi")
+        dropped = dropped.join(same, "file_name", "left_anti")
+    warehouse.report(LATE_ROWS, dropped, [*FEED_ORDER, "raw"])
 
 
 def lost_updates(judged: JudgedFeed, stored: DataFrame) -> DataFrame:
     """Items whose newest sound version was dropped, beside what the load left for them."""
-    changes = judged.filtered(judged.feed.rows).where("sound")
+    changes = judged.filtered(sound_changes(judged.feed.records))
     versions = stored.select("id", *_VERSION, F.lit(True).alias("accepted")).unionByName(
         changes.select("id", *_VERSION, "accepted", "file_no", "line_id"), allowMissingColumns=True
     )
@@ -144,7 +163,7 @@ def allowance_report(
     judged: JudgedFeed, allowances: Sequence[int] = ALLOWANCES_IN_MINUTES
 ) -> DataFrame:
     """How many sound dropped rows and ids each lateness allowance, in minutes, would let in."""
-    dropped = judged.filtered(judged.feed.rows).where("sound AND NOT accepted")
+    dropped = judged.filtered(sound_changes(judged.feed.records)).where("NOT accepted")
     lateness = micros_between("updated_at", "mark")
     per_id = dropped.groupBy("id").agg(
         F.count("*").alias("dropped"),

@@ -9,19 +9,24 @@ the mark settles reduces to comparing it with one instant of the file. So a sing
 summarizes all files, and the number of Spark jobs does not grow with the number of files.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from enum import StrEnum
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.fields import is_blank, is_sound, typed_price_fields
 from pricetide.operators.keyed import first_per_key
+from pricetide.operators.projection import with_parsed
 from pricetide.sources.change_files import ChangeFeed
 from pricetide.sources.changes import newest_first
-from pricetide.sources.scratch import small_frame
+from pricetide.sources.csv_files import BAD_HEADER, MALFORMED
+from pricetide.sources.scratch import measured, small_frame
 
 APPLIED, SKIPPED, FAILED, NOT_RUN = "applied", "skipped", "failed", "not_run"
+_DRIVING_TIMES = "updated_at", "system_timestamp"
 
 
 class OnBadData(StrEnum):
@@ -48,11 +53,15 @@ class AdvanceOn(StrEnum):
 
 @dataclass(frozen=True)
 class LoadRules:
-    """With ``audit``, the load also stores its inserts and updates and the rows that it drops."""
+    """With ``audit``, the load also stores its inserts and updates and the rows that it drops.
+
+    With ``undoable``, it keeps the rows that it replaces, so that it can be rolled back.
+    """
 
     on_bad_data: OnBadData = OnBadData.STOP
     advance_on: AdvanceOn = AdvanceOn.ALL_ROWS
     audit: bool = False
+    undoable: bool = False
 
     def counts(self) -> Column:
         """Which rows take part in the load."""
@@ -68,13 +77,17 @@ class FileSummary:
 
     file_name: str
     row_count: int = 0
+    defect: str | None = None
     unreadable_time: bool = False
     newest_version: int | None = None
+    update_of_newest_version: int | None = None
     last_update: int | None = None
     last_damaged_update: int | None = None
     last_repeated_update: int | None = None
 
     def failure(self, mark: int) -> str | None:
+        if self.defect:
+            return self.defect
         if self.unreadable_time:
             return "unreadable_time"
         if _after(self.last_damaged_update, mark):
@@ -104,9 +117,10 @@ _OUTCOMES = (
 
 @dataclass(frozen=True)
 class JudgedFeed:
-    """A feed together with the outcome of each of its files, in load order."""
+    """A feed, its ``stored_rows``, and the outcome of each of its files in load order."""
 
     feed: ChangeFeed
+    rows: DataFrame
     rules: LoadRules
     outcomes: Sequence[FileOutcome]
 
@@ -116,7 +130,7 @@ class JudgedFeed:
     def files(self, *statuses: str) -> DataFrame:
         """The outcomes with one of ``statuses``, or all of them, as a DataFrame."""
         outcomes = self.having(*statuses) if statuses else self.outcomes
-        return small_frame(self.feed.rows.sparkSession, _OUTCOMES, map(asdict, outcomes))
+        return small_frame(self.rows.sparkSession, _OUTCOMES, map(asdict, outcomes))
 
     def filtered(self, rows: DataFrame) -> DataFrame:
         """The rows of applied and skipped files, with ``file_no``, ``mark`` and ``accepted``."""
@@ -125,11 +139,11 @@ class JudgedFeed:
         return rows.join(marks, "file_name").withColumn("accepted", accepted)
 
     def accepted(self) -> DataFrame:
-        return self.filtered(self.feed.rows).where(F.col("accepted") & self.rules.counts())
+        return self.filtered(self.rows).where(F.col("accepted") & self.rules.counts())
 
     def after_mark(self) -> DataFrame:
         """The rows of all files, failed ones too, that are later than their file's mark."""
-        rows = self.feed.rows.join(self.files().select("file_name", "mark"), "file_name")
+        rows = self.rows.join(self.files().select("file_name", "mark"), "file_name")
         return rows.where(self.rules.counts() & (F.col("updated_at") > F.col("mark")))
 
     def offered(self) -> DataFrame:
@@ -141,38 +155,60 @@ class JudgedFeed:
 
 def judge_feed(feed: ChangeFeed, mark: int, rules: LoadRules = DEFAULT_RULES) -> JudgedFeed:
     """Work out every file's outcome from the starting ``mark``, without changing anything."""
+    rows = stored_rows(feed, mark, rules)
     # One small row per file: no more than the listing of the files that Spark holds anyway.
-    per_file = summarize(feed, mark, rules).collect()
+    per_file = summarize(rows, rules).collect()
     found = {row.file_name: FileSummary(**row.asDict()) for row in per_file}
     names = sorted(found) if feed.names is None else feed.names
     summaries = [found.get(name, FileSummary(name)) for name in names]
+    advance = _AcceptedVersions(rows) if rules.advance_on == AdvanceOn.ACCEPTED_ROWS else _any_version
+    return JudgedFeed(feed, rows, rules, _walk(summaries, feed.defects, mark, advance, rules))
 
-    def judged(advances: Mapping[str, int | None]) -> JudgedFeed:
-        return JudgedFeed(feed, rules, _walk(summaries, feed.defects, mark, advances, rules))
 
-    if rules.advance_on == AdvanceOn.ALL_ROWS:
-        return judged({summary.file_name: summary.newest_version for summary in summaries})
+def stored_rows(feed: ChangeFeed, mark: int, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """The feed, typed once and stored by column with the flags ``sound`` and ``unreadable_time``.
 
-    # Here a file's advance depends on its own mark. Marks and advances are recomputed in turn, for
-    # all files at once, until they agree. Each pass settles at least one more file; in practice a
-    # handful settles all.
-    previous, current = None, judged({})
-    while previous is None or previous.outcomes != current.outcomes:
-        previous, current = current, judged(_newest_accepted_versions(current))
-    return current
+    No load from ``mark`` can accept a row that is not after it. Such a row keeps only its file, its
+    two driving times and the flags, and its other fields are read only if its soundness counts.
+    """
+    typed, is_new = typed_price_fields(), F.unix_micros("updated_at") > mark
+    others = [name for name in typed if name not in _DRIVING_TIMES]
+    is_read = is_new | F.lit(rules.on_bad_data == OnBadData.QUARANTINE_ROWS)
+    n_given = sum((~is_blank(F.col(name))).cast("int") for name in _DRIVING_TIMES)
+    n_read = sum(F.isnotnull(name).cast("int") for name in _DRIVING_TIMES)
+    parsed = with_parsed(
+        feed.lines,
+        {name: typed[name] for name in _DRIVING_TIMES} | {"n_given": n_given},
+        {name: F.when(is_read, typed[name]) for name in others},
+    )
+    return measured(
+        parsed.select(
+            "file_name",
+            *_DRIVING_TIMES,
+            *(F.when(is_new, F.col(name)).alias(name) for name in (*others, "line_id")),
+            "defect",
+            is_sound().alias("sound"),
+            (n_read < F.col("n_given")).alias("unreadable_time"),
+        )
+    )
 
 
-def summarize(feed: ChangeFeed, mark: int, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    """One row per file with the fields of ``FileSummary``, valid for marks from ``mark`` up."""
+def summarize(rows: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """The fields of ``FileSummary`` for each file of ``stored_rows``, valid from their mark up."""
     counts = rules.counts()
 
     def latest(column: str, condition: Column) -> Column:
         return F.unix_micros(F.max(F.when(condition, F.col(column))))
 
-    files = feed.rows.groupBy("file_name").agg(
+    of_newest_version = F.max_by("updated_at", F.when(counts, F.col("system_timestamp")))
+    files = rows.groupBy("file_name").agg(
         F.count("*").alias("row_count"),
+        F.when(F.bool_or(F.col("defect") == BAD_HEADER), BAD_HEADER)
+        .when(F.count("defect") > 0, MALFORMED)
+        .alias("defect"),
         F.bool_or(counts & F.col("unreadable_time")).alias("unreadable_time"),
         latest("system_timestamp", counts).alias("newest_version"),
+        F.unix_micros(of_newest_version).alias("update_of_newest_version"),
         latest("updated_at", counts).alias("last_update"),
         latest("updated_at", counts & ~F.col("sound")).alias("last_damaged_update"),
     )
@@ -183,7 +219,7 @@ def summarize(feed: ChangeFeed, mark: int, rules: LoadRules = DEFAULT_RULES) ->
     # a filter on the rank before the shuffle, so a task sends on at most two rows of a hot id.
     latest_first = Window.partitionBy("id", "file_name").orderBy(F.desc("updated_at"))
     repeats = (
-        feed.rows.where(F.isnotnull("id") & (F.unix_micros("updated_at") > mark))
+        rows.where(F.isnotnull("id"))
         .withColumn("rank", F.row_number().over(latest_first))
         .where("rank = 2")
         .groupBy("file_name")
@@ -196,7 +232,7 @@ def _walk(
     summaries: Sequence[FileSummary],
     defects: Mapping[str, str],
     mark: int,
-    advances: Mapping[str, int | None],
+    advance: Callable[[FileSummary, int], int | None],
     rules: LoadRules,
 ) -> list[FileOutcome]:
     outcomes, stopped = [], False
@@ -208,7 +244,8 @@ def _walk(
         elif reason:
             status, stopped = FAILED, rules.on_bad_data == OnBadData.STOP
         elif _after(file.last_update, mark):
-            status, mark = APPLIED, advances[name] if _after(advances.get(name), mark) else mark
+            newest = advance(file, mark)
+            status, mark = APPLIED, newest if _after(newest, mark) else mark
         else:
             status = SKIPPED
         outcomes.append(
@@ -219,10 +256,33 @@ def _walk(
     return outcomes
 
 
-def _newest_accepted_versions(judged: JudgedFeed) -> dict[str, int | None]:
-    """One instant per file: the greatest ``system_timestamp`` of its rows after its mark."""
-    newest = F.unix_micros(F.max("system_timestamp"))
-    return dict(judged.after_mark().groupBy("file_name").agg(newest).collect())
+def _any_version(file: FileSummary, mark: int) -> int | None:
+    return file.newest_version
+
+
+class _AcceptedVersions:
+    """The greatest ``system_timestamp`` among a file's rows after a mark, where it can matter.
+
+    The summary mostly settles it. If the file's newest version is itself dropped, that file alone
+    is aggregated, from a copy of the two times that is partitioned by file. So each row is read a
+    fixed number of times, however many files there are.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+
+    def __call__(self, file: FileSummary, mark: int) -> int | None:
+        if _after(file.update_of_newest_version, mark) or not _after(file.newest_version, mark):
+            return file.newest_version
+        own = self._by_file.where(F.col("file") == F.xxhash64(F.lit(file.file_name)))
+        accepted = own.where(F.col("updated_at") > mark)
+        return accepted.orderBy(F.desc("system_timestamp")).first().system_timestamp
+
+    @cached_property
+    def _by_file(self) -> DataFrame:
+        times = (F.unix_micros(name).alias(name) for name in _DRIVING_TIMES)
+        new = self._rows.where("sound AND id IS NOT NULL")
+        return measured(new.select(*times, F.xxhash64("file_name").alias("file")), "file")
 
 
 def _after(instant: int | None, mark: int) -> bool:

@@ -44,7 +44,9 @@ def timestamp_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's greatest ``system_timestamp``, dropped rows included."""
-    return dry_run(Dataset(spark, data_dir)).files().select("file_name", "max_system_timestamp")
+    versions = typed_changes(Dataset(spark, data_dir).price_changes, "system_timestamp")
+    newest = F.max("system_timestamp").alias("max_system_timestamp")
+    return versions.groupBy("file_name").agg(newest)
 
 
 def checkpoint_advance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,13 +98,15 @@ def upsert_prices_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create whichever of the three stored tables is absent, and count the rows that each holds."""
-    warehouse = Dataset(spark, data_dir).fresh_warehouse()
+    """Start from the stored prices alone, create the two absent tables, and count each one's rows."""
+    warehouse = Warehouse.fresh(spark)
+    warehouse.prices.adopt(Dataset(spark, data_dir).path("item_prices"))
     sizes = []
     for table in (warehouse.currencies, warehouse.rates, warehouse.prices):
         table.create_if_absent()
         name = F.lit(table.path.rpartition("/")[2]).alias("table_name")
-        sizes.append(table.read().agg(name, F.count("*").alias("row_count")))
+        is_stored = F.lit(table.exists()).alias("is_stored")
+        sizes.append(table.read().agg(name, is_stored, F.count("*").alias("row_count")))
     return reduce(DataFrame.union, sizes)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.keyed import first_per_key, narrowed_to, newer_rows
 from pricetide.plans.checkpoint_log import PRICE_LOAD, CheckpointLog
-from pricetide.plans.load_audit import keep_audit_trail
+from pricetide.plans.load_audit import FILE_REPORT, keep_audit_trail
 from pricetide.plans.load_rules import (
     APPLIED,
     DEFAULT_RULES,
@@ -18,9 +18,10 @@ from pricetide.plans.load_rules import (
     OnBadData,
     judge_feed,
 )
+from pricetide.plans.rollback import keep_undo_journal, roll_back
 from pricetide.schemas import PRICE_COLUMNS
 from pricetide.session import concurrently
-from pricetide.sources.change_files import ChangeFeed
+from pricetide.sources.change_files import ChangeFeed, ChangeFolder
 from pricetide.sources.changes import (
     FEED_ORDER,
     newest_first,
@@ -31,7 +32,6 @@ from pricetide.sources.changes import (
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.warehouse import Warehouse
 
-FILE_REPORT = "price_load_files"
 QUARANTINED_FILES = "quarantined_price_files"
 QUARANTINED_ROWS = "quarantined_price_rows"
 
@@ -70,12 +70,14 @@ def load_prices(
         if applied:
             accepted = judged.accepted().select(*PRICE_COLUMNS, *FEED_ORDER, "file_no")
             at_most = sum(file.row_count for file in applied)
-            stored = narrowed_to(warehouse.prices.read(), accepted, ["id"], at_most)
+            stored = warehouse.prices.read(lambda scan: narrowed_to(scan, accepted, ["id"], at_most))
             changed = winning_rows(accepted, stored, ["file_no", "line_id"])
             warehouse.prices.upsert(changed.withColumn("load_no", load_no))
 
     if rules.audit:
         keep_audit_trail(warehouse, judged)
+    if rules.undoable and applied:
+        keep_undo_journal(warehouse, judged, load_no)
     concurrently(warehouse.spark, write_prices, lambda: _quarantine(warehouse, judged))
     if applied:
         log.append(head, [(file.file_name, file.mark_after) for file in applied])
@@ -88,21 +90,21 @@ def load_folder(
     folder: str,
     files: Sequence[str] = (),
     rules: LoadRules = DEFAULT_RULES,
-    quoted_line_breaks: bool = True,
+    parts: bool = False,
 ) -> JudgedFeed:
     """Load the named CSV change files in the order given, or all of the folder's in name order."""
-    feed = ChangeFeed.from_folder(warehouse.spark, folder, files, quoted_line_breaks)
-    return load_prices(warehouse, feed, rules)
+    return load_prices(warehouse, ChangeFolder(warehouse.spark, folder, parts).feed(files), rules)
 
 
 def _quarantine(warehouse: Warehouse, judged: JudgedFeed) -> None:
-    """Keep whatever the load passes over as bad, with its raw fields and the reason."""
-    records = judged.feed.records
+    """Keep whatever the load passes over as bad, once, with its raw fields and the reason."""
+    records, key = judged.feed.records, [*FEED_ORDER, *PRICE_COLUMNS]
     if judged.rules.on_bad_data != OnBadData.STOP and judged.having(FAILED):
         reasons = judged.files(FAILED).select("file_name", "reason")
-        warehouse.report(QUARANTINED_FILES, records.join(reasons, "file_name"))
+        warehouse.report(QUARANTINED_FILES, records.join(reasons, "file_name"), key)
     if judged.rules.on_bad_data == OnBadData.QUARANTINE_ROWS:
-        warehouse.report(QUARANTINED_ROWS, unsound_rows(typed_changes(with_raw_fields(records))))
+        damaged = unsound_rows(typed_changes(with_raw_fields(records)))
+        warehouse.report(QUARANTINED_ROWS, damaged, key)
 
 
 def load_dataset(spark: SparkSession, data_dir: str, rules: LoadRules = DEFAULT_RULES) -> Warehouse:
@@ -142,3 +144,10 @@ def price_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices after a load that quarantines damaged rows instead of failing their files."""
     warehouse = load_dataset(spark, data_dir, LoadRules(OnBadData.QUARANTINE_ROWS))
     return warehouse.prices.read().select(*PRICE_COLUMNS, "line_id")
+
+
+def price_load_rollback(
+    spark: SparkSession, data_dir: str, first_file: str = "prices_2024-11-15.csv"
+) -> DataFrame:
+    """Load all files, then undo those from ``first_file`` on. Returns what became of each id."""
+    return roll_back(load_dataset(spark, data_dir, LoadRules(undoable=True)), first_file)

@@ -6,11 +6,12 @@ currency load, fails them all. The currency table records since which run it hol
 all runs are checked at once, and replaying them gives the same outcome.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.utc import utc_date
-from pricetide.operators.keyed import last_per_key, upsert
+from pricetide.operators.conversion import with_code_check
+from pricetide.operators.keyed import last_per_key, newer_rows, upsert, without_keys
 from pricetide.operators.skew import lookup_join
 from pricetide.plans.currency_load import (
     RUN_ORDER,
@@ -22,21 +23,33 @@ from pricetide.schemas import PAIR, RATE_COLUMNS, RATES
 from pricetide.session import concurrently
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.responses import quotes, rate_entries, rejected, valid
-from pricetide.sources.scratch import checkpointed, measured
+from pricetide.sources.scratch import measured
 from pricetide.sources.warehouse import Warehouse
 
 RATE_SNAPSHOT = "currency_conversion_rates"
 RATE_RUNS = "rate_runs"
 REJECTED_RATES = "rejected_rates"
+OUTCOME_COLUMNS = "run_id", "valid_currencies", "currency_status", "staged_rates", "rate_status"
 _USUAL_QUOTES_PER_RESPONSE = 30
 
 
 def requested_responses(lists: CurrencyLists, responses: DataFrame) -> DataFrame:
     """The rate responses whose base is a valid entry of their own run's list.
 
-    ``fetched_at`` becomes that of the run, since the load orders by run.
+    ``fetched_at`` becomes that of the run, since the load orders by run. ``retried`` says that the
+    run has several answers for the base, which is the only way to stage a pair twice.
     """
-    bases = lists.staged().select(*RUN_ORDER, F.col("code").alias("base_currency"))
+    listed = lists.staged().select(*RUN_ORDER, F.col("code").alias("base_currency"))
+    answers = responses.select("run_id", "base_currency", "status")
+    bases = (
+        listed.unionByName(answers, allowMissingColumns=True)
+        .groupBy("run_id", "base_currency")
+        .agg(
+            F.max("fetched_at").alias("fetched_at"),
+            (F.count_if(F.col("status") == 200) > 1).alias("retried"),
+        )
+        .where("fetched_at IS NOT NULL")
+    )
     return lookup_join(
         responses.drop("fetched_at"),
         bases,
@@ -46,12 +59,23 @@ def requested_responses(lists: CurrencyLists, responses: DataFrame) -> DataFrame
     )
 
 
+def _was_listed() -> Column:
+    """Whether the table held a currency at a rate's run. Without a time, its present rows count."""
+    came_later = F.isnotnull("fetched_at") & (F.col("listed_since") > F.struct(*RUN_ORDER))
+    return (F.col("code") != "") & ~came_later.eqNullSafe(True)
+
+
+def with_listing_check(staged: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Add ``is_orphan``: whether a rate has a code that the table did not hold at its run."""
+    return with_code_check(staged, currencies.select("code", "listed_since"), _was_listed())
+
+
 def unknown_codes(staged: DataFrame, currencies: DataFrame) -> DataFrame:
     """Per run, the staged codes that the refreshed currency table did not hold at that run."""
     mentions = staged.select(
         *RUN_ORDER, F.posexplode(F.array(*PAIR)).alias("side", "code")
-    ).join(currencies.where("code != ''").withColumn("is_known", F.lit(True)), "code", "left")
-    unknown = mentions.where(F.isnull("is_known") | (F.col("listed_since") > F.struct(*RUN_ORDER)))
+    ).join(currencies.withColumn("is_known", F.lit(True)), "code", "left")
+    unknown = mentions.where(F.isnull("is_known") | ~_was_listed())
     return unknown.groupBy("run_id", "code").agg(
         F.count_if(F.col("side") == 0).alias("as_base"),
         F.count_if(F.col("side") == 1).alias("as_target"),
@@ -59,66 +83,86 @@ def unknown_codes(staged: DataFrame, currencies: DataFrame) -> DataFrame:
 
 
 def run_outcomes(lists: CurrencyLists, staged: DataFrame, currencies: DataFrame) -> DataFrame:
-    """``lists.runs`` with each run's number of ``staged_rates`` and its ``rate_status``."""
-    pairs = staged.groupBy("run_id", *PAIR).count()
-    sizes = pairs.groupBy("run_id").agg(
-        F.sum("count").alias("staged"), F.max("count").alias("most")
+    """``lists.runs`` with each run's number of ``staged_rates`` and its ``rate_status``.
+
+    Only the pairs of retried bases are counted one by one. A task reduces all of a run's other
+    quotes to a single row before the shuffle.
+    """
+    suspect_pair = F.when(F.col("retried"), F.struct(*PAIR)).alias("pair")
+    tallies = (
+        with_listing_check(staged, currencies)
+        .groupBy(*RUN_ORDER, suspect_pair)
+        .agg(F.count("*").alias("quotes"), F.bool_or("is_orphan").alias("has_orphan"))
     )
-    orphans = unknown_codes(staged, currencies).groupBy("run_id").agg(F.count("*").alias("orphans"))
     status = (
-        F.when(F.isnull("staged"), "empty")
-        .when(F.col("most") > 1, "duplicate_pair")
-        .when(F.col("orphans") > 0, "unknown_code")
+        F.when(F.count("quotes") == 0, "empty")
+        .when(F.bool_or(F.isnotnull("pair") & (F.col("quotes") > 1)), "duplicate_pair")
+        .when(F.bool_or("has_orphan"), "unknown_code")
         .otherwise("applied")
     )
-    checked = lists.runs.join(sizes, "run_id", "left").join(orphans, "run_id", "left")
-    return checked.select(
-        "run_id",
-        "valid_currencies",
-        "currency_status",
-        F.zeroifnull("staged").alias("staged_rates"),
-        status.alias("rate_status"),
+    return (
+        tallies.unionByName(lists.runs, allowMissingColumns=True)
+        .groupBy(*RUN_ORDER)
+        .agg(
+            *(F.max(name).alias(name) for name in ("valid_currencies", "currency_status")),
+            F.zeroifnull(F.sum("quotes")).alias("staged_rates"),
+            status.alias("rate_status"),
+        )
     )
 
 
 def committed_rates(staged: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The rows to upsert: each pair's rate in the last applied run that staged it."""
-    failed = outcomes.where("rate_status != 'applied'")
-    return last_per_key(staged.join(failed, "run_id", "left_anti"), PAIR, RUN_ORDER)
+    failed = outcomes.where("rate_status NOT IN ('applied', 'empty')")
+    return last_per_key(without_keys(staged, failed, "run_id"), PAIR, RUN_ORDER)
 
 
 def refresh_currencies_and_rates(
     warehouse: Warehouse, currency_responses: DataFrame, rate_responses: DataFrame
 ) -> DataFrame:
-    """The whole currency job. Returns the outcome of each run.
+    """The whole currency job. Returns the outcome of each run that it had to parse.
 
+    Those are the new runs, and the runs that have gained rate responses since they were judged.
     Currencies are committed before and apart from rates, so they stand if the rates fail. The
     report of rejects holds the invalid rates and, without a target, the bases that failed.
     """
     spark, table = warehouse.spark, warehouse.rates
+    sizes = _response_counts(currency_responses, rate_responses)
+    if warehouse.has_report(RATE_RUNS):
+        sizes = measured(sizes.join(warehouse.read_report(RATE_RUNS), sizes.columns, "left_anti"))
+        currency_responses = currency_responses.join(sizes, "run_id", "left_semi")
+        rate_responses = rate_responses.join(sizes, "run_id", "left_semi")
+        if sizes.isEmpty():
+            return warehouse.read_report(RATE_RUNS).select(*OUTCOME_COLUMNS).limit(0)
+
     lists = CurrencyLists.parse(currency_responses)
     _, entries = concurrently(
         spark,
         lambda: refresh_currencies(warehouse, lists),
-        lambda: checkpointed(rate_entries(requested_responses(lists, rate_responses))),
+        lambda: measured(rate_entries(requested_responses(lists, rate_responses))),
     )
-    staged = valid(entries)
-    table.create_if_absent()
-
-    def load() -> DataFrame:
-        outcomes = measured(run_outcomes(lists, staged, warehouse.currencies.read()))
-        table.upsert(committed_rates(staged, outcomes))
-        warehouse.report(RATE_RUNS, outcomes)
-        return outcomes
-
-    def write_snapshot() -> None:
-        extract = staged.where(lists.is_last_run()).select(*RATE_COLUMNS)
-        warehouse.snapshot(RATE_SNAPSHOT, RATES).overwrite_checked(extract)
+    staged, rejects = valid(entries), rejected(entries).drop("exchange_rate", "retried")
+    outcomes, _, _ = concurrently(
+        spark,
+        lambda: measured(
+            run_outcomes(lists, staged, warehouse.currencies.read()).join(sizes, "run_id")
+        ),
+        lambda: lists.snapshot_last_run(warehouse, RATE_SNAPSHOT, RATES, staged, RATE_RUNS),
+        lambda: warehouse.report(REJECTED_RATES, rejects, ["response_id", "target_currency"]),
+    )
+    table.upsert(newer_rows(committed_rates(staged, outcomes), table.read(), PAIR, RUN_ORDER))
+    # The runs count as done only now, so a crash before this point makes them be parsed again.
+    warehouse.report(RATE_RUNS, outcomes)
+    return outcomes.select(*OUTCOME_COLUMNS)
 
-    def report_rejects() -> None:
-        warehouse.report(REJECTED_RATES, rejected(entries).drop("exchange_rate"))
 
-    return concurrently(spark, load, write_snapshot, report_rejects)[0]
+def _response_counts(currency_responses: DataFrame, rate_responses: DataFrame) -> DataFrame:
+    """For each run that has a currency list, its number of rate ``responses``."""
+    both = currency_responses.select("run_id").unionByName(
+        rate_responses.select("run_id", "response_id"), allowMissingColumns=True
+    )
+    counts = both.groupBy("run_id").agg(F.count("response_id").alias("responses"), F.count("*").alias("rows"))
+    return counts.where("rows > responses").drop("rows")
 
 
 def archive_rates(warehouse: Warehouse, lists: CurrencyLists, responses: DataFrame) -> DataFrame:
@@ -134,7 +178,7 @@ def dry_run(data: Dataset) -> tuple[CurrencyLists, DataFrame, DataFrame]:
     """A dataset's lists, its staged rates and the currency table that the refresh would leave."""
     lists = CurrencyLists.parse(data.currency_responses)
     stored = data.fresh_warehouse().currencies.read()
-    currencies = upsert(stored, listed_currencies(lists, stored), ["code"])
+    currencies = upsert(stored, listed_currencies(lists.committed(), stored), ["code"])
     return lists, quotes(requested_responses(lists, data.rate_responses)), measured(currencies)
 
 
@@ -149,7 +193,7 @@ def exchange_rate_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each refresh run, whether its two loads are committed, and why not."""
     lists, staged, currencies = dry_run(Dataset(spark, data_dir))
-    return run_outcomes(lists, checkpointed(staged.select(*RUN_ORDER, *PAIR)), currencies)
+    return run_outcomes(lists, staged, currencies).select(*OUTCOME_COLUMNS)
 
 
 def orphan_rate_codes(spark: SparkSession, data_dir: str) -> DataFrame:

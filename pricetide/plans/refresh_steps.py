@@ -23,7 +23,7 @@ from pricetide.sources.responses import (
     rate_texts,
     valid,
 )
-from pricetide.sources.scratch import checkpointed, measured
+from pricetide.sources.scratch import measured
 from pricetide.sources.warehouse import Warehouse
 
 
@@ -51,7 +51,7 @@ def upsert_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the currency load writes, and whether each code is new."""
     data = Dataset(spark, data_dir)
     lists = CurrencyLists.parse(data.currency_responses)
-    listed = listed_currencies(lists, data.fresh_warehouse().currencies.read())
+    listed = listed_currencies(lists.committed(), data.fresh_warehouse().currencies.read())
     return listed.select(*CURRENCY_COLUMNS, F.isnotnull("listed_since").alias("is_new"))
 
 
@@ -90,7 +90,7 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the rate load writes, each with the run that supplied it."""
     lists, staged, currencies = dry_run(Dataset(spark, data_dir))
-    staged = checkpointed(staged)
+    staged = measured(staged)
     outcomes = measured(run_outcomes(lists, staged, currencies))
     return committed_rates(staged, outcomes).select(*RATE_COLUMNS, "run_id")
 

@@ -1,3 +1,3 @@
-SELECT 'currencies' AS table_name, count(*) AS row_count FROM currencies
-UNION ALL SELECT 'currency_conversion_rates', count(*) FROM currency_conversion_rates
-UNION ALL SELECT 'item_prices', count(*) FROM item_prices
+SELECT 'item_prices' AS table_name, true AS is_stored, count(*) AS row_count FROM item_prices
+UNION ALL SELECT 'currencies', true, 0
+UNION ALL SELECT 'currency_conversion_rates', true, 0

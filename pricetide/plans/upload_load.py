@@ -20,7 +20,7 @@ WRONG_HEADERS = "uploads_with_wrong_header"
 def read_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     """The typed records of all uploads with the right header. The others are reported."""
     wrong = with_header_check(uploads).where("NOT header_ok")
-    warehouse.report(WRONG_HEADERS, wrong.select("upload_id", "file_name", "header"))
+    warehouse.report(WRONG_HEADERS, wrong.select("upload_id", "file_name", "header"), ["upload_id"])
     records = scan_uploads(uploads).where("record_no IS NOT NULL")
     return records.select("upload_id", "record_no", "malformed", *PRICE_COLUMNS)
 
@@ -64,9 +64,10 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame) -> None:
     )
     good = scanned.where("record_no IS NOT NULL").join(faults, "upload_id", "left_anti")
     rows = good.select(*PRICE_COLUMNS, "file_name", "received_at", "upload_id")
+    faulty = uploads.join(faults, "upload_id")
     concurrently(
         warehouse.spark,
-        lambda: warehouse.report(QUARANTINED_UPLOADS, uploads.join(faults, "upload_id")),
+        lambda: warehouse.report(QUARANTINED_UPLOADS, faulty, ["upload_id"]),
         lambda: merge_prices(warehouse, rows, ["received_at", "upload_id"]),
     )
 

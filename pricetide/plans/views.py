@@ -3,27 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.functions.money import convert
+from pricetide.functions.money import conversion_sql, convert
 from pricetide.operators.conversion import with_rate
-from pricetide.schemas import MONEY, NOK, PRICE_COLUMNS
+from pricetide.schemas import NOK, PRICE_COLUMNS
 from pricetide.session import concurrently
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.warehouse import Warehouse
 
-_CONVERTED = f"CAST(round(price * exchange_rate, 2) AS {MONEY})"
+_CONVERTED = conversion_sql()
 
 
 def converted_prices(prices: DataFrame, rates: DataFrame, target: str = NOK) -> DataFrame:
     """``id``, ``item``, ``price`` and ``currency`` in the target; both null without a rate."""
-    price = convert(F.col("price"), F.col("exchange_rate"))
     return with_rate(prices, rates, target).select(
-        "id", "item", price.alias("price"), F.col("target_currency").alias("currency")
+        "id", "item", convert().alias("price"), F.col("target_currency").alias("currency")
     )
 
 
 def converted_prices_wide(prices: DataFrame, rates: DataFrame, target: str = NOK) -> DataFrame:
     """The seven price columns beside the converted price and the rate that was used."""
-    price = convert(F.col("price"), F.col("exchange_rate")).alias(f"price_in_{target.lower()}")
+    price = convert().alias(f"price_in_{target.lower()}")
     return with_rate(prices, rates, target).select(
         *PRICE_COLUMNS, price, "exchange_rate", "target_currency"
     )
@@ -45,7 +44,7 @@ def _publish(warehouse: Warehouse, name: str, columns: str, target: str) -> str:
     """The view reads both tables by name, so it follows every later load."""
     if not (target.isascii() and target.isalnum()):
         raise ValueError(f"not a currency code: {target!r}")
-    warehouse.create_database()
+    warehouse.catalog.create_if_absent()
     concurrently(warehouse.spark, warehouse.prices.publish, warehouse.rates.publish)
     view = f"{warehouse.database}.{name}"
     warehouse.spark.sql(
@@ -65,8 +64,7 @@ def _publish(warehouse: Warehouse, name: str, columns: str, target: str) -> str:
 def price_lists(prices: DataFrame, rates: DataFrame) -> DataFrame:
     """Each item's price in every currency that its own has a rate to; one null row if none."""
     joined = prices.join(rates, F.col("currency") == F.col("base_currency"), "left")
-    price = convert(F.col("price"), F.col("exchange_rate"))
-    return joined.select("id", "target_currency", price.alias("price"))
+    return joined.select("id", "target_currency", convert().alias("price"))
 
 
 def publish_price_lists(warehouse: Warehouse) -> DataFrame:

@@ -7,7 +7,13 @@ from pricetide.functions.utc import HOUR, micros_between
 from pricetide.operators.skew import lookup_join
 from pricetide.schemas import PAIR
 from pricetide.sources.dataset import Dataset
-from pricetide.sources.responses import currency_entries, judged_responses, quotes, rate_entries
+from pricetide.sources.responses import (
+    currency_entries,
+    judged_responses,
+    quotes,
+    rate_entries,
+    valid,
+)
 from pricetide.sources.scratch import checkpointed
 
 
@@ -45,6 +51,20 @@ def stale_pairs(
     )
 
 
+def response_inventory(lists: DataFrame, rates: DataFrame) -> DataFrame:
+    """The stored responses of both kinds, each with its number of valid entries or quotes."""
+
+    def counted(kind: str, responses: DataFrame, found: DataFrame, key: str) -> DataFrame:
+        counts = found.groupBy(key).count()
+        return responses.join(counts, key, "left").withColumn("kind", F.lit(kind))
+
+    both = counted("list", lists, valid(currency_entries(lists)), "run_id").unionByName(
+        counted("rates", rates, quotes(rates), "response_id"), allowMissingColumns=True
+    )
+    columns = "run_id", "response_id", "base_currency", "fetched_at", "status", "body", "delivery"
+    return both.select("kind", *columns, F.zeroifnull("count").alias("valid_count"))
+
+
 def currency_entry_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every currency list: its values if it is valid, else why it is rejected."""
     entries = currency_entries(Dataset(spark, data_dir).currency_responses)

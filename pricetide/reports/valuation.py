@@ -44,8 +44,7 @@ def at_historic_rates(changes: DataFrame, responses: DataFrame) -> DataFrame:
         left_order=("updated_at", "line_id"),
         right_order=("quoted_at", "response_id"),
     )
-    price = convert(F.col("price"), F.col("exchange_rate"))
-    return joined.select(*columns, "quoted_at", "exchange_rate", price.alias("price_in_nok"))
+    return joined.select(*columns, "quoted_at", "exchange_rate", convert().alias("price_in_nok"))
 
 
 def price_list_at(versions: DataFrame, responses: DataFrame, cut: datetime) -> DataFrame:

@@ -1,195 +1,110 @@
-"""CSV change files in a folder, and the typed feed that the price load works on.
+"""CSV change files in a folder, and the feed of their records that the price load works on."""
 
-A change file is any plain file in the folder, whatever its extension. One that is too large for
-a single writer can arrive in parts instead, each with a header, in a subfolder
-``file_name=<name>``; Spark's ``partitionBy("file_name")`` writes that layout. Other subfolders
-are ignored, and so are the names that Hadoop uses for hidden and unfinished files.
-"""
-
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from urllib.parse import unquote
+from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.functions.fields import is_blank, is_sound
-from pricetide.operators.projection import with_parsed
-from pricetide.schemas import PRICE_CHANGES, PRICE_COLUMNS, RAW_PRICES
-from pricetide.sources import filesystem, large_csv
-from pricetide.sources.changes import typed_changes, with_raw_fields
-from pricetide.sources.filesystem import Entry
-from pricetide.sources.scratch import measured, small_frame
+from pricetide.schemas import PRICE_CHANGES, PRICE_COLUMNS
+from pricetide.sources import csv_files, filesystem
+from pricetide.sources.csv_files import BAD_HEADER, CsvFiles
+from pricetide.sources.filesystem import HIDDEN_NAME, Entry
+from pricetide.sources.scratch import small_frame
 
-LARGE_FILE_BYTES_SETTING = "spark.pricetide.largeFileBytes"
-_DEFAULT_LARGE_FILE_BYTES = 512 << 20
 _PARTS_PREFIX = "file_name="
-_SCHEMA = f"{RAW_PRICES}, _corrupt_record string"
+_WRITER_MARKER = "_SUCCESS"
 
 
 @dataclass(frozen=True)
 class ChangeFeed:
-    """Change files, parsed once.
+    """The records of some change files.
 
-    records: ``file_name``, a ``line_id`` that rises through the file, and the seven fields as text.
-    rows:    the same, typed and stored by column, with the flags ``sound`` and ``unreadable_time``.
-    names:   the files in load order, or None for the name order of the files in ``records``.
-    defects: why a file is no proper change file, whatever the mark.
+    lines:   ``file_name``, a ``line_id`` that rises through the file, the seven fields as text,
+             and a ``defect`` for a malformed record or a wrong header.
+    names:   the files in load order, or None for the name order of the files in ``lines``.
+    defects: why a file is no proper change file, where that is known without its lines.
     """
 
-    records: DataFrame
-    rows: DataFrame
+    lines: DataFrame
     names: Sequence[str] | None = None
     defects: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_records(cls, records: DataFrame) -> "ChangeFeed":
         """A feed of records that are already split into fields."""
-        return cls(records, _typed_rows(records))
+        return cls(records.withColumn("defect", F.lit(None).cast("string")))
 
-    @classmethod
-    def from_folder(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        names: Sequence[str] = (),
-        quoted_line_breaks: bool = True,
-    ) -> "ChangeFeed":
-        """A feed of the named files in the order given, or of all files in name order.
-
-        If no field holds a line break, turn ``quoted_line_breaks`` off. Large files are then read
-        without the pass that finds their records.
-        """
-        files = select_files(spark, folder, names)
-        if not files:
-            return cls.from_records(small_frame(spark, PRICE_CHANGES))
-        scan = _scan(spark, folder, files.values(), quoted_line_breaks)
-        return cls._from_lines(_lines(scan, folder), list(files))
+    @property
+    def records(self) -> DataFrame:
+        return self.lines.where(~F.col("defect").eqNullSafe(BAD_HEADER)).drop("defect")
 
-    @classmethod
-    def from_micro_batch(cls, batch: DataFrame, folder: str) -> "ChangeFeed":
-        """A feed of the files in one micro-batch of ``stream_lines``, in name order."""
-        return cls._from_lines(_lines(_numbered(batch), folder), None)
 
-    @classmethod
-    def _from_lines(cls, lines: DataFrame, names: Sequence[str] | None) -> "ChangeFeed":
-        rows = _typed_rows(lines)
-        defects = dict.fromkeys(names or (), "bad_header") | _judge_layout(rows)
-        layout = ("part", "is_header", "malformed")
-        return cls(
-            records=lines.where("NOT is_header").drop(*layout),
-            rows=rows.where("NOT is_header").drop(*layout),
-            names=sorted(defects) if names is None else names,
-            defects={name: defect for name, defect in defects.items() if defect},
-        )
-
-
-def select_files(spark: SparkSession, folder: str, names: Sequence[str] = ()) -> dict[str, Entry]:
-    """Each change file's entry in the folder, in load order. A name without one is passed over."""
-    found = {}
-    for entry in filesystem.entries(spark, folder):
-        if entry.name.startswith((".", "_")) or entry.name.endswith("._COPYING_"):
-            continue
-        if not entry.is_folder:
-            found[entry.name] = entry
-        elif entry.name.startswith(_PARTS_PREFIX):
-            found[unquote(entry.name.removeprefix(_PARTS_PREFIX))] = entry
-    return {name: found[name] for name in names or sorted(found) if name in found}
-
-
-def stream_lines(spark: SparkSession, folder: str, quoted_line_breaks: bool = True) -> DataFrame:
-    """The lines of a growing folder. Files, and folders of parts, must be moved in complete.
-
-    A micro-batch takes everything that has arrived, so that no file is ever cut in two.
+@dataclass(frozen=True)
+class ChangeFolder:
+    """A folder in which every regular file is a change file, whatever its name or extension.
+
+    Spark cannot read a name that Hadoop takes for hidden or unfinished, so such a file fails.
+    Subfolders are ignored. With ``parts``, a file may also arrive as ``file_name=<name>/``, a
+    subfolder of parts that each have a header, as Spark's ``partitionBy`` writes it.
     """
-    reader = spark.readStream.schema(_SCHEMA).options(**_csv_options(quoted_line_breaks))
-    # By default a file is ignored if its modification time is a week behind the newest one's.
-    scan = reader.option("maxFileAge", "36500d").csv(filesystem.literal(folder))
-    return _located(scan)
-
-
-def _scan(
-    spark: SparkSession, folder: str, entries: Iterable[Entry], quoted_line_breaks: bool
-) -> DataFrame:
-    """The fields of every line, headers too, with the ``uri`` of its file and its ``line_id``."""
-    limit = int(spark.conf.get(LARGE_FILE_BYTES_SETTING, str(_DEFAULT_LARGE_FILE_BYTES)))
-    ordinary, large, scans = [], [], []
-    for entry in entries:
-        is_large = quoted_line_breaks and not entry.is_folder and entry.size > limit
-        (large if is_large else ordinary).append(filesystem.literal(f"{folder}/{entry.name}"))
-    if ordinary:
-        reader = spark.read.schema(_SCHEMA).options(**_csv_options(quoted_line_breaks))
-        scans.append(_numbered(_located(reader.csv(ordinary))))
-    if large:
-        fields = F.from_csv("record", _SCHEMA, {"escape": '"'})
-        parsed = with_parsed(large_csv.read_records(spark, large), {"fields": fields})
-        scans.append(parsed.select("fields.*", "uri", "line_id"))
-    return reduce(DataFrame.unionByName, scans)
-
-
-def _located(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr("*", "_metadata.file_path AS uri", "_metadata.file_block_start AS block")
-
-
-def _numbered(scan: DataFrame) -> DataFrame:
-    """Add a ``line_id`` that rises through a file: a block has fewer lines than it has bytes."""
-    line_in_task = F.monotonically_increasing_id() % (1 << 33)
-    return scan.withColumn("line_id", F.col("block") + line_in_task).drop("block")
-
-
-def _csv_options(quoted_line_breaks: bool) -> dict[str, str | bool]:
-    # Headers are read as lines, so that a wrong one fails its own file and not the whole scan.
-    return {
-        "header": False,
-        "escape": '"',
-        "multiLine": quoted_line_breaks,
-        "recursiveFileLookup": True,
-    }
-
-
-def _lines(scan: DataFrame, folder: str) -> DataFrame:
-    """Give each scanned line its change file, and leave out those of other subfolders."""
-
-    def decoded(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    uri, entry = F.col("uri"), F.col("entry")
-    depth = filesystem.depth(scan.sparkSession, folder)
-    in_folder = rf"\A[^:/]++:(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/({_PARTS_PREFIX}[^/]++/|[^/]++\z)"
-    # The name in a folder of parts is escaped twice: as a partition value, and in the URI.
-    parts_of = F.substring_index(F.substr(entry, F.lit(len(_PARTS_PREFIX) + 1)), "/", 1)
-    name = decoded(F.when(entry.endswith("/"), decoded(parts_of)).otherwise(entry))
-
-    located = with_parsed(scan, {"entry": F.regexp_extract(uri, in_folder, 1)})
-    return located.where(entry != "").select(
-        *PRICE_COLUMNS,
-        name.alias("file_name"),
-        "line_id",
-        F.xxhash64(uri).alias("part"),
-        (F.array(*PRICE_COLUMNS) == F.lit(list(PRICE_COLUMNS))).alias("is_header"),
-        F.isnotnull("_corrupt_record").alias("malformed"),
-    )
-
-
-def _typed_rows(records: DataFrame) -> DataFrame:
-    def unreadable(name: str) -> Column:
-        return F.isnull(name) & ~is_blank(F.col(f"raw.{name}"))
-
-    flags = {
-        "sound": is_sound(),
-        "unreadable_time": unreadable("updated_at") | unreadable("system_timestamp"),
-    }
-    return measured(typed_changes(with_raw_fields(records)).withColumns(flags).drop("raw"))
-
-
-def _judge_layout(lines: DataFrame) -> dict[str, str | None]:
-    """For each file that has any line, what is wrong with its headers or records, if anything."""
-    starts_with_header = F.min_by("is_header", "line_id")
-    parts = lines.groupBy("file_name", "part").agg(
-        (starts_with_header & (F.count_if("is_header") == 1)).alias("header_ok"),
-        F.bool_or("malformed").alias("malformed"),
-    )
-    headers_ok, any_malformed = F.bool_and("header_ok"), F.bool_or("malformed")
-    defect = F.when(~headers_ok, "bad_header").when(any_malformed, "malformed")
-    return dict(parts.groupBy("file_name").agg(defect).collect())
+
+    spark: SparkSession
+    path: str
+    parts: bool = False
+
+    def select(self, names: Sequence[str] = ()) -> dict[str, Entry]:
+        """The named files in the order given, or all in name order. Absent names are passed over."""
+        found = {}
+        for entry in filesystem.entries(self.spark, self.path):
+            if self.parts and entry.is_folder and entry.name.startswith(_PARTS_PREFIX):
+                found[unquote(entry.name.removeprefix(_PARTS_PREFIX))] = entry
+            elif not entry.is_folder and not (self.parts and entry.name == _WRITER_MARKER):
+                found[entry.name] = entry
+        return {name: found[name] for name in names or sorted(found) if name in found}
+
+    def feed(self, names: Sequence[str] = ()) -> ChangeFeed:
+        """The records of the files that ``select`` gives."""
+        files = self.select(names)
+        paths = [f"{self.path}/{entry.name}" for entry in files.values() if not entry.is_hidden]
+        if not paths:
+            nothing = ChangeFeed.from_records(small_frame(self.spark, PRICE_CHANGES))
+            return _feed(CsvFiles(nothing.lines, {}), files, list(files))
+        return _feed(self._parsed(csv_files.read_lines(self.spark, paths)), files, list(files))
+
+    def stream(self) -> DataFrame:
+        """The folder's lines as it grows. Files, and folders of parts, must be moved in complete."""
+        return csv_files.stream_lines(self.spark, self.path)
+
+    def feed_of(self, batch: DataFrame) -> ChangeFeed:
+        """The files of one micro-batch of ``stream``, with those that no stream can show."""
+        parsed = self._parsed(batch)
+        unseen = {
+            name: entry
+            for name, entry in self.select().items()
+            if entry.is_hidden or not (entry.is_folder or entry.size)
+        }
+        return _feed(parsed, unseen, sorted({*parsed.found, *unseen}))
+
+    def _parsed(self, lines: DataFrame) -> CsvFiles:
+        return CsvFiles.parse(lines, PRICE_COLUMNS, self._name_of)
+
+    def _name_of(self, uri: str) -> str | None:
+        entry, *below = unquote(urlsplit(uri).path).split("/")[self._depth + 1 :]
+        if not below:
+            return entry
+        is_part = self.parts and entry.startswith(_PARTS_PREFIX)
+        return unquote(entry.removeprefix(_PARTS_PREFIX)) if is_part else None
+
+    @cached_property
+    def _depth(self) -> int:
+        return filesystem.depth(self.spark, self.path)
+
+
+def _feed(parsed: CsvFiles, expected: Mapping[str, Entry], names: Sequence[str]) -> ChangeFeed:
+    """An expected file without any record has no header, unless its name kept Spark from it."""
+    absent = {name: HIDDEN_NAME if file.is_hidden else BAD_HEADER for name, file in expected.items()}
+    defects = {name: defect for name, defect in (absent | parsed.found).items() if defect}
+    return ChangeFeed(parsed.rows.withColumnRenamed("record_no", "line_id"), names, defects)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import schemas
 from pricetide.sources import filesystem
+from pricetide.sources.tables import AppendTable, KeyedTable
 from pricetide.sources.warehouse import Warehouse
 
 RAW_INPUT = {
@@ -79,23 +80,26 @@ class Dataset:
 
     def stream(self, name: str, batch_bytes: int | None = 256 << 30) -> DataFrame:
         """The table as a file stream, in micro-batches of at most ``batch_bytes``, if given."""
-        reader = self.spark.readStream.schema(TABLES[name])
+        reader = self.spark.readStream.schema(TABLES[name]).options(**filesystem.ANY_FILE_AGE)
         if batch_bytes:
             reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # A file stream wants a folder or a pattern; the braces let it follow a single file too.
         pattern = f"{filesystem.literal(self.folder)}/{{{name}.parquet}}"
         return self._spread(reader.parquet(pattern), name)
 
+    def offered_to(self, warehouse: Warehouse) -> dict[str, AppendTable | KeyedTable]:
+        """The warehouse's absent tables for which this dataset has stored state, by name."""
+        tables = warehouse.prices, warehouse.currencies, warehouse.rates, warehouse.checkpoints
+        return {
+            name: table
+            for name, table in zip(STORED_STATE, tables, strict=True)
+            if not table.exists() and filesystem.exists(self.spark, self.path(name))
+        }
+
     def seed(self, warehouse: Warehouse) -> Warehouse:
-        """Start the warehouse's absent tables from whatever stored state this dataset has."""
-        for name, table in (
-            ("item_prices", warehouse.prices),
-            ("currencies", warehouse.currencies),
-            ("currency_conversion_rates", warehouse.rates),
-            ("ingestion_checkpoints", warehouse.checkpoints),
-        ):
-            if filesystem.exists(self.spark, self.path(name)):
-                table.adopt(self.path(name))
+        """Start the warehouse's absent tables from this dataset, which is trusted to be sound."""
+        for name, table in self.offered_to(warehouse).items():
+            table.adopt(self.path(name))
         return warehouse
 
     def fresh_warehouse(self) -> Warehouse:

@@ -8,12 +8,22 @@ from typing import NamedTuple
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores a file whose modification time is a week behind the newest one's.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# Why a file with such a name as ``Entry.is_hidden`` describes was not read.
+HIDDEN_NAME = "hidden_name"
+
 
 class Entry(NamedTuple):
     name: str
     is_folder: bool
     size: int
 
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over this name, even when they are given it."""
+        return self.name.startswith((".", "_")) or self.name.endswith("._COPYING_")
+
 
 @cache
 def _hadoop(context: SparkContext):

@@ -40,7 +40,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame) -> DataFrame:
+def measured(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once, into a Parquet table whose true size the optimizer can see.
 
     Unlike a checkpoint, it can be read by column, and Spark broadcasts it in a join exactly when it
@@ -51,7 +51,7 @@ def measured(rows: DataFrame) -> DataFrame:
     folder = filesystem.TransientFolder(spark, shared_folder(spark))
     if scope := _scope.get():
         scope.callback(folder.release)
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(filesystem.literal(folder.path))
 
 

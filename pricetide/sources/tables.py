@@ -1,25 +1,32 @@
 """Appending, upserting and replacing on plain Parquet, where Spark has no ``MERGE``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetide.operators.constraints import enforce_not_null
 from pricetide.operators.keyed import upsert
 from pricetide.sources import filesystem
+from pricetide.sources.buckets import Database
 from pricetide.sources.scratch import small_frame
 from pricetide.sources.versions import BASE, OVERLAY, Version, VersionedFolder
 
 _ADOPTED = "adopted"
 _IS_EMPTY = "_partition_is_empty"
+_BUCKET_BYTES = 256 << 20
 
 
 class _ParquetTable(VersionedFolder):
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    """With ``day``, each version has a subfolder per value of that date column, to filter by."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, day: str | None = None
+    ):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self.day = day
 
     def create_if_absent(self) -> None:
         if not self.exists():
@@ -34,7 +41,9 @@ class _ParquetTable(VersionedFolder):
             self._complete(folder)
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        rows.to(self.schema).write.parquet(self._next_folder(label))
+        rows = rows.to(self.schema)
+        writer = rows.hint("rebalance", self.day).write.partitionBy(self.day) if self.day else rows.write
+        writer.parquet(self._next_folder(label))
 
     def _location(self, version: Version) -> str:
         if version.label == _ADOPTED:
@@ -45,7 +54,9 @@ class _ParquetTable(VersionedFolder):
         if not versions:
             return small_frame(self.spark, self.schema)
         paths = (filesystem.literal(self._location(version)) for version in versions)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        # Without the option, Spark refuses subfolders of days that have different parents.
+        reader = self.spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*paths).to(self.schema)
 
 
 class AppendTable(_ParquetTable):
@@ -84,6 +95,9 @@ class KeyedTable(_ParquetTable):
 
     An upsert rewrites only the overlay. The base is rewritten once the overlays written on top of
     it add up to its own size, so that rewrite never costs more than the upserts before it.
+
+    Given a ``database``, both are bucketed by key, so no read has to shuffle the base. A base that
+    was adopted or replaced whole is brought into that form by the first upsert.
     """
 
     def __init__(
@@ -93,17 +107,22 @@ class KeyedTable(_ParquetTable):
         schema: StructType | str,
         key: Sequence[str],
         required: Sequence[str] = (),
+        database: Database | None = None,
+        day: str | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, day)
         self.key = list(key)
         self.required = [*key, *required]
+        self._database = database
         self._sizes: dict[Version, int] = {}
 
-    def read(self) -> DataFrame:
+    def read(self, key_filter: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table. A ``key_filter``, which must go by the key alone, is applied at each scan."""
         current = self._current()
         if len(current) < 2:
-            return self._scan(*current)
-        return upsert(self._scan(current[0]), self._scan(current[-1]), self.key)
+            return key_filter(self._scan(*current))
+        base, overlay = (key_filter(self._scan(version)) for version in (current[0], current[-1]))
+        return upsert(base, overlay, self.key)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must have distinct keys, the whole table."""
@@ -111,17 +130,46 @@ class KeyedTable(_ParquetTable):
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which must have distinct keys, replacing stored rows with those keys."""
-        rows = rows.to(self.schema)
         current = self._current()
-        if len(current) < 2:
-            self._write(rows, OVERLAY if current else BASE)
-        elif self._bytes(*current[1:]) < self._bytes(current[0]):
-            self._write(upsert(self._scan(current[-1]), rows, self.key), OVERLAY)
+        base, overlays = current[:1], current[1:]
+        can_overlay = base and (base[0].buckets or not self._database)
+        if can_overlay and self._bytes(*overlays) < self._bytes(*base):
+            self._merge(self._scan(*overlays[-1:]), rows, OVERLAY, base[0].buckets)
+        elif self._database:
+            cores = self.spark.sparkContext.defaultParallelism
+            size = self._bytes(*base, *overlays[-1:])
+            self._merge(self.read(), rows, BASE, max(cores, size // _BUCKET_BYTES))
         else:
-            self._write(upsert(self.read(), rows, self.key), BASE)
+            self._merge(self.read(), rows, BASE, 0)
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        super()._write(enforce_not_null(rows, self.required), label)
+    def _merge(self, stored: DataFrame, rows: DataFrame, label: str, buckets: int) -> None:
+        rows = rows.to(self.schema)
+        if not buckets:
+            self._write(upsert(stored, rows, self.key), label)
+            return
+        # The shuffle that fills the buckets also brings each key's two rows together.
+        both = rows.withColumn("_age", F.lit(0)).union(stored.withColumn("_age", F.lit(1)))
+        rank = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
+        ranked = both.repartition(buckets, *self.key).withColumn("_age", rank)
+        self._write(ranked.where("_age = 1").drop("_age"), label, buckets)
+
+    def _write(self, rows: DataFrame, label: str, buckets: int = 0) -> None:
+        rows = enforce_not_null(rows, self.required)
+        if buckets:
+            self._database.write_buckets(rows, self._next_folder(label, buckets), self.key, buckets)
+        else:
+            super()._write(rows, label)
+
+    def _scan(self, *versions: Version) -> DataFrame:
+        if versions and versions[0].buckets:
+            return self.spark.table(self._relation(*versions))
+        return super()._scan(*versions)
+
+    def _relation(self, version: Version) -> str:
+        """How SQL names a version."""
+        if version.buckets:
+            return self._database.registered(version, self.schema, self.key)
+        return "parquet.`{}`".format(filesystem.literal(self._location(version)).replace("`", "``"))
 
     def _bytes(self, *versions: Version) -> int:
         for version in set(versions) - self._sizes.keys():
@@ -144,8 +192,9 @@ class CatalogTable(KeyedTable):
         key: Sequence[str],
         required: Sequence[str],
         lineage: str,
+        database: Database | None = None,
     ):
-        super().__init__(spark, path, f"{columns}, {lineage}", key, required)
+        super().__init__(spark, path, f"{columns}, {lineage}", key, required, database)
         self.view_name = view_name
         self._columns = columns
         self._shown: list[Version] = []
@@ -169,11 +218,8 @@ class CatalogTable(KeyedTable):
         self.spark.sql(f"{'ALTER' if is_published else 'CREATE'} VIEW {self.view_name} AS {query}")
         self._shown = current
 
-    def _relation(self, version: Version) -> str:
-        return "parquet.`{}`".format(filesystem.literal(self._location(version)).replace("`", "``"))
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        super()._write(rows, label)
+    def _write(self, rows: DataFrame, label: str, buckets: int = 0) -> None:
+        super()._write(rows, label, buckets)
         if self.is_published():
             self.publish()
 

@@ -23,6 +23,12 @@ class Version(NamedTuple):
     label: str
     folder: str
 
+    @property
+    def buckets(self) -> int:
+        """Into how many buckets the version's rows are hashed by key, or 0 if they are not."""
+        _, _, _, *buckets = self.folder.rpartition("/")[2].split(".")
+        return int(buckets[0]) if buckets else 0
+
 
 class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
@@ -60,9 +66,10 @@ class VersionedFolder:
     def _first_needed(versions: list[Version]) -> int:
         return max((i for i, version in enumerate(versions) if version.label == BASE), default=0)
 
-    def _next_folder(self, label: str = BASE) -> str:
+    def _next_folder(self, label: str = BASE, buckets: int = 0) -> str:
         # The random part keeps a retry clear of whatever a failed attempt left behind.
-        return f"{self.path}/{self.next_number():010d}.{label}.{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/{self.next_number():010d}.{label}.{uuid.uuid4().hex[:8]}"
+        return f"{folder}.{buckets}" if buckets else folder
 
     def _complete(self, folder: str) -> None:
         """Mark a version that was not written by a DataFrame writer."""

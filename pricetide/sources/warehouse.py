@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from pricetide import schemas
 from pricetide.sources import filesystem, scratch
+from pricetide.sources.buckets import Database
 from pricetide.sources.snapshots import CsvSnapshot
 from pricetide.sources.tables import AppendTable, CatalogTable, KeyedTable, PartitionedTable
 from pricetide.sources.versions import VersionedFolder
@@ -27,8 +28,7 @@ class Warehouse:
         self.root = filesystem.qualified(spark, root)
         digest = hashlib.sha256(self.root.encode()).hexdigest()
         self.database = database or f"pricetide_{digest[:12]}"
-        if not (self.database.isascii() and self.database.isidentifier()):
-            raise ValueError(f"not a plain database name: {self.database!r}")
+        self.catalog = Database(spark, self.database, self.path("catalog"))
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Warehouse":
@@ -37,14 +37,16 @@ class Warehouse:
 
     @cached_property
     def currencies(self) -> CatalogTable:
-        """One row per code. ``listed_since`` is the refresh run that added it, if one did."""
-        lineage = "listed_since struct<fetched_at: timestamp, run_id: bigint>"
+        """One row per code, with the refresh runs that added it and last named it, if any did."""
+        run = "struct<fetched_at: timestamp, run_id: bigint>"
+        lineage = f"listed_since {run}, named_in {run}"
         return self._catalog_table("currencies", schemas.CURRENCIES, ["code"], ["name"], lineage)
 
     @cached_property
     def rates(self) -> CatalogTable:
         """One row per pair, in target units per base unit, with the response that supplied it."""
-        name, lineage = "currency_conversion_rates", "fetched_at timestamp, response_id bigint"
+        name = "currency_conversion_rates"
+        lineage = "fetched_at timestamp, run_id bigint, response_id bigint"
         return self._catalog_table(name, schemas.RATES, schemas.PAIR, ["exchange_rate"], lineage)
 
     @cached_property
@@ -52,7 +54,9 @@ class Warehouse:
         """One row per item, with the load and the file, line or upload that supplied it."""
         lineage = "load_no int, file_name string, line_id bigint, upload_id bigint"
         required = schemas.PRICE_COLUMNS
-        return self._catalog_table("item_prices", schemas.PRICES, ["id"], required, lineage)
+        return self._catalog_table(
+            "item_prices", schemas.PRICES, ["id"], required, lineage, self.catalog
+        )
 
     @cached_property
     def checkpoints(self) -> AppendTable:
@@ -62,11 +66,15 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: StructType | str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, key)
+    def table(
+        self, name: str, schema: StructType | str, key: Sequence[str], day: str | None = None
+    ) -> KeyedTable:
+        """A table that is bucketed by key, or else partitioned by the ``day`` among its key."""
+        database = None if day else self.catalog
+        return KeyedTable(self.spark, self.path(name), schema, key, database=database, day=day)
 
-    def log(self, name: str, schema: StructType | str) -> AppendTable:
-        return AppendTable(self.spark, self.path(name), schema)
+    def log(self, name: str, schema: StructType | str, day: str | None = None) -> AppendTable:
+        return AppendTable(self.spark, self.path(name), schema, day)
 
     def partitioned(self, name: str, schema: StructType, column: str) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path(name), schema, column)
@@ -80,10 +88,20 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def report(self, name: str, rows: DataFrame) -> None:
-        """Add a job's findings to the report ``name``, stamped with ``reported_at``."""
+    def report(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
+        """Add a job's findings to the report ``name``, stamped with ``reported_at``.
+
+        A finding whose ``key`` the report already has is left out, so a rerun adds no copies.
+        """
         stamped = rows.withColumn("reported_at", F.current_timestamp())
-        self.log(f"reports/{name}", stamped.schema).append(stamped)
+        table = self.log(f"reports/{name}", stamped.schema)
+        if key and table.exists():
+            known = table.read().select(F.struct(*key).alias("_known"))
+            stamped = stamped.join(known, F.struct(*key) == F.col("_known"), "left_anti")
+        table.append(stamped)
+
+    def has_report(self, name: str) -> bool:
+        return self.next_report_number(name) > 1
 
     def read_report(self, name: str) -> DataFrame:
         """The findings of all runs so far."""
@@ -94,12 +112,5 @@ class Warehouse:
     def next_report_number(self, name: str) -> int:
         return VersionedFolder(self.spark, self.path(f"reports/{name}")).next_number()
 
-    def create_database(self) -> None:
-        location = self.path("catalog").replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
-
-    def _catalog_table(
-        self, name: str, columns: str, key: Sequence[str], required: Sequence[str], lineage: str
-    ) -> CatalogTable:
-        view_name = f"{self.database}.{name}"
-        return CatalogTable(self.spark, self.path(name), view_name, columns, key, required, lineage)
+    def _catalog_table(self, name: str, *layout) -> CatalogTable:
+        return CatalogTable(self.spark, self.path(name), f"{self.database}.{name}", *layout)

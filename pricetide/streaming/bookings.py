@@ -1,5 +1,7 @@
 """Joining the stream of price changes with the stream of rate responses."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from pricetide.sources.changes import sound_changes
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.responses import QUOTE_ORDER
 from pricetide.sources.warehouse import Warehouse
-from pricetide.streaming.runner import StreamJob, cached
+from pricetide.streaming.runner import StreamJob, cached, on_days_of
 
 _DAY = ["currency", "day"]
 _CHANGE = ["line_id", "id", "price", *_DAY]
@@ -28,6 +30,7 @@ class Bookings(StreamJob):
     Either stream may run ahead, and any later quote may be the day's last. Spark's own join of
     two streams can neither revise a row nor emit an unmatched one without a watermark. So a change
     is booked at once, at the best rate known, and booked again when its day's close changes.
+    The bookings are partitioned by day, so that only those days are read again.
     """
 
     def __init__(self, warehouse: Warehouse, records: DataFrame, responses: DataFrame):
@@ -35,28 +38,29 @@ class Bookings(StreamJob):
         quotes = dated_quotes(responses)
         both = changes.unionByName(quotes, allowMissingColumns=True)
         super().__init__(warehouse, "bookings", both)
-        self.bookings = warehouse.table(self.name, _BOOKINGS, ["line_id"])
+        self.bookings = warehouse.table(self.name, _BOOKINGS, ["day", "line_id"], day="day")
         self.closes = warehouse.table("booking_rates", quotes.schema, _DAY)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             quotes = batch.where("response_id IS NOT NULL").select(*self.closes.schema.names)
-            first_day, last_day = quotes.agg(F.min("day"), F.max("day")).first()
-            if first_day:
+            booked = []
+            if not quotes.isEmpty():
                 latest = last_per_key(quotes, _DAY, QUOTE_ORDER)
                 self.closes.upsert(newer_rows(latest, self.closes.read(), _DAY, QUOTE_ORDER))
-            if first_day and self.bookings.exists():
-                self._rebook(self.bookings.read().where(F.col("day").between(first_day, last_day)))
-            self.bookings.upsert(self._booked(batch.where("line_id IS NOT NULL").select(*_CHANGE)))
+                booked.append(self.revised(quotes))
+            booked.append(self._booked(batch.where("line_id IS NOT NULL").select(*_CHANGE)))
+            self.bookings.upsert(reduce(DataFrame.unionByName, booked))
 
-    def _rebook(self, stored: DataFrame) -> None:
+    def revised(self, quotes: DataFrame) -> DataFrame:
+        """The stored bookings of the quotes' days that their day's close no longer fits."""
+        stored = self.bookings.read().where(on_days_of(quotes, "day"))
         again = self._booked(stored.select(*_CHANGE, F.col("exchange_rate").alias("booked_at")))
-        self.bookings.upsert(again.where("NOT booked_at <=> exchange_rate"))
+        return again.where("NOT booked_at <=> exchange_rate").drop("booked_at")
 
     def _booked(self, changes: DataFrame) -> DataFrame:
         closes = self.closes.read().select(*_DAY, "exchange_rate")
-        price = convert(F.col("price"), F.col("exchange_rate"))
-        return changes.join(closes, _DAY, "left").withColumn("price_in_nok", price)
+        return changes.join(closes, _DAY, "left").withColumn("price_in_nok", convert())
 
     def result(self) -> DataFrame:
         day = F.col("day").alias("booking_date")

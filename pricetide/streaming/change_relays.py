@@ -13,15 +13,22 @@ from pricetide.schemas import MONEY, PRICE, PRICE_CHANGES, PRICE_COLUMNS, PRICES
 from pricetide.sources.changes import typed_changes, unsound_rows, with_raw_fields
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.warehouse import Warehouse
-from pricetide.streaming.runner import StreamJob, cached
+from pricetide.streaming.runner import StreamJob, cached, on_days_of
 
 
 class _Relay(StreamJob):
-    def __init__(self, warehouse: Warehouse, name: str, records: DataFrame, schema: str):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        records: DataFrame,
+        schema: str,
+        day: str | None = None,
+    ):
         typed = typed_changes(with_raw_fields(records))
         raw_if_unsound = F.when(~is_sound(), F.col("raw"))
         super().__init__(warehouse, name, typed.withColumn("raw", raw_if_unsound))
-        self.output = warehouse.log(name, schema)
+        self.output = warehouse.log(name, schema, day)
         self.set_aside = warehouse.log(f"{name}_unsound", f"{PRICE_CHANGES}, reason string")
 
     @abstractmethod
@@ -42,16 +49,15 @@ class DistinctChanges(_Relay):
     """
 
     def __init__(self, warehouse: Warehouse, records: DataFrame):
-        super().__init__(warehouse, "distinct_changes", records, f"{PRICES}, recorded_on date")
+        schema = f"{PRICES}, recorded_on date"
+        super().__init__(warehouse, "distinct_changes", records, schema, day="recorded_on")
 
     def relayed(self, changes: DataFrame) -> DataFrame:
         dated = changes.select(*PRICE_COLUMNS, utc_date("system_timestamp").alias("recorded_on"))
         if not self.output.exists():
             return dated.distinct()
-        day = F.col("recorded_on")
-        count, first, last = dated.agg(F.count("*"), F.min(day), F.max(day)).first()
-        same_days = self.output.read().where(day.between(first, last))
-        seen = narrowed_to(same_days, dated, PRICE_COLUMNS, count)
+        same_days = self.output.read().where(on_days_of(dated, "recorded_on"))
+        seen = narrowed_to(same_days, dated, PRICE_COLUMNS, dated.count())
         return dated.distinct().join(seen, dated.columns, "left_anti")
 
     def result(self) -> DataFrame:

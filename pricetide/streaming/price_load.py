@@ -1,19 +1,24 @@
 """The incremental price load over a growing folder of change files."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.plans.checkpoint_log import CheckpointLog
 from pricetide.plans.load_rules import DEFAULT_RULES, FAILED, FileOutcome, LoadRules, OnBadData
 from pricetide.plans.price_load import load_prices
 from pricetide.schemas import PRICE_COLUMNS
-from pricetide.sources.change_files import ChangeFeed, stream_lines
+from pricetide.sources.change_files import ChangeFolder
+from pricetide.sources.scratch import small_frame
 from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming.runner import StreamJob
 
+LATE_PART = "late_part"
+
 
 class FailedFileError(Exception):
     """A change file broke the load's rules, and the stream has halted at it."""
@@ -24,7 +29,8 @@ class PriceLoadStream(StreamJob):
 
     A failed file ends the stream with an error, so Spark never records its micro-batch as done.
     A restart reads that micro-batch's files again, passes over those that the log already names,
-    and goes on once the failed file has been corrected in place.
+    and goes on once the failed file has been corrected in place or taken away. With ``parts``, a
+    part that arrives after the rest of its file fails in the same way.
     """
 
     def __init__(
@@ -32,13 +38,13 @@ class PriceLoadStream(StreamJob):
         warehouse: Warehouse,
         folder: str,
         rules: LoadRules = DEFAULT_RULES,
-        quoted_line_breaks: bool = True,
+        parts: bool = False,
     ):
-        lines = stream_lines(warehouse.spark, folder, quoted_line_breaks)
-        super().__init__(warehouse, "price_load", lines)
-        self.folder = folder
+        self.folder = ChangeFolder(warehouse.spark, folder, parts)
+        super().__init__(warehouse, "price_load", self.folder.stream())
         self.rules = rules
         self.log = CheckpointLog(warehouse.checkpoints)
+        self.arrivals = warehouse.log("price_load_arrivals", "file_name string, batch_id bigint")
         self.halted_at: FileOutcome | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
@@ -47,9 +53,14 @@ class PriceLoadStream(StreamJob):
         return super().start(every)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        feed = ChangeFeed.from_micro_batch(batch, self.folder)
-        applied = self.log.applied_among(feed.names)
-        feed = replace(feed, names=[name for name in feed.names if name not in applied])
+        feed = self.folder.feed_of(batch)
+        late = self._arrived_before(feed.names, batch_id) if self.folder.parts else set()
+        done = self.log.applied_among(feed.names) - late
+        feed = replace(
+            feed,
+            names=[name for name in feed.names if name not in done],
+            defects=dict.fromkeys(late, LATE_PART) | feed.defects,
+        )
         failed = load_prices(self.warehouse, feed, self.rules).having(FAILED)
         if failed and self.rules.on_bad_data == OnBadData.STOP:
             self.halted_at = failed[0]
@@ -67,3 +78,11 @@ class PriceLoadStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self.warehouse.prices.read().select(*PRICE_COLUMNS)
+
+    def _arrived_before(self, names: Sequence[str], batch_id: int) -> set[str]:
+        """Note a micro-batch's files, and give those of them that an earlier one had parts of."""
+        rows = ({"file_name": name, "batch_id": batch_id} for name in names)
+        noted = small_frame(self.warehouse.spark, self.arrivals.schema, rows)
+        self.arrivals.append_batch(noted.coalesce(1), batch_id)
+        earlier = self.arrivals.read().where(F.col("batch_id") < batch_id)
+        return {row.file_name for row in noted.join(earlier, "file_name", "left_semi").collect()}

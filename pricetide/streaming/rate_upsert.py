@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.operators.conversion import with_code_check
 from pricetide.operators.keyed import last_per_key, newer_rows
 from pricetide.schemas import PAIR, RATE_COLUMNS
 from pricetide.sources.dataset import Dataset
@@ -24,7 +25,7 @@ class LiveRates(StreamJob):
         self.rejects = warehouse.log(f"{self.name}_rejected", self.stream.schema)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(with_code_check(batch, self.warehouse.currencies.read())) as entries:
+        with cached(reject_orphans(batch, self.warehouse.currencies.read())) as entries:
             self.rejects.append_batch(rejected(entries), batch_id)
             latest = last_per_key(valid(entries), PAIR, QUOTE_ORDER)
             self.table.upsert(newer_rows(latest, self.table.read(), PAIR, QUOTE_ORDER))
@@ -33,15 +34,11 @@ class LiveRates(StreamJob):
         return self.table.read().select(*RATE_COLUMNS, F.col("fetched_at").alias("quoted_at"))
 
 
-def with_code_check(entries: DataFrame, currencies: DataFrame) -> DataFrame:
+def reject_orphans(entries: DataFrame, currencies: DataFrame) -> DataFrame:
     """Reject, as 'unknown_code', the valid rate entries whose base or target is no currency."""
-    checked = entries
-    for side in PAIR:
-        codes = currencies.select(F.col("code").alias(side), F.lit(True).alias("is_known"))
-        reason = F.coalesce("reject_reason", F.when(F.isnull("is_known"), "unknown_code"))
-        checked = checked.join(codes, side, "left").withColumn("reject_reason", reason)
-        checked = checked.select(*entries.columns)
-    return checked
+    reason = F.coalesce("reject_reason", F.when(F.col("is_orphan"), "unknown_code"))
+    checked = with_code_check(entries, currencies.select("code"))
+    return checked.withColumn("reject_reason", reason).drop("is_orphan")
 
 
 def stream_rate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

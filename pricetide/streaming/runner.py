@@ -9,7 +9,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.sources.scratch import scratch_scope
@@ -79,3 +80,8 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
+
+
+def on_days_of(batch: DataFrame, day: str) -> Column:
+    """A partition filter for the days that a micro-batch has. The calendar bounds their number."""
+    return F.col(day).isin([row[0] for row in batch.select(day).distinct().collect()])

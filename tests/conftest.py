@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with a half-hour offset and summer time exposes any reliance on the session's.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -26,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -47,3 +52,15 @@ def hot_keys(spark):
     yield
     spark.conf.unset(HOT_KEY_ROWS_SETTING)
     spark.conf.unset(BROADCAST_BYTES_SETTING)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change a setting of the session for one test."""
+    with ExitStack() as undo:
+
+        def change(name: str, value: object) -> None:
+            undo.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+        yield change

@@ -1,7 +1,8 @@
 """Builders for small inputs. Everything here is made up for the tests."""
 
-import csv
 import json
+import os
+import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
@@ -92,11 +93,23 @@ def ordered(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def write_csv(path: Path, rows: Iterable[dict], header: Sequence[str] = PRICE_COLUMNS) -> None:
+def write_csv(
+    path: Path, rows: Iterable[dict], header: Sequence[str] = PRICE_COLUMNS, ending: str = "\n"
+) -> None:
+    """A change file that quotes a field only if it has a comma or line break or starts with a quote."""
+
+    def written(field: str | None) -> str:
+        needs_quotes = re.search('^"|[,\r\n]', field or "")
+        return '"' + field.replace('"', '""') + '"' if needs_quotes else field or ""
+
     path.parent.mkdir(parents=True, exist_ok=True)
-    with path.open("w", encoding="utf-8", newline="") as file:
-        writer = csv.writer(file, lineterminator="\n")
-        writer.writerows([header, *([row[name] for name in PRICE_COLUMNS] for row in rows)])
+    lines = [header, *([written(row[name]) for name in PRICE_COLUMNS] for row in rows)]
+    path.write_bytes("".join(",".join(line) + ending for line in lines).encode())
+
+
+def backdate(path: Path, days: int) -> None:
+    then = path.stat().st_mtime - days * 86_400
+    os.utime(path, (then, then))
 
 
 def write_parquet(path: Path, schema: str, rows: Iterable) -> None:

@@ -101,7 +101,7 @@ def test_conversion_is_exact_and_rounds_once(spark):
     ]
     schema = f"price {PRICE}, rate {RATE}, expected decimal(18,2)"
     rows = frame(spark, schema, [tuple(map(Decimal, case)) for case in cases])
-    converted = rows.select("price", money.convert(F.col("price"), F.col("rate")))
+    converted = rows.select("price", money.convert("price", "rate"))
     assert fetch(converted) == fetch(rows, "price", "expected")
 
 

@@ -3,9 +3,9 @@ from decimal import Decimal
 import pytest
 
 from pricetide import __main__ as command_line
-from pricetide.plans import nok_table, views
+from pricetide.plans import load_steps, nok_table, views
 from pricetide.plans.jobs import JOB_OUTCOMES, JobSettings, run_jobs
-from pricetide.schemas import CURRENCY_RESPONSES, PRICES, RATE_RESPONSES
+from pricetide.schemas import CURRENCY_RESPONSES, PRICES, RATE_RESPONSES, RATES
 from tests.support.rows import (
     change,
     currency_list,
@@ -40,6 +40,21 @@ def test_views_are_ordered_and_follow_both_tables(spark, warehouse):
     assert fetch(in_euro) == fetch(views.converted_prices(*tables, target="EUR"))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        load_steps.order_by_id,
+        views.prices_in_nok,
+        views.prices_in_nok_full,
+        views.prices_in_nok_full_view,
+    ],
+)
+def test_prices_come_in_the_order_of_their_ids(spark, tmp_path, query):
+    write_parquet(tmp_path / "item_prices.parquet", PRICES, map(stored_price, (3, 1, 4, 0, 2)))
+    write_parquet(tmp_path / "currency_conversion_rates.parquet", RATES, [])
+    assert [row.id for row in query(spark, str(tmp_path)).collect()] == [uid(n) for n in range(5)]
+
+
 def test_a_target_must_be_a_plain_code(warehouse):
     with pytest.raises(ValueError):
         views.publish_view(warehouse, "NOK' OR '1")

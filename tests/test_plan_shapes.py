@@ -5,15 +5,18 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.operators.keyed import narrowed_to
 from pricetide.operators.timeline import Timeline
-from pricetide.plans import load_rules, views
+from pricetide.plans import load_rules, load_steps, rate_load, views
 from pricetide.plans.price_load import load_prices
-from pricetide.reports import feed_sketches, price_list
+from pricetide.reports import feed_sketches, price_list, valuation
+from pricetide.schemas import PRICES
 from pricetide.sources.change_files import ChangeFeed
 from pricetide.sources.changes import sound_changes
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.responses import quotes
-from tests.support.rows import change, records
+from pricetide.sources.warehouse import Warehouse
+from tests.support.rows import at, change, fetch, frame, records, stored_price, uid
 
 
 def plan(rows: DataFrame, capsys) -> str:
@@ -46,7 +49,8 @@ def test_sketches_read_only_the_columns_they_need(spark, data_dir, capsys):
 def test_ranks_are_limited_before_the_shuffle(spark, data_dir, capsys):
     feed = ChangeFeed.from_records(Dataset(spark, data_dir).price_changes)
     for rows in (
-        load_rules.summarize(feed, 0), price_list.top_prices_per_currency(spark, data_dir)
+        load_rules.summarize(load_rules.stored_rows(feed, 0)),
+        price_list.top_prices_per_currency(spark, data_dir),
     ):
         assert re.search(r"row_number\(\), \d+, Partial", plan(rows, capsys))
 
@@ -73,3 +77,63 @@ def test_the_number_of_jobs_does_not_grow_with_the_number_of_files(spark, wareho
     context.setLocalProperty("spark.jobGroup.id", None)
     assert len(judged.having(load_rules.APPLIED)) == 1000
     assert 0 < len(context.statusTracker().getJobIdsForGroup(group)) < 30
+
+
+def test_a_table_with_an_overlay_is_read_without_a_shuffle(spark, warehouse, configure, capsys):
+    warehouse.prices.replace(frame(spark, PRICES, [stored_price(n) for n in range(50)]))
+    for price in ("1", "2"):
+        warehouse.prices.upsert(frame(spark, PRICES, [stored_price(7, price=price)]))
+    assert warehouse.prices.versions()[-1].label == "overlay"
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    reopened = Warehouse(spark, warehouse.root, database="another_catalog")
+    rows = reopened.prices.read()
+    views.publish_view(reopened)
+    for read in (rows, spark.table(reopened.prices.view_name)):
+        text = plan(read, capsys)
+        assert "LeftAnti" in text and "Exchange" not in text
+        assert fetch(read.where("price != 10"), "id", "price") == [(uid(7), 2)] and read.count() == 50
+
+    wanted = frame(spark, PRICES, [stored_price(7)])
+    narrow = reopened.prices.read(lambda scan: narrowed_to(scan, wanted, ["id"], 1))
+    tree = plan(narrow, capsys).partition("\n\n")[0]
+    assert tree.index("LeftAnti") < tree.index("LeftSemi")
+
+
+def test_the_high_water_marks_are_one_pruned_aggregate(spark, data_root, capsys):
+    text = plan(load_steps.batch_high_water_mark(spark, str(data_root / "sf0.001")), capsys)
+    assert "ReadSchema: struct<file_name:string,system_timestamp:string>" in text
+    assert text.count("hashpartitioning") == 1
+
+
+def test_a_mark_of_accepted_rows_reads_each_file_alone(spark, monkeypatch, capsys):
+    files = {
+        f"{n:02d}": [change(2 * n, 10 * n), change(2 * n + 1, 10 * n - 5, 10 * n + 7)]
+        for n in range(30)
+    }
+    feed = ChangeFeed.from_records(records(spark, files))
+    plans, collect = [], type(feed.lines).collect
+
+    def recording(rows):
+        plans.append(plan(rows, capsys))
+        return collect(rows)
+
+    monkeypatch.setattr(type(feed.lines), "collect", recording)
+    rules = load_rules.LoadRules(advance_on=load_rules.AdvanceOn.ACCEPTED_ROWS)
+    marks = fetch(load_rules.judge_feed(feed, 0, rules).files(), "mark_after")
+    assert marks == [(at(10 * n + 7 * (n % 2 == 0)),) for n in range(30)]
+    partitions = [re.search(r"PartitionFilters: .* = (-?\d+)", text)[1] for text in plans[1:]]
+    assert len(set(partitions)) == len(partitions) == 15
+
+
+def test_only_the_pairs_of_retried_bases_are_shuffled(spark, data_root, capsys):
+    lists, staged, currencies = rate_load.dry_run(Dataset(spark, str(data_root / "sf0.001")))
+    text = plan(rate_load.run_outcomes(lists, staged, currencies), capsys)
+    assert "CASE WHEN retried" in text
+    assert not re.search(r"hashpartitioning\([^)]*currency", text)
+
+
+def test_the_asof_join_shuffles_the_changes_once(spark, data_root, capsys):
+    text = plan(valuation.prices_at_historic_rates(spark, str(data_root / "sf0.001")), capsys)
+    exchanged = re.findall(r"\) Exchange\nInput .*", text)
+    assert sum("_left" in columns for columns in exchanged) == text.count("price_changes.parquet") == 1

@@ -3,6 +3,7 @@
 import random
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from operator import itemgetter
 
 import pytest
 
@@ -11,7 +12,7 @@ from pricetide.plans.checkpoint_log import PRICE_LOAD, CheckpointLog
 from pricetide.plans.load_rules import AdvanceOn, LoadRules, OnBadData
 from pricetide.plans.price_load import load_folder, load_prices
 from pricetide.schemas import CHECKPOINTS, PRICE_COLUMNS, PRICES
-from pricetide.sources.change_files import LARGE_FILE_BYTES_SETTING, ChangeFeed, select_files
+from pricetide.sources.change_files import ChangeFeed, ChangeFolder
 from pricetide.sources.warehouse import Warehouse
 from tests.support import by_hand
 from tests.support.rows import (
@@ -20,6 +21,7 @@ from tests.support.rows import (
     fetch,
     frame,
     ordered,
+    read_table,
     records,
     stored_price,
     uid,
@@ -179,7 +181,7 @@ def test_a_crash_between_prices_and_log_loses_nothing(spark, warehouse, monkeypa
     assert [mark for _, _, mark in log(reopened)] == [BEGINNING, at(4), at(20), at(22)]
     changes = load_audit.change_feed_table(reopened).read()
     assert fetch(changes, "line_id") == [(1,), (2,), (3,), (6,)]
-    assert set(fetch(reopened.read_report(load_audit.LATE_ROWS), "line_id")) == {(4,), (5,)}
+    assert fetch(reopened.read_report(load_audit.LATE_ROWS), "line_id") == [(4,), (5,)]
 
 
 def test_the_entry_written_last_sets_the_mark_even_if_a_clock_ran_ahead(spark, warehouse):
@@ -205,7 +207,8 @@ def test_named_files_load_in_the_order_given(spark, warehouse, tmp_path):
         write_csv(folder / name, rows)
     write_csv(folder / "0.txt", [change(9, 99, price="bad")])
     write_csv(folder / "old" / "4.csv", [change(9, 99)])
-    assert list(select_files(spark, str(folder))) == ["0.txt", "1.csv", "2.csv", "3.csv"]
+    write_csv(folder / "file_name=old" / "x.csv", [change(9, 99)])
+    assert list(ChangeFolder(spark, str(folder)).select()) == ["0.txt", "1.csv", "2.csv", "3.csv"]
     assert load_folder(warehouse, str(folder), ["absent.csv", "old"]).outcomes == []
 
     judged = load_folder(warehouse, str(folder), ["3.csv", "absent.csv", "1.csv"])
@@ -213,36 +216,56 @@ def test_named_files_load_in_the_order_given(spark, warehouse, tmp_path):
     assert prices(warehouse) == [13, 14]
 
 
-@pytest.fixture(params=["whole files", "single lines", "large files"])
-def quoted_line_breaks(request, spark):
-    """Each way of reading change files. The last two cut them into blocks of about one record."""
-    settings = {
-        "spark.sql.files.maxPartitionBytes": 150,
-        LARGE_FILE_BYTES_SETTING: 100 if request.param == "large files" else 1 << 30,
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield request.param != "single lines"
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.mark.parametrize("name", ["_fix.csv", ".fix", "fix.csv._COPYING_"])
+def test_a_name_that_spark_cannot_read_fails_with_a_reason(warehouse, tmp_path, name):
+    write_csv(tmp_path / "changes" / name, [change(1, 1)])
+    judged = load_folder(warehouse, str(tmp_path / "changes"), [name] if name[0] == "_" else [])
+    assert verdicts(judged) == {name: "hidden_name"}
+
+
+def test_the_sample_as_plain_crlf_files_equals_loading_them_in_turn(warehouse, data_dir, tmp_path):
+    files, table, rules = {}, {}, LoadRules(OnBadData.SET_ASIDE_FILE)
+    for row in sorted(read_table(data_dir, "price_changes"), key=itemgetter("file_name", "line_id")):
+        files.setdefault(row["file_name"], []).append(row)
+    for name, rows in files.items():
+        write_csv(tmp_path / "changes" / name, rows, ending="\r\n")
+    judged = load_folder(warehouse, str(tmp_path / "changes"), rules=rules)
+    expected = by_hand.load(table, BEGINNING, files, rules)
+    assert fetch(judged.files(), "file_name", "status", "mark_after") == expected
+    rows = ordered(tuple(row.values()) for row in table.values())
+    assert fetch(warehouse.prices.read(), *PRICE_COLUMNS) == rows
+
+
+@pytest.mark.parametrize(
+    ("on_bad_data", "report"),
+    [
+        (OnBadData.QUARANTINE_ROWS, price_load.QUARANTINED_ROWS),
+        (OnBadData.SET_ASIDE_FILE, price_load.QUARANTINED_FILES),
+    ],
+)
+def test_a_rerun_adds_no_copies_to_the_reports(warehouse, on_bad_data, report):
+    files = HIDDEN_UPDATE | {"4.csv": [change(4, 30, price=None)]}
+    for _ in range(2):
+        load(warehouse, files, LoadRules(on_bad_data, audit=True))
+    assert fetch(warehouse.read_report(report), "line_id") == [(7,)]
+    assert fetch(warehouse.read_report(load_audit.LATE_ROWS), "line_id") == [(4,), (5,)]
 
 
-def test_every_way_of_reading_gives_the_records_in_order(spark, tmp_path, quoted_line_breaks):
-    chance = random.Random(8)
-    pieces = ['"', '""', ",", " ", "ø", "\\", "x" * 200]
-    pieces += ["\n", "\r\n", "\n\n"] if quoted_line_breaks else []
-    rows = [change(n, n, item="".join(chance.choices(pieces, k=n % 7 + 1))) for n in range(40)]
-    write_csv(tmp_path / "a.csv", rows)
-    feed = ChangeFeed.from_folder(spark, str(tmp_path), (), quoted_line_breaks)
-    assert feed.defects == {}
-    assert [item for _, item in fetch(feed.rows, "line_id", "item")] == [r["item"] for r in rows]
+def test_rows_behind_the_mark_are_stored_without_their_fields(warehouse):
+    load(warehouse, {"a": [change(1, 5)]})
+    judged = load(warehouse, {"a": [change(1, 5)], "b": [change(2, 6)]})
+    assert fetch(judged.rows, "updated_at", "id", "item", "price", "currency", "created_at") == [
+        (at(5), None, None, None, None, None),
+        (at(6), uid(2), "item 2", 10, "EUR", at(-100)),
+    ]
 
 
+@pytest.mark.parametrize("split_bytes", [150, 1 << 27])
 def test_headers_and_record_shapes_are_checked_file_by_file(
-    warehouse, tmp_path, quoted_line_breaks
+    warehouse, tmp_path, configure, split_bytes
 ):
-    folder = tmp_path / "in box [1]"
-    name = 'a, "b"\\' + ("\nc" if quoted_line_breaks else "")
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    folder, name = tmp_path / "in box [1]", 'a, "b"\\\nc'
     write_csv(folder / "a ø+%20*.csv", [change(1, 1, item=name, currency="NA")])
     write_csv(folder / "b", [])
     write_csv(folder / "c", [change(2, 2)], header=PRICE_COLUMNS[::-1])
@@ -258,7 +281,7 @@ def test_headers_and_record_shapes_are_checked_file_by_file(
     (folder / "j").write_text("\n".join([header, line.replace("item", '"item'), line, line]))
 
     rules = LoadRules(OnBadData.SET_ASIDE_FILE)
-    assert verdicts(load_folder(warehouse, str(folder), (), rules, quoted_line_breaks)) == {
+    assert verdicts(load_folder(warehouse, str(folder), (), rules, parts=True)) == {
         "a ø+%20*.csv": "applied",
         "b": "skipped",
         "c": "bad_header",

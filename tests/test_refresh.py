@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from pricetide.plans import currency_load, rate_load
 from pricetide.plans.currency_load import CurrencyLists
 from pricetide.plans.rate_load import refresh_currencies_and_rates
@@ -15,6 +17,7 @@ from pricetide.schemas import (
     RATES,
 )
 from pricetide.sources.dataset import Dataset
+from pricetide.sources.snapshots import CsvSnapshot
 from tests.support import by_hand
 from tests.support.rows import (
     at,
@@ -64,9 +67,9 @@ def test_each_load_of_each_run_counts_whole_or_not_at_all_and_a_replay_agrees(sp
         frame(spark, CURRENCIES, [("NOK", "Old", "kr"), ("DEM", "Mark", None)])
     )
     warehouse.rates.replace(rate_table(spark, ("NOK", "NOK", "1")))
-    for _ in range(2):
-        outcomes = refresh_currencies_and_rates(warehouse, *inputs(spark))
-        assert fetch(outcomes) == [
+    for new_runs in (6, 0):
+        assert refresh_currencies_and_rates(warehouse, *inputs(spark)).count() == new_runs
+        assert fetch(warehouse.read_report(rate_load.RATE_RUNS), *rate_load.OUTCOME_COLUMNS) == [
             (4, 2, "applied", 1, "applied"),
             (5, 0, "empty", 0, "empty"),
             (6, 1, "applied", 2, "duplicate_pair"),
@@ -90,9 +93,39 @@ def test_each_load_of_each_run_counts_whole_or_not_at_all_and_a_replay_agrees(sp
     bad_rates = fetch(
         warehouse.read_report(rate_load.REJECTED_RATES), "response_id", "reject_reason"
     )
-    assert set(bad_rates) == {(1, "not_positive"), (9, "bad_status")}
+    assert bad_rates == [(1, "not_positive"), (9, "bad_status")]
     bad_entries = warehouse.read_report(currency_load.REJECTED_CURRENCIES)
-    assert set(fetch(bad_entries, "code", "reject_reason")) == {("BAD", "bad_name")}
+    assert fetch(bad_entries, "code", "reject_reason") == [("BAD", "bad_name")]
+
+
+def test_a_rerun_parses_only_new_and_grown_runs_and_keeps_them_in_time(spark, warehouse):
+    def refresh(lists, answers) -> list[tuple]:
+        given = frame(spark, CURRENCY_RESPONSES, lists), frame(spark, RATE_RESPONSES, answers)
+        return fetch(refresh_currencies_and_rates(warehouse, *given), "run_id")
+
+    def listed(run: int) -> dict:
+        return currency_list(run, run, {"A": entry(f"A{run}"), "B": entry("B"), "C": entry(None)})
+
+    answers = [response(2, "A", 2, {"B": 2, "A": 0}, run=2), response(3, "A", 3, {"B": 3}, run=3)]
+    assert refresh([listed(2), listed(3)], answers) == [(2,), (3,)]
+    answers += [response(1, "A", 1, {"B": 1}, run=1), response(4, "B", 2, {"A": 4}, run=2)]
+    assert refresh([listed(1), listed(2), listed(3)], answers) == [(1,), (2,)]
+
+    assert fetch(warehouse.currencies.read(), "name") == [("A3",), ("B",)]
+    assert fetch(warehouse.rates.read(), *RATE_COLUMNS) == [("A", "B", 3), ("B", "A", 4)]
+    assert fetch(warehouse.snapshot(rate_load.RATE_SNAPSHOT, RATES).read()) == [("A", "B", 3)]
+    assert fetch(warehouse.read_report(rate_load.REJECTED_RATES), "response_id") == [(2,)]
+    assert warehouse.read_report(currency_load.REJECTED_CURRENCIES).count() == 3
+
+
+@pytest.mark.parametrize("name", [currency_load.CURRENCY_SNAPSHOT, rate_load.RATE_SNAPSHOT])
+def test_a_snapshot_that_does_not_load_back_stops_its_commit(spark, warehouse, monkeypatch, name):
+    read = CsvSnapshot.read
+    monkeypatch.setattr(CsvSnapshot, "read", lambda self: read(self).limit(0 if self.path.endswith(name) else 99))
+    with pytest.raises(OSError, match="too few"):
+        refresh_currencies_and_rates(warehouse, *inputs(spark))
+    assert warehouse.rates.read().isEmpty()
+    assert warehouse.currencies.read().isEmpty() == (name == currency_load.CURRENCY_SNAPSHOT)
 
 
 def test_applying_all_sample_runs_at_once_equals_applying_them_in_turn(spark, data_dir):

@@ -1,6 +1,7 @@
 """Streams give the same result however their input is batched, and across crashes and restarts."""
 
 import random
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from pricetide.crosscheck import crosscheck_sql
 from pricetide.schemas import CURRENCIES
+from pricetide.sources.changes import sound_changes
 from pricetide.sources.dataset import TABLES, Dataset
 from pricetide.streaming import bookings, change_aggregates, change_relays, outages, rate_upsert
 from pricetide.streaming.price_load import PriceLoadStream
@@ -16,12 +18,14 @@ from pricetide.streaming.runner import StreamJob
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.rows import (
     at,
+    backdate,
     change,
     feed_rows,
     fetch,
     frame,
     rate_table,
     read_table,
+    records,
     response,
     uid,
     write_csv,
@@ -43,6 +47,8 @@ class Inbox:
         self.deliveries += 1
         path = self.folder / f"{table}.parquet" / f"{self.deliveries}.parquet"
         write_parquet(path, TABLES[table], rows)
+        # Each file looks a month older than the one before it, as after a copy that keeps times.
+        backdate(path, days=30 * self.deliveries)
 
 
 @pytest.fixture
@@ -193,3 +199,44 @@ def test_the_price_stream_halts_at_a_failed_file_until_it_is_corrected(warehouse
     write_csv(folder / "3.csv", [change(3, 6)])
     logged = [None, "1.csv", "2.csv", "3.csv", "4.csv"]
     assert drain() == ([uid(1), uid(2), uid(3), uid(5)], logged, None)
+
+
+def test_a_late_part_halts_the_price_stream(warehouse, tmp_path):
+    def drain() -> tuple:
+        job = PriceLoadStream(warehouse, str(tmp_path / "changes"), parts=True)
+        return fetch(job.drain(), "id"), job.halted_at and job.halted_at.reason
+
+    parts = tmp_path / "changes" / "file_name=a"
+    write_csv(parts / "part-0.csv", [change(1, 1)])
+    crash_after_writing(PriceLoadStream(warehouse, str(parts.parent), parts=True))
+    assert drain() == ([(uid(1),)], None)
+    write_csv(parts / "part-1.csv", [change(2, 2)])
+    backdate(parts / "part-1.csv", days=30)
+    assert drain() == ([(uid(1),)], "late_part")
+    (parts / "part-1.csv").rename(parts.parent / "b.csv")
+    drain()
+    assert drain() == ([(uid(1),), (uid(2),)], None)
+
+
+def test_an_empty_file_halts_the_price_stream_like_the_batch_load(warehouse, tmp_path):
+    for number in (1, 3):
+        write_csv(tmp_path / "changes" / f"{number}.csv", [change(number, number)])
+    (tmp_path / "changes" / "2.csv").touch()
+    job = PriceLoadStream(warehouse, str(tmp_path / "changes"))
+    assert fetch(job.drain(), "id") == [(uid(1),)] and job.halted_at.reason == "bad_header"
+
+
+def test_a_micro_batch_reads_only_its_own_days_of_the_history(spark, warehouse, inbox, capsys):
+    inbox.deliver(CHANGES, feed_rows({"a": [change(day, 24 * day) for day in range(5)]}))
+    inbox.deliver(RESPONSES, [])
+    relay = change_relays.DistinctChanges(warehouse, inbox.stream(CHANGES))
+    booker = bookings.Bookings(warehouse, inbox.stream(CHANGES), inbox.stream(RESPONSES))
+    assert relay.drain().count() == booker.drain().count() == 5
+
+    first_and_last = sound_changes(records(spark, {"b": [change(0, 0), change(9, 96)]}))
+    days = frame(spark, "day date", [(at(0).date(),), (at(96).date(),)])
+    for rows in (relay.relayed(first_and_last), booker.revised(days)):
+        rows.explain("formatted")
+        (scan,) = re.findall("PartitionFilters: .*", capsys.readouterr().out)
+        assert " IN " in scan and sorted(re.findall(r"2025-03-(\d\d)", scan)) == ["03", "07"]
+    assert fetch(relay.relayed(first_and_last), "id") == [(uid(9),)]
