@@ -54,9 +54,10 @@ def map_values(
             return pa.RecordBatch.from_pydict(result, pa.schema(arrow_type)).to_struct_array()
         return pa.array(result, arrow_type)
 
-    def run(*columns: pa.Array) -> pa.Array:
-        parts = ([column[part] for column in columns] for part in slices(columns[0]))
-        return pa.concat_arrays([as_array(function(*part)) for part in parts])
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches if beside else zip(batches):
+            for part in slices(columns[0]):
+                yield as_array(function(*(column[part] for column in columns)))
 
     # Marked so that the optimizer never evaluates it twice, once for a filter and once for output.
     return F.arrow_udf(run, kind).asNondeterministic()(values, *beside)
