@@ -33,7 +33,7 @@ def cutting_plan(
 def relaxed_plan(
     sizes: np.ndarray, counts: np.ndarray, capacity: int, gap: float, max_pricings: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The revised simplex method. Returns the basic patterns as rows, and their fractional usage."""
+    """The revised simplex method. Gives the basic patterns as rows, and their fractional usage."""
     basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
     # Distinct tiny additions keep the ratio test from ties, and so the method from cycling.
     wanted = counts + 1e-4 * np.sqrt(np.linspace(1, 2, len(sizes)))

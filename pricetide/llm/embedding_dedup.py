@@ -38,7 +38,7 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row.
 
-    Rows have ``vec_id``, ``embedding`` and ``label``, and link if their labels and lengths are equal
+    Rows have ``vec_id``, ``embedding`` and ``label``. Two link if their labels and lengths agree
     and their cosine reaches ``threshold``. There are enough passes to find a pair right at the
     threshold with probability ``recall``. ``component_id`` is the smallest id reachable by links.
 
@@ -86,7 +86,8 @@ def near_duplicate_vectors(
         .where("n_links > 0")
     )
     component = F.coalesce("component_id", "vec_id")
-    return lookup_join(rows.select("vec_id", "digest"), verdicts, ["digest"], "vec_id", "left").select(
+    judged = lookup_join(rows.select("vec_id", "digest"), verdicts, ["digest"], "vec_id", "left")
+    return judged.select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
@@ -161,7 +162,7 @@ class ProjectionPasses:
     def compare(self, tile: pa.Table) -> Columns:
         """The links within one segment, or between two of its slices.
 
-        A pair that shares its leading bits in some pass is counted in the first such pass. Any other
+        A pair that shares its leading bits in any pass is counted in the first such. Any other pair
         met only through a window, perhaps in several passes, so it is named by its ``partner``.
         The columns ``a`` and ``b`` span the tile's components.
         """
@@ -189,7 +190,7 @@ class ProjectionPasses:
         rows = np.concatenate((linked, own))
         return {
             "serial": serial[rows],
-            "partner": pa.concat_arrays([pa.nulls(len(linked), pa.int64()), pa.array(serial[partner])]),
+            "partner": [None] * len(linked) + serial[partner].tolist(),
             "n_links": np.concatenate((counts[linked], copies[partner])),
             "a": node[rows],
             "b": smallest[roots[rows]],
@@ -205,7 +206,8 @@ class ProjectionPasses:
             rows = slice(first, first + _ROWS_AT_ONCE)
             cosines = units[rows] @ units[first : reach[rows].max()].T
             left, right = pairs = np.stack(np.nonzero(cosines >= self.threshold)) + first
-            yield pairs[:, (left < right) & (right < reach[left]) & (within | (side[left] != side[right]))]
+            in_reach = (left < right) & (right < reach[left])
+            yield pairs[:, in_reach & (within | (side[left] != side[right]))]
 
 
 def _unit_rows(embeddings: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:

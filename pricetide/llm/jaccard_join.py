@@ -8,7 +8,7 @@ top of the tree in a sparse form, and tasks hold the rest:
 2. The others form *branches*: those whose most widely shared prefix shingle is the same. A branch's
    signature is the union of its prefixes and the range of its sizes.
 3. A join of these signatures prunes the pairs of branches that cannot hold a link.
-4. Branches are cut into slices of bounded size. Tasks build the bitmap trees of one slice or two and
+4. Branches are cut into bounded slices. Tasks build the bitmap trees of one slice or two and
    traverse them together, returning a spanning forest of the links and never all pairs. Only
    whole, compressed slices are copied to the pairs that need them.
 
@@ -65,7 +65,7 @@ class JaccardJoin:
             raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
 
     def groups(self, docs: DataFrame) -> DataFrame:
-        """For every row ``doc_id``, ``n_shingles``, and ``component_id``, the least id it reaches."""
+        """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches."""
         size = map_values("text", lambda texts: np.diff(self._sets(texts)[1]), "bigint")
         return (
             docs.select(F.col("doc_id").cast("bigint"), size.alias("n_shingles"))
@@ -81,10 +81,8 @@ class JaccardJoin:
         ).split(docs.where(F.isnotnull("doc_id")))
         followers = linked.where("doc_id != component_id").select("doc_id")
         leaders = maybe_linked.join(followers, "doc_id", "left_anti")
-        return (
-            alone.unionByName(leaders.dropDuplicates(["doc_id", "text"]))
-            .unionByName(docs.where(F.isnull("doc_id")))
-        )
+        kept = alone.unionByName(leaders.dropDuplicates(["doc_id", "text"]))
+        return kept.unionByName(docs.where(F.isnull("doc_id")))
 
     def linked(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``component_id`` of the documents that have a link, as a stored table."""
@@ -125,9 +123,8 @@ class JaccardJoin:
             lambda batch: self._prefixes(batch, order.value),
             "route long, token long, doc_id long, size int",
         )
-        shared = prefixes.withColumn("holders", F.count("*").over(Window.partitionBy("route"))).where(
-            "holders > 1 OR token IS NOT NULL"
-        )
+        holders = F.count("*").over(Window.partitionBy("route"))
+        shared = prefixes.withColumn("holders", holders).where("holders > 1 OR token IS NOT NULL")
         top, bottom = self.threshold.as_integer_ratio()
         least_overlap = f"(min(size) * {top}L + {bottom - 1}) DIV {bottom}"
         return (

@@ -1,4 +1,4 @@
-"""Licence expressions such as ``MIT OR (GPL-2.0 WITH Classpath-exception-2.0)``, and their worth."""
+"""Licence expressions, such as ``MIT OR (GPL-2.0 WITH Font-exception-2.0)``, and their worth."""
 
 import re
 from collections.abc import Mapping

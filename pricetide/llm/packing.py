@@ -69,7 +69,7 @@ def pack(
     is null or outside 1 to ``max_tokens`` is an error. The rows are stored once and shuffled
     twice, so leave wide columns out and fetch them afterwards, as ``with_ids`` does.
     """
-    step = next(n for n in range(-(-max_tokens // SIZE_CLASSES), max_tokens + 1) if max_tokens % n == 0)
+    step = max_tokens // max(n for n in range(1, SIZE_CLASSES + 1) if max_tokens % n == 0)
     length = F.col("length")
     size = F.when(length.between(1, max_tokens), F.ceil(length / step).cast("int"))
     sized = measured(
@@ -92,7 +92,7 @@ def pack(
 
 
 def with_ids(layout: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Give the packed rows of ``outlines(pieces)`` their ``ids`` back, in a single shuffle of those."""
+    """Give the packed rows of ``outlines(pieces)`` their ``ids`` back, which are shuffled once."""
     key = F.struct("doc_id", "start", "length", "ids_crc32").alias("piece")
     contents = pieces.withColumn("ids_crc32", F.crc32("ids")).select(key, "ids")
     return (
@@ -121,7 +121,7 @@ def sequences(packed: DataFrame, max_tokens: int, pad_id: int) -> DataFrame:
 
 
 def _slots(plan: dict[tuple[int, ...], int]) -> Iterator[dict]:
-    """For each pattern and size: ``times`` sequences take ``each`` pieces from ``first_rank`` on."""
+    """Per pattern and size: ``times`` sequences take ``each`` pieces from ``first_rank`` on."""
     taken, first_sequence = Counter(), 0
     for pattern, times in plan.items():
         for size, each in Counter(pattern).items():

@@ -103,7 +103,8 @@ def _descend(positives: np.ndarray, unlabelled: np.ndarray, slopes: Slopes) -> R
     """Full-batch Adam with a falling rate, keeping the penalties from going negative."""
     model = RampModel.spanning(positives, unlabelled)
     known, unknown = (
-        np.column_stack((np.ones(len(rows)), -model.ramps(rows))) for rows in (positives, unlabelled)
+        np.column_stack((np.ones(len(rows)), -model.ramps(rows)))
+        for rows in (positives, unlabelled)
     )
     weights, mean, square = np.zeros((3, known.shape[1]))
     for step in range(1, _STEPS + 1):

@@ -28,7 +28,7 @@ class QualityClassifier:
     def fit(
         cls, docs: DataFrame, trusted: DataFrame, sample_rows: int = 10_000
     ) -> "QualityClassifier":
-        """Learn from the documents whose ``doc_id`` is in ``trusted``, with all of them as unlabelled.
+        """Learn from the documents whose ``doc_id`` is in ``trusted``, with all as unlabelled.
 
         Every text is measured, and the prior is estimated over all of them. The weights are fitted
         on at most ``sample_rows`` trusted and as many unlabelled rows, picked by a hash. Null,
@@ -74,7 +74,7 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    """The rows with the smallest hashes. A filter first spares each task from sending its own best."""
+    """The rows with the smallest hashes. A filter first spares each task from sending as many."""
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "statistics"), 11) / 2.0**53
     likely = rows.where(draw * rows.count() < 2 * size + 100)
     return _matrix(likely.orderBy(draw).limit(size).toArrow()["statistics"])
@@ -93,7 +93,8 @@ def _cross_fitted_prior(rows: DataFrame, positives: np.ndarray, unlabelled: np.n
 
     unseen = np.concatenate([bins(model, positives[fold == n]) for n, model in enumerate(models)])
     binned = rows.select(map_values("statistics", all_bins, "array<int>").alias("bins"))
-    numbers, counts = zip(*binned.select(F.explode("bins").alias("bin")).groupBy("bin").count().collect())
+    histogram = binned.select(F.explode("bins").alias("bin")).groupBy("bin").count()
+    numbers, counts = zip(*histogram.collect())
     return estimate_prior(
         np.bincount(unseen, minlength=_SCORE_BINS), np.bincount(numbers, counts, _SCORE_BINS)
     )

@@ -90,9 +90,11 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of those it keeps."""
-    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), REPEAT_WORDS)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = remove_repeats(docs, REPEAT_WORDS)
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " ")
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
+    digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -111,7 +113,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     classifier = QualityClassifier.fit(docs, trusted_documents(spark, data_dir))
     scored = docs.select(
-        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), classifier.score("text").alias("score")
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        classifier.score("text").alias("score"),
     )
     return scored.withColumn("predicted", (F.col("score") >= PASS_MARK).cast("int"))
 

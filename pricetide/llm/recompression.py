@@ -51,7 +51,7 @@ class Symbols(NamedTuple):
 
 
 def parse(words: np.ndarray, depth: int) -> list[Symbols]:
-    """The word hashes as symbols, and what ``depth`` further namings of runs and pairs make of them."""
+    """The word hashes as symbols, and ``depth`` levels above them of named runs and pairs."""
     places = np.arange(len(words), dtype=np.int32)
     levels = [Symbols(words, places, places + 1)]
     for number in range(depth):

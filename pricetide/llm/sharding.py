@@ -97,7 +97,7 @@ def assign_shards(
 
 
 def write_shards(placed: DataFrame, folder: str, rows_per_part: int = 100_000) -> None:
-    """Write the result of ``assign_shards`` to a new folder, as ``shard=S/part=P`` in slot order."""
+    """Write the result of ``assign_shards`` to a new folder, as ``shard=S/part=P`` by slot."""
     (
         placed.withColumn("part", F.floor(F.col("slot") / rows_per_part))
         .repartition("shard", "part")

@@ -38,7 +38,7 @@ class Shingles:
         return before[self._stop] - before[self._start]
 
     def sets(self, values: np.ndarray | None = None) -> Sets:
-        """Each text's distinct hashes, or these stand-ins for them, sorted; and the texts' bounds."""
+        """Each text's distinct hashes, or these stand-ins for them, sorted; and their bounds."""
         values, bounds = (self.hashes if values is None else values).copy(), bounds_of(self.counts)
         for start, stop in zip(bounds.tolist(), bounds[1:].tolist()):
             values[start:stop].sort()

@@ -86,7 +86,8 @@ def similar_pairs(
             right < len(other.levels[depth - 1].smallest)
         )
         pairs = pairs[:, exists & (left <= right) if one is other else exists]
-        pending += [(depth - 1, pairs[:, n : n + at_once]) for n in range(0, pairs.shape[1], at_once)]
+        for first in range(0, pairs.shape[1], at_once):
+            pending.append((depth - 1, pairs[:, first : first + at_once]))
 
 
 def _may_reach(ours: Level, theirs: Level, pairs: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -94,7 +95,9 @@ def _may_reach(ours: Level, theirs: Level, pairs: np.ndarray, threshold: Fractio
     shared = np.bitwise_count(ours.bitmaps[left] & theirs.bitmaps[right]).sum(1, dtype=np.int64)
     overlap = np.minimum(shared, np.minimum(ours.largest[left], theirs.largest[right]))
     union = (
-        np.maximum(ours.smallest[left], overlap) + np.maximum(theirs.smallest[right], overlap) - overlap
+        np.maximum(ours.smallest[left], overlap)
+        + np.maximum(theirs.smallest[right], overlap)
+        - overlap
     )
     return overlap * threshold.denominator >= union * threshold.numerator
 

@@ -29,7 +29,8 @@ ADDED_COLUMNS = "n_words", "n_removed", "removed_spans"
 # A text's hash tells apart rows whose ids are equal or null.
 _KEY = ["doc", "version"]
 _PLACE = "doc long, version long, start int, count int"
-_CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start: int, stop: int>>"
+_SPANS = "array<struct<start: int, stop: int>>"
+_CUT = f"text string, n_words long, n_removed long, removed_spans {_SPANS}"
 
 
 def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
@@ -132,7 +133,8 @@ def _fingerprints(batch: pa.RecordBatch, window: int) -> Columns:
     route, content = (SpanHasher(hashes, base)(start, start + window) for base in BASES)
     order = np.argsort(route)
     start, route, content = start[order], route[order], content[order]
-    return _routed(batch, words, start, np.ones_like(start), route, content, changes(route, content))
+    is_new = changes(route, content)
+    return _routed(batch, words, start, np.ones_like(start), route, content, is_new)
 
 
 def _routed(
@@ -198,7 +200,8 @@ def _cut(texts: pa.Array, windows: pa.Array, window: int) -> Columns:
     kept: list[bytes | None] = [None] * len(texts)
     for number in np.unique(text):
         own = slice(bounds[number], bounds[number + 1])
-        parts = zip([words.text_start[number], *cut_to[own]], [*cut_from[own], words.text_stop[number]])
+        first, last = words.text_start[number], words.text_stop[number]
+        parts = zip([first, *cut_to[own]], [*cut_from[own], last])
         kept[number] = b"".join(words.raw[begin:end] for begin, end in parts)
 
     ends = [(end - words.bounds[text]).astype(np.int32) for end in (start, stop)]

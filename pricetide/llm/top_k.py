@@ -82,7 +82,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _volume(rows: DataFrame) -> tuple[int, int]:
-    """Rows, and their components. A row counts for a few more, so that short ones are bounded too."""
+    """Rows, and their components. Each counts for a few more, which bounds short ones too."""
     return tuple(rows.agg(F.count("*"), F.zeroifnull(F.sum(F.size("vector") + 16))).first())
 
 

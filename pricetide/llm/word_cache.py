@@ -55,7 +55,7 @@ class WordCache:
         self._n_words = self._n_ids = 0
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
-        """Each word's extent (its first id's place and its count of ids), or -1 if it is unknown."""
+        """Each word's extent (its first id's place and its count of ids), or -1 if unknown."""
         extents = np.full(keys.shape[1], -1)
         sought, slots = np.arange(len(extents)), self._first_slots(keys)
         while len(sought):

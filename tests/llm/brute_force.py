@@ -64,7 +64,9 @@ def cosine_links(rows: list[tuple], threshold: float) -> dict[int, tuple[int, in
     usable = [
         (one, np.array(vector, float), label)
         for one, vector, label in rows
-        if label is not None and vector and np.isfinite(np.array(vector, float)).all() and any(vector)
+        if label is not None and vector and np.isfinite(
+            np.array(vector, float)
+        ).all() and any(vector)
     ]
     links = [
         (a, b)
@@ -72,7 +74,9 @@ def cosine_links(rows: list[tuple], threshold: float) -> dict[int, tuple[int, in
         if first == second and len(u) == len(v) and u @ v >= threshold * np.sqrt((u @ u) * (v @ v))
     ]
     degree = Counter(end for link in links for end in link)
-    return {one: (degree[one], root) for one, root in components((r[0] for r in rows), links).items()}
+    return {
+        one: (degree[one], root) for one, root in components((r[0] for r in rows), links).items()
+    }
 
 
 def top_k(queries: dict[int, list], corpus: list[tuple[int, list]], k: int) -> list[tuple]:

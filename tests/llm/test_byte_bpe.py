@@ -36,7 +36,9 @@ def test_cutting_and_remembering_words_changes_no_id_even_as_the_cache_overflows
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_tiktokens_and_decode_to_the_text(spark, name):
     chance = random.Random(1)
-    texts = [None, "", "same", "same", "word " * 300_000, "".join(chance.choices("abcde", k=20_000))]
+    texts = [
+        None, "", "same", "same", "word " * 300_000, "".join(chance.choices("abcde", k=20_000))
+    ]
     texts += [letter * (LONGEST_QUERIED_WORD + n) for letter in "a =" for n in (-1, 0, 1)]
     texts += ["".join(chance.choices(PIECES, k=n)) for n in range(150)]
     bpe = ByteBpe.from_file(vocabulary_file(name))
@@ -53,5 +55,7 @@ def test_encoding_and_decoding_apart_with_unknown_ids_and_no_rows(spark):
     lists = [ids, ids[:-1], [], None, [1, None], [1, 99_999]]
     rows = frame(spark, "n int, ids array<int>", enumerate(lists)).coalesce(1)
     decoded = [content for _, content in fetch(rows.select("n", bpe.decode("ids")))]
-    assert decoded == ["Hi 東".encode(), byte_encoding().decode_bytes(ids[:-1]), b"", None, None, None]
+    assert decoded == [
+        "Hi 東".encode(), byte_encoding().decode_bytes(ids[:-1]), b"", None, None, None
+    ]
     assert documents(spark, []).select(bpe.round_trip("text")).collect() == []

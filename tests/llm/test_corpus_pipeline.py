@@ -41,7 +41,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, small_dir):
     assert [key for key in filtered if key >= 9000] == [9000, 9001]
     assert max(distinct) < 9000 and len(distinct) == len(results[1])
     assert all(cut[row["doc_id"]] == row["text"] for row in (original, *untouched))
-    assert all(len(words_of(row["text"])) - len(words_of(cut[row["doc_id"]])) == 60 for row in (lender, borrower))
+    assert all(len(words_of(row["text"])) - len(
+        words_of(cut[row["doc_id"]])
+    ) == 60 for row in (lender, borrower))
     assert docs.where("n_chars != length(text)").isEmpty()
 
     packed = corpus_pipeline.pack_sequences(spark, docs, small_dir).orderBy("start").collect()

@@ -34,7 +34,9 @@ def test_pairs_right_at_the_threshold_are_recalled_among_many_vectors(spark):
     chance = np.random.default_rng(2)
     bases = chance.normal(size=(2000, 64))
     vectors = [turned(base, cosine, chance) for base in bases for cosine in (1, 0.98001)]
-    found = near_duplicate_vectors(frame(spark, VECTORS, [(n, v, 0) for n, v in enumerate(vectors)]), 0.98)
+    found = near_duplicate_vectors(
+        frame(spark, VECTORS, [(n, v, 0) for n, v in enumerate(vectors)]), 0.98
+    )
     linked = fetch(found.where("n_links > 0"), "vec_id", "n_links", "component_id")
     assert all(row == (row[0], 1, row[0] - row[0] % 2) for row in linked)
     assert len(linked) >= 0.99 * len(vectors)
@@ -44,8 +46,12 @@ def test_odd_rows_link_with_nothing_and_repeated_rows_with_each_other(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(odd)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1)]
-    rows += [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e200, 2e200], 1), (None, [1.0, 2.0], 1)]
-    found = near_duplicate_vectors(with_clashes(frame(spark, VECTORS, rows), "kept", "digest"), 0.98)
+    rows += [
+        (30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e200, 2e200], 1), (None, [1.0, 2.0], 1)
+    ]
+    found = near_duplicate_vectors(
+        with_clashes(frame(spark, VECTORS, rows), "kept", "digest"), 0.98
+    )
     alone = [(n, 0, n, True) for n in (None, *range(12), 20, 21, 22)]
     assert fetch(found) == [*alone, (30, 2, 30, True), (30, 2, 30, True), (31, 2, 30, False)]
 

@@ -59,7 +59,9 @@ def test_union_find_and_the_distributed_components_agree_with_sets(spark):
 @pytest.mark.parametrize(("max_bytes", "most_hits"), [(1 << 20, 2300), (64, 20_000)])
 def test_the_bloom_filter_never_misses_and_keeps_to_its_size(spark, max_bytes, most_hits):
     bloom = BlockedBloomFilter(spark.range(0, 20_000, 10), ["id"], max_bytes=max_bytes)
-    possible, absent = ({row.id for row in part.collect()} for part in bloom.split(spark.range(20_000)))
+    possible, absent = (
+        {row.id for row in part.collect()} for part in bloom.split(spark.range(20_000))
+    )
     assert possible >= set(range(0, 20_000, 10)) and len(possible) <= most_hits
     assert possible | absent == set(range(20_000)) and not possible & absent
     assert bloom.blocks.count() * 64 <= max_bytes

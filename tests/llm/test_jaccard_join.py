@@ -22,7 +22,9 @@ def groups(sets: list[set], threshold: Fraction, sides=None) -> dict[int, int]:
 
 @settings(deadline=None)
 @given(
-    st.lists(st.tuples(st.sets(st.integers(0, 12), min_size=1), st.booleans()), min_size=1, max_size=40),
+    st.lists(
+        st.tuples(st.sets(st.integers(0, 12), min_size=1), st.booleans()), min_size=1, max_size=40
+    ),
     st.sampled_from([Fraction(1, 2), Fraction(4, 5), Fraction(1)]),
 )
 def test_the_dual_traversal_finds_what_all_pairs_find(members, threshold):
@@ -55,10 +57,14 @@ def families() -> list[str | None]:
     base, boilerplate = prose(1, 150), prose(2, 80)
     texts = [edited(base, seed, seed % 3) for seed in range(90)]
     texts += [edited(base, seed, 2 + seed % 5) for seed in range(100, 150)]
-    texts += [edited(prose(seed // 3, 20 + seed // 3 * 9), seed, seed % 3) for seed in range(30, 90)]
+    texts += [
+        edited(prose(seed // 3, 20 + seed // 3 * 9), seed, seed % 3) for seed in range(30, 90)
+    ]
     texts += [prose(3, 400)[start : start + 100] for start in range(0, 120, 4)]
     texts += [boilerplate + prose(seed, seed % 30) for seed in range(200, 240)]
-    texts += [prose(seed, 99)[:count] for seed, counts in ((4, (12, 11)), (5, (14, 12))) for count in counts]
+    texts += [prose(seed, 99)[:count] for seed, counts in (
+        (4, (12, 11)), (5, (14, 12))
+    ) for count in counts]
     odd = ["A b", "a\n\tB ", "a b c", "É", "é", "", "", " ", None, None]
     return [" ".join(words) for words in texts] + odd
 
@@ -72,7 +78,9 @@ def test_components_equal_those_of_all_pairs(spark, join):
     texts = families()
     sets = {n: shingles_of(text, join.shingle_words) for n, text in enumerate(texts)}
     expected = jaccard_components(sets, join.threshold)
-    assert fetch(join.groups(documents(spark, texts))) == [(n, len(sets[n]), expected[n]) for n in sets]
+    assert fetch(join.groups(documents(spark, texts))) == [
+        (n, len(sets[n]), expected[n]) for n in sets
+    ]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

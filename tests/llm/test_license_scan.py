@@ -60,7 +60,9 @@ def test_every_place_of_every_phrase_is_found(spark):
 def test_tags_decide_over_notices_and_odd_texts_are_unknown(spark):
     cases = [
         (f"All rights reserved.\n# {TAG} MIT OR\nGPL", ["all-rights-reserved"], 0.0),
-        (f"All rights reserved. {TAG} MIT OR GPL-2.0", ["all-rights-reserved", "gpl-2.0", "mit"], 1.0),
+        (f"All rights reserved. {TAG} MIT OR GPL-2.0", [
+            "all-rights-reserved", "gpl-2.0", "mit"
+        ], 1.0),
         (f"{TAG} MIT {TAG} LGPL-2.1", ["lgpl-2.1", "mit"], 0.6),
         (TAG, [], 0.5),
         ("word " * 500_000 + "CC BY-NC", ["cc-by", "cc-by-nc"], 0.1),
@@ -68,7 +70,9 @@ def test_tags_decide_over_notices_and_odd_texts_are_unknown(spark):
         (None, [], 0.5),
     ]
     scanned = scan_licenses(documents(spark, [case[0] for case in cases], 1))
-    assert [row[1:] for row in fetch(scanned, "doc_id", "licenses", "score")] == [c[1:] for c in cases]
+    assert [
+        row[1:] for row in fetch(scanned, "doc_id", "licenses", "score")
+    ] == [c[1:] for c in cases]
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):

@@ -48,23 +48,31 @@ def test_sequences_hold_every_id_of_every_row_exactly_once(spark):
     rows += [(203, "a " * 63), (204, "ΟΔΟΣ J\u030c İ")]
     pieces = pieces_of(with_clashes(frame(spark, "doc_id long, text string", rows), "ids"), 64)
     packed = packing.with_ids(packing.pack(packing.outlines(pieces), 64), pieces).checkpoint()
-    filled = {row[0]: np.frombuffer(row[1], "<u4").tolist() for row in packing.sequences(packed, 64, 7).collect()}
+    filled = {row[0]: np.frombuffer(
+        row[1], "<u4"
+    ).tolist() for row in packing.sequences(packed, 64, 7).collect()}
     assert sorted(filled) == list(range(len(filled))) and {*map(len, filled.values())} == {64}
 
     found, ends = [], Counter()
     for row in packed.orderBy("offset").collect():
         assert row.offset == ends[row.sequence_id]
         ends[row.sequence_id] += row.length
-        found.append((row.doc_id, row.start, row.doc_tokens, filled[row.sequence_id][row.offset :][: row.length]))
+        found.append((row.doc_id, row.start, row.doc_tokens, filled[
+            row.sequence_id
+        ][row.offset :][: row.length]))
     assert all(set(ids[ends[number] :]) <= {7} for number, ids in filled.items())
     tokenized = [(key, document_ids(text)) for key, text in rows]
-    expected = [(key, n, len(ids), ids[n : n + 64]) for key, ids in tokenized for n in range(0, len(ids), 64)]
+    expected = [(
+        key, n, len(ids), ids[n : n + 64]
+    ) for key, ids in tokenized for n in range(0, len(ids), 64)]
     assert ordered(found) == ordered(expected)
 
 
 def test_little_is_padded_although_one_length_is_a_third_of_all(spark):
     chance = random.Random(3)
-    lengths = [700 if n % 3 == 0 else math.ceil(chance.lognormvariate(6, 1) % 2048) for n in range(6000)]
+    lengths = [
+        700 if n % 3 == 0 else math.ceil(chance.lognormvariate(6, 1) % 2048) for n in range(6000)
+    ]
     pieces = frame(spark, LENGTHS, [(n, 0, length) for n, length in enumerate(lengths)])
     packed = packing.pack(with_clashes(pieces, "offset", "sequence_id"), 2048)
     totals = [total for _, total in packed.groupBy("sequence_id").sum("length").collect()]

@@ -51,7 +51,9 @@ def test_garbled_texts_go_and_odd_rows_have_defined_scores(spark):
 
     long = " ".join(word for seed in range(2000) for word in sentence(seed))
     rows = [(None, texts[0]), (None, texts[0]), (1, long), (2, ""), (3, None), (4, "\n")]
-    kept = classifier.keep_good(with_clashes(frame(spark, "doc_id long, text string", rows), "score"))
+    kept = classifier.keep_good(
+        with_clashes(frame(spark, "doc_id long, text string", rows), "score")
+    )
     assert fetch(kept, "doc_id", "score") == [(None, "mine"), (None, "mine"), (1, "mine")]
     assert keeps_clashes(kept)
 

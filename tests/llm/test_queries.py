@@ -21,13 +21,17 @@ def sha256(text: str) -> str:
 
 @pytest.fixture(scope="module")
 def texts(data_dir) -> dict[int, str]:
-    return dict(sorted((row["doc_id"], row["text"] or "") for row in read_table(data_dir, "documents")))
+    return dict(
+        sorted((row["doc_id"], row["text"] or "") for row in read_table(data_dir, "documents"))
+    )
 
 
 def test_document_shards(spark, data_dir, texts):
     rows = queries.document_shards(spark, data_dir).orderBy("doc_id").collect()
     contents = [(key, text.encode()) for key, text in texts.items()]
-    assert [row[:3] for row in rows] == [(key, len(raw) + 1, zlib.crc32(raw)) for key, raw in contents]
+    assert [row[:3] for row in rows] == [
+        (key, len(raw) + 1, zlib.crc32(raw)) for key, raw in contents
+    ]
     sizes = Counter(row.shard for row in rows)
     assert {(r.shard, r.slot) for r in rows} == {(s, n) for s in range(8) for n in range(sizes[s])}
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {8}

@@ -15,7 +15,9 @@ def placements(spark, *trees: ShardTree) -> list[tuple]:
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    shards = [Shard("a", "1", 7, 1), Shard("a", "1", 3, 4), Shard("a", "2", 5, 2), Shard("b", "1", 0, 3)]
+    shards = [
+        Shard("a", "1", 7, 1), Shard("a", "1", 3, 4), Shard("a", "2", 5, 2), Shard("b", "1", 0, 3)
+    ]
     counts = Counter(shard for (shard,) in placements(spark, ShardTree(shards)))
     assert counts == {s.number: pytest.approx(KEYS * s.weight / 10, rel=0.05) for s in shards}
 
@@ -38,8 +40,12 @@ def test_a_heavier_shard_moves_rows_only_towards_itself(spark):
 
 
 def test_null_and_repeated_keys_share_a_shard_and_every_slot_is_filled(spark):
-    rows = frame(spark, "doc_id long, text string", [(None, None), (5, "")] * 20 + [(6, "x" * 10**6)])
-    placed = assign_shards(with_clashes(rows, "shard", "slot"), ShardTree.regular(8), tie_break=["text"])
+    rows = frame(
+        spark, "doc_id long, text string", [(None, None), (5, "")] * 20 + [(6, "x" * 10**6)]
+    )
+    placed = assign_shards(
+        with_clashes(rows, "shard", "slot"), ShardTree.regular(8), tie_break=["text"]
+    )
     found = fetch(placed, "shard", "slot", "doc_id")
     sizes = Counter(shard for shard, _, _ in found)
     assert [row[:2] for row in found] == [(s, n) for s in sorted(sizes) for n in range(sizes[s])]

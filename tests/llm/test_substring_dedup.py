@@ -14,7 +14,9 @@ from tests.support.rows import fetch, frame
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.integers(1, 4), max_size=50), min_size=4, max_size=4), st.integers(1, 40))
+@given(
+    st.lists(st.lists(st.integers(1, 4), max_size=50), min_size=4, max_size=4), st.integers(1, 40)
+)
 def test_equal_windows_have_equal_anchors_whatever_surrounds_them(parts, window):
     before, shared, between, after = parts
     words = before + shared + between + shared + after
@@ -42,7 +44,9 @@ def test_exactly_the_words_of_recurring_windows_go(spark, window, partitions):
         excerpt = passage[start : start + chance.randrange(30, 40)]
         texts.append(prose(seed, seed % 50) + excerpt + prose(-seed * 7, seed % 7))
     for seed in range(300, 340):
-        texts += [prose(seed * n, seed % 40) + prose(seed, 34 + seed % 3) + [str(n)] for n in (5, 7)]
+        texts += [
+            prose(seed * n, seed % 40) + prose(seed, 34 + seed % 3) + [str(n)] for n in (5, 7)
+        ]
     texts = [chance.choice([" ", "\n", "\t "]).join(words) for words in texts]
 
     found = remove_repeats(documents(spark, texts, partitions), window).orderBy("doc_id").collect()

@@ -33,7 +33,9 @@ def test_the_search_is_exact_across_shards_and_ties(spark, largest):
 
 def test_most_blocks_are_pruned_when_neighbouring_documents_share_their_terms():
     chance = np.random.default_rng(1)
-    vectors = np.kron(np.eye(50, dtype=int), np.ones((40, 4), int)) * chance.integers(1, 99, (2000, 200))
+    vectors = np.kron(
+        np.eye(50, dtype=int), np.ones((40, 4), int)
+    ) * chance.integers(1, 99, (2000, 200))
     index = BlockIndex(np.arange(2000), vectors, block_rows=8)
     query, _, score = index.search(vectors[::100], 10)
     expected = -np.sort(-vectors[::100] @ vectors.T)[:, :10]
@@ -44,7 +46,9 @@ def test_most_blocks_are_pruned_when_neighbouring_documents_share_their_terms():
 def test_odd_vectors_take_no_part_and_repeats_are_defined(spark):
     rows = [(1, [0.5, -0.0001]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (None, [1.0, 1.0]), (3, None)]
     rows += [(4 + n, [1.0, odd]) for n, odd in enumerate([None, math.nan, -math.inf, 1e30])]
-    vectors = with_clashes(frame(spark, "vec_id long, embedding array<float>", rows), "score", "shard")
+    vectors = with_clashes(
+        frame(spark, "vec_id long, embedding array<float>", rows), "score", "shard"
+    )
     vectors = vectors.withColumn("vector", quantized(F.col("embedding"), 1024))
     score = 512 * 1024 - 1024
     expected = [(1, 1, 2, score), (1, 2, 2, score), (2, 1, 1, score)]

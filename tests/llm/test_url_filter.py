@@ -11,7 +11,9 @@ RULES = (
     SiteRule(ALLOW, "example.net", "/en/"),
     SiteRule(BLOCK, "example.com", "/de/"),
 )
-LISTED = ["http://bad.test/a?y=2&x=1", "https://example.net/en/x", "https://bad.test/a?x=1&y=2", None, "x"]
+LISTED = [
+    "http://bad.test/a?y=2&x=1", "https://example.net/en/x", "https://bad.test/a?x=1&y=2", None, "x"
+]
 CASES = [
     ("https://A.Example.NET/fr/X?q#f", "a.example.net", "/fr/X", "net/", BLOCK),
     ("https://example.net/en/x", "example.net", "/en/x", "example.net/en/", ALLOW),
@@ -45,7 +47,9 @@ def test_the_exact_join_clears_a_saturated_filters_false_hits_despite_a_hot_url(
     pages = [f"http://a.test/{max(n, 1000)}" for n in range(3000)]
     listed = pages[1000::2]
     judged = judge_urls(urls(spark, pages), urls(spark, listed), max_filter_bytes=64)
-    assert [hit for _, hit in fetch(judged, "page_id", "listed")] == [url in listed for url in pages]
+    assert [
+        hit for _, hit in fetch(judged, "page_id", "listed")
+    ] == [url in listed for url in pages]
 
 
 def test_repeated_rows_null_ids_and_clashing_columns_pass_through(spark):
