@@ -38,7 +38,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(F.col("n_removed") > 0, length).otherwise(row["n_chars"]))
+        n_chars = F.when(F.col("n_removed") > 0, length).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", n_chars)
     return cut.select(row.alias("row")).select("row.*")
 
 
