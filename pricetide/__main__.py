@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--undoable", action="store_true", help="keep replaced rows, to allow a rollback")
     option("--undo-from", metavar="FILE", help="the first change file that the rollback undoes")
     option("--parts", action="store_true", help="also read subfolders file_name=<name> of parts")
-    option("--snapshots", nargs=2, default=(), metavar=("CURRENCIES", "RATES"), help="CSV to restore")
+    option("--snapshots", nargs=2, default=(), help="the currency and rate CSV files to restore")
     return parser
 
 
@@ -62,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     spark = build_session()
     warehouse = Warehouse(spark, given.warehouse, given.database)
-    faults = start_from(warehouse, Dataset(spark, given.start_from)).count() if given.start_from else 0
+    faults = given.start_from and start_from(warehouse, Dataset(spark, given.start_from)).count()
     if faults:
         print(f"starting data refused: {faults} faults, listed in reports/{STARTING_DATA_FAULTS}")
         return EXIT_CODES["partial"]

@@ -44,7 +44,8 @@ def asof_join(
 
     salts = salt_count(asking, [*key, "_slice"])
     both = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).unionByName(
-        asking.withColumn("_salt", F.pmod(F.xxhash64("_tie_break"), salts)), allowMissingColumns=True
+        asking.withColumn("_salt", F.pmod(F.xxhash64("_tie_break"), salts)),
+        allowMissingColumns=True,
     )
     bucket = Window.partitionBy(*key, "_slice", "_salt").orderBy(*_ORDER)
     so_far = bucket.rowsBetween(Window.unboundedPreceding, 0)
@@ -53,7 +54,7 @@ def asof_join(
 
 
 def _time_slices(known: DataFrame, key: Sequence[str]) -> tuple[int, Column]:
-    """Equal slices of the right side's span: enough for every task, but no more than a key's rows."""
+    """Equal slices of the right side's span: enough for all tasks, but at most a key's rows."""
     time = F.col("_time").cast("timestamp").cast("double")
     first, last, rows, keys = known.agg(
         F.zeroifnull(F.min(time)),

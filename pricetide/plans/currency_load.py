@@ -74,7 +74,7 @@ class CurrencyLists:
         This fails if the snapshot does not load back, and so comes before the commit.
         """
         reported = warehouse.has_report(run_report)
-        if reported and (not self.last_run or self.last_run < _last_of(warehouse.read_report(run_report))):
+        if reported and self.last_run < _last_of(warehouse.read_report(run_report)):
             return
         rows = staged.where(F.col("run_id").isin(*self.last_run[1:]))
         warehouse.snapshot(name, schema).overwrite_checked(rows.to(StructType.fromDDL(schema)))
@@ -96,8 +96,10 @@ def listed_currencies(entries: DataFrame, stored: DataFrame) -> DataFrame:
         F.max_by(F.struct("name", "symbol", run.alias("named_in")), run).alias("last"),
         F.min(run).alias("first_run"),
     )
-    known = stored.select("code", "listed_since", F.struct("name", "symbol", "named_in").alias("old"))
-    last = F.when(F.col("old.named_in") > F.col("last.named_in"), F.col("old")).otherwise(F.col("last"))
+    old = F.struct("name", "symbol", "named_in").alias("old")
+    known = stored.select("code", "listed_since", old)
+    is_overtaken = F.col("old.named_in") > F.col("last.named_in")
+    last = F.when(is_overtaken, F.col("old")).otherwise(F.col("last"))
     is_from_a_run = F.isnull("old") | F.isnotnull("listed_since")
     since = F.when(is_from_a_run, F.least("listed_since", "first_run"))
     merged = listed.join(known, "code", "left").withColumns({"last": last, "listed_since": since})

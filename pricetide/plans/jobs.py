@@ -1,4 +1,4 @@
-"""The one entry point for the three production jobs, and for those that an operator runs by hand."""
+"""The one entry point for the three production jobs, and for those that are run by hand."""
 
 import logging
 from collections import Counter
@@ -123,7 +123,9 @@ def _currencies(warehouse: Warehouse, settings: JobSettings) -> tuple[bool, str]
 
 
 def _batch(warehouse: Warehouse, settings: JobSettings) -> tuple[bool, str]:
-    judged = load_folder(warehouse, settings.changes, settings.files, settings.rules, settings.parts)
+    judged = load_folder(
+        warehouse, settings.changes, settings.files, settings.rules, settings.parts
+    )
     tally = Counter(file.status for file in judged.outcomes)
     notes = [", ".join(f"{count} {status}" for status, count in tally.items()) or "no files"]
     notes += [f"{file.file_name}: {file.reason}" for file in judged.having(FAILED)]

@@ -161,7 +161,7 @@ def judge_feed(feed: ChangeFeed, mark: int, rules: LoadRules = DEFAULT_RULES) ->
     found = {row.file_name: FileSummary(**row.asDict()) for row in per_file}
     names = sorted(found) if feed.names is None else feed.names
     summaries = [found.get(name, FileSummary(name)) for name in names]
-    advance = _AcceptedVersions(rows) if rules.advance_on == AdvanceOn.ACCEPTED_ROWS else _any_version
+    advance = _any_version if rules.advance_on == AdvanceOn.ALL_ROWS else _AcceptedVersions(rows)
     return JudgedFeed(feed, rows, rules, _walk(summaries, feed.defects, mark, advance, rules))
 
 

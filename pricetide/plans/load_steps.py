@@ -98,7 +98,7 @@ def upsert_prices_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from the stored prices alone, create the two absent tables, and count each one's rows."""
+    """Start from the stored prices alone, create the two absent tables, and count all rows."""
     warehouse = Warehouse.fresh(spark)
     warehouse.prices.adopt(Dataset(spark, data_dir).path("item_prices"))
     sizes = []

@@ -1,6 +1,7 @@
 """The incremental price load: change files in, price table and checkpoint log out."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,7 +71,8 @@ def load_prices(
         if applied:
             accepted = judged.accepted().select(*PRICE_COLUMNS, *FEED_ORDER, "file_no")
             at_most = sum(file.row_count for file in applied)
-            stored = warehouse.prices.read(lambda scan: narrowed_to(scan, accepted, ["id"], at_most))
+            touched = partial(narrowed_to, incoming=accepted, key=["id"], incoming_rows=at_most)
+            stored = warehouse.prices.read(touched)
             changed = winning_rows(accepted, stored, ["file_no", "line_id"])
             warehouse.prices.upsert(changed.withColumn("load_no", load_no))
 

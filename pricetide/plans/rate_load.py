@@ -161,7 +161,9 @@ def _response_counts(currency_responses: DataFrame, rate_responses: DataFrame) -
     both = currency_responses.select("run_id").unionByName(
         rate_responses.select("run_id", "response_id"), allowMissingColumns=True
     )
-    counts = both.groupBy("run_id").agg(F.count("response_id").alias("responses"), F.count("*").alias("rows"))
+    counts = both.groupBy("run_id").agg(
+        F.count("response_id").alias("responses"), F.count("*").alias("rows")
+    )
     return counts.where("rows > responses").drop("rows")
 
 

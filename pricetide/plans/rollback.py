@@ -1,4 +1,4 @@
-"""Undoing a price load from one file on. The newer-version rule lets no replay take a price back."""
+"""Undoing a price load from one file on, since no replay can take a newer version back."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +20,16 @@ def undo_journal(warehouse: Warehouse) -> KeyedTable:
     """Each version that a file wrote, with the whole ``old`` row that it replaced, if any."""
     old = ", ".join(field.simpleString() for field in warehouse.prices.schema[1:])
     schema = f"id string, system_timestamp timestamp, file_name string, old struct<{old}>"
-    return warehouse.table("price_undo_journal", f"{schema}, undone boolean", ["id", "system_timestamp"])
+    key = ["id", "system_timestamp"]
+    return warehouse.table("price_undo_journal", f"{schema}, undone boolean", key)
 
 
 def keep_undo_journal(warehouse: Warehouse, judged: JudgedFeed, load_no: Column) -> None:
     """Note the writes that a load is about to make."""
     effects = row_effects(judged, warehouse.prices.read(), warehouse.prices.schema.names[1:])
     # A row that this same load wrote, from an earlier file, does not have its number yet.
-    old = F.col("old").withField("load_no", F.when(F.col("met_own"), load_no).otherwise(F.col("old.load_no")))
+    old_load_no = F.when(F.col("met_own"), load_no).otherwise(F.col("old.load_no"))
+    old = F.col("old").withField("load_no", old_load_no)
     writes = effects.where("change_type != 'refused'")
     undo_journal(warehouse).upsert(writes.withColumns({"old": old, "undone": F.lit(False)}))
 

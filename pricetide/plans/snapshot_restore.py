@@ -65,13 +65,15 @@ def _read(
     header = [*RUN_ORDER, *columns] if by_run else columns
     files = CsvFiles.parse(read_lines(spark, [source]), header, lambda uri: "snapshot")
     if by_run:
-        run = {"fetched_at": instant(F.col("fetched_at")), "run_id": F.col("run_id").try_cast("bigint")}
+        run_id = F.col("run_id").try_cast("bigint")
+        run = {"fetched_at": instant(F.col("fetched_at")), "run_id": run_id}
         unplaced = F.when(run["fetched_at"].isNull() | run["run_id"].isNull(), "unreadable_run")
     else:
         run = {"fetched_at": F.lit(None).cast("timestamp"), "run_id": F.lit(0).cast("bigint")}
         unplaced = F.lit(None)
     lost = (F.isnotnull(name) & value.isNull() for name, value in typed.items())
-    flags = {"defect": F.coalesce("defect", unplaced), "unreadable": reduce(or_, lost, F.lit(False))}
+    unreadable = reduce(or_, lost, F.lit(False))
+    flags = {"defect": F.coalesce("defect", unplaced), "unreadable": unreadable}
     rows = measured(files.rows.withColumns({**run, **typed, **flags}))
     defect = files.found.get("snapshot", BAD_HEADER) or rows.agg(F.min("defect")).first()[0]
     return rows.limit(0) if defect else rows, defect

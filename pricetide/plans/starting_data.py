@@ -38,7 +38,7 @@ def start_from(warehouse: Warehouse, data: Dataset) -> DataFrame:
 def broken_rules(
     prices: DataFrame, currencies: DataFrame, rates: DataFrame, known: DataFrame
 ) -> DataFrame:
-    """One row per ``table_name``, key (``key_1``, ``key_2``) and broken ``rule``, with ``row_count``.
+    """The ``row_count`` for each ``table_name``, key (``key_1``, ``key_2``) and broken ``rule``.
 
     The rules are 'repeated_key', 'null_value' in a column other than the symbol, and
     'unknown_code' for a rate whose base or target is none of the ``known`` currencies.

@@ -22,7 +22,8 @@ class Database:
         self.spark, self.name, self.location = spark, name, location
 
     def create_if_absent(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.location)}")
+        location = _quoted(self.location)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {location}")
 
     def write_buckets(self, rows: DataFrame, folder: str, key: Sequence[str], buckets: int) -> None:
         self.create_if_absent()

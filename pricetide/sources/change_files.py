@@ -56,7 +56,7 @@ class ChangeFolder:
     parts: bool = False
 
     def select(self, names: Sequence[str] = ()) -> dict[str, Entry]:
-        """The named files in the order given, or all in name order. Absent names are passed over."""
+        """The named files that exist, in the order given; or all files in name order."""
         found = {}
         for entry in filesystem.entries(self.spark, self.path):
             if self.parts and entry.is_folder and entry.name.startswith(_PARTS_PREFIX):
@@ -75,7 +75,7 @@ class ChangeFolder:
         return _feed(self._parsed(csv_files.read_lines(self.spark, paths)), files, list(files))
 
     def stream(self) -> DataFrame:
-        """The folder's lines as it grows. Files, and folders of parts, must be moved in complete."""
+        """The folder's lines as it grows. Files and folders of parts must be moved in complete."""
         return csv_files.stream_lines(self.spark, self.path)
 
     def feed_of(self, batch: DataFrame) -> ChangeFeed:
@@ -105,6 +105,6 @@ class ChangeFolder:
 
 def _feed(parsed: CsvFiles, expected: Mapping[str, Entry], names: Sequence[str]) -> ChangeFeed:
     """An expected file without any record has no header, unless its name kept Spark from it."""
-    absent = {name: HIDDEN_NAME if file.is_hidden else BAD_HEADER for name, file in expected.items()}
+    absent = {name: HIDDEN_NAME if expected[name].is_hidden else BAD_HEADER for name in expected}
     defects = {name: defect for name, defect in (absent | parsed.found).items() if defect}
     return ChangeFeed(parsed.rows.withColumnRenamed("record_no", "line_id"), names, defects)

@@ -116,8 +116,8 @@ def _placed(
             inside, count = ends_inside[inside], count + records[inside]
         earlier = rows_so_far.get(name, 0)
         for split, state in states.items():
-            places[split] = None if name is None else _Place(name, part, *state, count - inside, earlier)
-        if count and name is not None:
+            places[split] = _Place(name, part, *state, count - inside, earlier) if name else None
+        if count and name:
             found[name] = MALFORMED if inside else found.get(name)
             rows_so_far[name] = earlier + count - 1
     return places, found
@@ -136,7 +136,8 @@ def _records(lines: DataFrame, places: Mapping[int, _Place | None]) -> DataFrame
     cut = [key for key, at in places.items() if at and (at.begins_inside or at.ends_inside)]
     if not cut:
         return whole
-    in_order = F.sort_array(F.collect_list(F.struct("start", F.col("text").cast("string").alias("text"))))
+    piece = F.struct("start", F.col("text").cast("string").alias("text"))
+    in_order = F.sort_array(F.collect_list(piece))
     rejoined = (
         lines.where(f"split IN ({', '.join(f'{key}L' for key in cut)})")
         .mapInArrow(assemble, _PIECES)
@@ -151,7 +152,8 @@ def _located(scan: DataFrame) -> DataFrame:
     return scan.selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS start",
-        "xxhash64(_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length) AS split",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start, _metadata.file_block_length)"
+        " AS split",
         "value AS text",
     )
 
@@ -210,7 +212,7 @@ def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pieces(runs: Iterable[pa.RecordBatch], place: _Place) -> Iterator[pa.RecordBatch]:
-    """A split's records. The first and the last may be pieces of one, and are then not ``whole``."""
+    """A split's records. The first and the last may be mere pieces, and are then not ``whole``."""
 
     def joined(lines: list[pa.Array], stops: np.ndarray, numbers: np.ndarray, whole: np.ndarray):
         grouped = pa.ListArray.from_arrays(np.append(0, stops), pa.concat_arrays(lines))
@@ -234,7 +236,8 @@ def _pieces(runs: Iterable[pa.RecordBatch], place: _Place) -> Iterator[pa.Record
         inside, count = after[-1], numbers[-1]
         if len(lasts):
             stops, numbers = lasts + 1 + sum(map(len, unfinished)), numbers[lasts]
-            pieces = joined([*unfinished, run["text"]], stops, numbers, numbers > place.records_before)
+            whole = numbers > place.records_before
+            pieces = joined([*unfinished, run["text"]], stops, numbers, whole)
             yield pieces.filter(~empty[lasts])
             unfinished = [run["text"][lasts[-1] + 1 :]]
         else:

@@ -27,7 +27,8 @@ def read_responses(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     parsed = with_parsed(
         lines.select("value", name.alias("file_name")), {"line": F.from_json("value", _LINE)}
     )
-    typed = parsed.select("file_name", "line.*").withColumn("fetched_at", instant(F.col("fetched_at")))
+    fetched_at = instant(F.col("fetched_at"))
+    typed = parsed.select("file_name", "line.*").withColumn("fetched_at", fetched_at)
     incomplete = (
         F.isnull("run_id")
         | F.isnull("fetched_at")

@@ -42,7 +42,8 @@ class _ParquetTable(VersionedFolder):
 
     def _write(self, rows: DataFrame, label: str) -> None:
         rows = rows.to(self.schema)
-        writer = rows.hint("rebalance", self.day).write.partitionBy(self.day) if self.day else rows.write
+        by_day = [self.day] if self.day else []
+        writer = (rows.hint("rebalance", self.day) if by_day else rows).write.partitionBy(*by_day)
         writer.parquet(self._next_folder(label))
 
     def _location(self, version: Version) -> str:

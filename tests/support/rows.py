@@ -96,7 +96,7 @@ def ordered(rows: Iterable[tuple]) -> list[tuple]:
 def write_csv(
     path: Path, rows: Iterable[dict], header: Sequence[str] = PRICE_COLUMNS, ending: str = "\n"
 ) -> None:
-    """A change file that quotes a field only if it has a comma or line break or starts with a quote."""
+    """A change file. A field is quoted only for a comma, a line break or a leading quote."""
 
     def written(field: str | None) -> str:
         needs_quotes = re.search('^"|[,\r\n]', field or "")

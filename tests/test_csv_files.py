@@ -55,7 +55,9 @@ def test_several_tasks_read_one_plain_file_in_a_batch_and_in_the_stream(
 
 
 @pytest.mark.parametrize("split_bytes", [500, 1 << 27])
-def test_an_unclosed_quote_fails_its_file_and_gathers_nothing(spark, tmp_path, configure, split_bytes):
+def test_an_unclosed_quote_fails_its_file_and_gathers_nothing(
+    spark, tmp_path, configure, split_bytes
+):
     configure(SPLIT_BYTES, split_bytes)
     write_csv(tmp_path / "a.csv", [change(n, n) for n in range(20)])
     (tmp_path / "a.csv").write_text((tmp_path / "a.csv").read_text().replace("item 2", '"item 2'))

@@ -32,10 +32,14 @@ RATE_HEADER = ",".join(RATE_COLUMNS)
 def test_the_archive_takes_each_readable_file_once_and_can_be_replayed(spark, warehouse, tmp_path):
     path = tmp_path / "changes"
     folder = ChangeFolder(spark, str(path))
-    write_csv(path / "a.txt", [change(1, 1, item=" a\r\nb "), change(1, 1, updated_at="", price="?")])
+    write_csv(
+        path / "a.txt", [change(1, 1, item=" a\r\nb "), change(1, 1, updated_at="", price="?")]
+    )
     write_csv(path / "b.csv", [change(2, 2)], header=["wrong"])
     write_csv(path / "below" / "c.csv", [change(3, 3)])
-    assert change_archive.archive_changes(warehouse, folder) == {"a.txt": None, "b.csv": "bad_header"}
+    assert change_archive.archive_changes(warehouse, folder) == {
+        "a.txt": None, "b.csv": "bad_header"
+    }
     (outcome,) = run_jobs(warehouse, JobSettings(changes=folder.path), "archive")
     assert (outcome.status, outcome.detail) == ("partial", "1 new files; b.csv: bad_header")
 
@@ -71,7 +75,9 @@ def test_the_currency_job_runs_from_json_files_and_sets_unreadable_ones_aside(wa
     assert outcome.status == "partial" and set(outcome.detail.split("; ")[1:]) == faults
     assert fetch(warehouse.rates.read(), *RATE_COLUMNS) == [("A", "B", 2)]
 
-    land("cut.json", listed, response(1, "A", 0, "other"), *[response(2, "B", 0, "", status=None)] * 2)
+    land("cut.json", listed, response(1, "A", 0, "other"), *[
+        response(2, "B", 0, "", status=None)
+    ] * 2)
     backdate(folder / "cut.json", days=30)
     store = ResponseStore(warehouse)
     assert store.ingest(str(folder)).keys() == {"cut.json", "thin.json", "_hidden.json"}

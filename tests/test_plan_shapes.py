@@ -92,7 +92,9 @@ def test_a_table_with_an_overlay_is_read_without_a_shuffle(spark, warehouse, con
     for read in (rows, spark.table(reopened.prices.view_name)):
         text = plan(read, capsys)
         assert "LeftAnti" in text and "Exchange" not in text
-        assert fetch(read.where("price != 10"), "id", "price") == [(uid(7), 2)] and read.count() == 50
+        assert fetch(
+            read.where("price != 10"), "id", "price"
+        ) == [(uid(7), 2)] and read.count() == 50
 
     wanted = frame(spark, PRICES, [stored_price(7)])
     narrow = reopened.prices.read(lambda scan: narrowed_to(scan, wanted, ["id"], 1))
@@ -136,4 +138,6 @@ def test_only_the_pairs_of_retried_bases_are_shuffled(spark, data_root, capsys):
 def test_the_asof_join_shuffles_the_changes_once(spark, data_root, capsys):
     text = plan(valuation.prices_at_historic_rates(spark, str(data_root / "sf0.001")), capsys)
     exchanged = re.findall(r"\) Exchange\nInput .*", text)
-    assert sum("_left" in columns for columns in exchanged) == text.count("price_changes.parquet") == 1
+    assert sum(
+        "_left" in columns for columns in exchanged
+    ) == text.count("price_changes.parquet") == 1

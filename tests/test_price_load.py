@@ -225,7 +225,9 @@ def test_a_name_that_spark_cannot_read_fails_with_a_reason(warehouse, tmp_path,
 
 def test_the_sample_as_plain_crlf_files_equals_loading_them_in_turn(warehouse, data_dir, tmp_path):
     files, table, rules = {}, {}, LoadRules(OnBadData.SET_ASIDE_FILE)
-    for row in sorted(read_table(data_dir, "price_changes"), key=itemgetter("file_name", "line_id")):
+    for row in sorted(
+        read_table(data_dir, "price_changes"), key=itemgetter("file_name", "line_id")
+    ):
         files.setdefault(row["file_name"], []).append(row)
     for name, rows in files.items():
         write_csv(tmp_path / "changes" / name, rows, ending="\r\n")

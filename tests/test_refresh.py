@@ -121,7 +121,9 @@ def test_a_rerun_parses_only_new_and_grown_runs_and_keeps_them_in_time(spark, wa
 @pytest.mark.parametrize("name", [currency_load.CURRENCY_SNAPSHOT, rate_load.RATE_SNAPSHOT])
 def test_a_snapshot_that_does_not_load_back_stops_its_commit(spark, warehouse, monkeypatch, name):
     read = CsvSnapshot.read
-    monkeypatch.setattr(CsvSnapshot, "read", lambda self: read(self).limit(0 if self.path.endswith(name) else 99))
+    monkeypatch.setattr(
+        CsvSnapshot, "read", lambda self: read(self).limit(0 if self.path.endswith(name) else 99)
+    )
     with pytest.raises(OSError, match="too few"):
         refresh_currencies_and_rates(warehouse, *inputs(spark))
     assert warehouse.rates.read().isEmpty()
