@@ -10,10 +10,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 # On each side, a statistic's ramps begin where this share of the positives lies beyond, and end
-# where this share of the unlabelled does, but no nearer than a few times the positives' spread.
-# The knots divide the way between.
-_POSITIVE_TAIL, _UNLABELLED_TAIL, _SHORTEST_WAY = 0.1, 0.002, 4
+# where this share of the unlabelled does. The knots divide the way between.
+_POSITIVE_TAIL, _UNLABELLED_TAIL = 0.1, 0.002
 _KNOTS = np.array([0, 0.15, 0.4, 1])
+# That way is at least a few times the positives' spread, and a notable difference in a share.
+_SPREADS, _NOTABLE_DIFFERENCE = 4, 0.2
 _STEPS, _LEARNING_RATE = 400, 0.1
 # The weights' Gaussian prior. It counts for less the more positives there are.
 _WEIGHT_VARIANCE = 9.0
@@ -46,7 +47,8 @@ class RampModel:
             for rows, tail in ((positives, _POSITIVE_TAIL), (unlabelled, _UNLABELLED_TAIL))
         )
         outward = np.array([-1, 1])[:, None, None]
-        way = np.maximum((outer - inner) * outward, _SHORTEST_WAY * (inner[1] - inner[0]))
+        shortest = np.maximum(_SPREADS * (inner[1] - inner[0]), _NOTABLE_DIFFERENCE)
+        way = np.maximum((outer - inner) * outward, shortest)
         knots = inner + outward * way * _KNOTS[:, None]
         begin, end = knots[:, :-1], knots[:, 1:]
         wide = np.abs(end - begin) > 1e-9

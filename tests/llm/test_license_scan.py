@@ -20,7 +20,7 @@ TAG = "SPDX-License-Identifier:"
         ("mit", "mit", 1.0),
         ("mit or gpl-3.0+ and agpl-3.0", "mit gpl-3.0+ agpl-3.0 and or", 1.0),
         ("(mit or gpl-3.0) and agpl-3.0 */", "mit gpl-3.0 or agpl-3.0 and", 0.3),
-        ("mit and gpl-2.0 with classpath-exception", "mit gpl-2.0 classpath-exception with and", 0.6),
+        ("mit and gpl-2.0 with font-exception", "mit gpl-2.0 font-exception with and", 0.6),
         ("cc-by-nc-sa-4.0 or licenseref-own. see below", "cc-by-nc-sa-4.0 licenseref-own or", 0.5),
         ("(" * 5000 + "isc" + ")" * 5000, "isc", 1.0),
     ],

@@ -13,7 +13,7 @@ from pricetide.llm.cutting_stock import cutting_plan, relaxed_plan
 from tests.llm.brute_force import document_ids
 from tests.llm.corpora import documents, keeps_clashes, with_clashes
 from tests.llm.test_byte_bpe import PIECES
-from tests.support.rows import fetch, frame, ordered
+from tests.support.rows import frame, ordered
 
 LENGTHS = "doc_id long, start long, length long"
 
