@@ -30,6 +30,7 @@ from pricetide.llm.bloom import BlockedBloomFilter
 from pricetide.llm.components import smallest_reachable
 from pricetide.llm.shingles import RarityOrder, Shingles
 from pricetide.llm.signature_tree import similar_groups
+from pricetide.operators.components import connected_components
 from pricetide.operators.skew import lookup_join
 from pricetide.sources.scratch import measured, measured_after
 
@@ -101,7 +102,7 @@ class JaccardJoin:
         neighbours = _each_slice(crowded).where("slice > 0").selectExpr(
             *_SLICE, "branch AS other_branch", "slice - 1 AS other_slice"
         )
-        early = measured(smallest_reachable(self._traverse(texts, members, crowded, neighbours)))
+        early = measured(connected_components(self._traverse(texts, members, crowded, neighbours)))
         members = measured(self._settled(members, early))
         branches = measured(self._summaries(members))
         pairs = self._slice_pairs(members, branches)
