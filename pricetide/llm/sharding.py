@@ -1,15 +1,19 @@
 """Placing rows in shards by a weighted hash tree of regions, racks and shards.
 
-At each level every child draws ``ln(u) / weight`` from a hash ``u`` of its name and the row's key,
-and the row descends to the highest draw, as in CRUSH (Weil et al., 2006). A child thus wins in
+At each level every child draws ``-ln(u) / weight`` from a hash ``u`` of its name and the row's key,
+and the row descends to the lowest draw, as in CRUSH (Weil et al., 2006). A child thus wins in
 proportion to its weight, and its draws do not depend on its siblings. When weights change, a row
 leaves its branch only for, or from, a subtree whose weight changed.
+
+A shard may be vacant. A row then takes the path to a shard in service on which it loses least
+against the winning draws. Those losses are independent exponential draws for all shards (Maddison
+et al., 2014), so shares stay proportional, and filling a vacancy takes rows only into that shard.
 """
 
 import json
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from pricetide.llm.batches import carry
 from pricetide.llm.numbering import numbered
 
-_CHILDREN = "array<array<struct<name: string, weight: double, number: int>>>"
+_CHILD = "struct<name: string, weight: double, number: int, shards: int, vacant: int>"
 
 
 class Shard(NamedTuple):
@@ -26,6 +30,7 @@ class Shard(NamedTuple):
     rack: str
     number: int
     weight: float = 1.0
+    vacant: bool = False
 
 
 class ShardTree:
@@ -33,52 +38,82 @@ class ShardTree:
 
     def __init__(self, shards: Iterable[Shard]):
         self.shards = list(shards)
-        if not self.shards or len({shard.number for shard in self.shards}) < len(self.shards):
-            raise ValueError("a tree needs at least one shard, and no number twice")
+        if all(shard.vacant for shard in self.shards):
+            raise ValueError("a tree needs a shard in service")
+        if len({shard.number for shard in self.shards}) < len(self.shards):
+            raise ValueError("two shards have the same number")
         if not all(0 < shard.weight < math.inf for shard in self.shards):
             raise ValueError("weights must be positive")
 
     @classmethod
     def regular(cls, count: int, per_rack: int = 2, racks_per_region: int = 2) -> "ShardTree":
-        """Equal shards that fill one rack after the other.
+        """Equal shards that fill one rack after the other. The last region's rest is vacant.
 
-        If all regions are full, one more shard opens a region and takes rows only into itself.
-        Otherwise it draws rows into its own region, and no other region gains any.
+        One more shard fills a vacancy or opens a region, so it takes rows only into itself.
         """
-        racks = [number // per_rack for number in range(count)]
+        per_region = per_rack * racks_per_region
         return cls(
-            Shard(f"region-{rack // racks_per_region}", f"rack-{rack}", number)
-            for number, rack in enumerate(racks)
+            Shard(f"region-{n // per_region}", f"rack-{n // per_rack}", n, vacant=n >= count)
+            for n in range(math.ceil(count / per_region) * per_region)
         )
 
     def locate(self, key: Column) -> Column:
         """The number of the shard for a key. Null is a key like any other."""
-        node = F.lit(0)
-        for children in self._levels():
-            node = _winner(F.from_json(F.lit(json.dumps(children)), _CHILDREN)[node], key)
-        return node
+        paths = F.array(F.struct(F.lit(0.0).alias("loss"), F.lit(0).alias("number")))
+        for level in self._levels():
+            children = F.from_json(F.lit(json.dumps(level)), f"array<array<{_CHILD}>>")
+            paths = _once(_descended(paths, children, key), _still_possible)
+        return F.array_min(paths)["number"]
 
     def _levels(self) -> Iterable[list[list[dict]]]:
         """For each level, the children of each node above. Inner nodes are numbered by place."""
         parents = [()]
         for depth in (1, 2, 3):
-            weights, children = Counter(), defaultdict(list)
+            below, children = defaultdict(list), defaultdict(list)
             for shard in self.shards:
-                weights[shard[:depth]] += shard.weight
-            for place, (path, weight) in enumerate(weights.items()):
-                number = path[-1] if depth == 3 else place
-                name = "/".join(map(str, path))
-                children[path[:-1]].append({"name": name, "weight": weight, "number": number})
+                below[shard[:depth]].append(shard)
+            for place, (path, shards) in enumerate(below.items()):
+                children[path[:-1]].append(
+                    {
+                        "name": "/".join(map(str, path)),
+                        "weight": sum(shard.weight for shard in shards),
+                        "number": path[-1] if depth == 3 else place,
+                        "shards": len(shards),
+                        "vacant": sum(shard.vacant for shard in shards),
+                    }
+                )
             yield [children[parent] for parent in parents]
-            parents = list(weights)
+            parents = list(below)
+
 
+def _descended(paths: Column, children: Column, key: Column) -> Column:
+    """Extend each path by each child, adding how far that child's draw is behind the winner's."""
 
-def _winner(children: Column, key: Column) -> Column:
     def drawn(child: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(child["name"], key), 12) + 0.5) / 2.0**52
-        return F.struct(F.ln(uniform) / child["weight"], child["number"].alias("number"))
+        kept = (child[name].alias(name) for name in ("number", "shards", "vacant"))
+        return F.struct((-F.ln(uniform) / child["weight"]).alias("loss"), *kept)
+
+    def extended(path: Column) -> Column:
+        def behind_winner(draws: Column) -> Column:
+            offset = path["loss"] - draws[0]["loss"]
+            return F.transform(draws, lambda draw: draw.withField("loss", draw["loss"] + offset))
+
+        return _once(F.sort_array(F.transform(children[path["number"]], drawn)), behind_winner)
+
+    return F.flatten(F.transform(paths, extended))
+
+
+def _still_possible(paths: Column) -> Column:
+    """Below a node without vacancies nothing more is lost, so only the best such path can win."""
+    full = F.filter(paths, lambda path: path["vacant"] == 0)
+    partly = F.filter(paths, lambda path: path["vacant"].between(1, path["shards"] - 1))
+    return F.concat(F.slice(F.sort_array(full), 1, 1), partly)
+
 
-    return F.array_max(F.transform(children, drawn))["number"]
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed a single time however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
 
 
 def assign_shards(

@@ -22,10 +22,12 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
     assert counts == {s.number: pytest.approx(KEYS * s.weight / 10, rel=0.05) for s in shards}
 
 
-def test_a_shard_in_a_new_region_takes_its_share_only_into_itself(spark):
-    trees = ShardTree.regular(8), ShardTree.regular(9)
-    moved = [new for old, new in placements(spark, *trees) if old != new]
-    assert set(moved) == {8} and len(moved) == pytest.approx(KEYS / 9, rel=0.05)
+def test_one_more_shard_takes_its_fair_share_and_only_into_itself(spark):
+    rows = placements(spark, *(ShardTree.regular(count) for count in range(7, 12)))
+    for step, added in enumerate(range(7, 11)):
+        assert {row[step + 1] for row in rows if row[step] != row[step + 1]} == {added}
+        fair = pytest.approx(KEYS / (added + 1), rel=0.06)
+        assert Counter(row[step + 1] for row in rows) == dict.fromkeys(range(added + 1), fair)
 
 
 def test_a_heavier_shard_moves_rows_only_towards_itself(spark):
