@@ -16,8 +16,11 @@ A branch too large for one task is first linked up slice by slice. What that con
 and never compared with itself again, so a huge group of copies costs time linear in its size.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,7 @@ from pricetide.llm.batches import Columns, map_groups, map_texts, map_values
 from pricetide.llm.bloom import BlockedBloomFilter
 from pricetide.llm.components import smallest_reachable
 from pricetide.llm.shingles import RarityOrder, Shingles
-from pricetide.llm.signature_tree import similar_groups
+from pricetide.llm.signature_tree import similar_groups, similar_weights
 from pricetide.operators.components import connected_components
 from pricetide.operators.skew import lookup_join
 from pricetide.sources.scratch import measured, measured_after
@@ -41,10 +44,23 @@ _DOCUMENT_WEIGHT = 256
 _SLICE = ["branch", "slice"]
 _GATHERED = (
     "branch long, slice long, links array<struct<a: long, b: long>>,"
-    " ids array<long>, sizes array<long>, shingles binary"
+    " ids array<long>, copies array<long>, sizes array<long>, shingles binary"
 )
 
 
+class _Tile(NamedTuple):
+    """The sets of one slice, or of two on different ``sides``. Each stands for its ``copies``."""
+
+    ids: np.ndarray
+    copies: np.ndarray
+    tokens: np.ndarray
+    bounds: np.ndarray
+    sides: np.ndarray | None = None
+
+
+Comparison = Callable[[Fraction, _Tile], Columns]
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words``-word shingles reach a Jaccard ``threshold``.
@@ -77,36 +93,57 @@ class JaccardJoin:
     def keep_one_per_group(self, docs: DataFrame) -> DataFrame:
         """The rows, unchanged, except for those linked to a smaller id and for repeats of a row."""
         linked = self.linked(docs)
-        maybe_linked, alone = BlockedBloomFilter(
-            linked.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType)), ["doc_id"]
-        ).split(docs.where(F.isnotnull("doc_id")))
-        followers = linked.where("doc_id != component_id").select("doc_id")
-        leaders = maybe_linked.join(followers, "doc_id", "left_anti")
+        followers = linked.where("doc_id != component_id")
+        leaders, alone = _without(docs.where(F.isnotnull("doc_id")), followers, among=linked)
         kept = alone.unionByName(leaders.dropDuplicates(["doc_id", "text"]))
         return kept.unionByName(docs.where(F.isnull("doc_id")))
 
     def linked(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``component_id`` of the documents that have a link, as a stored table."""
-        texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
         return measured_after(
-            lambda: smallest_reachable(self._links(texts)).toDF("doc_id", "component_id")
+            lambda: smallest_reachable(self._links(_texts(docs))).toDF("doc_id", "component_id")
         )
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """Each row's ``doc_id``, which must be unique, and its number of direct links, ``n_links``.
+
+        Equal sets are compared once, through a representative. But no other link can be skipped
+        here, so a group of different near copies costs time quadratic in its size.
+        """
+        counts = measured_after(lambda: self._link_counts(_texts(docs)))
+        return docs.select("doc_id").join(counts, "doc_id", "left").fillna({"n_links": 0})
+
     def _links(self, texts: DataFrame) -> DataFrame:
         members = measured(_branches(measured(self._candidates(texts))))
         branches = measured(self._summaries(members))
         crowded = branches.where("slices > 1")
         if crowded.isEmpty():
-            return self._traverse(texts, members, branches, self._slice_pairs(members, branches))
+            return self._traverse(texts, members, branches, _spanning_links)
 
         neighbours = _each_slice(crowded).where("slice > 0").selectExpr(
             *_SLICE, "branch AS other_branch", "slice - 1 AS other_slice"
         )
-        early = measured(connected_components(self._traverse(texts, members, crowded, neighbours)))
+        early = self._traverse(texts, members, crowded, _spanning_links, neighbours)
+        early = measured(connected_components(early))
         members = measured(self._settled(members, early))
         branches = measured(self._summaries(members))
-        pairs = self._slice_pairs(members, branches)
-        return self._traverse(texts, members, branches, pairs).union(early)
+        return self._traverse(texts, members, branches, _spanning_links).union(early)
+
+    def _link_counts(self, texts: DataFrame) -> DataFrame:
+        packed = F.nullif(map_values("text", self._packed_sets, "binary"), F.lit(b""))
+        digests = measured(texts.select("doc_id", F.md5(packed).alias("digest"))).dropna()
+        classes = measured(
+            digests.groupBy("digest").agg(F.min("doc_id").alias("a"), F.count("*").alias("copies"))
+        )
+        copies = measured(lookup_join(digests, classes, ["digest"], "doc_id"))
+        followers = copies.where("doc_id != a")
+        distinct = DataFrame.unionByName(*_without(texts, followers, among=followers))
+        members = _branches(measured(self._candidates(distinct))).drop("copies")
+        members = measured(members.join(copies.select("doc_id", "copies"), "doc_id"))
+        found = self._traverse(texts, members, measured(self._summaries(members)), _link_weights)
+        return copies.join(found.groupBy("a").agg(F.sum("b").alias("b")), "a", "left").select(
+            "doc_id", (F.zeroifnull("b") + F.col("copies") - 1).alias("n_links")
+        )
 
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return Shingles(texts, self.shingle_words).sets()
@@ -216,15 +253,21 @@ class JaccardJoin:
         )
 
     def _traverse(
-        self, texts: DataFrame, members: DataFrame, branches: DataFrame, pairs: DataFrame
+        self,
+        texts: DataFrame,
+        members: DataFrame,
+        branches: DataFrame,
+        compare: Comparison,
+        pairs: DataFrame | None = None,
     ) -> DataFrame:
-        """Links ``(a, b)`` that span what is similar within these branches' slices and pairs."""
+        """What ``compare`` finds in the branches' slices, and in these or all possible pairs."""
+        pairs = self._slice_pairs(members, branches) if pairs is None else pairs
         both = F.array(F.struct(*_SLICE), F.expr("struct(other_branch branch, other_slice slice)"))
         ends = measured(pairs.select(both.alias("pair"), F.inline(both)))
         paired = ends.select("branch", F.lit(True).alias("paired")).distinct()
         plans = branches.select("branch", "slices", "settled").join(paired, "branch", "left")
         places = measured(
-            lookup_join(members.select("doc_id", "branch"), plans, ["branch"], "doc_id")
+            lookup_join(members.select("doc_id", "copies", "branch"), plans, ["branch"], "doc_id")
             .withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
             .drop("slices")
         )
@@ -232,33 +275,67 @@ class JaccardJoin:
         sets = lookup_join(wanted, places, ["doc_id"], "text").withColumn(
             "shingles", map_values("text", self._packed_sets, "binary")
         )
-        slices = measured(map_groups(sets.drop("text"), _SLICE, self._gather, _GATHERED))
+        compare = partial(compare, self.threshold)
+        gather, across = partial(_gather, compare), partial(_across, compare)
+        slices = measured(map_groups(sets.drop("text"), _SLICE, gather, _GATHERED))
         sides = ends.join(slices.where("shingles IS NOT NULL").drop("links"), _SLICE)
-        between = map_groups(sides, ["pair"], self._links_between, "a long, b long")
-        return slices.select(F.inline("links")).union(between)
-
-    def _gather(self, rows: pa.Table) -> Columns:
-        """One slice as one row: its inner links and, if it has partners, its compressed sets."""
-        head = rows.drop_columns("shingles").slice(0, 1).to_pylist()[0]
-        ids, (tokens, bounds) = rows["doc_id"].to_numpy(), ragged(rows["shingles"], np.uint64)
-        gathered = dict.fromkeys(("links", "ids", "sizes", "shingles")) | head
-        if len(ids) > 1 and not head["settled"]:
-            links = _spanning(ids, similar_groups(tokens, bounds, self.threshold))
-            gathered["links"] = list(zip(links["a"], links["b"]))
-        if head["paired"]:
-            packed = pa.compress(tokens, "zstd", asbytes=True)
-            gathered |= {"ids": ids, "sizes": np.diff(bounds), "shingles": packed}
-        return {name: [value] for name, value in gathered.items()}
-
-    def _links_between(self, sides: pa.Table) -> Columns:
-        ids, sizes = (sides[name].to_numpy() for name in ("ids", "sizes"))
-        tokens = [
-            np.frombuffer(pa.decompress(packed.as_buffer(), 8 * own.sum(), "zstd"), np.uint64)
-            for packed, own in zip(sides["shingles"], sizes)
-        ]
-        bounds, is_second = bounds_of(np.concatenate(sizes)), owners(list(map(len, ids))) == 1
-        roots = similar_groups(np.concatenate(tokens), bounds, self.threshold, is_second)
-        return _spanning(np.concatenate(ids), roots)
+        return slices.select(F.inline("links")).union(
+            map_groups(sides, ["pair"], across, "a long, b long")
+        )
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
+
+
+def _without(docs: DataFrame, dropped: DataFrame, among: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is not ``dropped``: those that may be ``among`` some ids, and the others.
+
+    Only the former are shuffled.
+    """
+    ids = among.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    possible, others = BlockedBloomFilter(ids, ["doc_id"]).split(docs)
+    return possible.join(dropped.select("doc_id"), "doc_id", "left_anti"), others
+
+
+def _gather(compare: Callable[[_Tile], Columns], rows: pa.Table) -> Columns:
+    """One slice as one row: its inner links and, if it has partners, its compressed sets."""
+    head = rows.select([*_SLICE, "settled", "paired"]).slice(0, 1).to_pylist()[0]
+    ids, copies = rows["doc_id"].to_numpy(), rows["copies"].to_numpy()
+    tokens, bounds = ragged(rows["shingles"], np.uint64)
+    gathered = dict.fromkeys(("links", "ids", "copies", "sizes", "shingles")) | head
+    if len(ids) > 1 and not head["settled"]:
+        links = compare(_Tile(ids, copies, tokens, bounds))
+        gathered["links"] = list(zip(links["a"], links["b"]))
+    if head["paired"]:
+        packed = pa.compress(tokens, "zstd", asbytes=True)
+        gathered |= {"ids": ids, "copies": copies, "sizes": np.diff(bounds), "shingles": packed}
+    return {name: [value] for name, value in gathered.items()}
+
+
+def _across(compare: Callable[[_Tile], Columns], slices: pa.Table) -> Columns:
+    ids, copies, sizes = (slices[name].to_numpy() for name in ("ids", "copies", "sizes"))
+    tokens = [
+        np.frombuffer(pa.decompress(packed.as_buffer(), 8 * own.sum(), "zstd"), np.uint64)
+        for packed, own in zip(slices["shingles"], sizes)
+    ]
+    bounds, sides = bounds_of(np.concatenate(sizes)), owners(list(map(len, ids))) == 1
+    return compare(_Tile(*map(np.concatenate, (ids, copies, tokens)), bounds, sides))
+
+
+def _spanning_links(threshold: Fraction, tile: _Tile) -> Columns:
+    """A link from each member ``a`` of a group of several to the group's smallest id ``b``."""
+    roots = similar_groups(tile.tokens, tile.bounds, threshold, tile.sides)
+    smallest = tile.ids.copy()
+    np.minimum.at(smallest, roots, tile.ids)
+    linked = np.bincount(roots)[roots] > 1
+    return {"a": tile.ids[linked], "b": smallest[roots[linked]]}
+
+
+def _link_weights(threshold: Fraction, tile: _Tile) -> Columns:
+    """Each document ``a`` that has links here, and how many documents ``b`` they lead to."""
+    totals = similar_weights(tile.tokens, tile.bounds, threshold, tile.sides, tile.copies)
+    return {"a": tile.ids[totals > 0], "b": totals[totals > 0]}
 
 
 def _branches(candidates: DataFrame) -> DataFrame:
@@ -271,18 +348,14 @@ def _branches(candidates: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "token"))["token"].alias("branch"))
     )
     return candidates.join(homes, "doc_id", "left").withColumns(
-        {"branch": F.coalesce("branch", F.array_max("tokens")), "settled": F.lit(False)}
+        {
+            "branch": F.coalesce("branch", F.array_max("tokens")),
+            "settled": F.lit(False),
+            "copies": F.lit(1).cast("bigint"),
+        }
     )
 
 
 def _each_slice(branches: DataFrame, prefix: str = "") -> DataFrame:
     numbers = F.sequence(F.lit(0), F.col(f"{prefix}slices") - 1)
     return branches.withColumn(f"{prefix}slice", F.explode(numbers))
-
-
-def _spanning(ids: np.ndarray, roots: np.ndarray) -> Columns:
-    """A link from each member of a group of several to the group's smallest id."""
-    smallest = ids.copy()
-    np.minimum.at(smallest, roots, ids)
-    linked = np.bincount(roots)[roots] > 1
-    return {"a": ids[linked], "b": smallest[roots[linked]]}

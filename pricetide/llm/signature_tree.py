@@ -48,18 +48,43 @@ def similar_groups(
 
     With boolean ``sides``, only sets on different sides are compared.
     """
+    roots = np.arange(len(bounds) - 1)
+    for left, right in _links(tokens, bounds, threshold, sides, roots):
+        unite(roots, left, right)
+    return roots
+
+
+def similar_weights(
+    tokens: np.ndarray,
+    bounds: np.ndarray,
+    threshold: Fraction,
+    sides: np.ndarray | None,
+    weights: np.ndarray,
+) -> np.ndarray:
+    """For each set, the sum of the weights of all others that it links with directly."""
+    totals = np.zeros_like(weights)
+    for left, right in _links(tokens, bounds, threshold, sides, np.arange(len(weights))):
+        np.add.at(totals, left, weights[right])
+        np.add.at(totals, right, weights[left])
+    return totals
+
+
+def _links(
+    tokens: np.ndarray,
+    bounds: np.ndarray,
+    threshold: Fraction,
+    sides: np.ndarray | None,
+    roots: np.ndarray,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     sizes = np.diff(bounds)
     bitmaps = _bitmaps(tokens, sizes)
     # Sets with the same smallest token tend to be alike, so they become neighbouring leaves.
     order = np.lexsort((sizes, tokens[bounds[:-1]]))
     parts = [order] if sides is None else [order[sides[order]], order[~sides[order]]]
     height = next(h for h in range(64) if FAN_OUT**h >= max(map(len, parts)))
-    roots = np.arange(len(sizes))
     if all(map(len, parts)):
         trees = [SignatureTree(bitmaps, sizes, part, height) for part in parts]
-        for left, right in similar_pairs(trees[0], trees[-1], threshold, roots):
-            unite(roots, left, right)
-    return roots
+        yield from similar_pairs(trees[0], trees[-1], threshold, roots)
 
 
 def similar_pairs(

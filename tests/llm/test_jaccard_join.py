@@ -83,6 +83,16 @@ def test_components_equal_those_of_all_pairs(spark, join):
     ]
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    sets = [shingles_of(text, 5) for text in families()]
+    expected = [
+        sum(5 * len(one & other) >= 4 * len(one | other) for other in sets) - 1 if one else 0
+        for one in sets
+    ]
+    counts = JaccardJoin(slice_weight=12_000).link_counts(documents(spark, families()))
+    assert fetch(counts) == list(enumerate(expected))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long = " ".join(map(str, range(300_000)))
     rows = [(9, long), (4, f"{long} more"), (5, "twice"), (5, "twice"), (6, "other"), (7, None)]
