@@ -39,29 +39,30 @@ def roll_back(warehouse: Warehouse, first_file: str, load_name: str = PRICE_LOAD
 
     Returns one row per id that those files wrote: the row as restored, the ``action`` ('restore'
     or 'delete'), the number of ``undone_writes``, and the restored ``mark``. The mark is set back
-    first, so it is never ahead of the prices; after a crash, run the rollback again.
+    first, so it is never ahead of the prices; after a crash, run the rollback again. A row that
+    an upload or a backfill has replaced since is left alone.
     """
     log, journal = CheckpointLog(warehouse.checkpoints, load_name), undo_journal(warehouse)
     head = log.open()
     mark = _mark_before(log, first_file)
     is_undone = F.col("file_name") >= first_file
-    writes = journal.read().where(is_undone & ~F.col("undone"))
+    is_from_undone = (is_undone & F.isnotnull("load_no")).eqNullSafe(True)
+    prices, writes = warehouse.prices.read(), journal.read().where(is_undone & ~F.col("undone"))
     # An id's versions only ever get newer, so the oldest one met the row to restore.
-    reverted = measured(
-        writes.groupBy("id").agg(
-            F.min_by("old", "system_timestamp").alias("old"), F.count("*").alias("undone_writes")
-        )
+    firsts = writes.groupBy("id").agg(
+        F.min_by("old", "system_timestamp").alias("old"), F.count("*").alias("undone_writes")
     )
-    restored = reverted.where("old IS NOT NULL").select("id", "old.*")
-    prices = warehouse.prices.read().join(reverted, "id", "left_anti").unionByName(restored)
-    if not prices.where(is_undone & F.isnotnull("load_no")).isEmpty():
+    reverted = measured(prices.where(is_from_undone).select("id").join(firsts, "id", "left"))
+    earlier = reverted.select("undone_writes", "old.*")
+    if not earlier.where(F.isnull("undone_writes") | is_from_undone).isEmpty():
         raise RollbackError(f"a file from {first_file} on was not loaded as undoable")
 
-    has_writes = not reverted.isEmpty()
+    has_writes = not writes.isEmpty()
     if has_writes or mark != head.mark:
         log.append(head, [(None, mark)])
     if has_writes:
-        warehouse.prices.replace(prices)
+        restored = reverted.where("old IS NOT NULL").select("id", "old.*")
+        warehouse.prices.replace(prices.where(~is_from_undone).unionByName(restored))
         journal.upsert(writes.withColumn("undone", F.lit(True)))
     return reverted.select(
         "id",
@@ -78,7 +79,7 @@ def _mark_before(log: CheckpointLog, first_file: str) -> int:
     standing: list[tuple[str | None, int]] = []
     for name, mark in entries.select("file_name", F.unix_micros("last_system_timestamp")).collect():
         # An entry without a file sets the mark back, and so cancels the files that raised it.
-        while name is None and standing and standing[-1][1] >= mark:
+        while name is None and standing and standing[-1][1] > mark:
             standing.pop()
         standing.append((name, mark))
 

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from pricetide.sources.versions import Version
 
+_PATHS_ARE_PATTERNS = "__globPaths__"
+
 
 class Database:
     """A warehouse's database in the catalog."""
@@ -28,7 +30,7 @@ class Database:
     def write_buckets(self, rows: DataFrame, folder: str, key: Sequence[str], buckets: int) -> None:
         self.create_if_absent()
         writer = rows.write.format("parquet").bucketBy(buckets, *key).option("path", folder)
-        writer.saveAsTable(self._table_of(folder))
+        writer.option(_PATHS_ARE_PATTERNS, False).saveAsTable(self._table_of(folder))
 
     def registered(self, version: Version, schema: StructType, key: Sequence[str]) -> str:
         """The name under which a bucketed version can be read."""
@@ -37,6 +39,7 @@ class Database:
             self.create_if_absent()
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet"
+                f" OPTIONS ('{_PATHS_ARE_PATTERNS}' = 'false')"
                 f" CLUSTERED BY ({', '.join(key)}) INTO {version.buckets} BUCKETS"
                 f" LOCATION {_quoted(version.folder)}"
             )

@@ -57,7 +57,7 @@ class CsvFiles:
     rows:  ``file_name``, ``record_no`` (from 1 after the header), each column as text or null if
            empty, and a ``defect`` where the record has too few or too many fields. A wrong header
            is a row too, with its defect and the number 0.
-    found: the files that hold any record, each with None or, if a quote is never closed, a defect.
+    found: the files that have any line, with a defect if all are empty or a quote is never closed.
     """
 
     rows: DataFrame
@@ -117,10 +117,11 @@ def _placed(
         earlier = rows_so_far.get(name, 0)
         for split, state in states.items():
             places[split] = _Place(name, part, *state, count - inside, earlier) if name else None
-        if count and name:
+        if name:
             found[name] = MALFORMED if inside else found.get(name)
+        if count:
             rows_so_far[name] = earlier + count - 1
-    return places, found
+    return places, found | {name: BAD_HEADER for name in found if name not in rows_so_far}
 
 
 def _records(lines: DataFrame, places: Mapping[int, _Place | None]) -> DataFrame:

@@ -22,7 +22,8 @@ class Entry(NamedTuple):
     @property
     def is_hidden(self) -> bool:
         """Whether Spark's readers pass over this name, even when they are given it."""
-        return self.name.startswith((".", "_")) or self.name.endswith("._COPYING_")
+        is_marker = self.name.startswith("_") and "=" not in self.name
+        return is_marker or self.name.startswith(".") or self.name.endswith("._COPYING_")
 
 
 @cache

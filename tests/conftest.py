@@ -41,7 +41,7 @@ def data_dir(data_root) -> str:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "ware house"))
+    return Warehouse(spark, str(tmp_path / "ware house [1]"))
 
 
 @pytest.fixture

@@ -51,6 +51,7 @@ def test_a_rollback_survives_a_crash_and_a_reload_undoes_it(spark, warehouse, mo
     assert (fetch(warehouse.prices.read(), *PRICE_COLUMNS), mark(warehouse)) == (loaded, 3)
     (outcome,) = run_jobs(warehouse, JobSettings(undo_from="c"), "rollback")
     assert (outcome.detail, mark(warehouse)) == ("1 items set back", 2)
+    assert roll_back(warehouse, "b").count() == 3 and mark(warehouse) == 1
 
 
 def test_a_rollback_is_refused_where_it_could_not_be_exact(warehouse):
