@@ -1,9 +1,9 @@
 """Window functions over each key's ordered rows, without handing a hot key to a single task.
 
 Ordinary keys get ordinary windows. Hot keys, found in a sample, are cut into consecutive slices
-by a range partitioning. The window runs inside each slice, and one summary row per slice carries
-what the other slices need to know. The sample only decides how rows are spread; the result is
-the same as that of a plain window.
+at sampled bounds. The window runs inside each slice, and one summary row per slice carries what
+the other slices need to know. Every row is stored once and shuffled once. The samples only decide
+how rows are spread; the result is the same as that of a plain window.
 """
 
 import operator
@@ -17,6 +17,7 @@ from pricetide.operators.skew import hot_keys, shuffle_partitions
 from pricetide.sources.scratch import checkpointed
 
 _MAX_SLICE_ROWS = 5_000_000
+_SAMPLED_ROWS_PER_SLICE, _MAX_SAMPLED_ROWS = 100, 1_000_000
 _SLICE, _ACROSS = "_slice", "_across"
 
 
@@ -39,9 +40,9 @@ class Timeline:
             return cls(key, order, rows)
         is_hot = F.xxhash64(*key).isin(list(hot))
         slices = max(shuffle_partitions(rows), sum(hot.values()) // _MAX_SLICE_ROWS)
-        ranged = rows.where(is_hot).repartitionByRange(slices, *key, *order)
-        # Range bounds are sampled anew by every job, so the slice numbers have to be stored.
-        sliced = checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        place = F.struct(*key, *order)
+        bounds = _sampled_bounds(rows.where(is_hot), place, sum(hot.values()), slices)
+        sliced = rows.where(is_hot).withColumn(_SLICE, _count_up_to(place, bounds, slices))
         return cls(key, order, rows.where(~is_hot), sliced, slices)
 
     @property
@@ -133,3 +134,26 @@ class Timeline:
         sliced = windowed(keyed, *self.key, _SLICE).join(carried, ["_key", _SLICE], "left")
         merged_in = sliced.withColumn(name, merged).drop("_key", _ACROSS)
         return replace(self, ordinary=ordinary, sliced=merged_in, slices_to_deal=0)
+
+
+def _sampled_bounds(rows: DataFrame, place: Column, n_rows: int, slices: int) -> Column:
+    """A constant, sorted array of the places that cut the rows into about equal slices."""
+    wanted = min(_SAMPLED_ROWS_PER_SLICE * slices, _MAX_SAMPLED_ROWS)
+    sample = rows.sample(min(1.0, wanted / n_rows), seed=0).agg(
+        F.sort_array(F.collect_list(place)).alias("places")
+    )
+    every = F.ceil(F.size("places") / slices)
+    bounds = F.filter("places", lambda _, number: (number > 0) & (number % every == 0))
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    (text,) = sample.select(F.to_json(bounds, exact)).first()
+    return F.sort_array(F.from_json(F.lit(text), sample.schema["places"].dataType, exact))
+
+
+def _count_up_to(place: Column, bounds: Column, slices: int) -> Column:
+    """How many of the bounds are at or before a place, by binary search."""
+
+    def advanced(count: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, count + step - 1) <= place, count + step).otherwise(count)
+
+    steps = [1 << bit for bit in reversed(range(slices.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advanced)
