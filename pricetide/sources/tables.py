@@ -136,12 +136,15 @@ class KeyedTable(_ParquetTable):
         can_overlay = base and (base[0].buckets or not self._database)
         if can_overlay and self._bytes(*overlays) < self._bytes(*base):
             self._merge(self._scan(*overlays[-1:]), rows, OVERLAY, base[0].buckets)
-        elif self._database:
-            cores = self.spark.sparkContext.defaultParallelism
-            size = self._bytes(*base, *overlays[-1:])
-            self._merge(self.read(), rows, BASE, max(cores, size // _BUCKET_BYTES))
         else:
-            self._merge(self.read(), rows, BASE, 0)
+            buckets = self._buckets_for(*base, *overlays[-1:]) if self._database else 0
+            self._merge(self.read(), rows, BASE, buckets)
+
+    def _buckets_for(self, *versions: Version) -> int:
+        """Enough for the stored rows, and for as many new ones as the session is set up for."""
+        cores = self.spark.sparkContext.defaultParallelism
+        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+        return max(cores, configured, self._bytes(*versions) // _BUCKET_BYTES)
 
     def _merge(self, stored: DataFrame, rows: DataFrame, label: str, buckets: int) -> None:
         rows = rows.to(self.schema)
