@@ -10,7 +10,7 @@ top of the tree in a sparse form, and tasks hold the rest:
 3. A join of these signatures prunes the pairs of branches that cannot hold a link.
 4. Branches are cut into bounded slices. Tasks build the bitmap trees of one slice or two and
    traverse them together, returning a spanning forest of the links and never all pairs. Only
-   whole, compressed slices are copied to the pairs that need them.
+   whole, compressed slices are copied, and a slice meets its lighter partners many at a time.
 
 A branch too large for one task is first linked up slice by slice. What that connects is *settled*
 and never compared with itself again, so a huge group of copies costs time linear in its size.
@@ -49,7 +49,7 @@ _GATHERED = (
 
 
 class _Tile(NamedTuple):
-    """The sets of one slice, or of two on different ``sides``. Each stands for its ``copies``."""
+    """The sets of one slice, or of several on two ``sides``. Each stands for its ``copies``."""
 
     ids: np.ndarray
     copies: np.ndarray
@@ -121,7 +121,7 @@ class JaccardJoin:
             return self._traverse(texts, members, branches, _spanning_links)
 
         neighbours = _each_slice(crowded).where("slice > 0").selectExpr(
-            *_SLICE, "branch AS other_branch", "slice - 1 AS other_slice"
+            *_SLICE, "branch AS other_branch", "slice - 1 AS other_slice", "fill AS other_fill"
         )
         early = self._traverse(texts, members, crowded, _spanning_links, neighbours)
         early = measured(connected_components(early))
@@ -203,9 +203,10 @@ class JaccardJoin:
         }
 
     def _summaries(self, members: DataFrame) -> DataFrame:
-        weight = F.sum(F.col("largest") + _DOCUMENT_WEIGHT)
+        load = F.sum(F.col("largest") + _DOCUMENT_WEIGHT) / self.slice_weight
         return members.groupBy("branch").agg(
-            F.ceil(weight / self.slice_weight).alias("slices"),
+            F.ceil(load).alias("slices"),
+            (load / F.ceil(load)).alias("fill"),
             F.min("smallest").alias("smallest"),
             F.max("largest").alias("largest"),
             F.min("needed").alias("needed"),
@@ -230,18 +231,19 @@ class JaccardJoin:
         )
 
     def _slice_pairs(self, members: DataFrame, branches: DataFrame) -> DataFrame:
-        """The pairs of different slices whose branches' signatures allow a link."""
+        """The pairs of different slices whose branches' signatures allow a link, fuller first."""
         signatures = members.select("branch", F.explode("tokens").alias("token")).distinct()
         renamed = [F.col(name).alias(f"other_{name}") for name in branches.columns]
         top, bottom = self.threshold.as_integer_ratio()
         most_overlap = F.least("largest", "other_largest")
         across = (
             signatures.join(signatures.toDF("other_branch", "token"), "token")
-            .where("branch < other_branch")
+            .where("branch != other_branch")
             .groupBy("branch", "other_branch")
             .count()
             .join(branches, "branch")
             .join(branches.select(renamed), "other_branch")
+            .where(F.struct("fill", "branch") > F.struct("other_fill", "other_branch"))
             .where("count >= greatest(needed, other_needed)")
             .where(most_overlap * bottom >= F.greatest("smallest", "other_smallest") * top)
         )
@@ -249,7 +251,7 @@ class JaccardJoin:
         return (
             _each_slice(_each_slice(across.drop("count").unionByName(within)), "other_")
             .where("branch != other_branch OR slice < other_slice")
-            .select(*_SLICE, "other_branch", "other_slice")
+            .select(*_SLICE, "other_branch", "other_slice", "other_fill")
         )
 
     def _traverse(
@@ -262,8 +264,7 @@ class JaccardJoin:
     ) -> DataFrame:
         """What ``compare`` finds in the branches' slices, and in these or all possible pairs."""
         pairs = self._slice_pairs(members, branches) if pairs is None else pairs
-        both = F.array(F.struct(*_SLICE), F.expr("struct(other_branch branch, other_slice slice)"))
-        ends = measured(pairs.select(both.alias("pair"), F.inline(both)))
+        ends = measured(_tile_members(pairs))
         paired = ends.select("branch", F.lit(True).alias("paired")).distinct()
         plans = branches.select("branch", "slices", "settled").join(paired, "branch", "left")
         places = measured(
@@ -280,7 +281,7 @@ class JaccardJoin:
         slices = measured(map_groups(sets.drop("text"), _SLICE, gather, _GATHERED))
         sides = ends.join(slices.where("shingles IS NOT NULL").drop("links"), _SLICE)
         return slices.select(F.inline("links")).union(
-            map_groups(sides, ["pair"], across, "a long, b long")
+            map_groups(sides, ["tile"], across, "a long, b long")
         )
 
 
@@ -298,6 +299,16 @@ def _without(docs: DataFrame, dropped: DataFrame, among: DataFrame) -> tuple[Dat
     return possible.join(dropped.select("doc_id"), "doc_id", "left_anti"), others
 
 
+def _tile_members(pairs: DataFrame) -> DataFrame:
+    """The slices of each ``tile``: one on one ``side``, and a slice's worth of its partners."""
+    partners = Window.partitionBy(*_SLICE).orderBy("other_branch", "other_slice")
+    bundle = F.floor(F.sum("other_fill").over(partners) - F.col("other_fill"))
+    own = F.expr("struct(branch, slice, true AS side)")
+    other = F.expr("struct(other_branch AS branch, other_slice AS slice, false AS side)")
+    tiled = pairs.withColumn("tile", F.struct(*_SLICE, bundle.alias("bundle")))
+    return tiled.select("tile", F.inline(F.array(own, other))).distinct()
+
+
 def _gather(compare: Callable[[_Tile], Columns], rows: pa.Table) -> Columns:
     """One slice as one row: its inner links and, if it has partners, its compressed sets."""
     head = rows.select([*_SLICE, "settled", "paired"]).slice(0, 1).to_pylist()[0]
@@ -319,7 +330,8 @@ def _across(compare: Callable[[_Tile], Columns], slices: pa.Table) -> Columns:
         np.frombuffer(pa.decompress(packed.as_buffer(), 8 * own.sum(), "zstd"), np.uint64)
         for packed, own in zip(slices["shingles"], sizes)
     ]
-    bounds, sides = bounds_of(np.concatenate(sizes)), owners(list(map(len, ids))) == 1
+    bounds = bounds_of(np.concatenate(sizes))
+    sides = np.repeat(slices["side"], list(map(len, ids)))
     return compare(_Tile(*map(np.concatenate, (ids, copies, tokens)), bounds, sides))
 
 
