@@ -15,10 +15,21 @@ from pricetide.workers import ship_library
 
 # Array code needs some tens of bytes for each byte of text, so it gets about this much at a time.
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the code, and keep Arrow batches to a few slices unless the session has its own size.
+
+    A batch is held several times over, outside the heap, on both sides of a Python worker.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
@@ -27,7 +38,7 @@ def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], ddl: str
 ) -> DataFrame:
     """Apply a function to slices of rows that hold about ``SLICE_BYTES`` of ``text`` each."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +56,7 @@ def map_values(
 
     The function returns one value per row: an array or, for a struct, a mapping of arrays.
     """
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     kind = DataType.fromDDL(ddl)
     arrow_type = to_arrow_type(kind)
 
@@ -67,7 +78,7 @@ def map_groups(
     rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table], Columns], ddl: str
 ) -> DataFrame:
     """Apply a function to each group. The caller must have bounded the groups' sizes."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(group: pa.Table) -> pa.Table:
@@ -79,8 +90,10 @@ def map_groups(
 def slices(values: pa.Array) -> Iterator[slice]:
     """Consecutive ranges that cover the values. No value is ever cut, however long."""
     length = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    filled = np.cumsum(length(values).fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(values)]
+    sizes = length(values).fill_null(0).to_numpy()
+    # A value goes by where it starts, so a batch just over a multiple leaves no tiny last slice.
+    numbers = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(values)]
     return map(slice, cuts, cuts[1:])
 
 

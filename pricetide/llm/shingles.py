@@ -8,9 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pricetide.llm.arrays import binaries, bounds_of, changes, ragged, ranges
-from pricetide.llm.batches import arrow_schema, slices
+from pricetide.llm.batches import arrow_schema, prepare_workers, slices
 from pricetide.llm.words import SpanHasher, Words
-from pricetide.workers import ship_library
 
 _STRIPES = 256
 _COUNTERS = "stripe int, counts binary"
@@ -87,7 +86,7 @@ class RarityOrder:
             if totals:
                 yield stripes(np.array(list(totals)), np.array(list(totals.values()), np.float32))
 
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         counted = docs.select("text").mapInArrow(count, _COUNTERS)
         summed = counted.repartition("stripe").mapInArrow(add_up, _COUNTERS).toArrow()
         counts = ragged(summed.sort_by("stripe")["counts"], np.float32)[0]
