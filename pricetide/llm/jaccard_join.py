@@ -156,8 +156,9 @@ class JaccardJoin:
         order = texts.sparkSession.sparkContext.broadcast(
             RarityOrder.of(texts, self.shingle_words, self.counter_bits)
         )
+        # Routes depend on the slices, which a task must therefore cut alike if it is run again.
         prefixes = map_texts(
-            texts,
+            texts.sortWithinPartitions("doc_id", "text"),
             lambda batch: self._prefixes(batch, order.value),
             "route long, token long, doc_id long, size int",
         )

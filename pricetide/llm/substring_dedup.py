@@ -7,7 +7,8 @@
    windows are verified one by one, by 128-bit fingerprints.
 
 No key can be hot, however often a passage occurs. A task settles the repeats within each slice of
-its input by itself, and sends only one row per slice to any key.
+its input by itself, and sends only one row per slice to any key. Its input is sorted first, so that
+a task which is run again, after the loss of an executor, cuts the same slices and sends the same.
 """
 
 from functools import partial
@@ -65,7 +66,7 @@ def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
 def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """Per document with any, the ``windows`` that recur, as ranges of their starts."""
     stretches = map_texts(
-        texts,
+        texts.sortWithinPartitions(*_KEY),
         partial(_stretches, window=window),
         f"{_PLACE}, route long, content long, recurs boolean, contested boolean",
     )
@@ -84,8 +85,9 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     )
 
     doubtful = measured(_per_document(judged.where("verify")))
+    possible, _ = BlockedBloomFilter(doubtful, _KEY).split(texts)
     windows = map_texts(
-        BlockedBloomFilter(doubtful, _KEY).split(texts)[0].join(doubtful, _KEY),
+        possible.join(doubtful, _KEY).sortWithinPartitions(*_KEY),
         partial(_fingerprints, window=window),
         f"{_PLACE}, route long, content long, recurs boolean",
     )
