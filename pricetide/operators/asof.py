@@ -17,6 +17,7 @@ def asof_join(
     key: Sequence[str],
     left_order: tuple[str, str],
     right_order: tuple[str, str],
+    left_outline: DataFrame | None = None,
 ) -> DataFrame:
     """Extend each left row by the last right row of its key at or before it, or by nulls.
 
@@ -24,6 +25,9 @@ def asof_join(
     and slice of time, and each bucket also gets the right row that was current when it began. That
     row follows from the right side alone, so the left side is shuffled once and never stored. A
     bucket that is still hot is salted. No candidate pairs are ever formed.
+
+    Hot buckets are found in a sample of the left side, or of its ``left_outline``: cheaper rows
+    with about the same keys and times.
     """
 
     def placed(rows: DataFrame, order: tuple[str, str], side: int, payload: str) -> DataFrame:
@@ -42,7 +46,9 @@ def asof_join(
     known = known.unionByName(_carried_in(known, key, n_slices))
     asking = placed(left, left_order, 1, "_left").withColumn("_slice", time_slice)
 
-    salts = salt_count(asking, [*key, "_slice"])
+    outline = left if left_outline is None else left_outline
+    outline = outline.withColumnRenamed(left_order[0], "_time")
+    salts = salt_count(outline.select(*key, time_slice.alias("_slice")), [*key, "_slice"])
     both = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).unionByName(
         asking.withColumn("_salt", F.pmod(F.xxhash64("_tie_break"), salts)),
         allowMissingColumns=True,

@@ -82,16 +82,18 @@ def unknown_codes(staged: DataFrame, currencies: DataFrame) -> DataFrame:
     )
 
 
-def run_outcomes(lists: CurrencyLists, staged: DataFrame, currencies: DataFrame) -> DataFrame:
+def run_outcomes(
+    lists: CurrencyLists, staged: DataFrame, currencies: DataFrame, answers: DataFrame | None = None
+) -> DataFrame:
     """``lists.runs`` with each run's number of ``staged_rates`` and its ``rate_status``.
 
     Only the pairs of retried bases are counted one by one. A task reduces all of a run's other
-    quotes to a single row before the shuffle.
+    quotes to a single row before the shuffle. ``responses`` counts the run's ``answers``, if given.
     """
     suspect_pair = F.when(F.col("retried"), F.struct(*PAIR)).alias("pair")
     tallies = (
         with_listing_check(staged, currencies)
-        .groupBy(*RUN_ORDER, suspect_pair)
+        .groupBy("run_id", suspect_pair)
         .agg(F.count("*").alias("quotes"), F.bool_or("is_orphan").alias("has_orphan"))
     )
     status = (
@@ -100,15 +102,16 @@ def run_outcomes(lists: CurrencyLists, staged: DataFrame, currencies: DataFrame)
         .when(F.bool_or("has_orphan"), "unknown_code")
         .otherwise("applied")
     )
-    return (
-        tallies.unionByName(lists.runs, allowMissingColumns=True)
-        .groupBy(*RUN_ORDER)
-        .agg(
-            *(F.max(name).alias(name) for name in ("valid_currencies", "currency_status")),
-            F.zeroifnull(F.sum("quotes")).alias("staged_rates"),
-            status.alias("rate_status"),
-        )
+    facts = tallies.unionByName(lists.runs.withColumn("response_id", F.lit(None)), True)
+    if answers is not None:
+        facts = facts.unionByName(answers.select("run_id", "response_id"), True)
+    runs = facts.groupBy("run_id").agg(
+        *(F.max(name).alias(name) for name in lists.runs.columns if name != "run_id"),
+        F.zeroifnull(F.sum("quotes")).alias("staged_rates"),
+        status.alias("rate_status"),
+        F.count("response_id").alias("responses"),
     )
+    return runs.where("fetched_at IS NOT NULL")
 
 
 def committed_rates(staged: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -127,8 +130,8 @@ def refresh_currencies_and_rates(
     report of rejects holds the invalid rates and, without a target, the bases that failed.
     """
     spark, table = warehouse.spark, warehouse.rates
-    sizes = _response_counts(currency_responses, rate_responses)
     if warehouse.has_report(RATE_RUNS):
+        sizes = _response_counts(currency_responses, rate_responses)
         sizes = measured(sizes.join(warehouse.read_report(RATE_RUNS), sizes.columns, "left_anti"))
         currency_responses = currency_responses.join(sizes, "run_id", "left_semi")
         rate_responses = rate_responses.join(sizes, "run_id", "left_semi")
@@ -144,9 +147,7 @@ def refresh_currencies_and_rates(
     staged, rejects = valid(entries), rejected(entries).drop("exchange_rate", "retried")
     outcomes, _, _ = concurrently(
         spark,
-        lambda: measured(
-            run_outcomes(lists, staged, warehouse.currencies.read()).join(sizes, "run_id")
-        ),
+        lambda: measured(run_outcomes(lists, staged, warehouse.currencies.read(), rate_responses)),
         lambda: lists.snapshot_last_run(warehouse, RATE_SNAPSHOT, RATES, staged, RATE_RUNS),
         lambda: warehouse.report(REJECTED_RATES, rejects, ["response_id", "target_currency"]),
     )

@@ -28,8 +28,8 @@ def last_rates(quoted: DataFrame) -> DataFrame:
     return measured(last_per_key(quoted, PAIR, QUOTE_ORDER).select(*RATE_COLUMNS))
 
 
-def at_historic_rates(changes: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each typed change at the last NOK quote of its currency up to its ``updated_at``."""
+def at_historic_rates(records: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each sound change at the last NOK quote of its currency up to its ``updated_at``."""
     columns = ("line_id", "id", "price", "currency", "updated_at")
     quoted = quotes_to(responses).select(
         F.col("base_currency").alias("currency"),
@@ -38,11 +38,12 @@ def at_historic_rates(changes: DataFrame, responses: DataFrame) -> DataFrame:
         "exchange_rate",
     )
     joined = asof_join(
-        changes.select(*columns),
+        sound_changes(records).select(*columns),
         quoted,
         key=["currency"],
         left_order=("updated_at", "line_id"),
         right_order=("quoted_at", "response_id"),
+        left_outline=records.select("currency", F.col("updated_at").try_cast("timestamp")),
     )
     return joined.select(*columns, "quoted_at", "exchange_rate", convert().alias("price_in_nok"))
 
@@ -125,7 +126,7 @@ def _daily_movements(versions: DataFrame) -> DataFrame:
 def prices_at_historic_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound change in NOK, at the rate that was current when the change was made."""
     data = Dataset(spark, data_dir)
-    return at_historic_rates(sound_changes(data.price_changes), data.rate_responses)
+    return at_historic_rates(data.price_changes, data.rate_responses)
 
 
 def prices_as_of(spark: SparkSession, data_dir: str, cut: datetime = MID_OCTOBER_2024) -> DataFrame:
