@@ -79,7 +79,8 @@ def test_the_number_of_jobs_does_not_grow_with_the_number_of_files(spark, wareho
     assert 0 < len(context.statusTracker().getJobIdsForGroup(group)) < 30
 
 
-def test_a_table_with_an_overlay_is_read_without_a_shuffle(spark, warehouse, configure, capsys):
+def test_a_table_with_an_overlay_is_read_without_a_shuffle(spark, tmp_path, configure, capsys):
+    warehouse = Warehouse(spark, str(tmp_path / "ware house [1]"))
     warehouse.prices.replace(frame(spark, PRICES, [stored_price(n) for n in range(50)]))
     for price in ("1", "2"):
         warehouse.prices.upsert(frame(spark, PRICES, [stored_price(7, price=price)]))
