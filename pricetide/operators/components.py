@@ -1,51 +1,80 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.operators.skew import heaviest_keys, salt_count, salted_join
 from pricetide.sources.scratch import measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and a ``component`` label for every node of the undirected edges ``(a, b)``.
 
-    In each pass every node merges into the member of its neighbourhood with the smallest salted
+    In each pass every node merges into the member of its neighbourhood with the smallest seeded
     hash. That removes a constant share of the nodes in expectation, so even a long chain takes a
     logarithmic number of passes, each over a smaller graph. Finished components drop out. The
     first pass takes the smallest member instead, which finishes a star around it at once.
+
+    The edges of a hub, such as the first of a huge group of copies, are dealt over many tasks.
+    """
+    # The array gives both ends one type, so that a node hashes alike at either.
+    ends = F.array("a", "b")
+    edges = measured(edges.select(ends[0].alias("a"), ends[1].alias("b")))
+    passes: list[_Pass] = []
+    while not passes or not edges.isEmpty():
+        passes.append(_Pass.over(edges, seed=len(passes)))
+        edges = measured(passes[-1].merged(edges))
+
+    labels = passes.pop().targets
+    for earlier in reversed(passes):
+        labels = earlier.followed_by(labels)
+    return labels
+
+
+class _Pass(NamedTuple):
+    """The ``component`` that each ``node`` merges into, and the degrees of the hubs, by hash.
+
+    Only its neighbours can merge into a node, so the hubs are also the only crowded targets.
     """
-    merges: list[DataFrame] = []
-    edges = measured(edges.select("a", "b"))
-    while not merges or not edges.isEmpty():
-        merges.append(measured(_merge_targets(edges, salt=len(merges))))
-        edges = measured(_merged_edges(edges, merges[-1]))
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
+
+    targets: DataFrame
+    hubs: dict[int, int]
+
+    @classmethod
+    def over(cls, edges: DataFrame, seed: int) -> "_Pass":
+        ends = [
+            F.struct(F.xxhash64(end, F.lit(seed)) if seed else F.lit(0), F.col(end).alias("node"))
+            for end in "ab"
+        ]
+        nodes = measured(
+            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("end"))
+            .groupBy("node")
+            .agg(F.min("end")["node"].alias("component"), F.count("*").alias("count"))
+        )
+        return cls(nodes.drop("count"), heaviest_keys(nodes, ["node"]))
+
+    def merged(self, edges: DataFrame) -> DataFrame:
+        """The edges that remain between different targets."""
+        for end, other in ("a", "b"), ("b", "a"):
+            edges = self._joined(edges, self.targets.toDF(end, f"new_{end}"), end, other, "inner")
+        return (
+            edges.where("new_a != new_b")
+            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+            .distinct()
+        )
+
+    def followed_by(self, labels: DataFrame) -> DataFrame:
+        """This pass's nodes, under the labels that the later passes gave their targets."""
         later = labels.toDF("component", "final")
-        labels = earlier.join(later, "component", "left").select(
+        return self._joined(self.targets, later, "component", "node", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
-    return labels
-
 
-def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(end, F.lit(salt)) if salt else F.lit(0), F.col(end).alias("node"))
-        for end in "ab"
-    ]
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("end"))
-        .groupBy("node")
-        .agg(F.min("end")["node"].alias("component"))
-    )
-
-
-def _merged_edges(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    return (
-        edges.join(merges.toDF("a", "new_a"), "a")
-        .join(merges.toDF("b", "new_b"), "b")
-        .where("new_a != new_b")
-        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-        .distinct()
-    )
+    def _joined(
+        self, rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how: str
+    ) -> DataFrame:
+        if not self.hubs:
+            return rows.join(lookup, key, how)
+        return salted_join(rows, lookup, [key], row_id, salt_count(rows, [key], hot=self.hubs), how)

@@ -1,7 +1,7 @@
 """Finding hot keys, and joining on them without overloading a task."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,16 @@ def hot_keys(rows: DataFrame, key: Sequence[str], row_weight: int = 1) -> dict[i
     return {key_hash: int(n / fraction) for key_hash, n in counts.items() if n * most > total}
 
 
+def heaviest_keys(counted: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """Like ``hot_keys``, from a table that already holds each key's exact ``count``.
+
+    Only four keys per shuffle partition can have over a quarter of a fair share, so no more return.
+    """
+    large = counted.where(F.col("count") > _setting(counted, HOT_KEY_ROWS_SETTING))
+    ranked = large.select(F.xxhash64(*key), "count").orderBy(F.desc("count"))
+    return dict(ranked.take(4 * shuffle_partitions(counted)))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -54,17 +64,36 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(key), how)
 
     salts = salt_count(rows, key, row_weight)
+    return salted_join(rows, lookup, key, row_id, salts, how, strategy)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    row_id: str,
+    salts: Column,
+    how: str = "inner",
+    strategy: str = "merge",
+) -> DataFrame:
+    """Deal each key's rows into ``salts`` shares by ``row_id``, and join each share on its own."""
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied.hint(strategy), [*key, "_salt"], how).drop("_salt")
 
 
-def salt_count(rows: DataFrame, key: Sequence[str], row_weight: int = 1) -> Column:
-    """Into how many shares a key is dealt: enough to make none hot, or to reach every task."""
+def salt_count(
+    rows: DataFrame, key: Sequence[str], row_weight: int = 1, hot: Mapping[int, int] | None = None
+) -> Column:
+    """Into how many shares a key is dealt: enough to make none hot, or to reach every task.
+
+    The ``hot`` keys are found in a sample of the rows, unless they are given.
+    """
+    hot = hot_keys(rows, key, row_weight) if hot is None else hot
     share = _setting(rows, HOT_KEY_ROWS_SETTING) / row_weight
     most = 4 * shuffle_partitions(rows)
     by_count = defaultdict(list)
-    for key_hash, count in hot_keys(rows, key, row_weight).items():
+    for key_hash, count in hot.items():
         by_count[min(most, 1 << int(count / share).bit_length())].append(key_hash)
     cases = (F.when(F.xxhash64(*key).isin(hashes), count) for count, hashes in by_count.items())
     return F.coalesce(*cases, F.lit(1)).cast("bigint")
