@@ -6,17 +6,18 @@ top of the tree in a sparse form, and tasks hold the rest:
 1. A document's *prefix* is its rarest shingles, so many that it shares a known number of them
    with any similar document. A document with fewer shared ones is out.
 2. The others form *branches*: those whose most widely shared prefix shingle is the same. A branch's
-   signature is the union of its prefixes and the range of its sizes.
-3. A join of these signatures prunes the pairs of branches that cannot hold a link.
-4. Branches are cut into bounded slices. Tasks build the bitmap trees of one slice or two and
-   traverse them together, returning a spanning forest of the links and never all pairs. Only
-   whole, compressed slices are copied, and a slice meets its lighter partners many at a time.
+   signature is the union of its prefixes, each shingle with the range of its holders' sizes.
+3. A join with these signatures finds the heavier branches in which a document may have a link. It
+   is their *guest*. Whole branches are not paired: large ones nearly always share some shingle.
+4. Branches are cut into bounded slices. Tasks build the bitmap trees of a slice and of its guests
+   and traverse them together, returning a spanning forest of the links and never all pairs. Sets
+   are copied in compressed *parties*, and a slice meets its guests many at a time.
 
 A branch too large for one task is first linked up slice by slice. What that connects is *settled*
 and never compared with itself again, so a huge group of copies costs time linear in its size.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -24,11 +25,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import binaries, bounds_of, changes, mixed, owners, ragged, ranges
-from pricetide.llm.batches import Columns, map_groups, map_texts, map_values
+from pricetide.llm.batches import Columns, expand_rows, map_groups, map_texts, map_values
 from pricetide.llm.bloom import BlockedBloomFilter
 from pricetide.llm.components import smallest_reachable
 from pricetide.llm.shingles import RarityOrder, Shingles
@@ -42,10 +43,10 @@ _EXTENSION = 32
 # What a document weighs in a slice besides its shingles. It bounds a slice's number of documents.
 _DOCUMENT_WEIGHT = 256
 _SLICE = ["branch", "slice"]
-_GATHERED = (
-    "branch long, slice long, links array<struct<a: long, b: long>>,"
-    " ids array<long>, copies array<long>, sizes array<long>, shingles binary"
-)
+_SETS = "ids array<long>, copies array<long>, sizes array<long>, shingles binary"
+_GATHERED = f"branch long, slice long, links array<struct<a: long, b: long>>, {_SETS}"
+_SEAT = "struct<tile: struct<branch: long, slice: long, bundle: long>, side: boolean>"
+_WHOLE_SLICE = "CAST(NULL AS array<long>) AS guests"
 
 
 class _Tile(NamedTuple):
@@ -121,7 +122,11 @@ class JaccardJoin:
             return self._traverse(texts, members, branches, _spanning_links)
 
         neighbours = _each_slice(crowded).where("slice > 0").selectExpr(
-            *_SLICE, "branch AS other_branch", "slice - 1 AS other_slice", "fill AS other_fill"
+            *_SLICE,
+            "branch AS other_branch",
+            "slice - 1 AS other_slice",
+            "fill AS other_fill",
+            _WHOLE_SLICE,
         )
         early = self._traverse(texts, members, crowded, _spanning_links, neighbours)
         early = measured(connected_components(early))
@@ -231,29 +236,52 @@ class JaccardJoin:
             .select(members.columns)
         )
 
-    def _slice_pairs(self, members: DataFrame, branches: DataFrame) -> DataFrame:
-        """The pairs of different slices whose branches' signatures allow a link, fuller first."""
-        signatures = members.select("branch", F.explode("tokens").alias("token")).distinct()
-        renamed = [F.col(name).alias(f"other_{name}") for name in branches.columns]
+    def _visits(self, members: DataFrame, branches: DataFrame) -> DataFrame:
+        """Each document with every heavier branch, its ``host``, whose signature allows a link."""
+        held = members.withColumn("token", F.explode("tokens")).drop("tokens", "settled", "copies")
+        spread = held.groupBy("token").agg((F.min("branch") != F.max("branch")).alias("crosses"))
+        crossing = measured(spread.where("crosses").select("token"))
+        held, _ = BlockedBloomFilter(crossing, ["token"]).split(held)
+        loads = branches.select("branch", "slices", "fill")
+        held = measured(lookup_join(held, loads, ["branch"], "doc_id"))
+
+        home = F.struct("slices", "fill", "branch")
+        signatures = held.groupBy("token", home.alias("host")).agg(
+            F.min("smallest").alias("host_smallest"), F.max("largest").alias("host_largest")
+        )
         top, bottom = self.threshold.as_integer_ratio()
-        most_overlap = F.least("largest", "other_largest")
-        across = (
-            signatures.join(signatures.toDF("other_branch", "token"), "token")
-            .where("branch != other_branch")
-            .groupBy("branch", "other_branch")
+        most_overlap = F.least("largest", "host_largest")
+        return (
+            held.join(signatures, "token")
+            .where(home < F.col("host"))
+            .where(most_overlap * bottom >= F.greatest("smallest", "host_smallest") * top)
+            .groupBy("doc_id", F.col("host.branch").alias("host"), "needed")
             .count()
-            .join(branches, "branch")
-            .join(branches.select(renamed), "other_branch")
-            .where(F.struct("fill", "branch") > F.struct("other_fill", "other_branch"))
-            .where("count >= greatest(needed, other_needed)")
-            .where(most_overlap * bottom >= F.greatest("smallest", "other_smallest") * top)
+            .where("count >= needed")
+            .select("doc_id", "host")
         )
-        within = branches.where("slices > 1 AND NOT settled").select("*", *renamed)
-        return (
-            _each_slice(_each_slice(across.drop("count").unionByName(within)), "other_")
-            .where("branch != other_branch OR slice < other_slice")
-            .select(*_SLICE, "other_branch", "other_slice", "other_fill")
+
+    def _slice_pairs(self, members: DataFrame, branches: DataFrame) -> DataFrame:
+        """Each slice with the others that it must meet: their ``guests`` or, if null, all."""
+        counts = branches.select("branch", "slices")
+        fill = F.sum(F.col("largest") + _DOCUMENT_WEIGHT) / self.slice_weight
+        parties = (
+            self._visits(members, branches)
+            .join(members.select("doc_id", "branch", "largest"), "doc_id")
+            .join(counts, "branch")
+            .groupBy("host", F.col("branch").alias("other_branch"), _slice().alias("other_slice"))
+            .agg(fill.alias("other_fill"), F.sort_array(F.collect_list("doc_id")).alias("guests"))
+            .withColumnRenamed("host", "branch")
+        )
+        across = _each_slice(parties.join(counts, "branch")).drop("slices")
+        within = _each_slice(branches.where("NOT settled")).where("slice > 0").selectExpr(
+            *_SLICE,
+            "branch AS other_branch",
+            "explode(sequence(0, slice - 1)) AS other_slice",
+            "fill AS other_fill",
+            _WHOLE_SLICE,
         )
+        return across.unionByName(within)
 
     def _traverse(
         self,
@@ -270,7 +298,7 @@ class JaccardJoin:
         plans = branches.select("branch", "slices", "settled").join(paired, "branch", "left")
         places = measured(
             lookup_join(members.select("doc_id", "copies", "branch"), plans, ["branch"], "doc_id")
-            .withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
+            .withColumn("slice", _slice())
             .drop("slices")
         )
         wanted, _ = BlockedBloomFilter(places, ["doc_id"]).split(texts)
@@ -278,12 +306,10 @@ class JaccardJoin:
             "shingles", map_values("text", self._packed_sets, "binary")
         )
         compare = partial(compare, self.threshold)
-        gather, across = partial(_gather, compare), partial(_across, compare)
+        gather = partial(_gather, compare)
         slices = measured(map_groups(sets.drop("text"), _SLICE, gather, _GATHERED))
-        sides = ends.join(slices.where("shingles IS NOT NULL").drop("links"), _SLICE)
-        return slices.select(F.inline("links")).union(
-            map_groups(sides, ["tile"], across, "a long, b long")
-        )
+        stored = slices.where("shingles IS NOT NULL").drop("links")
+        return slices.select(F.inline("links")).union(_compare_tiles(compare, ends, stored))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -304,12 +330,27 @@ def _tile_members(pairs: DataFrame) -> DataFrame:
     """The slices of each ``tile``: one on one ``side``, and a slice's worth of its partners."""
     partners = Window.partitionBy(*_SLICE).orderBy("other_branch", "other_slice")
     bundle = F.floor(F.sum("other_fill").over(partners) - F.col("other_fill"))
-    own = F.expr("struct(branch, slice, true AS side)")
-    other = F.expr("struct(other_branch AS branch, other_slice AS slice, false AS side)")
+    own = F.expr(f"struct(branch, slice, {_WHOLE_SLICE}, true AS side)")
+    other = F.expr("struct(other_branch AS branch, other_slice AS slice, guests, false AS side)")
     tiled = pairs.withColumn("tile", F.struct(*_SLICE, bundle.alias("bundle")))
     return tiled.select("tile", F.inline(F.array(own, other))).distinct()
 
 
+def _compare_tiles(
+    compare: Callable[[_Tile], Columns], ends: DataFrame, slices: DataFrame
+) -> DataFrame:
+    """Copy to each tile the sets that its ``ends`` name, and compare its two sides."""
+    parties = (
+        ends.groupBy(*_SLICE, "guests")
+        .agg(F.collect_list(F.struct("tile", "side")).alias("seats"))
+        .groupBy(*_SLICE)
+        .agg(F.collect_list(F.struct("guests", "seats")).alias("parties"))
+    )
+    sets = expand_rows(parties.join(slices, _SLICE), _parties, f"seats array<{_SEAT}>, {_SETS}")
+    sides = sets.select("*", F.inline("seats")).drop("seats")
+    return map_groups(sides, ["tile"], partial(_across, compare), "a long, b long")
+
+
 def _gather(compare: Callable[[_Tile], Columns], rows: pa.Table) -> Columns:
     """One slice as one row: its inner links and, if it has partners, its compressed sets."""
     head = rows.select([*_SLICE, "settled", "paired"]).slice(0, 1).to_pylist()[0]
@@ -320,17 +361,35 @@ def _gather(compare: Callable[[_Tile], Columns], rows: pa.Table) -> Columns:
         links = compare(_Tile(ids, copies, tokens, bounds))
         gathered["links"] = list(zip(links["a"], links["b"]))
     if head["paired"]:
-        packed = pa.compress(tokens, "zstd", asbytes=True)
-        gathered |= {"ids": ids, "copies": copies, "sizes": np.diff(bounds), "shingles": packed}
+        gathered |= _packed(ids, copies, np.diff(bounds), tokens)
     return {name: [value] for name, value in gathered.items()}
 
 
+def _parties(whole: dict) -> Iterator[dict]:
+    """Each of a slice's ``parties`` with the sets of its guests alone."""
+    ids, copies, sizes = (np.array(whole[name]) for name in ("ids", "copies", "sizes"))
+    tokens, starts = _unpacked(whole["shingles"], sizes), bounds_of(sizes)[:-1]
+    for party in whole["parties"]:
+        if party["guests"] is None:
+            yield whole | party
+            continue
+        own = np.isin(ids, party["guests"])
+        chosen = tokens[ranges(starts[own], sizes[own])]
+        yield party | _packed(ids[own], copies[own], sizes[own], chosen)
+
+
+def _packed(ids: np.ndarray, copies: np.ndarray, sizes: np.ndarray, tokens: np.ndarray) -> dict:
+    shingles = pa.compress(tokens, "zstd", asbytes=True)
+    return {"ids": ids, "copies": copies, "sizes": sizes, "shingles": shingles}
+
+
+def _unpacked(shingles: bytes | pa.Buffer, sizes: np.ndarray) -> np.ndarray:
+    return np.frombuffer(pa.decompress(shingles, 8 * sizes.sum(), "zstd"), np.uint64)
+
+
 def _across(compare: Callable[[_Tile], Columns], slices: pa.Table) -> Columns:
     ids, copies, sizes = (slices[name].to_numpy() for name in ("ids", "copies", "sizes"))
-    tokens = [
-        np.frombuffer(pa.decompress(packed.as_buffer(), 8 * own.sum(), "zstd"), np.uint64)
-        for packed, own in zip(slices["shingles"], sizes)
-    ]
+    tokens = [_unpacked(packed.as_buffer(), own) for packed, own in zip(slices["shingles"], sizes)]
     bounds = bounds_of(np.concatenate(sizes))
     sides = np.repeat(slices["side"], list(map(len, ids)))
     return compare(_Tile(*map(np.concatenate, (ids, copies, tokens)), bounds, sides))
@@ -369,6 +428,9 @@ def _branches(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _each_slice(branches: DataFrame, prefix: str = "") -> DataFrame:
-    numbers = F.sequence(F.lit(0), F.col(f"{prefix}slices") - 1)
-    return branches.withColumn(f"{prefix}slice", F.explode(numbers))
+def _slice() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), "slices")
+
+
+def _each_slice(branches: DataFrame) -> DataFrame:
+    return branches.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricetide.llm import signature_tree
+from pricetide.llm import jaccard_join, signature_tree
 from pricetide.llm.arrays import bounds_of
 from pricetide.llm.jaccard_join import JaccardJoin
 from tests.llm.brute_force import components, jaccard_components, shingles_of
@@ -93,6 +93,33 @@ def test_link_counts_equal_those_of_all_pairs(spark):
     assert fetch(counts) == list(enumerate(expected))
 
 
+def quotations(passages: int) -> list[str]:
+    """Made-up passages, alone and inside longer texts. Pairs of these share one stray phrase."""
+    texts = []
+    for own in range(passages):
+        passage = [f"passage-{own}-word-{n}" for n in range(12)]
+        texts.append(passage)
+        for other in set(range(passages)) - {own}:
+            phrase = [f"phrase-{min(own, other)}-{max(own, other)}-word-{n}" for n in range(5)]
+            texts.append(passage + prose(own * passages + other, 200) + phrase)
+    return [" ".join(words) for words in texts]
+
+
+def test_a_stray_shared_phrase_copies_no_sets_between_branches(spark, monkeypatch):
+    copied, spanning_links = spark.sparkContext.accumulator(0), jaccard_join._spanning_links
+
+    def counting(threshold, tile):
+        copied.add(0 if tile.sides is None else len(tile.ids))
+        return spanning_links(threshold, tile)
+
+    monkeypatch.setattr(jaccard_join, "_spanning_links", counting)
+    # So few quotations leave a passage rare, and therefore in the prefixes.
+    texts = quotations(6)
+    kept = JaccardJoin(5, 0.8).keep_one_per_group(documents(spark, [*texts, f"{texts[1]} more"]))
+    assert fetch(kept, "doc_id") == [(n,) for n in range(len(texts))]
+    assert copied.value == 0
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long = " ".join(map(str, range(300_000)))
     rows = [(9, long), (4, f"{long} more"), (5, "twice"), (5, "twice"), (6, "other"), (7, None)]
