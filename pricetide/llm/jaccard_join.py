@@ -15,12 +15,16 @@ top of the tree in a sparse form, and tasks hold the rest:
 
 A branch too large for one task is first linked up slice by slice. What that connects is *settled*
 and never compared with itself again, so a huge group of copies costs time linear in its size.
+
+The disk holds one step's shuffles at a time. Where the parties outweigh the slices that they are
+copied from, they go in several *waves*, so that the disk needed stays in proportion to the corpus.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +40,7 @@ from pricetide.llm.shingles import RarityOrder, Shingles
 from pricetide.llm.signature_tree import similar_groups, similar_weights
 from pricetide.operators.components import connected_components
 from pricetide.operators.skew import lookup_join
-from pricetide.sources.scratch import measured, measured_after
+from pricetide.sources.scratch import measured, measured_after, transient_shuffles
 
 # Prefixes are longer than they must be by one shingle in this many, and so share as many more.
 _EXTENSION = 32
@@ -44,7 +48,7 @@ _EXTENSION = 32
 _DOCUMENT_WEIGHT = 256
 _SLICE = ["branch", "slice"]
 _SETS = "ids array<long>, copies array<long>, sizes array<long>, shingles binary"
-_GATHERED = f"branch long, slice long, links array<struct<a: long, b: long>>, {_SETS}"
+_GATHERED = f"branch long, slice long, links array<struct<a: long, b: long>>, bytes long, {_SETS}"
 _SEAT = "struct<tile: struct<branch: long, slice: long, bundle: long>, side: boolean>"
 _WHOLE_SLICE = "CAST(NULL AS array<long>) AS guests"
 
@@ -69,13 +73,15 @@ class JaccardJoin:
     Documents have ``doc_id`` and ``text``; see ``Shingles`` for their sets. A text without words, a
     null text and a null id link with nothing. Rows that share an id are one document, linked
     through any of its texts. ``slice_weight`` and ``counter_bits`` affect only the cost: the first
-    bounds a task's shingles, and the second the broadcast order, to one byte per counter.
+    bounds a task's shingles, and the second the broadcast order, to one byte per counter. So
+    does ``wave_bytes``: a wave copies about that much, or twice the stored slices if that is more.
     """
 
     shingle_words: int = 5
     threshold: Fraction = Fraction(4, 5)
     slice_weight: int = 400_000
     counter_bits: int = 20
+    wave_bytes: int = 128 << 20
 
     def __post_init__(self):
         object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator(10**6))
@@ -101,9 +107,10 @@ class JaccardJoin:
 
     def linked(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``component_id`` of the documents that have a link, as a stored table."""
-        return measured_after(
-            lambda: smallest_reachable(self._links(_texts(docs))).toDF("doc_id", "component_id")
-        )
+        with transient_shuffles(docs.sparkSession):
+            return measured_after(
+                lambda: smallest_reachable(self._links(_texts(docs))).toDF("doc_id", "component_id")
+            )
 
     def link_counts(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, which must be unique, and its number of direct links, ``n_links``.
@@ -111,11 +118,12 @@ class JaccardJoin:
         Equal sets are compared once, through a representative. But no other link can be skipped
         here, so a group of different near copies costs time quadratic in its size.
         """
-        counts = measured_after(lambda: self._link_counts(_texts(docs)))
+        with transient_shuffles(docs.sparkSession):
+            counts = measured_after(lambda: self._link_counts(_texts(docs)))
         return docs.select("doc_id").join(counts, "doc_id", "left").fillna({"n_links": 0})
 
     def _links(self, texts: DataFrame) -> DataFrame:
-        members = measured(_branches(measured(self._candidates(texts))))
+        members = measured_after(lambda: _branches(measured(self._candidates(texts))))
         branches = measured(self._summaries(members))
         crowded = branches.where("slices > 1")
         if crowded.isEmpty():
@@ -128,8 +136,11 @@ class JaccardJoin:
             "fill AS other_fill",
             _WHOLE_SLICE,
         )
-        early = self._traverse(texts, members, crowded, _spanning_links, neighbours)
-        early = measured(connected_components(early))
+        early = measured_after(
+            lambda: connected_components(
+                self._traverse(texts, members, crowded, _spanning_links, neighbours)
+            )
+        )
         members = measured(self._settled(members, early))
         branches = measured(self._summaries(members))
         return self._traverse(texts, members, branches, _spanning_links).union(early)
@@ -308,8 +319,18 @@ class JaccardJoin:
         compare = partial(compare, self.threshold)
         gather = partial(_gather, compare)
         slices = measured(map_groups(sets.drop("text"), _SLICE, gather, _GATHERED))
-        stored = slices.where("shingles IS NOT NULL").drop("links")
-        return slices.select(F.inline("links")).union(_compare_tiles(compare, ends, stored))
+        stored = slices.where("bytes IS NOT NULL").drop("links")
+        waves = self._waves(ends, stored)
+        across = [measured(_compare_tiles(compare, wave, stored)) for wave in waves]
+        return reduce(DataFrame.union, across, slices.select(F.inline("links")))
+
+    def _waves(self, ends: DataFrame, slices: DataFrame) -> list[DataFrame]:
+        """The tiles' members, dealt by tile into as many parts as their copies call for."""
+        (stored,) = slices.agg(F.zeroifnull(F.sum("bytes"))).first()
+        party = F.least("bytes", F.col("fill") * (8 * self.slice_weight))
+        (copied,) = ends.join(slices, _SLICE).agg(F.zeroifnull(F.sum(party))).first()
+        count = math.ceil(copied / max(self.wave_bytes, 2 * stored, 1))
+        return [ends.where(F.pmod(F.xxhash64("tile"), count) == wave) for wave in range(count)]
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -330,8 +351,11 @@ def _tile_members(pairs: DataFrame) -> DataFrame:
     """The slices of each ``tile``: one on one ``side``, and a slice's worth of its partners."""
     partners = Window.partitionBy(*_SLICE).orderBy("other_branch", "other_slice")
     bundle = F.floor(F.sum("other_fill").over(partners) - F.col("other_fill"))
-    own = F.expr(f"struct(branch, slice, {_WHOLE_SLICE}, true AS side)")
-    other = F.expr("struct(other_branch AS branch, other_slice AS slice, guests, false AS side)")
+    own = F.expr(f"struct(branch, slice, {_WHOLE_SLICE}, double(NULL) AS fill, true AS side)")
+    other = F.expr(
+        "struct(other_branch AS branch, other_slice AS slice, guests,"
+        " other_fill AS fill, false AS side)"
+    )
     tiled = pairs.withColumn("tile", F.struct(*_SLICE, bundle.alias("bundle")))
     return tiled.select("tile", F.inline(F.array(own, other))).distinct()
 
@@ -356,12 +380,13 @@ def _gather(compare: Callable[[_Tile], Columns], rows: pa.Table) -> Columns:
     head = rows.select([*_SLICE, "settled", "paired"]).slice(0, 1).to_pylist()[0]
     ids, copies = rows["doc_id"].to_numpy(), rows["copies"].to_numpy()
     tokens, bounds = ragged(rows["shingles"], np.uint64)
-    gathered = dict.fromkeys(("links", "ids", "copies", "sizes", "shingles")) | head
+    gathered = dict.fromkeys(("links", "bytes", "ids", "copies", "sizes", "shingles")) | head
     if len(ids) > 1 and not head["settled"]:
         links = compare(_Tile(ids, copies, tokens, bounds))
         gathered["links"] = list(zip(links["a"], links["b"]))
     if head["paired"]:
         gathered |= _packed(ids, copies, np.diff(bounds), tokens)
+        gathered["bytes"] = len(gathered["shingles"])
     return {name: [value] for name, value in gathered.items()}
 
 

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.local.dir": str(tmp_path_factory.mktemp("local")),
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny jobs, which gain nothing from the optimizing compiler.
             "spark.driver.extraJavaOptions": (

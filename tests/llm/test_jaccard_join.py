@@ -1,10 +1,13 @@
+import time
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkFiles
 
 from pricetide.llm import jaccard_join, signature_tree
 from pricetide.llm.arrays import bounds_of
@@ -120,6 +123,39 @@ def test_a_stray_shared_phrase_copies_no_sets_between_branches(spark, monkeypatc
     assert copied.value == 0
 
 
+def test_a_crowd_just_short_of_similar_is_compared_in_waves_and_loses_no_link(spark, monkeypatch):
+    waves, compare_tiles = [], jaccard_join._compare_tiles
+
+    def recording(compare, ends, slices):
+        waves.append(ends.count())
+        return compare_tiles(compare, ends, slices)
+
+    monkeypatch.setattr(jaccard_join, "_compare_tiles", recording)
+    texts = [" ".join(edited(prose(1, 200), seed // 2, 4)) for seed in range(120)]
+    join = JaccardJoin(3, 0.9, slice_weight=4000, wave_bytes=1)
+    sets = {n: shingles_of(text, 3) for n, text in enumerate(texts)}
+    found = fetch(join.groups(documents(spark, texts)), "doc_id", "component_id")
+    assert dict(found) == jaccard_components(sets, join.threshold)
+    assert max(waves) < sum(waves) / 2
+
+
+def test_no_shuffle_files_wait_for_the_garbage_collector(spark):
+    def shuffle_files() -> set[Path]:
+        return set(Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*"))
+
+    docs = documents(spark, quotations(3) * 2)
+    before = shuffle_files()
+    linked = JaccardJoin(3, 0.9).linked(docs)
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    # The session is left as it was, so other queries keep their shuffle files.
+    sizes = linked.groupBy("component_id").count()
+    assert [row["count"] for row in sizes.collect()] == [2] * 9
+    assert shuffle_files() - before
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long = " ".join(map(str, range(300_000)))
     rows = [(9, long), (4, f"{long} more"), (5, "twice"), (5, "twice"), (6, "other"), (7, None)]
