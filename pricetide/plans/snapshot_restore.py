currency_snapshot_restore: read each snapshot once

Symptom: A restore went over every snapshot row five times: twice as CSV text and three times in its scratch table.
Evidence: On the tenfold tables it read 18,388,372 rows for 3.6 million snapshot lines, in 23 scans and 40 stages, with 36 MB shuffled and 6146 CPU s/GB. The first text pass only found the quote state, and one whole scan only looked for a defect.
Fix: The CSV reader can now type and store records in its first pass, and parses again only the splits that began inside quotes. Defects are found by a filter that Parquet prunes. The narrower scratch table puts more rows in a task, so repeats are sought per run and base instead of in a hash map with an entry per row.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1804 -> 1485 s, shuffle 1.02 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 3.94 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 9499 -> 6151 s, shuffle 6.22 -> 3.61 GB, spill 5.60 -> 3.85 GB, read 42.98 -> 24.12 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 1074 -> 1077 MB; with hot keys, at 1 GB of input CPU 1778 -> 1347 s, shuffle 0.94 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 3.88 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 537 -> 336 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.fields import exact_decimal, instant
 from pricetide.operators.keyed import last_per_key, without_keys
+from pricetide.operators.projection import with_parsed
 from pricetide.plans.currency_load import RUN_ORDER, listed_currencies
 from pricetide.plans.rate_load import with_listing_check
 from pricetide.schemas import CURRENCY_COLUMNS, PAIR, RATE, RATE_COLUMNS
@@ -42,9 +43,8 @@ def restore_snapshots(
     currencies.upsert(listed_currencies(without_keys(rows, bad_lists, "run_id"), stored))
     refusals = _of_source(bad_lists, broken, currency_source, by_run)
 
-    rate = exact_decimal(F.col("exchange_rate"), RATE)
-    typed = {"exchange_rate": F.when(rate > 0, rate)}
-    rows, broken = _read(warehouse.spark, rate_source, RATE_COLUMNS, typed, by_run)
+    amounts = {"exchange_rate": exact_decimal(F.col("exchange_rate"), RATE)}
+    rows, broken = _read(warehouse.spark, rate_source, RATE_COLUMNS, amounts, by_run)
     checked = with_listing_check(rows, currencies.read())
     bad_rates = _refused(checked, PAIR, RATE_COLUMNS, F.col("is_orphan"))
     rates.upsert(last_per_key(without_keys(rows, bad_rates, "run_id"), PAIR, RUN_ORDER))
@@ -58,43 +58,65 @@ def _read(
     spark: SparkSession,
     source: str,
     columns: Sequence[str],
-    typed: Mapping[str, Column],
+    amounts: Mapping[str, Column],
     by_run: bool,
 ) -> tuple[DataFrame, str | None]:
-    """The typed rows with their run and the flag ``unreadable``; or no rows, and the reason."""
+    """The typed rows with their run and the flag ``unreadable``; or no rows, and the reason.
+
+    ``amounts`` types the columns that must hold a positive number.
+    """
     header = [*RUN_ORDER, *columns] if by_run else columns
-    files = CsvFiles.parse(read_lines(spark, [source]), header, lambda uri: "snapshot")
     if by_run:
         run_id = F.col("run_id").try_cast("bigint")
         run = {"fetched_at": instant(F.col("fetched_at")), "run_id": run_id}
-        unplaced = F.when(run["fetched_at"].isNull() | run["run_id"].isNull(), "unreadable_run")
+        unplaced = F.when(F.isnull("fetched_at") | F.isnull("run_id"), "unreadable_run")
     else:
         run = {"fetched_at": F.lit(None).cast("timestamp"), "run_id": F.lit(0).cast("bigint")}
         unplaced = F.lit(None)
+    numbers = {f"_{name}": number for name, number in amounts.items()}
+    typed = {name: F.when(F.col(f"_{name}") > 0, F.col(f"_{name}")) for name in amounts}
     lost = (F.isnotnull(name) & value.isNull() for name, value in typed.items())
     unreadable = reduce(or_, lost, F.lit(False))
     flags = {"defect": F.coalesce("defect", unplaced), "unreadable": unreadable}
-    rows = measured(files.rows.withColumns({**run, **typed, **flags}))
-    defect = files.found.get("snapshot", BAD_HEADER) or rows.agg(F.min("defect")).first()[0]
-    return rows.limit(0) if defect else rows, defect
+
+    def typed_rows(records: DataFrame) -> DataFrame:
+        parsed = with_parsed(records.drop("file_name", "record_no"), run | numbers)
+        return parsed.withColumns(typed | flags).drop(*numbers)
+
+    lines = read_lines(spark, [source])
+    files = CsvFiles.parse(lines, header, lambda uri: "snapshot", store_as=typed_rows)
+    defect = files.found.get("snapshot", BAD_HEADER) or _first_defect(files.stored)
+    return files.stored.limit(0) if defect else files.stored, defect
+
+
+def _first_defect(rows: DataFrame) -> str | None:
+    """The filter lets Parquet's statistics rule out sound rows without reading them."""
+    first = rows.where("defect IS NOT NULL").select("defect").orderBy("defect").first()
+    return first.defect if first else None
 
 
 def _refused(
     rows: DataFrame, key: Sequence[str], required: Sequence[str], is_orphan: Column
 ) -> DataFrame:
-    keys = rows.groupBy("run_id", *key).agg(
-        F.bool_or("unreadable").alias("unreadable"),
-        F.bool_or(reduce(or_, map(F.isnull, required))).alias("incomplete"),
-        (F.count("*") > 1).alias("repeated"),
-        F.bool_or(is_orphan).alias("orphan"),
+    """Each refused run with its gravest reason, which is also the first in the alphabet.
+
+    Repeats are sought within one currency list, or within one base's rates in a run. Such a group
+    holds each code once, however many rows it has.
+    """
+    fault = (
+        F.when(F.col("unreadable"), "bad_value")
+        .when(reduce(or_, map(F.isnull, required)), "null_value")
+        .when(is_orphan, "unknown_code")
     )
-    reason = (
-        F.when(F.bool_or("unreadable"), "bad_value")
-        .when(F.bool_or("incomplete"), "null_value")
-        .when(F.bool_or("repeated"), "repeated_key")
-        .when(F.bool_or("orphan"), "unknown_code")
+    *base, code = key
+    repeat = F.when(F.count(code) > F.size(F.collect_set(code)), "repeated_key")
+    faulty = (
+        rows.select("run_id", *key, fault.alias("fault"))
+        .groupBy("run_id", *base)
+        .agg(F.least(F.min("fault"), repeat).alias("reason"))
+        .where("reason IS NOT NULL")
     )
-    return measured(keys.groupBy("run_id").agg(reason.alias("reason")).dropna())
+    return measured(faulty.groupBy("run_id").agg(F.min("reason").alias("reason")))
 
 
 def _of_source(refused: DataFrame, defect: str | None, source: str, by_run: bool) -> DataFrame:

@@ -6,19 +6,24 @@ would end if it began inside quotes and if it began outside them, which settles
 begin. The second pass then joins lines into records where they lie. Only a record that crosses
 from one split to the next is shuffled, and nothing is stored.
 
+A caller that stores the records anyway gets them from the first pass, which then takes every split
+to begin outside quotes. A second pass runs only if that proves wrong, and parses just those splits.
+
 A quote opens a field only at the field's start. Records end with LF or CRLF; quoted text is kept
 exactly. Empty lines and a leading byte order mark are passed over.
 """
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import AccumulatorParam
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +31,17 @@ from pricetide.functions import csv_text
 from pricetide.functions.fields import blank_to_null
 from pricetide.operators.projection import with_parsed
 from pricetide.sources import filesystem
+from pricetide.sources.scratch import measured, small_frame
 from pricetide.workers import ship_library
 
 BAD_HEADER, MALFORMED = "bad_header", "malformed"
 
 _SPLITS = "uri string, start long, split long, ends_inside array<boolean>, records array<long>"
 _PIECES = "file_name string, record_no long, part int, start long, whole boolean, text binary"
+_RECORD = "file_name", "record_no", "text"
+
+# Works on each row by itself, and passes on the columns that it does not know.
+RowStep = Callable[[DataFrame], DataFrame]
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -54,42 +64,67 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 class CsvFiles:
     """The records of some files.
 
-    rows:  ``file_name``, ``record_no`` (from 1 after the header), each column as text or null if
-           empty, and a ``defect`` where the record has too few or too many fields. A wrong header
-           is a row too, with its defect and the number 0.
-    found: the files that have any line, with a defect if all are empty or a quote is never closed.
+    rows:   ``file_name``, ``record_no`` (from 1 after the header), each column as text or null if
+            empty, and a ``defect`` where the record has too few or too many fields. A wrong header
+            is a row too, with its defect and the number 0.
+    found:  the files that have any line, with a defect if all are empty or a quote is never closed.
+    stored: the rows after the step ``store_as``, as a scratch table, if ``parse`` was given one.
     """
 
     rows: DataFrame
     found: Mapping[str, str | None]
+    stored: DataFrame | None = None
 
     @classmethod
     def parse(
-        cls, lines: DataFrame, columns: Sequence[str], name_of: Callable[[str], str | None]
+        cls,
+        lines: DataFrame,
+        columns: Sequence[str],
+        name_of: Callable[[str], str | None],
+        store_as: RowStep | None = None,
     ) -> "CsvFiles":
         """``name_of`` gives the name for a file's URI, or None to leave it out.
 
         Files with the same name are parts of one, each with a header, in the order of their URIs.
+        With ``store_as``, ``name_of`` also runs on the executors. That step may drop ``record_no``
+        or set it to null, but must not use it: the number is final only afterwards.
         """
         ship_library(lines.sparkSession)
         lines = lines.withColumns(_line_flags())
+
+        def store(records: DataFrame) -> DataFrame:
+            return measured(store_as(_with_fields(records, columns)))
+
         # One small row per split: no more than the list of splits that Spark holds anyway.
-        splits = lines.drop("text").mapInArrow(_summarize, _SPLITS).collect()
+        if store_as:
+            guessed, splits, assumed = _guessed(lines, name_of, store)
+        else:
+            splits = lines.drop("text").mapInArrow(_summarize, _SPLITS).collect()
         places, found = _placed(sorted(splits), name_of)
-        fields = F.col("fields")
-        is_header = F.col("record_no") == 0
-        defect = F.when(is_header, BAD_HEADER).when(F.size(fields) != len(columns), MALFORMED)
-        rows = (
-            with_parsed(_records(lines, places), *_field_steps())
-            .where(~is_header | (fields != F.lit(list(columns))))
-            .select(
-                "file_name",
-                "record_no",
-                *(blank_to_null(F.get(fields, n)).alias(name) for n, name in enumerate(columns)),
-                defect.alias("defect"),
-            )
-        )
-        return cls(rows, found)
+        stored = _corrected(guessed, assumed, lines, places, store) if store_as else None
+        return cls(_with_fields(_records(lines, places), columns), found, stored)
+
+
+class _Split(NamedTuple):
+    """How a split ends and how many records begin in it, if it begins outside quotes and inside."""
+
+    uri: str
+    start: int
+    split: int
+    ends_inside: tuple[bool, bool] = (False, True)
+    records: tuple[int, int] = (0, 0)
+
+    @classmethod
+    def before(cls, run: pa.RecordBatch) -> "_Split":
+        return cls(*(run[name][0].as_py() for name in ("uri", "start", "split")))
+
+    def after(self, run: pa.RecordBatch) -> "_Split":
+        ends_inside, records = [], []
+        for inside, count in zip(self.ends_inside, self.records):
+            after, begins, _ = _trace(run, inside)
+            ends_inside.append(bool(after[-1]))
+            records.append(count + int(begins.sum()))
+        return self._replace(ends_inside=tuple(ends_inside), records=tuple(records))
 
 
 class _Place(NamedTuple):
@@ -125,28 +160,141 @@ def _placed(
 
 
 def _records(lines: DataFrame, places: Mapping[int, _Place | None]) -> DataFrame:
+    whole, cut = _whole(_assembled(lines, places)), _cut(places)
+    return whole.union(_rejoined(_assembled(lines.where(_among(cut)), places))) if cut else whole
+
+
+def _assembled(lines: DataFrame, places: Mapping[int, _Place | None]) -> DataFrame:
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split, runs in _by_split(batches):
             if split not in places:
                 raise RuntimeError("the files, or the settings that split them, changed meanwhile")
             if places[split]:
-                yield from _pieces(runs, places[split])
+                yield from _marked(_pieces(runs, places[split]), split)
 
-    lines, kept = lines.drop("uri", "start"), ("file_name", "record_no", "text")
-    whole = lines.mapInArrow(assemble, _PIECES).where("whole").select(*kept)
-    cut = [key for key, at in places.items() if at and (at.begins_inside or at.ends_inside)]
-    if not cut:
-        return whole
+    return lines.drop("uri", "start").mapInArrow(assemble, f"{_PIECES}, split long")
+
+
+def _whole(pieces: DataFrame) -> DataFrame:
+    return pieces.where("whole").select(*_RECORD)
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
     piece = F.struct("start", F.col("text").cast("string").alias("text"))
     in_order = F.sort_array(F.collect_list(piece))
-    rejoined = (
-        lines.where(f"split IN ({', '.join(f'{key}L' for key in cut)})")
-        .mapInArrow(assemble, _PIECES)
-        .where("NOT whole")
+    return (
+        pieces.where("NOT whole")
         .groupBy("file_name", "part", "record_no")
         .agg(F.array_join(in_order["text"], "\n").cast("binary").alias("text"))
+        .select(*_RECORD)
+    )
+
+
+def _cut(places: Mapping[int, _Place | None]) -> set[int]:
+    return {key for key, at in places.items() if at and (at.begins_inside or at.ends_inside)}
+
+
+def _among(splits: Iterable[int]) -> Column:
+    keys = ", ".join(f"{key}L" for key in splits)
+    return F.expr(f"split IN ({keys})") if keys else F.lit(False)
+
+
+def _with_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    fields = F.col("fields")
+    is_header = F.col("record_no") == 0
+    defect = F.when(is_header, BAD_HEADER).when(F.size(fields) != len(columns), MALFORMED)
+    return (
+        with_parsed(records, *_field_steps())
+        .where(~is_header | (fields != F.lit(list(columns))))
+        .select(
+            *(name for name in records.columns if name != "text"),
+            *(blank_to_null(F.get(fields, n)).alias(name) for n, name in enumerate(columns)),
+            defect.alias("defect"),
+        )
     )
-    return whole.union(rejoined.select(*kept))
+
+
+class _Notes(AccumulatorParam):
+    """Gathers the tasks' dictionaries. A task that runs twice only repeats its entries."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, notes: dict, more: dict) -> dict:
+        notes.update(more)
+        return notes
+
+
+def _guessed(
+    lines: DataFrame, name_of: Callable[[str], str | None], store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, list[_Split], dict[int, int]]:
+    """The first pass, which also stores each split's records as if it began outside quotes.
+
+    Returns them, the splits, and how many records each stored split assumed before it: none at the
+    start of a file, and else one for the header. A split is given up once a whole run of its lines
+    lies inside quotes, so that a stray quote cannot fill the task's memory.
+    """
+    notes = lines.sparkSession.sparkContext.accumulator({}, _Notes())
+
+    def noted(runs: Iterable[pa.RecordBatch], split: _Split) -> Iterator[pa.RecordBatch]:
+        given_up = False
+        for run in runs:
+            inside, _, _ = _trace(run, split.ends_inside[False])
+            split, given_up = split.after(run), given_up or bool(inside.all())
+            if not given_up:
+                yield run
+        notes.add({split: given_up})
+
+    def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, runs in _by_split(batches):
+            first = next(runs)
+            split = _Split.before(first)
+            place = _Place(
+                file_name=name_of(split.uri) or "",
+                part=0,
+                start=split.start,
+                begins_inside=False,
+                ends_inside=False,
+                records_before=int(split.start > 0),
+                closed_records=sys.maxsize,
+                rows_in_earlier_parts=0,
+            )
+            yield from _marked(_pieces(noted(chain([first], runs), split), place), key)
+
+    pieces = lines.mapInArrow(guess, f"{_PIECES}, split long")
+    guessed = store(pieces.where("whole").select(*_RECORD, "split"))
+    complete = (split for split, given_up in notes.value.items() if not given_up)
+    return guessed, list(notes.value), {split.split: int(split.start > 0) for split in complete}
+
+
+def _corrected(
+    guessed: DataFrame,
+    assumed: Mapping[int, int],
+    lines: DataFrame,
+    places: Mapping[int, _Place | None],
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Renumber the records of the splits that were guessed right, and parse the others again."""
+    offsets = {
+        key: at.rows_in_earlier_parts + at.records_before - assumed[key]
+        for key, at in places.items()
+        if at and not at.begins_inside and assumed.get(key) == min(at.records_before, 1)
+    }
+    wrong = places.keys() - offsets.keys()
+    rows = guessed.where(~_among(wrong))
+    if "record_no" in rows.columns and any(offsets.values()):
+        shifts = ({"split": key, "offset": offset} for key, offset in offsets.items())
+        shifts = small_frame(rows.sparkSession, "split long, offset long", shifts)
+        number = F.expr("IF(record_no = 0, 0, record_no + offset)")
+        rows = rows.join(F.broadcast(shifts), "split").withColumn("record_no", number)
+    rows = rows.drop("split", "offset")
+
+    again = _cut(places) | {key for key in wrong if places[key]}
+    if not again:
+        return rows
+    pieces = _assembled(lines.where(_among(again)), places)
+    missing = measured(pieces.where(~F.col("whole") | _among(wrong)))
+    return rows.unionByName(store(_whole(missing).union(_rejoined(missing))))
 
 
 def _located(scan: DataFrame) -> DataFrame:
@@ -180,7 +328,7 @@ def _field_steps() -> tuple[dict[str, Column], ...]:
     return {"record": without_cr.cast("string")}, {"fields": fields}
 
 
-def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterable[pa.RecordBatch]]]:
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
     def runs() -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch["split"].to_numpy()
@@ -203,13 +351,14 @@ def _trace(run: pa.RecordBatch, inside: bool) -> tuple[np.ndarray, np.ndarray, n
 
 def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, runs in _by_split(batches):
-        inside, records = [False, True], [0, 0]
+        split = None
         for run in runs:
-            for case in (0, 1):
-                after, begins, _ = _trace(run, inside[case])
-                inside[case], records[case] = bool(after[-1]), records[case] + int(begins.sum())
-        where = {name: run[name][:1] for name in ("uri", "start", "split")}
-        yield pa.record_batch(where | {"ends_inside": [inside], "records": [records]})
+            split = (split or _Split.before(run)).after(run)
+        yield pa.RecordBatch.from_pylist([split._asdict()])
+
+
+def _marked(pieces: Iterable[pa.RecordBatch], split: int) -> Iterator[pa.RecordBatch]:
+    return (batch.append_column("split", pa.repeat(split, len(batch))) for batch in pieces)
 
 
 def _pieces(runs: Iterable[pa.RecordBatch], place: _Place) -> Iterator[pa.RecordBatch]:

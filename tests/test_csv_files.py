@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from pricetide.schemas import PRICE_COLUMNS
 from pricetide.sources import csv_files
 from pricetide.sources.change_files import ChangeFolder
+from pricetide.sources.csv_files import CsvFiles
 from pricetide.streaming.price_load import PriceLoadStream
 from tests.support.rows import change, fetch, write_csv
 
@@ -72,3 +74,34 @@ def test_other_splits_in_the_second_pass_are_an_error(spark, tmp_path, configure
     configure(SPLIT_BYTES, 5000)
     with pytest.raises(PythonException, match="changed meanwhile"):
         feed.records.collect()
+
+
+@pytest.mark.parametrize(
+    ("split_bytes", "batch_rows"), [(1 << 27, 10_000), (1 << 27, 2), (900, 3), (170, 10_000)]
+)
+def test_records_stored_in_the_first_pass_equal_those_of_two_passes(
+    spark, tmp_path, configure, split_bytes, batch_rows
+):
+    configure(SPLIT_BYTES, split_bytes)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    plain = [change(n % 7, n, item=None) for n in range(20)]
+    write_csv(tmp_path / "parts.1", awkward_rows(), ending="\r\n")
+    write_csv(tmp_path / "parts.2", plain, header=["wrong"])
+    write_csv(tmp_path / "unwanted.1", plain)
+    text = (tmp_path / "unwanted.1").read_text()
+    (tmp_path / "late_header.1").write_text("\n" * 1000 + text + "too,few\n")
+    (tmp_path / "unclosed.1").write_text(text + '"' + text)
+    (tmp_path / "blank.1").write_text("\n\r\n")
+
+    def name_of(uri: str) -> str | None:
+        name = uri.rpartition("/")[2].partition(".")[0]
+        return None if name == "unwanted" else name
+
+    lines = csv_files.read_lines(spark, [str(tmp_path)])
+    twice = CsvFiles.parse(lines, PRICE_COLUMNS, name_of)
+    once = CsvFiles.parse(lines, PRICE_COLUMNS, name_of, store_as=lambda rows: rows)
+    assert once.found == twice.found == {
+        "parts": None, "late_header": None, "unclosed": "malformed", "blank": "bad_header"
+    }
+    stored = fetch(once.stored)
+    assert stored == fetch(twice.rows) and len(stored) == 48 + 21 + 21 + 20

@@ -25,6 +25,7 @@ from tests.support.rows import (
     write_csv,
     write_parquet,
 )
+from tests.support.scans import count_csv_lines
 
 RATE_HEADER = ",".join(RATE_COLUMNS)
 
@@ -94,6 +95,31 @@ def restore(warehouse, tmp_path, currencies: str, rates: str) -> list[str]:
     return [reason for _, reason in fetch(refused, "source", "reason")]
 
 
+def test_a_restore_reads_each_line_once_and_judges_each_run(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    lists = {1: ["A,Ay,", "B,Bee,b"], 2: ["C,Cee,", "C,Cee,"], 3: [",Nameless,"]}
+    rates = {1: ["A,B,2"], 2: ["A,C,3"], 3: ["A,B,4"] * 2, 4: ["A,,5"], 5: ["A,B,0"], 6: ["A,B,"]}
+    paths = tmp_path / "currencies.csv", tmp_path / "rates.csv"
+    for path, columns, runs in zip(paths, (CURRENCY_COLUMNS, RATE_COLUMNS), (lists, rates)):
+        lines = [f"2025-03-0{run}T00:00:00Z,{run},{row}" for run in runs for row in runs[run]]
+        path.write_text("\n".join([",".join(["fetched_at", "run_id", *columns]), *lines]))
+
+    lines_read = count_csv_lines(spark, monkeypatch)
+    refused = snapshot_restore.restore_snapshots(warehouse, *map(str, paths), by_run=True)
+    assert [row[1:] for row in fetch(refused)] == [
+        (2, "repeated_key"),
+        (3, "null_value"),
+        (2, "unknown_code"),
+        (3, "repeated_key"),
+        (4, "null_value"),
+        (5, "bad_value"),
+        (6, "null_value"),
+    ]
+    assert fetch(warehouse.rates.read(), *RATE_COLUMNS, "run_id") == [("A", "B", 2, 1)]
+    assert lines_read.value == sum(len(path.read_text().splitlines()) for path in paths)
+
+
 def test_a_plain_pair_of_snapshots_is_upserted_with_every_digit(spark, warehouse, tmp_path):
     warehouse.currencies.replace(frame(spark, CURRENCIES, [("A", "Old", "a"), ("C", "Kept", None)]))
     currencies = 'code,name,symbol\r\nA,"New, ""A""",\r\nB, Bee ,€\r\n'
