price_load_restart: stop rereading change rows in a folder load

Symptom: Every load read all change files twice, and after a restart the merge also scanned the rows of files that were long since applied.
Evidence: On the tenfold tables the two loads read 13,255,526 rows in 25 scans and 45 stages, at 1197 CPU s/GB. Of those rows, 1,481,000 were text lines read only to find the quote state, and the second load's merge scanned all 996,981 stored rows twice.
Fix: load_folder now types and stores the records in the reader's first pass. The accepted rows carry a filter on file name and id that Parquet can use to skip history.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1006 -> 1048 s, shuffle 3.08 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 5.07 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3910 -> 3398 s, shuffle 18.57 -> 18.57 GB, spill 0.00 -> 0.00 GB, read 44.86 -> 29.89 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 871 -> 778 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 3.79 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -10,9 +10,9 @@ summarizes all files, and the number of Spark jobs does not grow with the number
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from enum import StrEnum
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 from pricetide.functions.fields import is_blank, is_sound, typed_price_fields
 from pricetide.operators.keyed import first_per_key
 from pricetide.operators.projection import with_parsed
+from pricetide.schemas import PRICE_COLUMNS
 from pricetide.sources.change_files import ChangeFeed
-from pricetide.sources.changes import newest_first
-from pricetide.sources.csv_files import BAD_HEADER, MALFORMED
+from pricetide.sources.changes import FEED_ORDER, newest_first
+from pricetide.sources.csv_files import BAD_HEADER, MALFORMED, RowStep
 from pricetide.sources.scratch import measured, small_frame
 
 APPLIED, SKIPPED, FAILED, NOT_RUN = "applied", "skipped", "failed", "not_run"
 _DRIVING_TIMES = "updated_at", "system_timestamp"
 
+# Reads a feed, and in the same pass stores its lines as the given step leaves them.
+FeedReader = Callable[[RowStep], ChangeFeed]
+
 
 class OnBadData(StrEnum):
     """``STOP`` ends the run at the first failed file, and ``SET_ASIDE_FILE`` goes on without it.
@@ -139,7 +143,11 @@ class JudgedFeed:
         return rows.join(marks, "file_name").withColumn("accepted", accepted)
 
     def accepted(self) -> DataFrame:
-        return self.filtered(self.rows).where(F.col("accepted") & self.rules.counts())
+        # Accepted rows are sound and in applied files. Saying so lets the scan skip the history.
+        names = [file.file_name for file in self.having(APPLIED)]
+        in_range = F.col("file_name").between(min(names, default=None), max(names, default=None))
+        candidates = self.rows.where(in_range & F.isnotnull("id"))
+        return self.filtered(candidates).where(F.col("accepted") & self.rules.counts())
 
     def after_mark(self) -> DataFrame:
         """The rows of all files, failed ones too, that are later than their file's mark."""
@@ -153,9 +161,14 @@ class JudgedFeed:
         return self.accepted()
 
 
-def judge_feed(feed: ChangeFeed, mark: int, rules: LoadRules = DEFAULT_RULES) -> JudgedFeed:
+def judge_feed(
+    feed: ChangeFeed | FeedReader, mark: int, rules: LoadRules = DEFAULT_RULES
+) -> JudgedFeed:
     """Work out every file's outcome from the starting ``mark``, without changing anything."""
-    rows = stored_rows(feed, mark, rules)
+    if not isinstance(feed, ChangeFeed):
+        feed = feed(partial(_typed_rows, mark=mark, rules=rules))
+    # What was stored holds only for this mark and these rules, so the feed does not keep it.
+    rows, feed = stored_rows(feed, mark, rules), replace(feed, stored=None)
     # One small row per file: no more than the listing of the files that Spark holds anyway.
     per_file = summarize(rows, rules).collect()
     found = {row.file_name: FileSummary(**row.asDict()) for row in per_file}
@@ -171,26 +184,26 @@ def stored_rows(feed: ChangeFeed, mark: int, rules: LoadRules = DEFAULT_RULES) -
     No load from ``mark`` can accept a row that is not after it. Such a row keeps only its file, its
     two driving times and the flags, and its other fields are read only if its soundness counts.
     """
+    if feed.stored is not None:
+        return feed.stored
+    lines = feed.lines.select(*FEED_ORDER, *PRICE_COLUMNS, "defect")
+    return measured(_typed_rows(lines, mark, rules))
+
+
+def _typed_rows(lines: DataFrame, mark: int, rules: LoadRules) -> DataFrame:
     typed, is_new = typed_price_fields(), F.unix_micros("updated_at") > mark
     others = [name for name in typed if name not in _DRIVING_TIMES]
     is_read = is_new | F.lit(rules.on_bad_data == OnBadData.QUARANTINE_ROWS)
     n_given = sum((~is_blank(F.col(name))).cast("int") for name in _DRIVING_TIMES)
     n_read = sum(F.isnotnull(name).cast("int") for name in _DRIVING_TIMES)
     parsed = with_parsed(
-        feed.lines,
+        lines,
         {name: typed[name] for name in _DRIVING_TIMES} | {"n_given": n_given},
         {name: F.when(is_read, typed[name]) for name in others},
     )
-    return measured(
-        parsed.select(
-            "file_name",
-            *_DRIVING_TIMES,
-            *(F.when(is_new, F.col(name)).alias(name) for name in (*others, "line_id")),
-            "defect",
-            is_sound().alias("sound"),
-            (n_read < F.col("n_given")).alias("unreadable_time"),
-        )
-    )
+    if_new = {name: F.when(is_new, F.col(name)) for name in (*others, "line_id")}
+    flags = {"sound": is_sound(), "unreadable_time": n_read < F.col("n_given")}
+    return parsed.withColumns(if_new | flags).drop("n_given")
 
 
 def summarize(rows: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:

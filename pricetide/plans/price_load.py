@@ -14,6 +14,7 @@ from pricetide.plans.load_rules import (
     DEFAULT_RULES,
     FAILED,
     AdvanceOn,
+    FeedReader,
     JudgedFeed,
     LoadRules,
     OnBadData,
@@ -22,6 +23,7 @@ from pricetide.plans.load_rules import (
 from pricetide.plans.rollback import keep_undo_journal, roll_back
 from pricetide.schemas import PRICE_COLUMNS
 from pricetide.session import concurrently
+from pricetide.sources import filesystem
 from pricetide.sources.change_files import ChangeFeed, ChangeFolder
 from pricetide.sources.changes import (
     FEED_ORDER,
@@ -50,7 +52,7 @@ def winning_rows(rows: DataFrame, stored: DataFrame, tie_break: Sequence[str]) -
 
 def load_prices(
     warehouse: Warehouse,
-    feed: ChangeFeed,
+    feed: ChangeFeed | FeedReader,
     rules: LoadRules = DEFAULT_RULES,
     load_name: str = PRICE_LOAD,
 ) -> JudgedFeed:
@@ -95,7 +97,9 @@ def load_folder(
     parts: bool = False,
 ) -> JudgedFeed:
     """Load the named CSV change files in the order given, or all of the folder's in name order."""
-    return load_prices(warehouse, ChangeFolder(warehouse.spark, folder, parts).feed(files), rules)
+    filesystem.require(warehouse.spark, folder)
+    read_feed = partial(ChangeFolder(warehouse.spark, folder, parts).feed, files)
+    return load_prices(warehouse, read_feed, rules)
 
 
 def _quarantine(warehouse: Warehouse, judged: JudgedFeed) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricetide.schemas import PRICE_CHANGES, PRICE_COLUMNS
 from pricetide.sources import csv_files, filesystem
-from pricetide.sources.csv_files import BAD_HEADER, CsvFiles
+from pricetide.sources.csv_files import BAD_HEADER, CsvFiles, RowStep
 from pricetide.sources.filesystem import HIDDEN_NAME, Entry
 from pricetide.sources.scratch import small_frame
 
@@ -26,11 +26,13 @@ class ChangeFeed:
              and a ``defect`` for a malformed record or a wrong header.
     names:   the files in load order, or None for the name order of the files in ``lines``.
     defects: why a file is no proper change file, where that is known without its lines.
+    stored:  the lines after the step ``store_as``, if the folder was read with one.
     """
 
     lines: DataFrame
     names: Sequence[str] | None = None
     defects: Mapping[str, str] = field(default_factory=dict)
+    stored: DataFrame | None = None
 
     @classmethod
     def from_records(cls, records: DataFrame) -> "ChangeFeed":
@@ -65,14 +67,15 @@ class ChangeFolder:
                 found[entry.name] = entry
         return {name: found[name] for name in names or sorted(found) if name in found}
 
-    def feed(self, names: Sequence[str] = ()) -> ChangeFeed:
-        """The records of the files that ``select`` gives."""
+    def feed(self, names: Sequence[str] = (), store_as: RowStep | None = None) -> ChangeFeed:
+        """The records of the files that ``select`` gives. For ``store_as``, see ``CsvFiles``."""
         files = self.select(names)
         paths = [f"{self.path}/{entry.name}" for entry in files.values() if not entry.is_hidden]
         if not paths:
             nothing = ChangeFeed.from_records(small_frame(self.spark, PRICE_CHANGES))
             return _feed(CsvFiles(nothing.lines, {}), files, list(files))
-        return _feed(self._parsed(csv_files.read_lines(self.spark, paths)), files, list(files))
+        parsed = self._parsed(csv_files.read_lines(self.spark, paths), store_as)
+        return _feed(parsed, files, list(files))
 
     def stream(self) -> DataFrame:
         """The folder's lines as it grows. Files and folders of parts must be moved in complete."""
@@ -88,23 +91,33 @@ class ChangeFolder:
         }
         return _feed(parsed, unseen, sorted({*parsed.found, *unseen}))
 
-    def _parsed(self, lines: DataFrame) -> CsvFiles:
-        return CsvFiles.parse(lines, PRICE_COLUMNS, self._name_of)
+    def _parsed(self, lines: DataFrame, store_as: RowStep | None = None) -> CsvFiles:
+        def step(rows: DataFrame) -> DataFrame:
+            return store_as(_with_line_id(rows)).withColumnRenamed("line_id", "record_no")
 
-    def _name_of(self, uri: str) -> str | None:
-        entry, *below = unquote(urlsplit(uri).path).split("/")[self._depth + 1 :]
-        if not below:
-            return entry
-        is_part = self.parts and entry.startswith(_PARTS_PREFIX)
-        return unquote(entry.removeprefix(_PARTS_PREFIX)) if is_part else None
+        name_of = partial(_name_of, depth=self._depth, parts=self.parts)
+        return CsvFiles.parse(lines, PRICE_COLUMNS, name_of, step if store_as else None)
 
     @cached_property
     def _depth(self) -> int:
         return filesystem.depth(self.spark, self.path)
 
 
+def _name_of(uri: str, depth: int, parts: bool) -> str | None:
+    entry, *below = unquote(urlsplit(uri).path).split("/")[depth + 1 :]
+    if not below:
+        return entry
+    is_part = parts and entry.startswith(_PARTS_PREFIX)
+    return unquote(entry.removeprefix(_PARTS_PREFIX)) if is_part else None
+
+
+def _with_line_id(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("record_no", "line_id")
+
+
 def _feed(parsed: CsvFiles, expected: Mapping[str, Entry], names: Sequence[str]) -> ChangeFeed:
     """An expected file without any record has no header, unless its name kept Spark from it."""
     absent = {name: HIDDEN_NAME if expected[name].is_hidden else BAD_HEADER for name in expected}
     defects = {name: defect for name, defect in (absent | parsed.found).items() if defect}
-    return ChangeFeed(parsed.rows.withColumnRenamed("record_no", "line_id"), names, defects)
+    stored = None if parsed.stored is None else _with_line_id(parsed.stored)
+    return ChangeFeed(_with_line_id(parsed.rows), names, defects, stored)

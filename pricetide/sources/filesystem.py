@@ -59,6 +59,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Fail unless the path exists."""
+    system, location = _locate(spark, path)
+    system.getFileStatus(location)
+
+
 def size(spark: SparkSession, path: str) -> int:
     """Bytes in a file, or in all files below a folder."""
     system, location = _locate(spark, path)
