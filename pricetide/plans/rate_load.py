@@ -23,7 +23,7 @@ from pricetide.schemas import PAIR, RATE_COLUMNS, RATES
 from pricetide.session import concurrently
 from pricetide.sources.dataset import Dataset
 from pricetide.sources.responses import quotes, rate_entries, rejected, valid
-from pricetide.sources.scratch import measured
+from pricetide.sources.scratch import measured, measured_apart
 from pricetide.sources.warehouse import Warehouse
 
 RATE_SNAPSHOT = "currency_conversion_rates"
@@ -139,12 +139,11 @@ def refresh_currencies_and_rates(
             return warehouse.read_report(RATE_RUNS).select(*OUTCOME_COLUMNS).limit(0)
 
     lists = CurrencyLists.parse(currency_responses)
-    _, entries = concurrently(
+    _, (staged, rejects) = concurrently(
         spark,
         lambda: refresh_currencies(warehouse, lists),
-        lambda: measured(rate_entries(requested_responses(lists, rate_responses))),
+        lambda: _staged_and_rejected(requested_responses(lists, rate_responses)),
     )
-    staged, rejects = valid(entries), rejected(entries).drop("exchange_rate", "retried")
     outcomes, _, _ = concurrently(
         spark,
         lambda: measured(run_outcomes(lists, staged, warehouse.currencies.read(), rate_responses)),
@@ -157,6 +156,12 @@ def refresh_currencies_and_rates(
     return outcomes.select(*OUTCOME_COLUMNS)
 
 
+def _staged_and_rejected(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse once, and store the rejects apart, so that reporting them does not scan every quote."""
+    bad, good = measured_apart(rate_entries(responses), F.isnotnull("reject_reason"))
+    return valid(good), rejected(bad).drop("exchange_rate", "retried")
+
+
 def _response_counts(currency_responses: DataFrame, rate_responses: DataFrame) -> DataFrame:
     """For each run that has a currency list, its number of rate ``responses``."""
     both = currency_responses.select("run_id").unionByName(

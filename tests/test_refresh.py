@@ -1,5 +1,6 @@
 """The currency job. All responses are made up for the tests."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -98,6 +99,35 @@ def test_each_load_of_each_run_counts_whole_or_not_at_all_and_a_replay_agrees(sp
     assert fetch(bad_entries, "code", "reject_reason") == [("BAD", "bad_name")]
 
 
+def test_rejects_are_reported_without_scanning_valid_quotes(spark, warehouse, monkeypatch, capsys):
+    reported, report = {}, warehouse.report
+
+    def recording(name, rows, key=()):
+        reported[name] = rows
+        report(name, rows, key)
+
+    monkeypatch.setattr(warehouse, "report", recording)
+    unanswered = response(11, "NOK", 6, None, run=4, status=None)
+    answers = frame(spark, RATE_RESPONSES, [*RESPONSES, unanswered, unanswered])
+    refresh_currencies_and_rates(warehouse, inputs(spark)[0], answers)
+    rejects = fetch(warehouse.read_report(rate_load.REJECTED_RATES), "response_id", "reject_reason")
+    assert rejects == [(1, "not_positive"), (9, "bad_status"), *[(11, "no_answer")] * 2]
+
+    source = reported[rate_load.REJECTED_RATES]
+    source.explain("formatted")
+    assert re.search("PartitionFilters: .*is_met", capsys.readouterr().out)
+    files = {name for (name,) in fetch(source.selectExpr("input_file_name()"))}
+    assert spark.read.parquet(*files).count() == len(rejects)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_runs_without_any_rate_response_stage_and_reject_nothing(spark, warehouse):
+    nothing = frame(spark, RATE_RESPONSES, [])
+    outcomes = refresh_currencies_and_rates(warehouse, inputs(spark)[0], nothing)
+    assert fetch(outcomes, "staged_rates", "rate_status") == [(0, "empty")] * len(LISTS)
+    assert warehouse.read_report(rate_load.REJECTED_RATES).isEmpty()
+
+
 def test_a_rerun_parses_only_new_and_grown_runs_and_keeps_them_in_time(spark, warehouse):
     def refresh(lists, answers) -> list[tuple]:
         given = frame(spark, CURRENCY_RESPONSES, lists), frame(spark, RATE_RESPONSES, answers)
