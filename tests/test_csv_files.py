@@ -105,3 +105,34 @@ def test_records_stored_in_the_first_pass_equal_those_of_two_passes(
     }
     stored = fetch(once.stored)
     assert stored == fetch(twice.rows) and len(stored) == 48 + 21 + 21 + 20
+
+
+def test_fields_that_are_all_quoted_keep_their_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(
+        b'"a","b"\n" x ",""\n"x\r\ny","z"\n"x,y","z"\n"""","x"",""y"\n"x"y,"z"\n"x","y",""\n""\n'
+    )
+    lines = csv_files.read_lines(spark, [str(tmp_path)])
+    rows = CsvFiles.parse(lines, ["a", "b"], lambda uri: "a.csv").rows
+    assert [row[2:] for row in fetch(rows)] == [
+        (" x ", None, None),
+        ("x\r\ny", "z", None),
+        ("x,y", "z", None),
+        ('"', 'x","y', None),
+        ("xy", "z", None),
+        ("x", "y", "malformed"),
+        (None, None, "malformed"),
+    ]
+
+
+def test_plainly_quoted_records_take_a_shortcut_that_reads_damaged_bytes_alike(
+    spark, tmp_path, capsys
+):
+    texts = b"\xff", b"x\xc3", b"\xe2\x82", b"\xed\xa0\x80", b"\xf0\x9f\x98", b"\xc0\xaf", b"\x80"
+    records = (b'"%b","%b"\n' % (text, other) for text in texts for other in (b"y", b"y,z"))
+    (tmp_path / "a.csv").write_bytes(b"a,b\n" + b"".join(records))
+    lines = csv_files.read_lines(spark, [str(tmp_path)])
+    rows = CsvFiles.parse(lines, ["a", "b"], lambda uri: "a.csv").rows
+    _, first, second = zip(*fetch(rows, "record_no", "a", "b"))
+    assert first[::2] == first[1::2] and second == ("y", "y,z") * len(texts)
+    rows.explain("formatted")
+    assert "split(replace(record" in capsys.readouterr().out
